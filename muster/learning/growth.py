@@ -1,7 +1,8 @@
-"""Grow decision trees on a contingency table.
+"""Grow decision trees on contingency tables.
 
-A table has one cell for every combination of a few yes/no cuts, so its size is fixed however many rows it
-sums up. Many trees are grown at once, level by level, on flat arrays of their occupied cells.
+A table has one cell for every combination of a few yes/no cuts, so its size is fixed however many rows it sums
+up. Laid out as a grid, with half of the cuts choosing the line and half the column, every tree node is a set of
+lines times a set of columns. The sums of all nodes of a level are then a few small matrix products.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _TINY = 1e-9
+_ROUNDING = 1e-6
+_SMALL_TREE = 32
 
 
 @dataclass(frozen=True)
@@ -29,70 +32,83 @@ class Limits:
         return self._shrunk(pull) / (weight + (self.l2 + _TINY))
 
     def merit(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(pull)) / (np.abs(weight) + (self.l2 + _TINY))
+        return np.square(self._shrunk(pull)) / (weight + (self.l2 + _TINY))
 
     def _shrunk(self, pull: np.ndarray) -> np.ndarray:
         return pull - np.clip(pull, -self.l1, self.l1) if self.l1 else pull
 
 
-class Cells:
-    """The occupied cells of several trees: cell ``code[i]`` of tree ``tree[i]``. Bit ``k`` answers cut ``k``."""
-
-    def __init__(self, occupied: np.ndarray):
-        self.n_trees, self.size = occupied.shape
-        self.n_cuts = self.size.bit_length() - 1
-        self.tree, self.code = np.nonzero(occupied)
-        self.yes_cell, self.yes_cut = np.nonzero((self.code[:, None] >> np.arange(self.n_cuts)) & 1)
-
-
-def grow(
-    cells: Cells,
-    pull: np.ndarray,
-    weight: np.ndarray,
-    rows: np.ndarray,
-    limits: Limits,
-    offered: Callable[[np.ndarray], np.ndarray],
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one tree per table; a leaf's value is its summed ``pull`` over its summed ``weight``.
-
-    ``offered`` narrows the mask of cuts that could split a level's nodes (trees by nodes by cuts) to those that
-    may. Returns each tree's value in every cell, occupied or not, and the gain that each of its cuts earned.
-    """
-    n_trees, n_cuts = cells.n_trees, cells.n_cuts
-    stats = (pull, weight, rows)
-    yes_stats = [stat[cells.yes_cell] for stat in stats]
-    node, splits, gains = cells.tree, [], np.zeros(n_trees * n_cuts)
-    spare_leaves = np.full((n_trees, 1), (limits.leaves or 0) - 1)
-
-    for level in range(limits.depth):
-        n_nodes = n_trees << level
-        slot = (node * n_cuts)[cells.yes_cell] + cells.yes_cut
-        whole = [np.bincount(node, stat, n_nodes)[:, None] for stat in stats]
-        yes = [np.bincount(slot, stat, n_nodes * n_cuts).reshape(n_nodes, n_cuts) for stat in yes_stats]
-        no = [both - side for both, side in zip(whole, yes)]
-
-        gain = limits.merit(*yes[:2]) + limits.merit(*no[:2]) - limits.merit(*whole[:2])
-        possible = (np.minimum(yes[2], no[2]) >= limits.min_leaf) & (whole[2] >= limits.min_split)
-        gain = gain.reshape(n_trees, -1, n_cuts) * offered(possible.reshape(n_trees, -1, n_cuts))
-        cut = gain.argmax(axis=2)
-        best = np.take_along_axis(gain, cut[..., None], axis=2)[..., 0]
-        chosen = best > _TINY
-        if limits.leaves and 2 << level > limits.leaves:
-            chosen &= np.argsort(-best, axis=1, kind="stable").argsort(axis=1) < spare_leaves
-        spare_leaves -= chosen.sum(axis=1, keepdims=True)
-
-        gains += np.bincount((cut + n_cuts * np.arange(n_trees)[:, None])[chosen], best[chosen], gains.size)
-        splits.append((chosen << cut).ravel())
-        node = 2 * node + (cells.code & splits[-1][node] > 0)
-
-    n_leaves = n_trees << limits.depth
-    values = limits.value(np.bincount(node, pull, n_leaves), np.bincount(node, weight, n_leaves))
-    return values[_leaf_of_every_cell(n_trees, cells.size, splits)], gains.reshape(n_trees, n_cuts)
-
-
-def _leaf_of_every_cell(n_trees: int, size: int, splits: list[np.ndarray]) -> np.ndarray:
-    code = np.arange(size, dtype=np.uint16)
-    node = np.arange(n_trees)[:, None]
-    for bits in splits:
-        node = 2 * node + (code & bits.astype(np.uint16).take(node) > 0)
-    return node
+class Grid:
+    """The layout of tables over ``n_cuts`` cuts. Bit ``k`` of a cell's number answers cut ``k``."""
+
+    def __init__(self, n_cuts: int):
+        self.n_cuts = n_cuts
+        self.width = 1 << n_cuts // 2
+        self.height = (1 << n_cuts) // self.width
+        # A node is a mask over the columns followed by the lines; a cut divides one of the two.
+        numbers = np.concatenate([np.arange(self.width), self.width * np.arange(self.height)])
+        is_column = np.arange(len(numbers)) < self.width
+        cuts = np.arange(n_cuts)[:, None]
+        divides = (cuts < n_cuts // 2) == is_column
+        sides = np.stack([divides & ((numbers >> cuts) & 1 == answer) for answer in (0, 1)])
+        self._side_sums = sides.reshape(2 * n_cuts, -1).T.astype(np.float32, order="C")
+        unsplit = [[np.ones(len(numbers)), np.zeros(len(numbers))]]
+        self._children = np.concatenate([(sides | ~divides).swapaxes(0, 1), unsplit]).astype(np.float32)
+
+    def grow(
+        self, stats: np.ndarray, limits: Limits, offered: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Grow one tree per table, level by level. A leaf's value is its summed pull over its summed weight.
+
+        ``stats`` holds pull, weight and, unless they are the weight, rows; each as trees by cells. ``offered``
+        narrows the mask of cuts that could split a level's nodes (trees by nodes by cuts) to those that may.
+        Returns each tree's value in every cell, and the gain that each of its cuts earned.
+        """
+        n_trees = stats.shape[1]
+        grids = stats.astype(np.float32, copy=False).reshape(-1, n_trees, self.height, self.width)
+        turned = grids.swapaxes(2, 3).copy()
+        nodes = np.ones((n_trees, 1, self.width + self.height), np.float32)
+        exists, trees = np.ones((n_trees, 1), bool), np.arange(n_trees)[:, None]
+        gains = np.zeros(n_trees * self.n_cuts)
+
+        for level in range(limits.depth):
+            cut, gain = self._best_splits(self._sides(nodes, grids, turned), limits, offered)
+            if limits.leaves and 2 << level > limits.leaves:
+                spare_leaves = limits.leaves - exists.sum(axis=1, keepdims=True)
+                gain *= np.argsort(-gain, axis=1, kind="stable").argsort(axis=1) < spare_leaves
+            gains += np.bincount((cut + self.n_cuts * trees).ravel(), gain.ravel(), gains.size)
+
+            # A node that is not split lives on as its own first child. Large trees shed the unused second ones.
+            children = self._children[np.where(gain > 0, cut, self.n_cuts)]
+            children *= nodes[:, :, None]
+            nodes = children.reshape(n_trees, -1, nodes.shape[2])
+            exists = np.stack([exists, gain > 0], axis=2).reshape(n_trees, -1)
+            if exists.shape[1] > _SMALL_TREE:
+                kept = np.argsort(~exists, axis=1, kind="stable")[:, : limits.leaves or exists.sum(axis=1).max()]
+                nodes, exists = nodes[trees, kept], exists[trees, kept]
+
+        lines, columns = nodes[..., self.width :], nodes[..., : self.width]
+        values = limits.value(*np.einsum("stnc,tnc->stn", lines @ grids[:2], columns))
+        by_cell = lines.swapaxes(1, 2) @ (columns * values[..., None])
+        return by_cell.reshape(n_trees, -1), gains.reshape(n_trees, -1)
+
+    def _sides(self, nodes: np.ndarray, grids: np.ndarray, turned: np.ndarray) -> np.ndarray:
+        """Each statistic summed per tree and node, first below every cut and then above every cut."""
+        margins = np.empty((len(grids), *nodes.shape), np.float32)
+        np.matmul(nodes[..., self.width :], grids, out=margins[..., : self.width])
+        np.matmul(nodes[..., : self.width], turned, out=margins[..., self.width :])
+        margins *= nodes
+        return margins @ self._side_sums
+
+    def _best_splits(
+        self, sides: np.ndarray, limits: Limits, offered: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best cut and its gain, which is 0 if the node is not to be split."""
+        below, above = np.s_[..., : self.n_cuts], np.s_[..., self.n_cuts :]
+        whole = sides[..., 0] + sides[..., self.n_cuts]
+        merit, big_enough = limits.merit(sides[0], sides[1]), sides[-1] >= limits.min_leaf
+        merit = (merit[below] + merit[above]) * offered(big_enough[below] & big_enough[above])
+        cut = merit.argmax(axis=2)
+        best = merit.take(cut + np.arange(0, merit.size, self.n_cuts).reshape(cut.shape))
+        gain = best - limits.merit(whole[0], whole[1])
+        return cut, gain * ((gain > _ROUNDING * best) & (whole[-1] >= limits.min_split))

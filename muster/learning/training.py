@@ -39,7 +39,7 @@ cloudpickle.register_pickle_by_value(muster.learning)
 log = logging.getLogger(__name__)
 
 # Fits of one learner on the same inputs are computed together, in cohorts of at most this many.
-COHORT_FITS = 25
+COHORT_FITS = 50
 
 # No task adds up the sums of more partitions than this; larger tables get further levels of merging.
 FAN_IN = 128
@@ -137,7 +137,8 @@ def _cohorts(fits: Sequence[Fit], slots: int) -> list[tuple[Fit, ...]]:
     cohorts = []
     for groups in by_learner.values():
         size = min(COHORT_FITS, max(2 * FOLDS, math.ceil(sum(map(len, groups.values())) / slots)))
-        cohorts += [cohort for group in groups.values() for cohort in batched(group, size)]
+        for group in groups.values():
+            cohorts += batched(group, math.ceil(len(group) / math.ceil(len(group) / size)))
     return cohorts
 
 

@@ -21,11 +21,15 @@ from functools import partial
 
 import numpy as np
 
-from muster.learning.growth import Cells, Limits, grow
+from muster.learning.growth import Grid, Limits
 from muster.learning.learner import Block, Learner, Step, Sums, logit, sigmoid
 
+# Chances are rounded to multiples of this before they are summed, which makes the sums exact in any order.
 _CHANCE_UNIT = 2.0**-16
 
+# The least curvature that a row counts for. It bounds a leaf's step where the model is sure but wrong.
+_LEAST_BEND = 0.01
+
 
 def answers(steps: Sequence[Step], x: np.ndarray) -> np.ndarray:
     """1 where a row lies above a candidate cut, as cuts by rows."""
@@ -172,17 +176,16 @@ class Boosting(TreeEnsemble):
         depth = self.depth or math.ceil(math.log2(self.leaves))
         limits = Limits(depth, self.leaves, self.min_leaf, l1=self.l1, l2=self.l2)
 
-        cells = Cells(table["rows"] > 0)
-        rows, positives, expected = (table[name][cells.tree, cells.code] for name in ("rows", "positives", "expected"))
-        margin = logit(expected / rows)
-        values, gains = np.zeros(table["rows"].shape), 0.0
+        grid = Grid(self.shortlist)
+        rows, positives = table["rows"].astype(np.float32), table["positives"].astype(np.float32)
+        margin = logit(table["expected"] / np.maximum(table["rows"], 1)).astype(np.float32)
+        values, gains = np.zeros_like(margin), 0.0
         for tree in range(trees):
-            chance = sigmoid(margin + values[cells.tree, cells.code])
-            weight = rows * np.maximum(chance * (1 - chance), 0.01)
-            usable = partial(np.logical_and, offered[:, [tree]])
-            step, gain = grow(cells, positives - rows * chance, weight, rows, limits, usable)
+            chance = sigmoid(margin + values)
+            stats = np.array([positives - rows * chance, rows * np.maximum(chance * (1 - chance), _LEAST_BEND), rows])
+            step, gain = grid.grow(stats, limits, partial(np.logical_and, offered[:, [tree]]))
             values, gains = values + self.rate * step, gains + gain
-        return {"values": values.astype(np.float32), "gains": gains}
+        return {"values": values, "gains": gains}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -208,15 +211,16 @@ class Forest(TreeEnsemble):
         return np.array([_draw(_random(seed, steps), n_inputs**0.5, anything) for seed in seeds])[..., inputs]
 
     def _grow_stage(self, steps, seeds, table, trees):
-        limits = Limits(self.depth, min_split=self.min_split)
+        grid, limits = Grid(self.shortlist), Limits(self.depth, min_split=self.min_split)
         values, gains = [], []
         for seed, rows, positives in zip(seeds, table["rows"], table["positives"]):
             random = _random(seed, steps)
-            cells = Cells(np.tile(rows > 0, (trees, 1)))
             # Drawing each row a Poisson number of times makes the count of a whole cell Poisson too.
-            ones = random.poisson(positives[cells.code]).astype(float)
-            drawn = ones + random.poisson((rows - positives)[cells.code])
-            value, gain = grow(cells, ones, drawn, drawn, limits, partial(_draw, random, self.shortlist**0.5))
+            counts = np.array([positives, rows - positives])
+            drawn = np.zeros((trees, *counts.shape), np.float32)
+            drawn[:, counts > 0] = random.poisson(counts[counts > 0], (trees, np.count_nonzero(counts)))
+            stats = np.array([drawn[:, 0], drawn.sum(axis=1)])
+            value, gain = grid.grow(stats, limits, partial(_draw, random, self.shortlist**0.5))
             values.append(value.sum(axis=0) / self.trees)
             gains.append(gain.sum(axis=0))
         return {"values": np.array(values, np.float32), "gains": np.array(gains)}
