@@ -160,19 +160,16 @@ class Boosting(TreeEnsemble):
 
     def _eligible(self, steps, seeds):
         """The first places go to the cuts that have earned most so far, so that new cuts can interact with them."""
-        n_cuts = len(steps[0]["cut_input"])
-        eligible = np.ones((len(seeds), self.shortlist, n_cuts), bool)
+        inputs = steps[0]["cut_input"]
+        eligible = _draw_inputs(steps, seeds, self.shortlist, self.feature_share)[..., inputs]
         if len(steps) > 1:
             proven = np.argsort(-_gain_by_cut(steps), axis=1, kind="stable")[:, : self.anchors]
-            eligible[:, : proven.shape[1]] = proven[..., None] == np.arange(n_cuts)
+            eligible[:, : proven.shape[1]] = proven[..., None] == np.arange(len(inputs))
         return eligible
 
     def _grow_stage(self, steps, seeds, table, trees):
-        inputs = steps[0]["cut_input"]
-        n_inputs = inputs[-1] + 1
-        anything = np.ones((trees, n_inputs), bool)
-        drawn = np.array([_draw(_random(seed, steps), self.feature_share * n_inputs, anything) for seed in seeds])
-        offered = np.take_along_axis(drawn, inputs[steps[-1]["shortlist"]][:, None, :], axis=2)
+        inputs = steps[0]["cut_input"][steps[-1]["shortlist"]]
+        offered = np.take_along_axis(_draw_inputs(steps, seeds, trees, self.feature_share), inputs[:, None], axis=2)
         depth = self.depth or math.ceil(math.log2(self.leaves))
         limits = Limits(depth, self.leaves, self.min_leaf, l1=self.l1, l2=self.l2)
 
@@ -206,9 +203,7 @@ class Forest(TreeEnsemble):
 
     def _eligible(self, steps, seeds):
         inputs = steps[0]["cut_input"]
-        n_inputs = inputs[-1] + 1
-        anything = np.ones((self.shortlist, n_inputs), bool)
-        return np.array([_draw(_random(seed, steps), n_inputs**0.5, anything) for seed in seeds])[..., inputs]
+        return _draw_inputs(steps, seeds, self.shortlist, (inputs[-1] + 1) ** -0.5)[..., inputs]
 
     def _grow_stage(self, steps, seeds, table, trees):
         grid, limits = Grid(self.shortlist), Limits(self.depth, min_split=self.min_split)
@@ -240,6 +235,12 @@ def _draw(random: np.random.Generator, count: float, among: np.ndarray) -> np.nd
     return among & (lots <= np.sort(lots)[..., [max(1, round(count)) - 1]])
 
 
+def _draw_inputs(steps: Sequence[Step], seeds: Sequence[int], draws: int, share: float) -> np.ndarray:
+    """Random subsets of the inputs, as fits by draws by inputs."""
+    anything = np.ones((draws, steps[0]["cut_input"][-1] + 1), bool)
+    return np.array([_draw(_random(seed, steps), share * anything.shape[1], anything) for seed in seeds])
+
+
 def _uniform(ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """A number from 0 to 1 for each id that does not depend on the other ids in the block."""
     shift, first, second = random.integers(2**64, size=3, dtype=np.uint64) | np.uint64(1)

@@ -72,7 +72,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """Turn a handful of computed figures into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 @dataclass(frozen=True)
