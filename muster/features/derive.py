@@ -11,7 +11,7 @@ from muster.functions import passengers as parse
 from muster.functions.text import combined_key
 from muster.functions.values import flag
 from muster.operators.imputation import FillRule, MedianFill
-from muster.operators.lookups import skewed_lookup
+from muster.operators.lookups import shared_key_lookup
 
 ID = "passenger_id"
 LABEL = "survived"
@@ -88,10 +88,10 @@ def derive_features(passengers: DataFrame, counted: Sequence[str] = ("ticket", "
     them. Each costs a shuffle of all rows, so callers leave out the ones they do not use.
     """
     keyed = with_keys(passengers)
-    features = with_row_features(fill_within_datasets(keyed))
+    filled = fill_within_datasets(keyed)
     for key in counted:
-        counts = keyed.groupBy(key).agg(F.count("*").alias(f"{key}_freq"))
-        features = skewed_lookup(features, counts, [key], weight=f"{key}_freq", row_id=ID)
+        filled = shared_key_lookup(filled, keyed, key, size=f"{key}_freq", row_id=ID)
+    features = with_row_features(filled)
     if "ticket" not in counted:
         return features
     fare_per_person = F.col("fare") / F.greatest("ticket_freq", F.lit(1))

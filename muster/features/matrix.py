@@ -13,7 +13,6 @@ from muster.learning.examples import Examples
 from muster.operators.folds import fold_column, with_shuffled_folds
 from muster.operators.target_encoding import with_out_of_fold_encodings
 from muster.operators.transform import ColumnTransform
-from muster.session import concurrently
 from muster.settings import SEED
 from muster.sources.tables import train_rows
 from muster.workspace import materialize
@@ -47,14 +46,12 @@ def build_matrix(passengers: DataFrame, features: FeatureSet, seeds: Sequence[in
     if "age_pclass" in features.features:
         derived = with_interactions(derived)
     needed = dict.fromkeys(["dataset", ID, LABEL, *features.features, *(e.key for e in features.encodings)])
-    derived = materialize(derived.select(*needed))
     seeds = list(dict.fromkeys([SEED, *seeds] if features.encodings else seeds))
 
-    transform, rows = concurrently(
-        passengers.sparkSession,
-        lambda: ColumnTransform.fit(train_rows(derived), features.numeric, features.categorical),
-        lambda: with_shuffled_folds(derived, seeds, label=LABEL, row_id=ID) if seeds else derived,
-    )
+    # The rows are read several times from here on. Drawing folds stores them anyway.
+    derived = derived.select(*needed)
+    rows = with_shuffled_folds(derived, seeds, label=LABEL, row_id=ID) if seeds else materialize(derived)
+    transform = ColumnTransform.fit(train_rows(rows), features.numeric, features.categorical)
     if features.encodings:
         encodings = {encoding.name_with_strength: encoding for encoding in features.encodings}
         rows = with_out_of_fold_encodings(rows, encodings, label=LABEL, fold=fold_column(SEED), row_id=ID)

@@ -7,12 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from muster.functions.text import WHITE_SPACE, first_character, strip
+from muster.functions.text import first_character, strip
 from muster.functions.values import first_match, ladder
 
 # Spellings of the common titles, and the titles too rare to be a category of their own.
 TITLE_SYNONYMS = {"Mlle": "Miss", "Ms": "Miss", "Mme": "Mrs"}
-RARE_TITLES = ("Lady", "Countess", "the Countess", "Capt", "Col", "Don", "Dr", "Major", "Rev", "Sir", "Jonkheer", "Dona")
+RARE_TITLES = (
+    "Lady", "Countess", "the Countess", "Capt", "Col", "Don", "Dr", "Major", "Rev", "Sir", "Jonkheer", "Dona"
+)
+
+# The exploratory report keeps "the Countess" as a category.
+RARE_REPORT_TITLES = tuple(name for name in RARE_TITLES if name != "the Countess")
 
 # Ticket prefixes that keep a group of their own.
 MAJOR_PREFIXES = ("PC", "CA", "SC", "SOTON", "A", "W", "PP", "LINE", "STON")
@@ -25,7 +30,7 @@ DEFAULT_PORT = "S"
 
 _TITLE = r"\A[^,]*+,([^.]*+)\."
 _REPORT_TITLE = r"\A[^,]*+,([^,.]*+)"
-_FIRST_OF_SEVERAL_WORDS = rf"\A[{WHITE_SPACE}]*+([^{WHITE_SPACE}]++)[{WHITE_SPACE}]++[^{WHITE_SPACE}]"
+_FIRST_OF_SEVERAL_WORDS = r"(?U)\A\s*+(\S++)\s++\S"
 
 
 def surname(full_name: Column) -> Column:
@@ -44,18 +49,9 @@ def grouped_title(raw: Column, rare: Iterable[str] = RARE_TITLES) -> Column:
     return first_match([(raw.isin(*rare), "Rare"), *synonyms], raw)
 
 
-def title(full_name: Column) -> Column:
-    return grouped_title(raw_title(full_name))
-
-
-def report_title(full_name: Column) -> Column:
-    """The title as the exploratory report shows it.
-
-    Unlike the model's title it also ends at a second comma or at the end of the name, is null for a name
-    without a comma, and leaves "the Countess" as a category of its own.
-    """
-    raw = F.when(full_name.contains(","), strip(F.regexp_extract(full_name, _REPORT_TITLE, 1)))
-    return grouped_title(raw, [name for name in RARE_TITLES if name != "the Countess"])
+def raw_report_title(full_name: Column) -> Column:
+    """The title by the report's rule: it also ends at a second comma or the end, and is null without a comma."""
+    return F.when(full_name.contains(","), strip(F.regexp_extract(full_name, _REPORT_TITLE, 1)))
 
 
 def ticket_prefix(ticket: Column) -> Column:

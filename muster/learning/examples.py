@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import rows_of
-from muster.operators.folds import class_sizes
 from muster.operators.quantiles import ranked_values
 from muster.workspace import materialize
 
@@ -69,7 +68,7 @@ class Examples:
         return self.with_frame(materialize(self.frame))
 
     def require_both_classes(self) -> Examples:
-        if not all(class_sizes(self.frame, self.label)):
+        if tuple(self.frame.agg(F.min(self.label), F.max(self.label)).first()) != (0, 1):
             raise ValueError(f"The training rows must hold both values of {self.label}.")
         return self
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import recode
-from muster.operators.ordering import with_position
+from muster.operators.ordering import in_order, in_random_order
 from muster.settings import FOLDS
 
 
@@ -17,22 +16,10 @@ def fold_column(seed: int) -> str:
     return f"fold_{seed}"
 
 
-def class_sizes(frame: DataFrame, label: str) -> tuple[int, int]:
-    """Count the rows labelled 0 and 1."""
-    return tuple(frame.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
-
-
-def _by_class(label: str, values: Sequence[int]) -> Column:
+def _by_class(label: str, values: Sequence[int] | Mapping[int, int]) -> Column:
     return recode(F.col(label), {0: values[0], 1: values[1]})
 
 
-def _with_class_rank(frame: DataFrame, label: str, order: Sequence[Column | str]) -> tuple[DataFrame, tuple[int, int]]:
-    """Number the rows of each class from 0 as ``_rank``, and count the classes. Unlabelled rows get null."""
-    ranked = with_position(frame, [F.asc_nulls_last(label), *order], "_rank")
-    sizes = class_sizes(ranked, label)
-    return ranked.withColumn("_rank", F.col("_rank") - _by_class(label, (0, sizes[0]))), sizes
-
-
 def with_shuffled_folds(
     frame: DataFrame, seeds: Sequence[int], *, label: str, row_id: str, folds: int = FOLDS
 ) -> DataFrame:
@@ -43,14 +30,14 @@ def with_shuffled_folds(
     The rows left over in both classes share one such order, which keeps the overall sizes level too.
     Unlabelled rows get a null fold.
     """
-    ranked, sizes = _with_class_rank(frame, label, [F.xxhash64(row_id), row_id])
-    rank = F.col("_rank")
-    in_full_hand = rank < _by_class(label, [size - size % folds for size in sizes])
-    earlier_leftovers = _by_class(label, list(accumulate((size % folds for size in sizes), initial=0)))
-    dealt = ranked.withColumns(
+    numbered = in_random_order(frame, row_id, within=label)
+    position, sizes = F.col("position"), (numbered.sizes[0], numbered.sizes[1])
+    in_full_hand = position < _by_class(label, [size - size % folds for size in sizes])
+    earlier_leftovers = _by_class(label, (0, sizes[0] % folds))
+    dealt = numbered.frame.withColumns(
         {
-            "_hand": F.when(in_full_hand, 2 * (rank - rank % folds) + F.col(label)).otherwise(-1),
-            "_seat": (F.when(in_full_hand, rank).otherwise(rank + earlier_leftovers) % folds).cast("int"),
+            "_hand": F.when(in_full_hand, 2 * (position - position % folds) + F.col(label)).otherwise(-1),
+            "_seat": (F.when(in_full_hand, position).otherwise(position + earlier_leftovers) % folds).cast("int"),
         }
     )
 
@@ -58,11 +45,11 @@ def with_shuffled_folds(
         lower_draws = [f"int(xxhash64({seed}, _hand, {seat}) < xxhash64({seed}, _hand, _seat))" for seat in range(folds)]
         return f"if(_seat IS NULL, NULL, {' + '.join(lower_draws)}) AS `{fold_column(seed)}`"
 
-    return dealt.selectExpr("*", *map(fold, dict.fromkeys(seeds))).drop("_rank", "_hand", "_seat")
+    return dealt.selectExpr("*", *map(fold, dict.fromkeys(seeds))).drop("position", "_hand", "_seat")
 
 
 def with_ordered_folds(frame: DataFrame, *, label: str, row_id: str, folds: int = FOLDS) -> DataFrame:
     """Add ``fold`` without shuffling: each class is cut, in id order, into consecutive parts of equal size."""
-    ranked, sizes = _with_class_rank(frame, label, [row_id])
-    fold = F.call_function("div", folds * F.col("_rank"), _by_class(label, sizes).cast("bigint"))
-    return ranked.select(*frame.columns, fold.cast("int").alias("fold"))
+    numbered = in_order(frame, [row_id], within=label)
+    fold = F.call_function("div", folds * F.col("position"), _by_class(label, numbered.sizes).cast("bigint"))
+    return numbered.frame.select(*frame.columns, fold.cast("int").alias("fold"))

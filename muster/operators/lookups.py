@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.workspace import materialize
 
-# No broadcast in this module holds more rows than this.
+# No broadcast in this module holds more rows than this, and a whole table is broadcast only within both limits.
 BROADCAST_ROWS = 20_000
+BROADCAST_BYTES = 16 << 20
 
 # Groups up to this size are never worth treating as hot.
 HARMLESS_GROUP_ROWS = 100
@@ -29,27 +31,36 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, wei
     key column, which spreads them evenly; whatever they meet there is ignored.
     """
     values = [name for name in table.columns if name not in keys]
-    entries = table
-    for key in keys:
-        entries = entries.where(F.col(key).isNotNull())
+    entries = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     hot = (
         entries.where(F.col(weight) > HARMLESS_GROUP_ROWS)
         .orderBy(F.desc(weight), *keys)
         .limit(BROADCAST_ROWS)
-        .select(*keys, F.struct(*values).alias("_hot"))
+        .withColumnsRenamed({name: f"_hot_{name}" for name in values})
     )
-    cold = entries.select(*[F.col(key).alias(f"_{key}") for key in keys], F.struct(*values).alias("_cold"))
+    cold = entries.toDF(*[f"_cold_{name}" for name in table.columns])
 
     *leading, last = keys
+    is_settled = F.expr(f"`_hot_{weight}` IS NOT NULL OR `{last}` IS NULL")
     scattered = F.col(row_id).try_cast(rows.schema[last].dataType)
-    probe = F.when(F.col("_hot").isNotNull() | F.col(last).isNull(), scattered).otherwise(F.col(last))
-    condition = [F.col(key) == F.col(f"_{key}") for key in leading] + [probe == F.col(f"_{last}")]
-    found = F.when(F.col(last).isNotNull(), F.coalesce("_hot", "_cold"))
-    return (
-        rows.join(F.broadcast(hot), list(keys), "left")
-        .join(cold, condition, "left")
-        .select(*rows.columns, *[found[name].alias(name) for name in values])
-    )
+    probes = [*map(F.col, leading), F.when(is_settled, scattered).otherwise(F.col(last))]
+    targets = [F.col(f"_cold_{key}") for key in keys]
+    # Leading with a hash lets the join sort by a number, not by texts that mostly begin alike.
+    condition = [F.xxhash64(*probes) == F.xxhash64(*targets), *map(eq, probes, targets)]
+    found = [F.when(is_settled, F.col(f"_hot_{name}")).otherwise(F.col(f"_cold_{name}")).alias(name) for name in values]
+    return rows.join(F.broadcast(hot), list(keys), "left").join(cold, condition, "left").select(*rows.columns, *found)
+
+
+def shared_key_lookup(
+    rows: DataFrame, source: DataFrame, key: str, *aggregates: Column, size: str, row_id: str
+) -> DataFrame:
+    """Attach to ``rows`` the ``size`` and further ``aggregates`` of the group that shares their key.
+
+    ``source`` holds the same rows but is cheaper to read. Keys that occur once, usually the great majority, are
+    kept out of the join: their size is 1 and their aggregates are null.
+    """
+    shared = source.groupBy(key).agg(F.count("*").alias(size), *aggregates).where(F.col(size) > 1)
+    return skewed_lookup(rows, shared, [key], weight=size, row_id=row_id).fillna(1, [size])
 
 
 def demand_lookup(
@@ -75,7 +86,7 @@ class Dimension:
     def of(cls, table: DataFrame) -> Dimension:
         """Compute ``table`` once and check whether it may be broadcast."""
         head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS:
+        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
             return cls(table.sparkSession.createDataFrame(head, table.schema), True)
         return cls(materialize(table), False)
 

@@ -8,8 +8,9 @@ would differ if two branches of a plan each drew their own.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,22 +20,51 @@ from muster.workspace import materialize, small_table
 Order = Sequence[Column | str]
 
 
-def with_position(frame: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 0 in ``order``, which should leave no ties."""
-    slices = materialize(
-        frame.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
-    sizes = sorted(slices.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect())
-    starts = accumulate((size for _, size, _ in sizes), initial=0)
-    shifts = small_table(
-        frame.sparkSession,
-        [(number, start - first_row) for (number, _, first_row), start in zip(sizes, starts)],
-        "_slice int, _shift bigint",
+@dataclass(frozen=True)
+class Numbered:
+    """Rows with a ``position`` from 0 within their class, and the size of each class."""
+
+    frame: DataFrame
+    sizes: Counter
+
+    @property
+    def size(self) -> int:
+        return self.sizes.total()
+
+
+def in_order(frame: DataFrame, order: Order, within: str | None = None) -> Numbered:
+    """Number the rows in ``order``, which should leave no ties.
+
+    ``within`` may name an integer column with a few values, such as a label; each of them is numbered on its own.
+    """
+    sliced = frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    return _numbered(sliced, order, within)
+
+
+def in_random_order(frame: DataFrame, row_id: str, salt: str = "", within: str | None = None) -> Numbered:
+    """Like ``in_order``, by a hash of ``salt`` and the id. Hashes are uniform, so slicing them needs no sample."""
+    bits = (8 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    draw = F.xxhash64(F.lit(salt), row_id)
+    sliced = frame.withColumn("_slice", F.shiftright(draw, 64 - bits).cast("int")).repartition("_slice")
+    return _numbered(sliced, [draw, row_id], within)
+
+
+def _numbered(sliced: DataFrame, order: Order, within: str | None) -> Numbered:
+    group = F.col(within) if within else F.lit(None).cast("int")
+    # A part is one class in one slice. As a single number it makes a cheap sort key and join key.
+    part = F.shiftleft(F.coalesce(group.cast("bigint"), F.lit(-1)), 32) + F.col("_slice")
+    stored = materialize(
+        sliced.withColumn("_part", part)
+        .drop("_slice")
+        .sortWithinPartitions("_part", *order)
+        .withColumn("_row", F.monotonically_increasing_id())
     )
-    position = (F.col("_row") + F.col("_shift")).alias(name)
-    return slices.join(F.broadcast(shifts), "_slice").select(*frame.columns, position)
+    sizes, shifts = Counter(), []
+    for number, value, n, first_row in sorted(stored.groupBy("_part", group).agg(F.count("*"), F.min("_row")).collect()):
+        shifts.append((number, sizes[value] - first_row))
+        sizes[value] += n
+    numbered = stored.join(F.broadcast(small_table(sliced.sparkSession, shifts, "_part bigint, _shift bigint")), "_part")
+    return Numbered(numbered.withColumn("position", F.expr("_row + _shift")).drop("_part", "_row", "_shift"), sizes)
 
 
 def with_running_totals(

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.functions.values import recode, rows_of
-from muster.operators.lookups import demand_lookup, skewed_lookup
+from muster.functions.values import each_of, recode, rows_of
+from muster.operators.lookups import demand_lookup, shared_key_lookup
 from muster.settings import FOLDS
 
 # Labelled rows that a saved split does not know form a fold of their own.
@@ -48,30 +49,40 @@ def label_rate(frame: DataFrame, label: str) -> Column:
     return frame.agg(F.avg(label)).scalar()
 
 
-def _fold_tallies(key: str, label: str, fold: str) -> list[Column]:
-    """Aggregate a group to its labelled rows and its positives, each as an array with an entry per fold."""
+def _fold_tallies(label: str, fold: str) -> Column:
+    """Aggregate a group to one array: labelled rows and positives in each fold, and last in all folds together.
 
-    def per_fold(condition: str) -> Column:
-        return F.expr(f"array({', '.join(f'count_if(`{fold}` = {no} AND {condition})' for no in ALL_FOLDS)})")
-
-    return [per_fold("true").alias(f"_{key}_rows"), per_fold(f"`{label}` = 1").alias(f"_{key}_positives")]
+    One array instead of fourteen columns keeps the code generated for a join small enough for the JVM to compile.
+    """
+    rows = [f"count_if(`{fold}` = {no})" for no in ALL_FOLDS]
+    positives = [f"count_if(`{fold}` = {no} AND `{label}` = 1)" for no in ALL_FOLDS]
+    pairs = [*zip(rows, positives), (" + ".join(rows), " + ".join(positives))]
+    return F.expr(f"array({', '.join(chain(*pairs))})")
 
 
 def _with_tallies(rows: DataFrame, source: DataFrame, key: str, *, label: str, fold: str, row_id: str) -> DataFrame:
-    """Attach to ``rows`` the tallies of their key in ``source``, which holds the same rows but is cheap to read."""
-    tallies = source.groupBy(key).agg(F.count("*").alias("_size"), *_fold_tallies(key, label, fold))
-    return skewed_lookup(rows, tallies, [key], weight="_size", row_id=row_id).drop("_size")
+    """Attach the tallies of each row's key. They are null for a key that no other row has."""
+    tallies = _fold_tallies(label, fold).alias(f"_{key}_tallies")
+    return shared_key_lookup(rows, source, key, tallies, size=f"_{key}_size", row_id=row_id)
 
 
 def _tally(key: str, *left_out: str) -> tuple[Column, Column]:
     """The labelled rows and the positives that share the row's key, outside the folds in the named columns."""
 
-    def outside(per_fold: str) -> Column:
-        everywhere = " + ".join(f"`{per_fold}`[{index}]" for index in range(len(ALL_FOLDS)))
-        inside = [f"coalesce(`{per_fold}`[`{fold}` - ({ALL_FOLDS[0]})], 0)" for fold in left_out]
-        return F.expr(" - ".join([everywhere, *inside]))
+    def outside(offset: int) -> Column:
+        tallies = f"`_{key}_tallies`"
+        inside = [f"coalesce(get({tallies}, 2 * `{fold}` + {offset - 2 * ALL_FOLDS[0]}), 0)" for fold in left_out]
+        return F.expr(" - ".join([f"get({tallies}, {2 * len(ALL_FOLDS) + offset})", *inside]))
+
+    return outside(0), outside(1)
+
 
-    return outside(f"_{key}_rows"), outside(f"_{key}_positives")
+def _with_rates(tallied: DataFrame, key: str, encodings: Mapping[str, Encoding], *left_out: str) -> DataFrame:
+    """Add those of the encodings that use ``key``, shrunk toward column ``_prior``."""
+    rows, positives = _tally(key, *left_out)
+    parts = F.col("_rows"), F.col("_positives"), F.col("_prior")
+    rates = {name: smoothed_rate(*parts, e.strength) for name, e in encodings.items() if e.key == key}
+    return tallied.withColumns({"_rows": rows, "_positives": positives}).withColumns(rates)
 
 
 def _keys_of(encodings: Mapping[str, Encoding]) -> list[str]:
@@ -84,10 +95,8 @@ def with_out_of_fold_encodings(
     """Add each encoding under its name. Unlabelled rows, whose fold is null, draw on all folds."""
     result = frame.withColumn("_prior", label_rate(frame, label))
     for key in _keys_of(encodings):
-        rows, positives = _tally(key, fold)
-        result = _with_tallies(result, frame, key, label=label, fold=fold, row_id=row_id).withColumns(
-            {name: smoothed_rate(rows, positives, F.col("_prior"), e.strength) for name, e in encodings.items() if e.key == key}
-        )
+        tallied = _with_tallies(result, frame, key, label=label, fold=fold, row_id=row_id)
+        result = _with_rates(tallied, key, encodings, fold)
     return result.select(*frame.columns, *encodings)
 
 
@@ -106,11 +115,9 @@ def with_nested_encodings(
     repeated = tallied.select(
         "*", F.explode(F.map_from_arrays(outer_folds, priors)).alias("outer_fold", "_prior")
     ).withColumn("_inner_fold", F.nullif(F.col(fold), F.col("outer_fold")))
-    values = [
-        smoothed_rate(*_tally(encoding.key, "outer_fold", "_inner_fold"), F.col("_prior"), encoding.strength).alias(name)
-        for name, encoding in encodings.items()
-    ]
-    return repeated.select("outer_fold", *frame.columns, *values)
+    for key in _keys_of(encodings):
+        repeated = _with_rates(repeated, key, encodings, "outer_fold", "_inner_fold")
+    return repeated.select("outer_fold", *frame.columns, *encodings)
 
 
 def scores_by_method(frame: DataFrame, encodings: Sequence[Encoding], *, label: str, fold: str) -> DataFrame:
@@ -119,30 +126,28 @@ def scores_by_method(frame: DataFrame, encodings: Sequence[Encoding], *, label:
     The methods are ``in_sample`` (the leaky rate of the whole group), ``oof`` and ``oof_smoothed``. Nothing is
     joined back to the rows: groups with equal tallies get equal values, so they are only counted.
     """
-    rows, positives = F.col("_key_rows"), F.col("_key_positives")
-    alike = (
+    strength = recode(F.col("key_name"), {encoding.key: encoding.strength for encoding in encodings})
+    everyone, others, prior = _tally("key"), _tally("key", "own_fold"), F.col("prior")
+    rows, positives = (whole - outside for whole, outside in zip(everyone, others))
+    methods = {
+        "in_sample": smoothed_rate(*everyone, prior, 0),
+        "oof": smoothed_rate(*others, prior, 0),
+        "oof_smoothed": smoothed_rate(*others, prior, strength),
+    }
+    return (
         frame.select(label, fold, rows_of({"key_name": e.key, "key": F.col(e.key)} for e in encodings))
         .groupBy("key_name", "key")
-        .agg(*_fold_tallies("key", label, fold))
-        .groupBy("key_name", rows, positives)
+        .agg(_fold_tallies(label, fold).alias("_key_tallies"))
+        .groupBy("key_name", "_key_tallies")
         .agg(F.count("*").alias("n_groups"))
         .withColumn("prior", label_rate(frame, label))
-    )
-    folds = rows_of({"own_fold": no, "n": rows[at], "s": positives[at]} for at, no in enumerate(ALL_FOLDS))
-    prior, strength = F.col("prior"), recode(F.col("key_name"), {e.key: e.strength for e in encodings})
-    methods = {
-        "in_sample": smoothed_rate(*_tally("key"), prior, 0),
-        "oof": smoothed_rate(*_tally("key", "own_fold"), prior, 0),
-        "oof_smoothed": smoothed_rate(*_tally("key", "own_fold"), prior, strength),
-    }
-    return (
-        alike.select("*", folds)
-        .where("n > 0")
+        .withColumn("own_fold", each_of(ALL_FOLDS))
+        .where(rows > 0)
         .select(
             "key_name",
             rows_of({"method": method, "score": score} for method, score in methods.items()),
-            F.expr("n_groups * s AS pos"),
-            F.expr("n_groups * (n - s) AS neg"),
+            (F.col("n_groups") * positives).alias("pos"),
+            (F.col("n_groups") * (rows - positives)).alias("neg"),
         )
     )
 

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from muster.functions.values import flag, rows_of
+from muster.functions.values import rows_of
 from muster.operators.lookups import Dimension
 from muster.operators.ordering import with_running_totals
 from muster.operators.quantiles import exact_medians
 from muster.session import concurrently
 from muster.workspace import small_table, write_table
 
+# The code of a category that the fitted rows did not have.
+UNSEEN_CODE = -1
+
+# A feature with at most this many categories is coded from a list in the plan; one with more takes a join.
+LISTED_CATEGORIES = 128
+
 _STATE_SCHEMA = "feature string, n_missing bigint, fill_value double, centre double, spread double"
 
 
@@ -76,8 +83,10 @@ def category_counts(frame: DataFrame, features: Sequence[str]) -> DataFrame:
         number = F.col(name) if isinstance(frame.schema[name].dataType, NumericType) else F.lit(None)
         return {"feature": name, "number": number.cast("double"), "category": F.col(name).cast("string")}
 
-    categories = frame.select(rows_of(map(record, features))).where(F.col("category").isNotNull())
-    return categories.groupBy("feature", "number", "category").agg(F.count("*").alias("n"))
+    # Far fewer combinations occur than there are rows, so they are counted before they are taken apart.
+    combinations = frame.groupBy(*features).agg(F.count("*").alias("_n"))
+    categories = combinations.select("_n", rows_of(map(record, features))).where(F.col("category").isNotNull())
+    return categories.groupBy("feature", "number", "category").agg(F.sum("_n").alias("n"))
 
 
 def fit_category_codes(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -108,11 +117,9 @@ class ColumnTransform:
     """Scalings and category codes fitted on one table, to be applied to any other."""
 
     scalings: Mapping[str, Scaling]
-    fill_categories: Mapping[str, str | None]
+    categorical: Sequence[str]
     codes: Dimension
 
-    UNSEEN = -1
-
     @classmethod
     def fit(cls, frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> ColumnTransform:
         scalings, codes = concurrently(
@@ -120,13 +127,12 @@ class ColumnTransform:
             lambda: fit_scalings(frame, numeric),
             lambda: Dimension.of(fit_category_codes(frame, categorical)),
         )
-        fills = dict(codes.table.where("is_fill").select("feature", "category").collect())
-        return cls(scalings, {name: fills.get(name) for name in categorical}, codes)
+        return cls(scalings, tuple(categorical), codes)
 
     @property
     def features(self) -> tuple[str, ...]:
         """The feature names in order, numeric first."""
-        return (*self.scalings, *self.fill_categories)
+        return (*self.scalings, *self.categorical)
 
     def apply(self, frame: DataFrame, *, row_id: str) -> DataFrame:
         """Replace each feature column by its transformed value; other columns stay."""
@@ -134,33 +140,46 @@ class ColumnTransform:
             name: (F.coalesce(F.col(name).cast("double"), F.lit(s.fill_value)) - s.centre) / s.spread
             for name, s in self.scalings.items()
         }
-        rows = frame.withColumns(
-            {name: F.coalesce(F.col(name).cast("string"), F.lit(fill)) for name, fill in self.fill_categories.items()}
-        )
-        for name in self.fill_categories:
-            code = f"_{name}_code"
-            codes = self.codes.part(F.col("feature") == name, F.col("category").alias(name), F.col("code").alias(code))
-            rows = codes.attach(rows, [name], row_id=row_id)
-            changes[name] = F.coalesce(code, F.lit(self.UNSEEN))
+        rows = frame
+        for name in self.categorical:
+            known = self._first_categories[name]
+            fill = next((row.category for row in known if row.is_fill), None)
+            category = F.coalesce(F.col(name).cast("string"), F.lit(fill))
+            if len(known) <= LISTED_CATEGORIES:
+                listed = F.lit([row.category for row in known]).cast("array<string>")
+                changes[name] = (F.array_position(listed, category) - 1).cast("int")
+            else:
+                changes[name] = F.col(f"_{name}_code")
+                entries = (F.col("category").alias(name), F.col("code").alias(f"_{name}_code"))
+                codes = self.codes.part(F.col("feature") == name, *entries)
+                rows = codes.attach(rows.withColumn(name, category), [name], row_id=row_id)
+            changes[name] = F.coalesce(changes[name], F.lit(UNSEEN_CODE))
         return rows.withColumns(changes).select(*frame.columns)
 
+    @cached_property
+    def _first_categories(self) -> dict[str, list[Row]]:
+        """Per feature, in order of code: its fill category, and enough others to tell whether they can be listed."""
+        rows = self.codes.table.where(f"is_fill OR code <= {LISTED_CATEGORIES}").collect()
+        by_code = sorted(rows, key=lambda row: row.code)
+        return {name: [row for row in by_code if row.feature == name] for name in self.categorical}
+
     def save(self, path: str) -> None:
         spark = self.codes.table.sparkSession
-        order = [(no, name, self.fill_categories.get(name)) for no, name in enumerate(self.features)]
+        names = small_table(spark, [(self.features,)], "features array<string>")
         concurrently(
             spark,
-            lambda: write_table(small_table(spark, order, "no int, feature string, fill string"), f"{path}/features"),
+            lambda: write_table(names, f"{path}/features"),
             lambda: write_table(scaling_table(spark, self.scalings), f"{path}/scalings"),
             lambda: write_table(self.codes.table, f"{path}/codes"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ColumnTransform:
-        order, stored, codes = concurrently(
+        names, stored, codes = concurrently(
             spark,
-            lambda: sorted(spark.read.parquet(f"{path}/features").collect()),
+            lambda: spark.read.parquet(f"{path}/features").first().features,
             lambda: {name: Scaling(*state) for name, *state in spark.read.parquet(f"{path}/scalings").collect()},
             lambda: Dimension.of(spark.read.parquet(f"{path}/codes")),
         )
-        scalings = {name: stored[name] for _, name, _ in order if name in stored}
-        return cls(scalings, {name: fill for _, name, fill in order if name not in stored}, codes)
+        scalings = {name: stored[name] for name in names if name in stored}
+        return cls(scalings, tuple(name for name in names if name not in stored), codes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.values import flag
 from muster.operators.lookups import Dimension
-from muster.operators.ordering import with_position
+from muster.operators.ordering import in_order
 from muster.workspace import materialize
 
 _BALLOTS_PER_BLOCK = 2048
@@ -41,8 +41,8 @@ def tally_votes(votes: DataFrame, *, row_id: str) -> DataFrame:
 
 def numbered_sets(rows: DataFrame) -> tuple[DataFrame, int]:
     """Each ``set_name`` with its number of rows ``n`` and its ``set_no`` in code point order; and how many there are."""
-    sets = with_position(rows.groupBy("set_name").agg(F.count("*").alias("n")), ["set_name"], "set_no")
-    return sets, sets.count()
+    sets = in_order(rows.groupBy("set_name").agg(F.count("*").alias("n")), ["set_name"])
+    return sets.frame.withColumnRenamed("position", "set_no"), sets.size
 
 
 def pairwise_agreement(votes: DataFrame, *, row_id: str) -> DataFrame:

@@ -14,9 +14,9 @@ from muster.functions.text import combined_key
 from muster.functions.values import rows_of
 from muster.operators.folds import fold_column, with_shuffled_folds
 from muster.operators.imputation import MedianFill
-from muster.operators.lookups import skewed_lookup
+from muster.operators.lookups import shared_key_lookup
 from muster.operators.quantiles import sketched_quantiles
-from muster.operators.transform import ColumnTransform, category_counts, fit_category_codes, fit_scalings, scaling_table
+from muster.operators.transform import UNSEEN_CODE, category_counts, fit_category_codes, fit_scalings, scaling_table
 from muster.settings import FULL_SEEDS, SEED
 from muster.sources.tables import read_passengers, read_table, train_rows, unlabelled_rows
 from muster.workspace import Output, materialize
@@ -80,9 +80,9 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     result = keyed
     for key in ("ticket", "surname"):
         both, train = f"{key}_freq", f"{key}_in_train"
-        counts = keyed.groupBy(key).agg(F.count("*").alias(both), F.count_if(is_train).alias(train))
+        result = shared_key_lookup(result, keyed, key, F.count_if(is_train).alias(train), size=both, row_id=ID)
         own = F.when(is_train, F.col(train)).otherwise(F.col(both) - F.col(train))
-        result = skewed_lookup(result, counts, [key], weight=both, row_id=ID).withColumn(f"{both}_own", own)
+        result = result.withColumn(f"{both}_own", F.coalesce(own, both))
     return result.select("dataset", ID, "ticket_freq", "surname_freq", "ticket_freq_own", "surname_freq_own")
 
 
@@ -115,7 +115,7 @@ def category_code_table(spark: SparkSession, data_dir: str, output_dir: str | No
     table = (
         codes.join(in_test, ["feature", "category"], "full")
         .select("feature", "category", "code", "n_train", "n_test", "is_fill")
-        .fillna({"code": ColumnTransform.UNSEEN, "n_train": 0, "n_test": 0, "is_fill": False})
+        .fillna({"code": UNSEEN_CODE, "n_train": 0, "n_test": 0, "is_fill": False})
     )
     return Output.of(spark, output_dir, "codes").table("codes", table)
 

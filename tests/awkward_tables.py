@@ -9,15 +9,15 @@ from tests.support import write_rows
 NAN = float("nan")
 
 NAMES = (
-    "Abel, Mr. Tom", "Abel, Mrs. Ann", " Abel , Miss. Eve", " Abel\t, Master . Kit", "ABEL, MR. TOM",
+    "Abel, Mr. Tom", "Abel, Mrs. Ann", " Abel , Miss. Eve", "\u00a0Abel\t,\u2003Master\u00a0. Kit", "ABEL, MR. TOM",
     "Birch, Mlle. Zoe", "Birch, Ms. Ida", "Birch, Mme. Una", "Crane, the Countess. of (Lu)", "Crane, Dona. Ola",
-    "René, Dr. Al", "René, Rev. Bo", "No comma. At all", "Dove, Mr without period", "Dove, Jr, Mr. Ed",
-    "St. Elm, Mr. Hal", ",.", "", "Fen, \U0001d410. Astral", "Fen, Ｑ. Wide", "Gale, Mr.\nBroken",
+    "Ren\u00e9, Dr. Al", "Rene\u0301, Rev. Bo", "No comma. At all", "Dove, Mr without period", "Dove, Jr, Mr. Ed",
+    "St. Elm, Mr. Hal", ",.", "", "Fen, \U0001d410. Astral", "Fen, \uff31. Wide", "Gale, Mr.\nBroken",
     "Long" * 3000 + ", Mr. " + '"x"' * 3000, "Hart, Ageless. Ned",
 )
 TICKETS = (
-    "1001", "1001", "1001 ", "LINE", "LINE 7", "PC 17", "p.c./ 17", "C.A.\t33", "A/5 21", " STON  2. 31",
-    "./ 5", "", " ", "W. 9",
+    "1001", "1001", "1001 ", "LINE", "LINE 7", "PC 17", "p.c./ 17", "C.A.\t33", "A/5 21", "\u00a0STON\u2009 2. 31",
+    "./ 5", "", " ", "W.\u00a09",
 )
 SEXES = ("male", "male", "male", "female", "female", "Male", " female", "FEMALE x", "")
 AGES = (None, NAN, 0.0, 0.5, 5.0, 5.5, 12.0, 15.0, 17.0, 18.0, 19.0, 35.0, 60.0, 60.5, 100.0, 101.0)
@@ -46,7 +46,7 @@ LINES = (
     ("6,,1,A,male,1,0,0,1,1,,S", "missing"),
     ('x,7,1,"",male,1,0,0,1,1,,S', "missing"),
     ("PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked", "number"),
-    ("﻿6,0,1,A,male,1,0,0,1,1,,S", "number"),
+    ("\ufeff6,0,1,A,male,1,0,0,1,1,,S", "number"),
     ("9223372036854775808,0,1,A,male,1,0,0,1,1,,S", "number"),
     ("6,0,1,A,male,1,2147483648,0,1,1,,S", "number"),
     ("6,-1,1,A,male,1,0,0,1,1,,S", "number"),
@@ -54,7 +54,7 @@ LINES = (
     ("6,0,1,A,male,.5,0,0,1,1,,S", "number"),
     ("6,2,1,A,male,1,0,0,1,5.,,S", "number"),
     ("6,0, 1,A,male,1,0,0,1,1,,S", "number"),
-    ("6,0,١,A,male,1,0,0,1,1,,S", "number"),
+    ("6,0,\u0661,A,male,1,0,0,1,1,,S", "number"),
     ("6,2,1,A,male,1,0,0,1,1,,S", "range"),
     ("6,0,0,A,male,1,0,0,1,1,,S", "range"),
     ("6,0,4,A,male,1,0,0,1,1,,S", "range"),
@@ -80,7 +80,7 @@ def _details(random: Random, names) -> tuple:
 def _manifest_lines(random: Random) -> list[tuple]:
     rows = [("odd.csv", no, True, text, day(2), day(3)) for no, (text, _) in enumerate(LINES, start=2)]
     rows += [("only_header.csv", 1, True, LINES[0][0], day(1), day(1))]
-    for (name, labelled), exported in zip(product(("a", "B", "é"), (True, False)), (4, 4, 4, 5, 3, 5)):
+    for (name, labelled), exported in zip(product(("a", "B", "\u00e9"), (True, False)), (4, 4, 4, 5, 3, 5)):
         for no in range(1, 25):
             label = [str(random.randrange(2))] if labelled else []
             fields = [str(random.choice((1, 7, 8, 201, 202, 900, 901))), *label, random.choice("123"), '"Ivy, Mr. J"']
@@ -109,7 +109,7 @@ def _heldout_scores(random: Random, labels: dict[int, int]) -> list[tuple]:
 
 
 def _test_scores(random: Random) -> list[tuple]:
-    runs = ("main", "alt_a", "alt_b", "Main", "", "../up é=" + "x" * 300)
+    runs = ("main", "alt_a", "alt_b", "Main", "", "../up \u00e9=" + "x" * 300)
     rows = [
         (random.choice((*TEST_IDS, 1, 999)), random.choice(runs), random.randrange(2), _chance(random), day(random.randint(1, 3)))
         for _ in range(900)
@@ -123,7 +123,7 @@ def _submissions(random: Random) -> list[tuple]:
     rows = [("whole", passenger, int(no < 22)) for no, passenger in enumerate(TEST_IDS)]
     rows += [
         (name, random.choice((*TEST_IDS, None, 999)), random.choice((0, 0, 0, 1, 1, None, -1, 2)))
-        for name in ("noisy", "Noisy", "\U0001d410", "Ｑ")
+        for name in ("noisy", "Noisy", "\U0001d410", "\uff31")
         for _ in range(70)
     ]
     return rows + [("no_votes", None, 1), ("no_votes", 201, 0), ("no_votes", 201, 1), ("stranger", 555, 1)]
