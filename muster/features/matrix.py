@@ -53,7 +53,7 @@ def build_matrix(passengers: DataFrame, features: FeatureSet, seeds: Sequence[in
     rows = with_shuffled_folds(derived, seeds, label=LABEL, row_id=ID) if seeds else materialize(derived)
     transform = ColumnTransform.fit(train_rows(rows), features.numeric, features.categorical)
     if features.encodings:
-        encodings = {encoding.name_with_strength: encoding for encoding in features.encodings}
+        encodings = {encoding.full_name: encoding for encoding in features.encodings}
         rows = with_out_of_fold_encodings(rows, encodings, label=LABEL, fold=fold_column(SEED), row_id=ID)
     frame = transform.apply(rows, row_id=ID).select("dataset", ID, LABEL, *map(fold_column, seeds), *features.inputs)
     return FeatureMatrix(frame, features.inputs, transform)

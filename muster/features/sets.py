@@ -56,7 +56,7 @@ class FeatureSet:
     @property
     def inputs(self) -> tuple[str, ...]:
         """The matrix columns that a model of this set reads."""
-        return (*self.features, *(encoding.name_with_strength for encoding in self.encodings))
+        return (*self.features, *(encoding.full_name for encoding in self.encodings))
 
     def plus(self, *additions: str | Encoding) -> FeatureSet:
         features = [item for item in additions if isinstance(item, str)]

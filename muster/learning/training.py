@@ -120,9 +120,9 @@ def train(examples: Examples, fits: Iterable[Fit], fan_in: int = FAN_IN) -> dict
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a table that is read in fewer partitions than there are cores."""
+    """Give every core a share of a table that is stored in fewer files than there are cores."""
     slots = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= 2 * slots else frame.repartition(slots)
+    return frame if len(frame.inputFiles()) >= slots else frame.repartition(slots)
 
 
 def _seeds(cohort: Sequence[Fit]) -> list[int]:

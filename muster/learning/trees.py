@@ -94,15 +94,17 @@ class TreeEnsemble(Learner):
             return self._tabulate(steps, seeds, block, above)
         sides = np.vstack([above, np.ones(len(block.y))]).T
         if len(steps) == 1:
-            return {"overlap": sides.T @ sides, "rows": block.member @ sides, "residual": (block.member * block.y) @ sides}
+            positives = block.member * block.y
+            return {"overlap": sides.T @ sides, "rows": block.member @ sides, "residual": positives @ sides}
         return {"residual": (block.member * (block.y - self._expected(steps, above))) @ sides}
 
     def _tabulate(self, steps: Sequence[Step], seeds: Sequence[int], block: Block, above: np.ndarray) -> Sums:
         size = len(seeds) << self.shortlist
         sample = self._sample(steps, seeds, block)
         cell = cells_of(above, steps[-1]["shortlist"]).ravel()
-        weights = {"rows": sample, "positives": sample & (block.y > 0), "expected": sample * self._expected(steps, above)}
-        return {name: np.bincount(cell, weight.ravel(), size).reshape(len(seeds), -1) for name, weight in weights.items()}
+        expected = self._expected(steps, above)
+        terms = {"rows": sample, "positives": sample & (block.y > 0), "expected": sample * expected}
+        return {name: np.bincount(cell, term.ravel(), size).reshape(len(seeds), -1) for name, term in terms.items()}
 
     def advance(self, steps, seeds, sums):
         if "shortlist" in steps[-1]:

@@ -2,54 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import chain, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import recode
 from muster.operators.ordering import in_order, in_random_order
 from muster.settings import FOLDS
 
+# Every order in which a hand of rows can be dealt to the folds, one after the other.
+_DEALS = list(chain(*permutations(range(FOLDS))))
+_N_DEALS = len(_DEALS) // FOLDS
+
 
 def fold_column(seed: int) -> str:
     return f"fold_{seed}"
 
 
-def _by_class(label: str, values: Sequence[int] | Mapping[int, int]) -> Column:
-    return recode(F.col(label), {0: values[0], 1: values[1]})
-
-
-def with_shuffled_folds(
-    frame: DataFrame, seeds: Sequence[int], *, label: str, row_id: str, folds: int = FOLDS
-) -> DataFrame:
+def with_shuffled_folds(frame: DataFrame, seeds: Sequence[int], *, label: str, row_id: str) -> DataFrame:
     """Add ``fold_<seed>`` for each seed; fold sizes differ by at most one, per class and overall.
 
-    The rows of a class are ranked once, by a hash of their id, and cut into hands of ``folds`` rows. Each
-    seed deals every hand to the folds in an order of its own, so any number of seeds costs a single sort.
-    The rows left over in both classes share one such order, which keeps the overall sizes level too.
-    Unlabelled rows get a null fold.
+    The rows of a class are put in a random order once and cut into hands with one row for each fold. Each seed
+    deals every hand in an order of its own, so any number of seeds costs a single sort. The rows left over in
+    both classes share one deal, which keeps the overall sizes level too. Unlabelled rows get a null fold.
     """
     numbered = in_random_order(frame, row_id, within=label)
-    position, sizes = F.col("position"), (numbered.sizes[0], numbered.sizes[1])
-    in_full_hand = position < _by_class(label, [size - size % folds for size in sizes])
-    earlier_leftovers = _by_class(label, (0, sizes[0] % folds))
+    position, sizes = F.col("position"), numbered.sizes
+    in_full_hand = position < recode(F.col(label), {value: sizes[value] - sizes[value] % FOLDS for value in (0, 1)})
+    earlier_leftovers = F.col(label) * (sizes[0] % FOLDS)
     dealt = numbered.frame.withColumns(
         {
-            "_hand": F.when(in_full_hand, 2 * (position - position % folds) + F.col(label)).otherwise(-1),
-            "_seat": (F.when(in_full_hand, position).otherwise(position + earlier_leftovers) % folds).cast("int"),
+            "_hand": F.when(in_full_hand, 2 * (position - position % FOLDS) + F.col(label)).otherwise(-1),
+            "_seat": F.when(in_full_hand, position).otherwise(position + earlier_leftovers) % FOLDS,
         }
     )
-
-    def fold(seed: int) -> str:
-        lower_draws = [f"int(xxhash64({seed}, _hand, {seat}) < xxhash64({seed}, _hand, _seat))" for seat in range(folds)]
-        return f"if(_seat IS NULL, NULL, {' + '.join(lower_draws)}) AS `{fold_column(seed)}`"
-
-    return dealt.selectExpr("*", *map(fold, dict.fromkeys(seeds))).drop("position", "_hand", "_seat")
+    deals = F.split(F.lit(" ".join(map(str, _DEALS))), " ").cast("array<int>")
+    folds = {
+        fold_column(seed): F.get(deals, F.expr(f"int(pmod(xxhash64({seed}, _hand), {_N_DEALS}) * {FOLDS} + _seat)"))
+        for seed in seeds
+    }
+    return dealt.withColumns(folds).select(*frame.columns, *folds)
 
 
-def with_ordered_folds(frame: DataFrame, *, label: str, row_id: str, folds: int = FOLDS) -> DataFrame:
+def with_ordered_folds(frame: DataFrame, *, label: str, row_id: str) -> DataFrame:
     """Add ``fold`` without shuffling: each class is cut, in id order, into consecutive parts of equal size."""
     numbered = in_order(frame, [row_id], within=label)
-    fold = F.call_function("div", folds * F.col("position"), _by_class(label, numbered.sizes).cast("bigint"))
+    class_size = recode(F.col(label), {value: numbered.sizes[value] for value in (0, 1)}).cast("bigint")
+    fold = F.call_function("div", FOLDS * F.col("position"), class_size)
     return numbered.frame.select(*frame.columns, fold.cast("int").alias("fold"))

@@ -60,10 +60,12 @@ def _numbered(sliced: DataFrame, order: Order, within: str | None) -> Numbered:
         .withColumn("_row", F.monotonically_increasing_id())
     )
     sizes, shifts = Counter(), []
-    for number, value, n, first_row in sorted(stored.groupBy("_part", group).agg(F.count("*"), F.min("_row")).collect()):
+    parts = stored.groupBy("_part", group).agg(F.count("*"), F.min("_row"))
+    for number, value, n, first_row in sorted(parts.collect()):
         shifts.append((number, sizes[value] - first_row))
         sizes[value] += n
-    numbered = stored.join(F.broadcast(small_table(sliced.sparkSession, shifts, "_part bigint, _shift bigint")), "_part")
+    shift_by_part = small_table(sliced.sparkSession, shifts, "_part bigint, _shift bigint")
+    numbered = stored.join(F.broadcast(shift_by_part), "_part")
     return Numbered(numbered.withColumn("position", F.expr("_row + _shift")).drop("_part", "_row", "_shift"), sizes)
 
 

@@ -11,6 +11,9 @@ from muster.functions.values import first_match, total
 from muster.operators.quantiles import exact_quantiles
 from muster.settings import COUNT_BASE, TARGET_COUNTS
 
+# Each blend's name, with the weight of each score in it.
+Blends = Mapping[str, Mapping[str, float]]
+
 QUANTILE_PCTS = (10, 25, 40, 50, 60, 75, 90)
 
 # The thresholds among which target counts are sought.
@@ -64,7 +67,7 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
     return total(F.col(name) * weight for name, weight in weights.items())
 
 
-def pair_weights(first: str, second: str, pcts: Iterable[int], prefix: str) -> dict[str, dict[str, float]]:
+def pair_weights(first: str, second: str, pcts: Iterable[int], prefix: str) -> Blends:
     """Blends named ``<prefix>_<pct>`` that weigh ``first`` by that percentage and ``second`` by the rest."""
     return {f"{prefix}_{pct}": {first: pct / 100, second: (100 - pct) / 100} for pct in pcts}
 

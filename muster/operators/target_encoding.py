@@ -24,23 +24,30 @@ ALL_FOLDS = range(UNASSIGNED_FOLD, FOLDS)
 
 @dataclass(frozen=True)
 class Encoding:
-    """The label rate by column ``key``, shrunk toward the overall rate as if ``strength`` average rows were added."""
+    """The label rate by column ``key``, shrunk toward the overall rate as if ``strength`` average rows were added.
+
+    ``hidden_fold`` hides that fold's labels from all rows, for a model that is validated on it. ``allow_leak``
+    lets a row see its own fold and label; that inflates validation accuracy and serves only to measure by how much.
+    """
 
     key: str
     strength: int = 0
+    hidden_fold: int | None = None
+    allow_leak: bool = False
 
     @property
     def name(self) -> str:
         return f"{self.key}_enc"
 
     @property
-    def name_with_strength(self) -> str:
-        return f"{self.key}_k{self.strength}"
+    def full_name(self) -> str:
+        """A name that tells apart all encodings of the same key."""
+        hidden = "" if self.hidden_fold is None else f"_without_{self.hidden_fold}"
+        return f"{self.key}_k{self.strength}{hidden}{'_leaky' if self.allow_leak else ''}"
 
 
-def smoothed_rate(rows: Column, positives: Column, prior: Column | float | None, strength: Column | int) -> Column:
+def smoothed_rate(rows: Column, positives: Column, prior: Column, strength: Column | int) -> Column:
     """``(positives + strength * prior) / (rows + strength)``, and exactly the prior where there are no rows."""
-    prior = F.lit(prior).cast("double")
     return F.when(rows > 0, (positives + strength * prior) / (rows + strength)).otherwise(prior)
 
 
@@ -49,13 +56,20 @@ def label_rate(frame: DataFrame, label: str) -> Column:
     return frame.agg(F.avg(label)).scalar()
 
 
-def _fold_tallies(label: str, fold: str) -> Column:
+def _priors(frame: DataFrame, label: str, fold: str) -> dict[int | None, float | None]:
+    """The label rate outside each fold that has rows, and under None that of all rows."""
+    per_fold = frame.where(F.col(fold).isNotNull()).groupBy(fold).agg(F.count("*"), F.sum(label)).collect()
+    rows, positives = sum(n for _, n, _ in per_fold), sum(s for _, _, s in per_fold)
+    return {no: (positives - s) / (rows - n) if rows > n else None for no, n, s in [*per_fold, (None, 0, 0)]}
+
+
+def _fold_tallies(label: str, fold: str, count: str = "count_if") -> Column:
     """Aggregate a group to one array: labelled rows and positives in each fold, and last in all folds together.
 
     One array instead of fourteen columns keeps the code generated for a join small enough for the JVM to compile.
     """
-    rows = [f"count_if(`{fold}` = {no})" for no in ALL_FOLDS]
-    positives = [f"count_if(`{fold}` = {no} AND `{label}` = 1)" for no in ALL_FOLDS]
+    rows = [f"{count}(`{fold}` <=> {no})" for no in ALL_FOLDS]
+    positives = [f"{count}(`{fold}` <=> {no} AND `{label}` = 1)" for no in ALL_FOLDS]
     pairs = [*zip(rows, positives), (" + ".join(rows), " + ".join(positives))]
     return F.expr(f"array({', '.join(chain(*pairs))})")
 
@@ -67,36 +81,42 @@ def _with_tallies(rows: DataFrame, source: DataFrame, key: str, *, label: str, f
 
 
 def _tally(key: str, *left_out: str) -> tuple[Column, Column]:
-    """The labelled rows and the positives that share the row's key, outside the folds in the named columns."""
+    """The labelled rows and the positives that share the row's key, outside some different folds given in SQL."""
 
     def outside(offset: int) -> Column:
         tallies = f"`_{key}_tallies`"
-        inside = [f"coalesce(get({tallies}, 2 * `{fold}` + {offset - 2 * ALL_FOLDS[0]}), 0)" for fold in left_out]
+        inside = [f"coalesce(get({tallies}, 2 * {fold} + {offset - 2 * ALL_FOLDS[0]}), 0)" for fold in left_out]
         return F.expr(" - ".join([f"get({tallies}, {2 * len(ALL_FOLDS) + offset})", *inside]))
 
     return outside(0), outside(1)
 
 
-def _with_rates(tallied: DataFrame, key: str, encodings: Mapping[str, Encoding], *left_out: str) -> DataFrame:
-    """Add those of the encodings that use ``key``, shrunk toward column ``_prior``."""
-    rows, positives = _tally(key, *left_out)
-    parts = F.col("_rows"), F.col("_positives"), F.col("_prior")
-    rates = {name: smoothed_rate(*parts, e.strength) for name, e in encodings.items() if e.key == key}
-    return tallied.withColumns({"_rows": rows, "_positives": positives}).withColumns(rates)
-
-
-def _keys_of(encodings: Mapping[str, Encoding]) -> list[str]:
-    return list(dict.fromkeys(encoding.key for encoding in encodings.values()))
+def _left_out(encoding: Encoding, fold: str) -> list[str]:
+    hidden = [] if encoding.hidden_fold is None else [str(encoding.hidden_fold)]
+    own = f"nullif(`{fold}`, {hidden[0]})" if hidden else f"`{fold}`"
+    return hidden if encoding.allow_leak else [*hidden, own]
 
 
 def with_out_of_fold_encodings(
     frame: DataFrame, encodings: Mapping[str, Encoding], *, label: str, fold: str, row_id: str
 ) -> DataFrame:
-    """Add each encoding under its name. Unlabelled rows, whose fold is null, draw on all folds."""
-    result = frame.withColumn("_prior", label_rate(frame, label))
-    for key in _keys_of(encodings):
-        tallied = _with_tallies(result, frame, key, label=label, fold=fold, row_id=row_id)
-        result = _with_rates(tallied, key, encodings, fold)
+    """Add each encoding under its name. Unlabelled rows, whose fold is null, draw on all folds.
+
+    ``frame`` is read once per key and twice more, so it should be a stored table.
+    """
+    priors = _priors(frame, label, fold)
+    result = frame
+    for key in dict.fromkeys(encoding.key for encoding in encodings.values()):
+        of_key = {name: encoding for name, encoding in encodings.items() if encoding.key == key}
+        result = _with_tallies(result, frame, key, label=label, fold=fold, row_id=row_id)
+        if any(encoding.allow_leak for encoding in of_key.values()):
+            of_row_alone = _fold_tallies(label, fold, count="bigint")
+            result = result.withColumn(f"_{key}_tallies", F.coalesce(f"_{key}_tallies", of_row_alone))
+        rates = {}
+        for name, encoding in of_key.items():
+            prior = F.lit(priors.get(encoding.hidden_fold, priors[None])).cast("double")
+            rates[name] = smoothed_rate(*_tally(key, *_left_out(encoding, fold)), prior, encoding.strength)
+        result = result.withColumns(rates)
     return result.select(*frame.columns, *encodings)
 
 
@@ -104,20 +124,18 @@ def with_nested_encodings(
     frame: DataFrame, encodings: Mapping[str, Encoding], *, label: str, fold: str, row_id: str
 ) -> DataFrame:
     """Repeat each labelled row for every ``outer_fold``, encoded as if that fold's labels did not exist."""
-    per_fold = frame.groupBy(fold).agg(F.count("*"), F.sum(label)).collect()
-    rows, positives = sum(n for _, n, _ in per_fold), sum(s for _, _, s in per_fold)
-    outer_folds = F.lit([number for number, _, _ in per_fold]).cast("array<int>")
-    priors = F.lit([(positives - s) / (rows - n) if rows > n else None for _, n, s in per_fold]).cast("array<double>")
-
+    priors = {no: prior for no, prior in _priors(frame, label, fold).items() if no is not None}
+    outer_folds = F.create_map(*map(F.lit, chain(*priors.items()))).cast("map<int, double>")
     tallied = frame
-    for key in _keys_of(encodings):
+    for key in dict.fromkeys(encoding.key for encoding in encodings.values()):
         tallied = _with_tallies(tallied, frame, key, label=label, fold=fold, row_id=row_id)
-    repeated = tallied.select(
-        "*", F.explode(F.map_from_arrays(outer_folds, priors)).alias("outer_fold", "_prior")
-    ).withColumn("_inner_fold", F.nullif(F.col(fold), F.col("outer_fold")))
-    for key in _keys_of(encodings):
-        repeated = _with_rates(repeated, key, encodings, "outer_fold", "_inner_fold")
-    return repeated.select("outer_fold", *frame.columns, *encodings)
+    left_out = ("outer_fold", f"nullif(`{fold}`, outer_fold)")
+    rates = [
+        smoothed_rate(*_tally(encoding.key, *left_out), F.col("_prior"), encoding.strength).alias(name)
+        for name, encoding in encodings.items()
+    ]
+    repeated = tallied.select("*", F.explode(outer_folds).alias("outer_fold", "_prior"))
+    return repeated.select("outer_fold", *frame.columns, *rates)
 
 
 def scores_by_method(frame: DataFrame, encodings: Sequence[Encoding], *, label: str, fold: str) -> DataFrame:
@@ -153,7 +171,7 @@ def scores_by_method(frame: DataFrame, encodings: Sequence[Encoding], *, label:
 
 
 def group_counts(frame: DataFrame, encodings: Sequence[Encoding], *, label: str) -> DataFrame:
-    """Count ``rows`` and ``positives`` per ``key_name`` and ``key_value``. Works on streams too."""
+    """Count ``rows`` and ``positives`` per ``key_name`` and ``key_value``."""
     keyed = frame.select(label, rows_of({"key_name": e.key, "key_value": F.col(e.key)} for e in encodings))
     return (
         keyed.where(F.col("key_value").isNotNull())
@@ -174,7 +192,7 @@ def with_lookup_encodings(
 ) -> DataFrame:
     """Encode new rows from a ``lookup_table``; unseen keys get the prior.
 
-    The table holds every label it was fitted on, so applying it to those same rows leaks their labels.
+    The table holds every label it was fitted on, so it must not be applied to those same rows.
     """
     prior = lookup.agg(F.max("prior")).scalar()
     result = frame

@@ -40,7 +40,7 @@ def tally_votes(votes: DataFrame, *, row_id: str) -> DataFrame:
 
 
 def numbered_sets(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Each ``set_name`` with its number of rows ``n`` and its ``set_no`` in code point order; and how many there are."""
+    """Each ``set_name`` with its row count ``n`` and its ``set_no`` in code point order; and how many there are."""
     sets = in_order(rows.groupBy("set_name").agg(F.count("*").alias("n")), ["set_name"])
     return sets.frame.withColumnRenamed("position", "set_no"), sets.size
 

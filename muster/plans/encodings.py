@@ -64,14 +64,15 @@ def oof_smoothing_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         *(Encoding("sex_surname", strength) for strength in sets.SURNAME_STRENGTHS),
         *(Encoding("ticket", strength) for strength in sets.TICKET_STRENGTHS),
     ]
-    return _encode_both(spark, data_dir, {encoding.name_with_strength: encoding for encoding in grid})
+    return _encode_both(spark, data_dir, {encoding.full_name: encoding for encoding in grid})
 
 
 def oof_coarse_key_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed encodings of three keys with few, very large groups: ticket prefix, age by sex, class by sex."""
     features = derive.derive_features(read_passengers(spark, data_dir), counted=())
     rows = _folded(spark, data_dir, features, sets.COARSE_ENCODINGS)
-    encoded = encoder.with_out_of_fold_encodings(rows, _named(sets.COARSE_ENCODINGS), label=LABEL, fold="fold", row_id=ID)
+    encodings = _named(sets.COARSE_ENCODINGS)
+    encoded = encoder.with_out_of_fold_encodings(rows, encodings, label=LABEL, fold="fold", row_id=ID)
     return encoded.select("dataset", ID, "fold", *[name for e in sets.COARSE_ENCODINGS for name in (e.key, e.name)])
 
 

@@ -13,13 +13,15 @@ folded AS (
 
 def _other_folds(key: str, strength: int, label: str = "survived") -> str:
     """The smoothed rate over the rows with the same key, leaving out the row's own fold."""
-    others = f"OVER (PARTITION BY {key} ORDER BY fold ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP)"
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP"
+    others = f"OVER (PARTITION BY {key} ORDER BY fold {frame})"
     return f"coalesce((sum({label}) {others} + {strength} * prior) / (count({label}) {others} + {strength}), prior)"
 
 
 MEAN_ENCODINGS = f"""
 WITH {_FOLDED}
-SELECT dataset, passenger_id, fold, {_other_folds("surname", 0)} AS surname_enc, {_other_folds("ticket", 0)} AS ticket_enc
+SELECT dataset, passenger_id, fold,
+       {_other_folds("surname", 0)} AS surname_enc, {_other_folds("ticket", 0)} AS ticket_enc
 FROM folded
 """
 
@@ -62,7 +64,8 @@ FROM masked
 _BY_KEY = f"""
 {_FOLDED},
 by_key AS (
-    SELECT unnest(['surname', 'sex_surname', 'ticket']) AS key_name, unnest([surname, sex_surname, ticket]) AS key_value,
+    SELECT unnest(['surname', 'sex_surname', 'ticket']) AS key_name,
+           unnest([surname, sex_surname, ticket]) AS key_value,
            unnest([3, 3, 5]) AS k, survived, fold, prior
     FROM folded WHERE dataset = 'train')
 """

@@ -11,7 +11,8 @@ CONFUSION_COUNTS = f"""
 WITH {USABLE_SCORES},
 cells AS (SELECT *, unnest([0, 0, 1, 1]) AS actual, unnest([0, 1, 0, 1]) AS predicted FROM usable)
 SELECT model_name, random_state, actual, predicted,
-       count(*) FILTER (survived = actual AND guess = predicted) AS n_passengers, avg((guess = survived)::INT) AS accuracy
+       count(*) FILTER (survived = actual AND guess = predicted) AS n_passengers,
+       avg((guess = survived)::INT) AS accuracy
 FROM cells GROUP BY ALL
 """
 
@@ -49,7 +50,8 @@ votes AS (
     SELECT sex, pclass, survived, (avg(proba) >= 0.5)::INT AS vote, (sex = 'female')::INT AS by_rule
     FROM usable GROUP BY passenger_id, sex, pclass, survived)
 SELECT sex, pclass, count(*) AS n_passengers,
-       count(*) FILTER (vote = 1 AND survived = 0) AS false_pos, count(*) FILTER (vote = 0 AND survived = 1) AS false_neg,
+       count(*) FILTER (vote = 1 AND survived = 0) AS false_pos,
+       count(*) FILTER (vote = 0 AND survived = 1) AS false_neg,
        count(*) FILTER (vote <> survived AND by_rule = survived) AS only_vote_wrong,
        count(*) FILTER (vote = survived AND by_rule <> survived) AS only_rule_wrong,
        avg((vote = survived)::INT) AS vote_accuracy, avg((by_rule = survived)::INT) AS rule_accuracy

@@ -49,7 +49,8 @@ grouped AS (
 SELECT dimension, category, count(*) AS n_passengers, avg(survived) AS rate,
        row_number() OVER (
            PARTITION BY dimension
-           ORDER BY if(dimension = 'family_size', try_cast(category AS BIGINT), 0), count(*) DESC, category)::INT AS place
+           ORDER BY if(dimension = 'family_size', try_cast(category AS BIGINT), 0), count(*) DESC, category
+       )::INT AS place
 FROM grouped GROUP BY dimension, category
 """
 
@@ -80,7 +81,8 @@ FROM grid LEFT JOIN binned USING (variable, survived, bin_no) GROUP BY ALL
 
 MISSING_VALUES = f"""
 WITH {_TRAIN},
-counted AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM train) ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
+counted AS (
+    UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM train) ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
 SELECT column_name, n_missing, 100 * n_missing / (SELECT count(*) FROM train) AS missing_pct,
        row_number() OVER (ORDER BY n_missing, column_name)::INT AS place
 FROM counted WHERE n_missing > 0
@@ -117,7 +119,10 @@ FROM binned GROUP BY ALL
 _CHART_ROWS = {
     "overview": f"({HEADLINE_FIGURES})",
     **{name: f"({RATES_BY_CATEGORY}) WHERE dimension = '{name}'" for name in ("pclass", "sex", "embarked")},
-    **{name: f"({RATES_BY_DERIVED_GROUP}) WHERE dimension = '{name}'" for name in ("family_size", "title", "cabin_deck")},
+    **{
+        name: f"({RATES_BY_DERIVED_GROUP}) WHERE dimension = '{name}'"
+        for name in ("family_size", "title", "cabin_deck")
+    },
     **{name: f"({HISTOGRAMS}) WHERE variable = '{name}'" for name in ("age", "log_fare")},
     "age_band": f"({RATES_BY_AGE_BAND})",
     "class_sex": f"({RATES_BY_SEX_AND_CLASS})",

@@ -144,5 +144,5 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, features: sets.Fe
     """The final model input: a feature set, its out-of-fold survival encodings, and the fold behind them."""
     chosen = sets.resolve(features)
     matrix = build_matrix(read_passengers(spark, data_dir), chosen, [SEED])
-    names = {encoding.name_with_strength: encoding.name for encoding in chosen.encodings}
+    names = {encoding.full_name: encoding.name for encoding in chosen.encodings}
     return matrix.frame.withColumnsRenamed({fold_column(SEED): "fold", **names})

@@ -47,7 +47,8 @@ filled AS (
 derived AS (
     SELECT * REPLACE (coalesce(embarked, 'S') AS embarked), ln(1 + fare) AS log_fare,
            sibsp + parch + 1 AS family_size, (sibsp + parch = 0)::INT AS is_alone,
-           CASE WHEN family_size = 1 THEN 'Alone' WHEN family_size < 5 THEN 'Small' ELSE 'Large' END AS family_size_group,
+           CASE WHEN family_size = 1 THEN 'Alone' WHEN family_size < 5 THEN 'Small'
+                ELSE 'Large' END AS family_size_group,
            (cabin IS NOT NULL)::INT AS has_cabin, if(cabin <> '', cabin[1], 'Unknown') AS cabin_deck,
            CASE WHEN age <= 5 THEN 'Baby' WHEN age <= 12 THEN 'Child' WHEN age <= 17 THEN 'Teen'
                 WHEN age <= 60 THEN 'Adult' ELSE 'Senior' END AS age_group,
@@ -130,7 +131,8 @@ scalings AS (
            if(count(DISTINCT x) > 1, stddev_pop(coalesce(x, fill_value)), 1) AS spread
     FROM numbers JOIN fills USING (feature) WHERE dataset = 'train' GROUP BY feature, fill_value),
 counted AS (
-    SELECT feature, category, count(*) FILTER (dataset = 'train') AS n_train, count(*) FILTER (dataset = 'test') AS n_test
+    SELECT feature, category,
+           count(*) FILTER (dataset = 'train') AS n_train, count(*) FILTER (dataset = 'test') AS n_test
     FROM categories GROUP BY ALL),
 codes AS (
     SELECT feature, category,

@@ -11,12 +11,13 @@ PASSENGER_COLUMNS = ", ".join(_LABELLED)
 def _split(names: tuple[str, ...], condition: str) -> str:
     pattern = "^" + ",".join([_FIELD] * len(names)) + "$"
     texts = ", ".join(
-        f"""nullif(CASE WHEN f.{name} LIKE '"%' THEN replace(f.{name}[2:-2], '""', '"') ELSE f.{name} END, '') AS {name}"""
+        f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
         for name in names
     )
     return f"""
     SELECT * EXCLUDE (f), {texts} FROM (
-        SELECT *, regexp_matches(line, '{pattern}') AS well_shaped, regexp_extract(line, '{pattern}', {list(names)}) AS f
+        SELECT *, regexp_matches(line, '{pattern}') AS well_shaped,
+               regexp_extract(line, '{pattern}', {list(names)}) AS f
         FROM lines WHERE {condition})"""
 
 

@@ -3,7 +3,8 @@
 _RESULTS = """
 attempts AS (
     SELECT * FROM fold_results WHERE NOT isnan(accuracy)
-    QUALIFY row_number() OVER (PARTITION BY experiment_id, random_state, fold ORDER BY logged_at DESC, accuracy DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY experiment_id, random_state, fold ORDER BY logged_at DESC, accuracy DESC) = 1),
 states AS (
     SELECT experiment_id, avg(accuracy) AS accuracy, random_state IN (42, 7, 21, 99, 123) AS is_quick,
            random_state IN (42, 7, 21, 99, 123, 0, 1, 2, 3, 4) AS is_full
@@ -39,7 +40,8 @@ FROM results e LEFT JOIN results b ON b.experiment_id = e.baseline_id WHERE e.ba
 
 BEST_EXPERIMENTS = f"""
 WITH {_RESULTS}
-SELECT study_id, row_number() OVER (PARTITION BY study_id ORDER BY round(cv_mean, 12) DESC, experiment_id)::INT AS place,
+SELECT study_id,
+       row_number() OVER (PARTITION BY study_id ORDER BY round(cv_mean, 12) DESC, experiment_id)::INT AS place,
        experiment_id, caption, k_surname, k_ticket, cv_mean
 FROM results WHERE cv_mean IS NOT NULL QUALIFY place <= 3
 """

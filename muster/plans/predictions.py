@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from muster.features.derive import ID, LABEL
-from muster.functions.values import each_of, predicted_class, rows_of
+from muster.functions.values import each_of, predicted_class, rows_of, total
 from muster.operators import scores as scoring
 from muster.operators.lookups import Dimension
 from muster.operators.quantiles import sketched_quantiles
@@ -86,7 +86,7 @@ def target_count_predictions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def weighted_blends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, blends: Mapping[str, Mapping[str, float]] = BLENDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, blends: scoring.Blends = BLENDS
 ) -> DataFrame:
     """Blend stored runs by weight and write a prediction set per blend, for the passengers that all its runs scored."""
     runs = list(dict.fromkeys(run for weights in blends.values() for run in weights))
@@ -97,8 +97,9 @@ def weighted_blends(
         .groupBy(ID)
         .agg(*[F.max(F.when(run == name, F.col("proba"))).alias(name) for name in runs])
     )
+    records = [{"blend": name, "proba": scoring.weighted_sum(weights)} for name, weights in blends.items()]
     blended = (
-        side_by_side.select(ID, rows_of({"blend": name, "proba": scoring.weighted_sum(w)} for name, w in blends.items()))
+        side_by_side.select(ID, rows_of(records))
         .dropna()
         .select("blend", ID, "proba", predicted_class(F.col("proba")).alias(LABEL))
     )
@@ -161,7 +162,8 @@ def check_prediction_sets(predictions: DataFrame, expected: DataFrame) -> DataFr
 
 def validate_prediction_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each prediction set: well-formed, one row per test passenger, and a plausible share of survivors."""
-    return check_prediction_sets(read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "passengers_test"))
+    expected = read_table(spark, data_dir, "passengers_test")
+    return check_prediction_sets(read_table(spark, data_dir, "submissions"), expected)
 
 
 def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +200,8 @@ def baseline_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         report_rows.join(compared, ["set_name", *segment], "left")
         .fillna(0, list(outcomes))
-        .selectExpr("set_name", *segment, "n_passengers", f"n_passengers - {' - '.join(outcomes)} AS n_no_vote", *outcomes)
+        .withColumn("n_no_vote", F.col("n_passengers") - total(map(F.col, outcomes)))
+        .select("set_name", *segment, "n_passengers", "n_no_vote", *outcomes)
     )
 
 

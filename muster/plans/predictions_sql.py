@@ -3,7 +3,8 @@
 RUN_SCORES = """
 kept AS (
     SELECT * FROM test_scores WHERE NOT isnan(proba)
-    QUALIFY row_number() OVER (PARTITION BY run_name, passenger_id, random_state ORDER BY scored_at DESC, proba DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY run_name, passenger_id, random_state ORDER BY scored_at DESC, proba DESC) = 1),
 scores AS (
     SELECT run_name, passenger_id, count(*)::INT AS n_states, max(scored_at) AS last_scored_at, avg(proba) AS proba,
            (avg(proba) >= 0.5)::INT AS survived

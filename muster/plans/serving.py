@@ -51,7 +51,8 @@ class Scorer:
         (model,) = train(examples, [Fit(learner, inputs)]).values()
 
         counts = encoder.group_counts(rows, FINAL.encodings, label=LABEL)
-        return cls(fill, transform, encoder.lookup_table(counts, FINAL.encodings, encoder.label_rate(rows, LABEL)), model)
+        lookup = encoder.lookup_table(counts, FINAL.encodings, encoder.label_rate(rows, LABEL))
+        return cls(fill, transform, lookup, model)
 
     def score(self, passengers: DataFrame) -> DataFrame:
         """Each raw passenger's chance of survival and predicted class."""

@@ -63,7 +63,9 @@ class MergedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch. ``only`` limits it to the key values listed there."""
         folders = self._folders(before)
-        rows = self.spark.read.schema(self.schema).parquet(*folders) if folders else small_table(self.spark, [], self.schema)
+        if not folders:
+            return self.merge(small_table(self.spark, [], self.schema))
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
         return self.merge(rows if only is None else rows.join(only, only.columns, "left_semi"))
 
     def next_batch(self) -> int:

@@ -33,10 +33,11 @@ def stream_passenger_deliveries(
     quarantine = quarantine_table(spark, output)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        rejected = rejected_lines(lines).distinct()
+        rejected = rejected_lines(lines.persist()).distinct()
         known = quarantine.read(before=batch, only=rejected.select(*LINE_KEY))
         quarantine.upsert(rejected.join(known, list(LINE_KEY), "left_anti"), batch)
         passengers.upsert(passengers.merge(accepted_lines(lines)), batch)
+        lines.unpersist()
 
     drain(judged, output, handle)
     return passengers.read()

@@ -32,10 +32,11 @@ def stream_encoding_lookup(
     totals = MergedTable(spark, output.path("totals"), "rows bigint, positives bigint", counts_add_up([]))
 
     def handle(passengers: DataFrame, batch: int) -> None:
-        groups.upsert(group_counts(with_keys(passengers), SMOOTHED_ENCODINGS, label=LABEL), batch)
+        groups.upsert(group_counts(passengers, SMOOTHED_ENCODINGS, label=LABEL), batch)
         totals.upsert(passengers.agg(F.count("*").alias("rows"), F.sum(LABEL).alias("positives")), batch)
 
-    drain(stream_table(spark, data_dir, "passengers_train", files_per_batch), output, handle)
+    keyed = with_keys(stream_table(spark, data_dir, "passengers_train", files_per_batch))
+    drain(keyed.select(LABEL, *(encoding.key for encoding in SMOOTHED_ENCODINGS)), output, handle)
     prior = totals.read().select(F.try_divide("positives", "rows")).scalar()
     return lookup_table(groups.read(), SMOOTHED_ENCODINGS, prior).withColumnsRenamed(LOOKUP_COUNTS)
 

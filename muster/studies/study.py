@@ -93,7 +93,8 @@ class Study:
 
     def stack(self, variant: Variant) -> Stack:
         catalog = self.protocol.catalog
-        return Stack(variant.features.inputs, tuple(catalog[name] for name in variant.models), catalog[variant.combiner])
+        base = tuple(catalog[name] for name in variant.models)
+        return Stack(variant.features.inputs, base, catalog[variant.combiner])
 
     def run(self, variants: Mapping[Any, Variant], seeds: Sequence[int]) -> dict[Any, Outcome]:
         """Run the variants under ``seeds``, all in the same passes over the rows."""

@@ -110,8 +110,9 @@ def _heldout_scores(random: Random, labels: dict[int, int]) -> list[tuple]:
 
 def _test_scores(random: Random) -> list[tuple]:
     runs = ("main", "alt_a", "alt_b", "Main", "", "../up \u00e9=" + "x" * 300)
+    pick = random.choice
     rows = [
-        (random.choice((*TEST_IDS, 1, 999)), random.choice(runs), random.randrange(2), _chance(random), day(random.randint(1, 3)))
+        (pick((*TEST_IDS, 1, 999)), pick(runs), pick((0, 1)), _chance(random), day(pick((1, 2, 3))))
         for _ in range(900)
     ]
     on_thresholds = zip(TEST_IDS, (0.85, 0.15, 0.8, 0.2, 0.9, 0.1, 0.5, 0.35, 0.57))

@@ -1,11 +1,14 @@
 import os
+from dataclasses import replace
 
 import pytest
 
+from muster.learning.catalog import CATALOG
+from muster.learning.trees import Boosting, Forest
 from muster.operators import lookups
 from muster.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables
+from tests.support import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +32,6 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    from tests.awkward_tables import write_awkward_tables
-
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
@@ -49,3 +50,22 @@ def many_partitions(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def rule_accuracy(sample_dir):
+    """The accuracy of "survives exactly if female", which every model must beat."""
+    sql = "SELECT avg(((sex = 'female')::INT = survived)::INT) FROM passengers_train"
+    return run_sql(sample_dir, sql)[0][0].as_py()
+
+
+@pytest.fixture(scope="session")
+def light_catalog():
+    """Fewer and faster trees, for tests of what a job does with its models and not of the models themselves."""
+
+    def lighter(learner):
+        if isinstance(learner, Boosting):
+            return replace(learner, trees=learner.trees // 20, rate=min(0.3, 20 * learner.rate), stages=1)
+        return replace(learner, trees=10, stages=1) if isinstance(learner, Forest) else learner
+
+    return {name: lighter(learner) for name, learner in CATALOG.items()}

@@ -18,7 +18,8 @@ from muster.sources.tables import SCHEMAS
 def write_rows(data_dir, table: str, rows, part: int = 0) -> None:
     """Add one file with the given tuples to an input table."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    write_part(data_dir, table, pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), part)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    write_part(data_dir, table, pa.Table.from_pylist(records, schema), part)
 
 
 def write_part(data_dir, table: str, rows: pa.Table, part: int = 0) -> None:
