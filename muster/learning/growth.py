@@ -112,3 +112,26 @@ class Grid:
         best = merit.take(cut + np.arange(0, merit.size, self.n_cuts).reshape(cut.shape))
         gain = best - limits.merit(whole[0], whole[1])
         return cut, gain * ((gain > _ROUNDING * best) & (whole[-1] >= limits.min_split))
+
+
+def select_cuts(residual: np.ndarray, covariance: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Forward selection: each place takes the cut that explains most of what the earlier places leave.
+
+    ``residual`` is the centred residual summed above each cut, as fits by cuts, and ``eligible`` is fits by
+    places by cuts. A place whose eligible cuts add nothing new is open to all. Returns fits by places.
+    """
+    fits = np.arange(len(residual))
+    unexplained = np.tile(np.diag(covariance), (len(fits), 1))
+    directions, picks = [], []
+    for place in range(eligible.shape[1]):
+        is_new = unexplained > 1e-12
+        merit = np.where(is_new, residual**2 / np.maximum(unexplained, 1e-12), -1)
+        allowed = eligible[:, place] | ~(eligible[:, place] & is_new).any(axis=1, keepdims=True)
+        pick = np.where(allowed, merit, -2).argmax(axis=1)
+        length = np.sqrt(np.where(is_new[fits, pick], unexplained[fits, pick], np.inf))[:, None]
+        direction = (covariance[pick] - sum(earlier * earlier[fits, pick, None] for earlier in directions)) / length
+        residual = residual - direction * residual[fits, pick, None] / length
+        unexplained = unexplained - direction**2
+        directions.append(direction)
+        picks.append(pick)
+    return np.column_stack(picks)

@@ -10,12 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from muster.learning.learner import Block, Learner, Step, Sums, sigmoid
+from muster.learning.learner import Block, Learner, Step, Sums, logit, sigmoid
 
 MAX_PASSES = 100
 _TOLERANCE = 1e-9
 _CERTAIN_MARGIN = 40.0
 
+# The bin centres of the histogram that margins are calibrated on.
+_MARGINS = np.linspace(-4, 4, 513)
+
 
 def _with_intercept(x: np.ndarray) -> np.ndarray:
     return np.vstack([x, np.ones(x.shape[1])])
@@ -135,7 +138,7 @@ class KernelMachine(Learner):
 
     def predict(self, steps, x):
         slope, shift = steps[-1]["sigmoid"].T[..., None]
-        return sigmoid(slope * (steps[-1]["weights"] @ _kernel_design(steps[1], x)) + shift)
+        return sigmoid(slope * _log_odds(steps[-1]["weights"] @ _kernel_design(steps[1], x)) + shift)
 
 
 def _radial(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -158,7 +161,10 @@ def _kernel_design(kernel: Step, x: np.ndarray) -> np.ndarray:
     return _with_intercept(kernel["whitening"] @ _radial(kernel["landmarks"], (x - kernel["mean"]) / kernel["spread"]))
 
 
-_MARGINS = np.linspace(-4, 4, 513)
+def _log_odds(margin: np.ndarray) -> np.ndarray:
+    """Under squared hinge loss a margin estimates twice the chance minus one. The tails go on in a straight line."""
+    inner = np.clip(margin, -0.8, 0.8)
+    return logit((1 + inner) / 2) + 2 * (margin - inner)
 
 
 def _margin_histogram(margin: np.ndarray, block: Block) -> Sums:
@@ -173,7 +179,7 @@ def _platt(rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """Slope and shift of the sigmoid that best turns margins into chances, with Platt's softened labels."""
     negatives = rows - positives
     targets = positives * (positives.sum() + 1) / (positives.sum() + 2) + negatives / (negatives.sum() + 2)
-    design, line = _with_intercept(_MARGINS[None]), np.zeros(2)
+    design, line = _with_intercept(_log_odds(_MARGINS[None])), np.zeros(2)
     for _ in range(25):
         chance = sigmoid(line @ design)
         bend = (design * rows * chance * (1 - chance)) @ design.T + 1e-6 * np.eye(2)

@@ -1,27 +1,27 @@
 """Boosted trees and random forests that need a fixed, small number of passes over the rows.
 
 Growing each level of each tree from the rows takes thousands of passes for one boosted model. These learners
-grow their trees in a few stages instead, and each stage takes two passes:
+grow their trees in a few stages instead:
 
 1. Sum the residuals on either side of every candidate cut, and shortlist the cuts that explain the most.
-2. Count rows, positives and expected positives for every combination of the shortlisted cuts.
+2. Count rows and positives for every combination of the shortlisted cuts.
+3. Grow the stage's share of the trees on that contingency table, and store them as one value per cell.
 
-The stage's share of the trees is then grown on that contingency table, and stored as one value per cell. Every
-split and leaf rests on all training rows; what is given up is that a tree can use only its stage's shortlist.
-All sums are exact in binary, so a model does not depend on how the rows are partitioned.
+Every split and leaf thus rests on sums over the whole table; what is given up is that a tree can use only its
+stage's shortlist. All sums are exact in binary, so a model does not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 
-from muster.learning.growth import Grid, Limits
+from muster.learning.growth import Grid, Limits, select_cuts
 from muster.learning.learner import Block, Learner, Step, Sums, logit, sigmoid
 
 # Chances are rounded to multiples of this before they are summed, which makes the sums exact in any order.
@@ -31,25 +31,9 @@ _CHANCE_UNIT = 2.0**-16
 _LEAST_BEND = 0.01
 
 
-def answers(steps: Sequence[Step], x: np.ndarray) -> np.ndarray:
-    """1 where a row lies above a candidate cut, as cuts by rows."""
-    inputs, values = steps[0]["cut_input"], steps[0]["cut_value"]
-    return np.concatenate([row > values[inputs == no, None] for no, row in enumerate(x)]).astype(np.uint16)
-
-
-def cells_of(above: np.ndarray, shortlist: np.ndarray) -> np.ndarray:
-    """Each row's index into the flattened tables of all fits, as fits by rows."""
-    n_fits, n_cuts = shortlist.shape
-    code = above[shortlist[:, -1]]
-    for position in range(n_cuts - 2, -1, -1):
-        code += code
-        code += above[shortlist[:, position]]
-    return code + (np.arange(n_fits)[:, None] << n_cuts)
-
-
-def stages_of(steps: Sequence[Step]) -> Iterator[tuple[np.ndarray, Step]]:
-    """The shortlist and the grown table of each finished stage."""
-    return zip((step["shortlist"] for step in steps[1::2]), steps[2::2])
+def stages_of(steps: Sequence[Step]) -> list[Step]:
+    """The finished stages. Each has, per fit, its ``cuts``, their ``gains``, and the ``values`` of its cells."""
+    return [step for step in steps if "values" in step]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -57,69 +41,25 @@ class TreeEnsemble(Learner):
     """What boosting and forests share. More ``stages`` or a longer ``shortlist`` approach unrestricted growth."""
 
     trees: int
-    stages: int = 6
+    stages: int
     shortlist: int = 10
 
     needs_cuts = True
 
-    @abstractmethod
-    def base(self, steps: Sequence[Step]) -> np.ndarray:
-        """Each fit's raw score before any tree."""
-
-    @abstractmethod
-    def _expected(self, steps: Sequence[Step], above: np.ndarray) -> np.ndarray | float:
-        """The part of each row's label that earlier stages already explain."""
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.stages < 1 or not 2 <= self.shortlist <= 16:
+            raise ValueError("An ensemble needs a tree, a stage, and a shortlist of 2 to 16 cuts.")
 
     @abstractmethod
-    def _eligible(self, steps: Sequence[Step], seeds: Sequence[int]) -> np.ndarray:
-        """The cuts that may take each place on the shortlist, as fits by places by cuts."""
-
-    @abstractmethod
-    def _grow_stage(self, steps: Sequence[Step], seeds: Sequence[int], table: Sums, trees: int) -> Step:
-        """Grow ``trees`` trees per fit: their summed ``values`` per cell and their ``gains`` per shortlisted cut."""
-
-    def _sample(self, steps: Sequence[Step], seeds: Sequence[int], block: Block) -> np.ndarray:
-        return block.member
+    def _base(self, steps: Sequence[Step]) -> np.ndarray:
+        """Each fit's raw score before any tree."""
 
     def start(self, seeds, cuts):
         cuts = [list(values) or [np.inf] for values in cuts]
         return {"cut_input": np.repeat(np.arange(len(cuts)), list(map(len, cuts))), "cut_value": np.concatenate(cuts)}
 
     def is_done(self, steps):
-        return len(steps) > 2 * min(self.stages, self.trees)
-
-    def measure(self, steps, seeds, block):
-        above = answers(steps, block.x)
-        if "shortlist" in steps[-1]:
-            return self._tabulate(steps, seeds, block, above)
-        sides = np.vstack([above, np.ones(len(block.y))]).T
-        if len(steps) == 1:
-            positives = block.member * block.y
-            return {"overlap": sides.T @ sides, "rows": block.member @ sides, "residual": positives @ sides}
-        return {"residual": (block.member * (block.y - self._expected(steps, above))) @ sides}
-
-    def _tabulate(self, steps: Sequence[Step], seeds: Sequence[int], block: Block, above: np.ndarray) -> Sums:
-        size = len(seeds) << self.shortlist
-        sample = self._sample(steps, seeds, block)
-        cell = cells_of(above, steps[-1]["shortlist"]).ravel()
-        expected = self._expected(steps, above)
-        terms = {"rows": sample, "positives": sample & (block.y > 0), "expected": sample * expected}
-        return {name: np.bincount(cell, term.ravel(), size).reshape(len(seeds), -1) for name, term in terms.items()}
-
-    def advance(self, steps, seeds, sums):
-        if "shortlist" in steps[-1]:
-            trees = len(range(_stage(steps), self.trees, self.stages))
-            return self._grow_stage(steps, seeds, sums, trees)
-        survey = steps[1] if len(steps) > 1 else _survey(sums)
-        residual = sums["residual"][:, :-1] - sums["residual"][:, -1:] * survey["share"]
-        shortlist = _shortlist(residual, survey["covariance"], self._eligible(steps, seeds))
-        return {"shortlist": shortlist} if len(steps) > 1 else {"shortlist": shortlist, **survey}
-
-    def raw_score(self, steps: Sequence[Step], above: np.ndarray) -> np.ndarray:
-        score = np.repeat(self.base(steps).astype(np.float32)[:, None], above.shape[1], axis=1)
-        for shortlist, stage in stages_of(steps):
-            score += stage["values"].take(cells_of(above, shortlist))
-        return score
+        return len(stages_of(steps)) == min(self.stages, self.trees)
 
     def importances(self, steps):
         """Each input's share of the gain of all splits."""
@@ -127,12 +67,23 @@ class TreeEnsemble(Learner):
         gains = _gain_by_cut(steps) @ (inputs[:, None] == np.unique(inputs))
         return gains / np.maximum(gains.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 
+    def _raw_score(self, steps: Sequence[Step], above: np.ndarray) -> np.ndarray:
+        score = np.repeat(self._base(steps).astype(np.float32)[:, None], above.shape[1], axis=1)
+        for stage in stages_of(steps):
+            score += stage["values"].take(_cells(above, stage["cuts"]))
+        return score
+
+    def _trees_in_next_stage(self, steps: Sequence[Step]) -> int:
+        return len(range(len(stages_of(steps)), self.trees, self.stages))
+
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(TreeEnsemble):
-    """Gradient-boosted trees under log loss, limited by ``depth`` or by ``leaves``.
+    """Gradient-boosted trees under log loss, limited by ``depth`` or by ``leaves``. A stage takes two passes.
 
-    ``feature_share`` of the inputs is drawn for every tree and ``row_share`` of the rows for every stage.
+    ``feature_share`` of the inputs is drawn for every tree, and ``row_share`` of the rows for every stage. The
+    first ``anchors`` places on a shortlist go to the cuts that have earned most, so that new cuts can interact
+    with them.
     """
 
     rate: float
@@ -143,145 +94,191 @@ class Boosting(TreeEnsemble):
     min_leaf: int = 1
     l1: float = 0.0
     l2: float = 0.0
+    stages: int = 6
     anchors: int = 3
 
-    def base(self, steps):
-        return logit(steps[1]["rate"])
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not (self.depth or self.leaves):
+            raise ValueError("Boosted trees need a depth or a number of leaves.")
 
-    def predict(self, steps, x):
-        return sigmoid(self.raw_score(steps, answers(steps, x)).astype(float))
-
-    def _expected(self, steps, above):
-        return np.rint(sigmoid(self.raw_score(steps, above)) / _CHANCE_UNIT) * _CHANCE_UNIT
-
-    def _sample(self, steps, seeds, block):
-        if self.row_share >= 1:
-            return block.member
-        drawn = {seed: _uniform(block.ids, _random(seed, steps)) < self.row_share for seed in set(seeds)}
-        return block.member & np.array([drawn[seed] for seed in seeds])
+    def measure(self, steps, seeds, block):
+        above = _answers(steps, block.x)
+        if len(steps) == 1:
+            return _survey_sums(above, block)
+        expected = np.rint(sigmoid(self._raw_score(steps, above)) / _CHANCE_UNIT) * _CHANCE_UNIT
+        if "shortlist" not in steps[-1]:
+            return {"residual": (block.member * (block.y - expected)) @ _sides(above)}
+        drawn = {seed: _uniform(block.ids, _random(seed, steps)) <= self.row_share for seed in set(seeds)}
+        sample = block.member & np.array([drawn[seed] for seed in seeds])
+        return _tabulate(above, steps[-1], rows=sample, positives=sample & (block.y > 0), expected=sample * expected)
 
-    def _eligible(self, steps, seeds):
-        """The first places go to the cuts that have earned most so far, so that new cuts can interact with them."""
+    def advance(self, steps, seeds, sums):
+        if "shortlist" in steps[-1]:
+            return self._grow_stage(steps, seeds, sums)
         inputs = steps[0]["cut_input"]
         eligible = _draw_inputs(steps, seeds, self.shortlist, self.feature_share)[..., inputs]
-        if len(steps) > 1:
-            proven = np.argsort(-_gain_by_cut(steps), axis=1, kind="stable")[:, : self.anchors]
-            eligible[:, : proven.shape[1]] = proven[..., None] == np.arange(len(inputs))
-        return eligible
-
-    def _grow_stage(self, steps, seeds, table, trees):
-        inputs = steps[0]["cut_input"][steps[-1]["shortlist"]]
-        offered = np.take_along_axis(_draw_inputs(steps, seeds, trees, self.feature_share), inputs[:, None], axis=2)
+        if len(steps) == 1:
+            survey = _survey(sums)
+            return survey | _shortlist(survey, sums["residual"], eligible)
+        proven = np.argsort(-_gain_by_cut(steps), axis=1, kind="stable")[:, : min(self.anchors, self.shortlist - 1)]
+        eligible[:, : proven.shape[1]] = proven[..., None] == np.arange(len(inputs))
+        return _shortlist(steps[1], sums["residual"], eligible)
+
+    def predict(self, steps, x):
+        return sigmoid(self._raw_score(steps, _answers(steps, x)).astype(float))
+
+    def _base(self, steps):
+        return logit(steps[1]["rate"])
+
+    def _grow_stage(self, steps: Sequence[Step], seeds: Sequence[int], table: Sums) -> Step:
+        cuts, trees = steps[-1]["shortlist"], self._trees_in_next_stage(steps)
+        drawn = _draw_inputs(steps, seeds, trees, self.feature_share)
+        offered = np.take_along_axis(drawn, steps[0]["cut_input"][cuts][:, None], axis=2)
         depth = self.depth or math.ceil(math.log2(self.leaves))
-        limits = Limits(depth, self.leaves, self.min_leaf, l1=self.l1, l2=self.l2)
+        grid, limits = Grid(self.shortlist), Limits(depth, self.leaves, self.min_leaf, l1=self.l1, l2=self.l2)
 
-        grid = Grid(self.shortlist)
         rows, positives = table["rows"].astype(np.float32), table["positives"].astype(np.float32)
         margin = logit(table["expected"] / np.maximum(table["rows"], 1)).astype(np.float32)
         values, gains = np.zeros_like(margin), 0.0
         for tree in range(trees):
             chance = sigmoid(margin + values)
             stats = np.array([positives - rows * chance, rows * np.maximum(chance * (1 - chance), _LEAST_BEND), rows])
-            step, gain = grid.grow(stats, limits, partial(np.logical_and, offered[:, [tree]]))
-            values, gains = values + self.rate * step, gains + gain
-        return {"values": values, "gains": gains}
+            value, gain = grid.grow(stats, limits, partial(np.logical_and, offered[:, [tree]]))
+            values, gains = values + self.rate * value, gains + gain
+        return {"cuts": cuts, "values": values, "gains": gains}
 
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(TreeEnsemble):
-    """A random forest: bootstrapped trees that see a random square root of the choices at every turn."""
+    """A random forest: bootstrapped trees that see a random square root of the choices at every turn.
+
+    Each place on a shortlist is moreover open to only about ``thresholds`` cuts per input, so that stages differ.
+    The trees do not depend on each other, so a stage takes a single pass.
+    """
 
     depth: int
     min_split: int = 2
+    stages: int = 11
+    thresholds: int = 8
 
-    def base(self, steps):
-        return np.zeros_like(steps[1]["rate"])
+    def measure(self, steps, seeds, block):
+        above = _answers(steps, block.x)
+        if len(steps) == 1:
+            return _survey_sums(above, block)
+        positives = block.member & (block.y > 0)
+        return _tabulate(above, steps[-1], positives=positives, negatives=block.member & ~positives)
+
+    def advance(self, steps, seeds, sums):
+        eligible = np.array([self._eligible(_random(seed, steps), steps[0]["cut_input"]) for seed in seeds])
+        if len(steps) == 1:
+            survey = _survey(sums)
+            return survey | _shortlist(survey, survey["positives"], eligible)
+        return self._grow_stage(steps, seeds, sums) | _shortlist(steps[1], steps[1]["positives"], eligible)
 
     def predict(self, steps, x):
-        return np.clip(self.raw_score(steps, answers(steps, x)), 0, 1, dtype=float)
+        return np.clip(self._raw_score(steps, _answers(steps, x)), 0, 1, dtype=float)
 
-    def _expected(self, steps, above):
-        return 0.0
+    def _base(self, steps):
+        return np.zeros_like(steps[1]["rate"])
 
-    def _eligible(self, steps, seeds):
-        inputs = steps[0]["cut_input"]
-        return _draw_inputs(steps, seeds, self.shortlist, (inputs[-1] + 1) ** -0.5)[..., inputs]
+    def _eligible(self, random: np.random.Generator, inputs: np.ndarray) -> np.ndarray:
+        """The cuts that may take each place on one fit's next shortlist, as places by cuts."""
+        n_cuts = np.bincount(inputs)
+        drawn = _draw(random, len(n_cuts) ** 0.5, np.ones((self.shortlist, len(n_cuts)), bool))
+        return random.random((self.shortlist, len(inputs))) < (drawn * self.thresholds / n_cuts)[:, inputs]
 
-    def _grow_stage(self, steps, seeds, table, trees):
+    def _grow_stage(self, steps: Sequence[Step], seeds: Sequence[int], table: Sums) -> Step:
+        trees = self._trees_in_next_stage(steps)
         grid, limits = Grid(self.shortlist), Limits(self.depth, min_split=self.min_split)
         values, gains = [], []
-        for seed, rows, positives in zip(seeds, table["rows"], table["positives"]):
+        for seed, counts in zip(seeds, np.stack([table["positives"], table["negatives"]], axis=1)):
             random = _random(seed, steps)
             # Drawing each row a Poisson number of times makes the count of a whole cell Poisson too.
-            counts = np.array([positives, rows - positives])
             drawn = np.zeros((trees, *counts.shape), np.float32)
             drawn[:, counts > 0] = random.poisson(counts[counts > 0], (trees, np.count_nonzero(counts)))
             stats = np.array([drawn[:, 0], drawn.sum(axis=1)])
             value, gain = grid.grow(stats, limits, partial(_draw, random, self.shortlist**0.5))
             values.append(value.sum(axis=0) / self.trees)
             gains.append(gain.sum(axis=0))
-        return {"values": np.array(values, np.float32), "gains": np.array(gains)}
+        return {"cuts": steps[-1]["shortlist"], "values": np.array(values), "gains": np.array(gains)}
 
 
-def _stage(steps: Sequence[Step]) -> int:
-    return (len(steps) - 1) // 2
+def _answers(steps: Sequence[Step], x: np.ndarray) -> np.ndarray:
+    """1 where a row lies above a candidate cut, as cuts by rows."""
+    inputs, values = steps[0]["cut_input"], steps[0]["cut_value"]
+    return np.concatenate([row > values[inputs == no, None] for no, row in enumerate(x)]).astype(np.uint16)
 
 
-def _random(seed: int, steps: Sequence[Step]) -> np.random.Generator:
-    return np.random.default_rng([seed % 2**32, len(steps)])
+def _sides(above: np.ndarray) -> np.ndarray:
+    """The matrix that sums a row vector above each cut and, last, over all rows."""
+    return np.vstack([above, np.ones(above.shape[1])]).T
 
 
-def _draw(random: np.random.Generator, count: float, among: np.ndarray) -> np.ndarray:
-    """Narrow a mask to ``count`` random entries, at least one, along its last axis."""
-    lots = random.random(among.shape, np.float32) + ~among
-    return among & (lots <= np.sort(lots)[..., [max(1, round(count)) - 1]])
+def _cells(above: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each row's index into the flattened tables of all fits, as fits by rows."""
+    n_fits, n_cuts = cuts.shape
+    code = above[cuts[:, -1]]
+    for position in range(n_cuts - 2, -1, -1):
+        code += code
+        code += above[cuts[:, position]]
+    return code + (np.arange(n_fits)[:, None] << n_cuts)
 
 
-def _draw_inputs(steps: Sequence[Step], seeds: Sequence[int], draws: int, share: float) -> np.ndarray:
-    """Random subsets of the inputs, as fits by draws by inputs."""
-    anything = np.ones((draws, steps[0]["cut_input"][-1] + 1), bool)
-    return np.array([_draw(_random(seed, steps), share * anything.shape[1], anything) for seed in seeds])
+def _tabulate(above: np.ndarray, step: Step, **terms: np.ndarray) -> Sums:
+    """Sum each term, given as fits by rows, per cell of the step's shortlist."""
+    n_fits, n_cuts = step["shortlist"].shape
+    cells, size = _cells(above, step["shortlist"]).ravel(), n_fits << n_cuts
+    return {name: np.bincount(cells, term.ravel(), size).reshape(n_fits, -1) for name, term in terms.items()}
 
 
-def _uniform(ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """A number from 0 to 1 for each id that does not depend on the other ids in the block."""
-    shift, first, second = random.integers(2**64, size=3, dtype=np.uint64) | np.uint64(1)
-    mixed = (ids.astype(np.uint64) + shift) * first
-    return (mixed ^ mixed >> np.uint64(32)) * second / 2.0**64
+def _survey_sums(above: np.ndarray, block: Block) -> Sums:
+    sides = _sides(above)
+    return {"overlap": sides.T @ sides, "rows": block.member @ sides, "residual": (block.member * block.y) @ sides}
 
 
 def _survey(sums: Sums) -> Step:
-    """From the first pass: each fit's label rate and share of rows above each cut, and how the cuts covary."""
+    """From the first pass: each fit's label rate, its rows and positives above each cut, and how cuts covary."""
     overlap = sums["overlap"] / sums["overlap"][-1, -1]
     rows = np.maximum(sums["rows"][:, -1:], 1)
     return {
         "rate": sums["residual"][:, -1] / rows[:, 0],
         "share": sums["rows"][:, :-1] / rows,
+        "positives": sums["residual"],
         "covariance": overlap[:-1, :-1] - np.outer(overlap[-1, :-1], overlap[-1, :-1]),
     }
 
 
+def _shortlist(survey: Step, residual: np.ndarray, eligible: np.ndarray) -> Step:
+    centred = residual[:, :-1] - residual[:, -1:] * survey["share"]
+    return {"shortlist": select_cuts(centred, survey["covariance"], eligible)}
+
+
 def _gain_by_cut(steps: Sequence[Step]) -> np.ndarray:
     gains = np.zeros(steps[1]["share"].shape)
-    for shortlist, stage in stages_of(steps):
-        np.add.at(gains, (np.arange(len(gains))[:, None], shortlist), stage["gains"])
+    for stage in stages_of(steps):
+        np.add.at(gains, (np.arange(len(gains))[:, None], stage["cuts"]), stage["gains"])
     return gains
 
 
-def _shortlist(residual: np.ndarray, covariance: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Forward selection: each place takes the cut that explains most of what the earlier places leave."""
-    fits = np.arange(len(residual))
-    unexplained = np.tile(np.diag(covariance), (len(fits), 1))
-    directions, picks = [], []
-    for place in range(eligible.shape[1]):
-        is_new = unexplained > 1e-12
-        merit = np.where(is_new, residual**2 / np.maximum(unexplained, 1e-12), -1)
-        allowed = eligible[:, place] | ~(eligible[:, place] & is_new).any(axis=1, keepdims=True)
-        pick = np.where(allowed, merit, -2).argmax(axis=1)
-        length = np.sqrt(np.where(is_new[fits, pick], unexplained[fits, pick], np.inf))[:, None]
-        direction = (covariance[pick] - sum(earlier * earlier[fits, pick, None] for earlier in directions)) / length
-        residual = residual - direction * residual[fits, pick, None] / length
-        unexplained = unexplained - direction**2
-        directions.append(direction)
-        picks.append(pick)
-    return np.column_stack(picks)
+def _random(seed: int, steps: Sequence[Step]) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**32, len(steps)])
+
+
+def _draw(random: np.random.Generator, count: float, among: np.ndarray) -> np.ndarray:
+    """Narrow a mask to ``count`` random entries, at least one, along its last axis."""
+    lots = random.random(among.shape, np.float32) + ~among
+    return among & (lots <= np.sort(lots)[..., [max(1, round(count)) - 1]])
+
+
+def _draw_inputs(steps: Sequence[Step], seeds: Sequence[int], draws: int, share: float) -> np.ndarray:
+    """Random subsets of the inputs, as fits by draws by inputs."""
+    anything = np.ones((draws, steps[0]["cut_input"][-1] + 1), bool)
+    return np.array([_draw(_random(seed, steps), share * anything.shape[1], anything) for seed in seeds])
+
+
+def _uniform(ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A number from 0 to 1 for each id that does not depend on the other ids in the block."""
+    shift, first, second = random.integers(2**64, size=3, dtype=np.uint64) | np.uint64(1)
+    mixed = (ids.astype(np.uint64) + shift) * first
+    return (mixed ^ mixed >> np.uint64(32)) * second / 2.0**64
