@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from muster.features.derive import ID, LABEL, derive_features, with_interactions
 from muster.features.sets import FeatureSet
 from muster.learning.examples import Examples
-from muster.operators.folds import fold_column, with_shuffled_folds
+from muster.operators.folds import SEAT, fold_column, with_folds, with_seats
 from muster.operators.target_encoding import with_out_of_fold_encodings
 from muster.operators.transform import ColumnTransform
 from muster.settings import SEED
@@ -26,7 +26,7 @@ _USES_OF_COUNTS = {
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """One row per passenger: ``dataset``, id, label, a ``fold_<seed>`` per seed, and the ``inputs`` in order.
+    """One row per passenger: ``dataset``, id, label, seat and default fold if folded, and the ``inputs`` in order.
 
     ``transform`` is fitted on the train rows and can be applied to further derived rows.
     """
@@ -36,30 +36,35 @@ class FeatureMatrix:
     transform: ColumnTransform
 
 
-def build_matrix(passengers: DataFrame, features: FeatureSet, seeds: Sequence[int] = ()) -> FeatureMatrix:
+def build_matrix(passengers: DataFrame, features: FeatureSet, *, folded: bool = False) -> FeatureMatrix:
     """Derive, transform and encode ``features`` for the stacked train and test rows.
 
-    Encodings always use the folds of the default seed, whichever ``seeds`` the models are validated with.
+    Encodings imply ``folded``. They use the folds of the default seed, whichever seed a model is validated with.
     """
     counted = [key for key, uses in _USES_OF_COUNTS.items() if uses.intersection(features.features)]
     derived = derive_features(passengers, counted)
     if "age_pclass" in features.features:
         derived = with_interactions(derived)
-    needed = dict.fromkeys(["dataset", ID, LABEL, *features.features, *(e.key for e in features.encodings)])
-    seeds = list(dict.fromkeys([SEED, *seeds] if features.encodings else seeds))
+    carried = ["dataset", ID, LABEL]
+    derived = derived.select(*dict.fromkeys([*carried, *features.features, *(e.key for e in features.encodings)]))
+
+    # The rows are read several times from here on, so they are stored. Seating them does that anyway.
+    if folded or features.encodings:
+        rows = with_folds(with_seats(derived, label=LABEL, row_id=ID), [SEED])
+        carried += [SEAT, fold_column(SEED)]
+    else:
+        rows = materialize(derived)
 
-    # The rows are read several times from here on. Drawing folds stores them anyway.
-    derived = derived.select(*needed)
-    rows = with_shuffled_folds(derived, seeds, label=LABEL, row_id=ID) if seeds else materialize(derived)
     transform = ColumnTransform.fit(train_rows(rows), features.numeric, features.categorical)
     if features.encodings:
         encodings = {encoding.full_name: encoding for encoding in features.encodings}
         rows = with_out_of_fold_encodings(rows, encodings, label=LABEL, fold=fold_column(SEED), row_id=ID)
-    frame = transform.apply(rows, row_id=ID).select("dataset", ID, LABEL, *map(fold_column, seeds), *features.inputs)
+    frame = transform.apply(rows, row_id=ID).select(*carried, *features.inputs)
     return FeatureMatrix(frame, features.inputs, transform)
 
 
 def build_examples(passengers: DataFrame, features: FeatureSet, seeds: Sequence[int] = ()) -> Examples:
-    """Build the matrix and store it for training. Labelled rows of a single class are an error."""
-    matrix = build_matrix(passengers, features, seeds)
-    return Examples.of(matrix.frame, matrix.inputs, row_id=ID, label=LABEL).stored().require_both_classes()
+    """Store the matrix for training, with the folds of ``seeds``. Labelled rows of a single class are an error."""
+    matrix = build_matrix(passengers, features, folded=bool(seeds))
+    examples = Examples.of(matrix.frame, matrix.inputs, row_id=ID, label=LABEL).stored().require_both_classes()
+    return examples.with_frame(with_folds(examples.frame, seeds).drop(SEAT))

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import product
+from functools import cached_property, reduce
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.learning.examples import INPUTS, Examples
 from muster.learning.learner import Learner
-from muster.learning.scoring import Validation, train_and_score, validate
-from muster.learning.training import Fit, fold_fits
+from muster.learning.scoring import Validation, score, train_and_score, train_outputs, validate
+from muster.learning.training import Fit, cacheable_inputs, fold_fits
 from muster.operators.folds import fold_column
 from muster.settings import SEED
+from muster.workspace import briefly_materialized
+
+# The upper bound also bounds the models that are broadcast at one time.
+FEWEST_RUNS_PER_WAVE = 5
+MOST_RUNS_PER_WAVE = 160
 
 
 def refitted(learner: Learner, inputs: Sequence[Hashable], seed: int = SEED, split: str | None = None) -> list[Fit]:
@@ -46,19 +51,33 @@ class StackRuns:
         self._scores: dict[tuple[Stack, int], Examples] = {}
         self._validations: dict[tuple[Stack, int], Validation] = {}
 
-    def run(self, stacks: Iterable[Stack], seeds: Sequence[int]) -> None:
-        """Train what is still missing of these stacks and seeds, all in the same passes."""
-        runs = [run for run in dict.fromkeys(product(stacks, seeds)) if run not in self._scores]
-        if not runs:
-            return
+    def run(self, wanted: Iterable[tuple[Stack, int]]) -> None:
+        """Train what is still missing of these pairs of stack and seed, as many as possible in the same passes.
+
+        The base scores of a wave of runs are stored for every row, so larger tables take smaller waves.
+        """
+        runs = [run for run in dict.fromkeys(wanted) if run not in self._scores]
+        if runs:
+            room = cacheable_inputs(self.examples.frame.sparkSession, self._n_rows)
+            wave = room // max(len(stack.base) for stack, _ in runs)
+            for part in batched(runs, min(max(wave, FEWEST_RUNS_PER_WAVE), MOST_RUNS_PER_WAVE)):
+                self._run_wave(part)
+
+    @cached_property
+    def _n_rows(self) -> int:
+        return self.examples.frame.count()
+
+    def _run_wave(self, runs: Sequence[tuple[Stack, int]]) -> None:
         members = {(stack, seed): [(learner, stack.inputs, seed) for learner in stack.base] for stack, seed in runs}
-        numbers = {base: no for no, base in enumerate(dict.fromkeys(b for bases in members.values() for b in bases))}
-        base_scores = train_and_score(self.examples, {no: fold_fits(*base) for base, no in numbers.items()})
+        numbers = {base: no for no, base in enumerate(dict.fromkeys(chain(*members.values())))}
         combiners = {
             (stack, seed): refitted(stack.combiner, [numbers[base] for base in bases], seed)
             for (stack, seed), bases in members.items()
         }
-        scores = train_and_score(base_scores, combiners)
+        base_models = train_outputs(self.examples, {no: fold_fits(*base) for base, no in numbers.items()})
+        base_scores = score(self.examples, base_models)
+        with briefly_materialized(base_scores.frame) as stored:
+            scores = train_and_score(base_scores.with_frame(stored), combiners)
         counted = scores.with_frame(scores.frame.where(self._counted))
         self._validations |= validate(counted, {run: fold_column(run[1]) for run in runs})
         self._scores |= dict.fromkeys(runs, scores)

@@ -23,7 +23,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import muster.learning
@@ -44,6 +44,9 @@ COHORT_FITS = 50
 # No task adds up the sums of more partitions than this; larger tables get further levels of merging.
 FAN_IN = 128
 
+# Training rows are cached if they take no more than this per core. Larger tables are read again in each pass.
+CACHE_BYTES_PER_CORE = 256 << 20
+
 _MESSAGES = "cohort int, payload binary"
 
 
@@ -95,13 +98,16 @@ def train(examples: Examples, fits: Iterable[Fit], fan_in: int = FAN_IN) -> dict
     fits = list(dict.fromkeys(fits))
     cohorts = _cohorts(fits, slots)
     splits = sorted({fit.split for fit in fits if fit.split})
-    rows = spread(examples.labelled.select(examples.row_id, examples.label, INPUTS, *splits)).persist()
+    cut_inputs = list(dict.fromkeys(name for fit in fits if fit.learner.needs_cuts for name in fit.inputs))
+    cuts, n_rows = concurrently(spark, lambda: split_candidates(examples, cut_inputs), examples.labelled.count)
+    if not n_rows:
+        raise ValueError("There are no labelled rows to train on.")
+
+    rows = spread(examples.labelled.select(examples.row_id, examples.label, INPUTS, *splits))
+    if len(examples.inputs) <= cacheable_inputs(spark, n_rows):
+        rows.persist()
     history: list[Broadcast] = []
     try:
-        cut_inputs = list(dict.fromkeys(name for fit in fits if fit.learner.needs_cuts for name in fit.inputs))
-        cuts, n_rows = concurrently(spark, lambda: split_candidates(examples, cut_inputs), rows.count)
-        if not n_rows:
-            raise ValueError("There are no labelled rows to train on.")
         steps = [
             [cohort[0].learner.start(_seeds(cohort), [cuts.get(name, ()) for name in cohort[0].inputs])]
             for cohort in cohorts
@@ -119,6 +125,11 @@ def train(examples: Examples, fits: Iterable[Fit], fan_in: int = FAN_IN) -> dict
     return {fit: Model(fit, steps[no], at) for no, cohort in enumerate(cohorts) for at, fit in enumerate(cohort)}
 
 
+def cacheable_inputs(spark: SparkSession, n_rows: int) -> int:
+    """How many inputs a table of ``n_rows`` may have and still be cached."""
+    return spark.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE // (8 * max(n_rows, 1))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of a table that is stored in fewer files than there are cores."""
     slots = frame.sparkSession.sparkContext.defaultParallelism

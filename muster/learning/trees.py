@@ -105,7 +105,7 @@ class Boosting(TreeEnsemble):
     def measure(self, steps, seeds, block):
         above = _answers(steps, block.x)
         if len(steps) == 1:
-            return _survey_sums(above, block)
+            return _census_sums(above, block)
         expected = np.rint(sigmoid(self._raw_score(steps, above)) / _CHANCE_UNIT) * _CHANCE_UNIT
         if "shortlist" not in steps[-1]:
             return {"residual": (block.member * (block.y - expected)) @ _sides(above)}
@@ -119,8 +119,8 @@ class Boosting(TreeEnsemble):
         inputs = steps[0]["cut_input"]
         eligible = _draw_inputs(steps, seeds, self.shortlist, self.feature_share)[..., inputs]
         if len(steps) == 1:
-            survey = _survey(sums)
-            return survey | _shortlist(survey, sums["residual"], eligible)
+            census = _census(sums)
+            return census | _shortlist(census, sums["residual"], eligible)
         proven = np.argsort(-_gain_by_cut(steps), axis=1, kind="stable")[:, : min(self.anchors, self.shortlist - 1)]
         eligible[:, : proven.shape[1]] = proven[..., None] == np.arange(len(inputs))
         return _shortlist(steps[1], sums["residual"], eligible)
@@ -165,15 +165,15 @@ class Forest(TreeEnsemble):
     def measure(self, steps, seeds, block):
         above = _answers(steps, block.x)
         if len(steps) == 1:
-            return _survey_sums(above, block)
+            return _census_sums(above, block)
         positives = block.member & (block.y > 0)
         return _tabulate(above, steps[-1], positives=positives, negatives=block.member & ~positives)
 
     def advance(self, steps, seeds, sums):
         eligible = np.array([self._eligible(_random(seed, steps), steps[0]["cut_input"]) for seed in seeds])
         if len(steps) == 1:
-            survey = _survey(sums)
-            return survey | _shortlist(survey, survey["positives"], eligible)
+            census = _census(sums)
+            return census | _shortlist(census, census["positives"], eligible)
         return self._grow_stage(steps, seeds, sums) | _shortlist(steps[1], steps[1]["positives"], eligible)
 
     def predict(self, steps, x):
@@ -232,12 +232,12 @@ def _tabulate(above: np.ndarray, step: Step, **terms: np.ndarray) -> Sums:
     return {name: np.bincount(cells, term.ravel(), size).reshape(n_fits, -1) for name, term in terms.items()}
 
 
-def _survey_sums(above: np.ndarray, block: Block) -> Sums:
+def _census_sums(above: np.ndarray, block: Block) -> Sums:
     sides = _sides(above)
     return {"overlap": sides.T @ sides, "rows": block.member @ sides, "residual": (block.member * block.y) @ sides}
 
 
-def _survey(sums: Sums) -> Step:
+def _census(sums: Sums) -> Step:
     """From the first pass: each fit's label rate, its rows and positives above each cut, and how cuts covary."""
     overlap = sums["overlap"] / sums["overlap"][-1, -1]
     rows = np.maximum(sums["rows"][:, -1:], 1)
@@ -249,9 +249,9 @@ def _survey(sums: Sums) -> Step:
     }
 
 
-def _shortlist(survey: Step, residual: np.ndarray, eligible: np.ndarray) -> Step:
-    centred = residual[:, :-1] - residual[:, -1:] * survey["share"]
-    return {"shortlist": select_cuts(centred, survey["covariance"], eligible)}
+def _shortlist(census: Step, residual: np.ndarray, eligible: np.ndarray) -> Step:
+    centred = residual[:, :-1] - residual[:, -1:] * census["share"]
+    return {"shortlist": select_cuts(centred, census["covariance"], eligible)}
 
 
 def _gain_by_cut(steps: Sequence[Step]) -> np.ndarray:

@@ -12,7 +12,7 @@ from muster.features.derive import ID, LABEL
 from muster.features.matrix import build_matrix
 from muster.functions.text import combined_key
 from muster.functions.values import rows_of
-from muster.operators.folds import fold_column, with_shuffled_folds
+from muster.operators.folds import SEAT, fold_column, with_shuffled_folds
 from muster.operators.imputation import MedianFill
 from muster.operators.lookups import shared_key_lookup
 from muster.operators.quantiles import sketched_quantiles
@@ -143,6 +143,6 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 def encoded_feature_matrix(spark: SparkSession, data_dir: str, features: sets.FeatureSet | str = "final") -> DataFrame:
     """The final model input: a feature set, its out-of-fold survival encodings, and the fold behind them."""
     chosen = sets.resolve(features)
-    matrix = build_matrix(read_passengers(spark, data_dir), chosen, [SEED])
+    matrix = build_matrix(read_passengers(spark, data_dir), chosen, folded=True)
     names = {encoding.full_name: encoding.name for encoding in chosen.encodings}
-    return matrix.frame.withColumnsRenamed({fold_column(SEED): "fold", **names})
+    return matrix.frame.drop(SEAT).withColumnsRenamed({fold_column(SEED): "fold", **names})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import product
 from operator import or_
 from statistics import fmean, pstdev
 from typing import Any
@@ -96,9 +97,13 @@ class Study:
         base = tuple(catalog[name] for name in variant.models)
         return Stack(variant.features.inputs, base, catalog[variant.combiner])
 
+    def train(self, *plans: tuple[Iterable[Variant], Sequence[int]]) -> None:
+        """Train some variants under some seeds. Plans that are given together share their passes over the rows."""
+        self._runs.run(run for variants, seeds in plans for run in product(map(self.stack, variants), seeds))
+
     def run(self, variants: Mapping[Any, Variant], seeds: Sequence[int]) -> dict[Any, Outcome]:
-        """Run the variants under ``seeds``, all in the same passes over the rows."""
-        self._runs.run(map(self.stack, variants.values()), seeds)
+        """The outcome of each variant under ``seeds``; whatever is not trained yet is trained now."""
+        self.train((variants.values(), seeds))
         outcomes = {}
         for name, variant in variants.items():
             validations = {seed: self._runs.validation(self.stack(variant), seed) for seed in seeds}

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -52,14 +53,30 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of ``frame`` by writing it to a new scratch table that lasts as long as the application."""
+def _write_scratch(frame: DataFrame) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    file_system, location = _file_system(spark, path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of ``frame`` by writing it to a new scratch table that lasts as long as the application."""
+    stored, own_path = _write_scratch(frame)
+    file_system, location = _file_system(frame.sparkSession, own_path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return stored
+
+
+@contextmanager
+def briefly_materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that nothing reads after the block."""
+    stored, own_path = _write_scratch(frame)
+    try:
+        yield stored
+    finally:
+        file_system, location = _file_system(frame.sparkSession, own_path)
+        file_system.delete(location, True)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

@@ -137,7 +137,7 @@ def test_saved_models_score_exactly_as_before(spark, examples, models, tmp_path)
 def test_stack_equals_a_fold_by_fold_computation(examples, rows):
     stack = Stack(("a", "b", "flag"), (Logistic(1.0), Logistic(0.001)), Logistic(0.05))
     runs = StackRuns(examples)
-    runs.run([stack], [42])
+    runs.run([(stack, 42)])
     found = to_pandas(runs.mean_scores({"p": (stack, [42])}, ["id"])).sort_values("id").p.to_numpy()
 
     x, y = rows[list(stack.inputs)].to_numpy(), rows.truth.to_numpy()
