@@ -73,5 +73,5 @@ def test_roc_curves(spark, data_dir):
         assert set(curve.n_passengers) == {area.n_survived + area.n_died}
         assert curve.auc.nunique() == 1 and abs(curve.auc.iloc[0] - area.auc) <= 0.002
         for x, tpr in zip(curve.fpr_pct / 100, curve.tpr):
-            low, high = (np.max(points.tpr[points.fpr <= bound].to_numpy(), initial=0) for bound in (x - 0.005, x + 0.005))
+            low, high = (max(points.tpr[points.fpr <= bound], default=0) for bound in (x - 0.005, x + 0.005))
             assert low - 0.005 <= tpr <= high + 0.005

@@ -46,7 +46,7 @@ def rows():
 
 
 def as_examples(spark, rows, label="truth", partitions=4):
-    columns = [f"if(id < 3000, {value}, NULL) AS {name}" for name, value in {"y": label, "fold_42": "int(id % 5)"}.items()]
+    columns = [f"if(id < 3000, {label}, NULL) AS y", "if(id < 3000, int(id % 5), NULL) AS fold_42"]
     frame = spark.createDataFrame(rows).selectExpr("id", *NAMES, *columns).repartition(partitions)
     return Examples.of(materialize(frame), NAMES, row_id="id", label="y")
 
@@ -58,7 +58,7 @@ def examples(spark, rows):
 
 @pytest.fixture(scope="module")
 def models(examples):
-    return {name: model for name, (model,) in train_outputs(examples, {n: [Fit(l, NAMES)] for n, l in LEARNERS.items()}).items()}
+    return dict(zip(LEARNERS, train(examples, [Fit(learner, NAMES) for learner in LEARNERS.values()]).values()))
 
 
 def chances(examples, models):
@@ -82,7 +82,8 @@ def unseen_accuracy(rows, scores):
 
 def test_logistic_model_equals_spark_ml(examples, models):
     estimator = LogisticRegression(regParam=1 / (0.05 * 3000), standardization=False, tol=1e-12)
-    assert chances(examples, models).logistic.to_numpy() == pytest.approx(spark_ml_chances(examples, estimator), abs=1e-5)
+    expected = spark_ml_chances(examples, estimator)
+    assert chances(examples, models).logistic.to_numpy() == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.parametrize("name", ["forest", "boosting"])
@@ -104,7 +105,7 @@ def test_kernel_machine_is_calibrated_and_finds_what_a_line_cannot(examples, mod
 
 
 def test_models_do_not_depend_on_partitions_merge_levels_or_companions(spark, rows, examples, models):
-    fits = [fit for learner in LEARNERS.values() for fit in (*fold_fits(learner, NAMES, 7, "fold_42"), Fit(learner, NAMES))]
+    fits = [fit for model in models.values() for fit in (*fold_fits(model.fit.learner, NAMES, 7, "fold_42"), model.fit)]
     again = train(as_examples(spark, rows[::-1], partitions=11), fits, fan_in=2)
     expected, found = chances(examples, models), chances(examples, {name: again[m.fit] for name, m in models.items()})
     assert (found[["forest", "boosting"]] == expected[["forest", "boosting"]]).all(axis=None)
@@ -148,9 +149,11 @@ def test_stack_equals_a_fold_by_fold_computation(examples, rows):
         per_fold = [logistic_by_majorising(x[used], y[used], learner.c)(x) for used in outside]
         base.append(np.choose(fold + 1, [np.mean(per_fold, axis=0), *per_fold]))
     base = np.column_stack(base)
-    expected = np.choose(fold + 1, [logistic_by_majorising(base[used], y[used], 0.05)(base) for used in (fold >= 0, *outside)])
+    combined = [logistic_by_majorising(base[used], y[used], 0.05)(base) for used in (fold >= 0, *outside)]
+    expected = np.choose(fold + 1, combined)
     assert found == pytest.approx(expected, abs=1e-7)
-    assert runs.validation(stack, 42).accuracies == pytest.approx([((expected >= 0.5) == y)[fold == no].mean() for no in range(5)])
+    is_right = (expected >= 0.5) == y
+    assert runs.validation(stack, 42).accuracies == pytest.approx([is_right[fold == no].mean() for no in range(5)])
 
 
 def test_shapley_values_equal_the_mean_over_all_orders(examples, models, rows):
@@ -175,7 +178,8 @@ def test_shuffling_costs_what_random_permutations_cost(examples, models, rows):
     ranking = shuffled_ranking(examples, {"boosting": models["boosting"]}).collect()
     assert ranking[-1].feature == "noise"
     for row in ranking:
-        shuffled = [accuracy(labelled.assign(**{row.feature: random.permutation(labelled[row.feature])})) for _ in range(20)]
+        columns = [random.permutation(labelled[row.feature]) for _ in range(20)]
+        shuffled = [accuracy(labelled.assign(**{row.feature: column})) for column in columns]
         assert (row.n_scored, row.base_accuracy) == (3000, pytest.approx(accuracy(labelled)))
         assert row.shuffled_accuracy == pytest.approx(np.mean(shuffled), abs=0.025)
 
@@ -219,5 +223,6 @@ def test_trees_grown_on_a_grid_equal_trees_grown_node_by_node(n_cuts, limits):
 
 @pytest.mark.parametrize("leaves", [9, 31, 33])
 def test_a_leaf_limit_is_met_exactly(leaves):
-    values, _ = Grid(10).grow(random_tables(10), Limits(math.ceil(math.log2(leaves)), leaves), lambda possible: possible)
+    limits = Limits(math.ceil(math.log2(leaves)), leaves)
+    values, _ = Grid(10).grow(random_tables(10), limits, lambda possible: possible)
     assert [len(np.unique(tree)) for tree in values] == [leaves] * 3

@@ -76,7 +76,8 @@ def test_unknown_features_are_refused(spark, sample_dir):
 
 
 def test_logistic_probabilities_are_the_unique_minimum(spark, sample_dir, logistic):
-    assert by_passenger(to_pandas(models.logistic_probabilities(spark, sample_dir))) == pytest.approx(logistic, abs=1e-7)
+    found = by_passenger(to_pandas(models.logistic_probabilities(spark, sample_dir)))
+    assert found == pytest.approx(logistic, abs=1e-7)
 
 
 def test_saved_models_beat_the_rule(spark, sample_dir, tmp_path, matrix, rule_accuracy):
@@ -123,7 +124,11 @@ def test_search_stays_in_range_and_marks_the_best(spark, sample_dir, rule_accura
 
 @pytest.mark.parametrize(
     ("job", "n_models", "places"),
-    [(models.model_feature_ranking, 5, 17), (models.shuffled_feature_ranking, 2, 17), (models.shapley_feature_ranking, 1, 15)],
+    [
+        (models.model_feature_ranking, 5, 17),
+        (models.shuffled_feature_ranking, 2, 17),
+        (models.shapley_feature_ranking, 1, 15),
+    ],
 )
 def test_rankings_put_sex_near_the_top(spark, sample_dir, job, n_models, places):
     rankings = to_pandas(job(spark, sample_dir)).sort_values("place").groupby("model_name")
@@ -155,25 +160,29 @@ def test_combiner_on_stored_scores_equals_a_fit_by_fit_computation(spark, awkwar
     monkeypatch.setattr(evaluation, "SEEDS_AT_ONCE", 3)
     usable = run_sql(awkward_dir, f"WITH {evaluation_sql.USABLE_SCORES} SELECT * FROM usable").to_pandas()
     names = list(evaluation.STORED_MODELS)
-    wide = usable.pivot(index=["random_state", "passenger_id", "survived", "fold"], columns="model_name", values="proba")
+    keys = ["random_state", "passenger_id", "survived", "fold"]
+    wide = usable.pivot(index=keys, columns="model_name", values="proba")
     wide = wide[names].dropna().reset_index()
 
     @cache
     def combiner(state, without_fold):
         used = wide[(wide.random_state == state) & (wide.fold != without_fold)]
-        return logistic_by_majorising(used[names], used.survived, 0.05) if used.survived.nunique() == 2 else lambda _: None
+        if used.survived.nunique() < 2:
+            return lambda _: None
+        return logistic_by_majorising(used[names], used.survived, 0.05)
 
     found = {tuple(row[:4]): tuple(row[4:]) for row in evaluation.stack_stored_scores(spark, awkward_dir).collect()}
     assert found == {
         (state, passenger, label, fold): pytest.approx((combiner(state, None)(x), combiner(state, fold)(x)), abs=1e-7)
         for state, passenger, label, fold, *x in wide.itertuples(index=False)
     }
-    assert {tuple(value is None for value in pair) for pair in found.values()} == {(False, False), (False, True), (True, True)}
+    assert {pair.count(None) for pair in found.values()} == {0, 1, 2}
 
 
 def test_general_job_writes_everything_it_promises(spark, sample_dir, tmp_path, light_catalog, logistic):
     result = to_pandas(end_to_end.train_evaluate_predict(spark, sample_dir, tmp_path, True, 2, light_catalog))
-    assert written_sets(tmp_path) == {name: by_passenger(rows, "prediction") for name, rows in result.groupby("set_name")}
+    expected = {name: by_passenger(rows, "prediction") for name, rows in result.groupby("set_name")}
+    assert written_sets(tmp_path) == expected
     sets_ = result.groupby("set_name").first()
     assert list(sets_.index[sets_.is_best]) == [sets_.cv_mean[list(BASE_MODELS)].idxmax()]
     found = by_passenger(result[result.set_name == "logistic"])

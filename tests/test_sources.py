@@ -30,7 +30,7 @@ def test_a_merge_that_stopped_midway_can_be_repeated(spark, awkward_dir, tmp_pat
     expected = ingest.upsert_passenger_deliveries(spark, awkward_dir, tmp_path).toArrow()
     assert set(expected["change_kind"].to_pylist()) == {"inserted", "updated", "unchanged"}
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(ingest, "merge_deliveries", lambda stored, _: stored.selectExpr("int(raise_error('stopped')) AS x"))
+        patch.setattr(ingest, "merge_deliveries", lambda rows, _: rows.selectExpr("int(raise_error('stopped')) AS x"))
         ingest.upsert_passenger_deliveries(spark, awkward_dir, tmp_path)
     assert_same_rows(ingest.upsert_passenger_deliveries(spark, awkward_dir, tmp_path), expected)
 
@@ -40,7 +40,7 @@ def test_raw_csv_files_become_tables(spark, tmp_path):
     (tmp_path / "train.csv").write_text(f'{LINES[18][0]}\n1,1,3,"Abel, Mr. Tom ""T""",male,,1,0,A/5 1,7.25,,S\n')
     (tmp_path / "test.csv").write_text(LINES[18][0].replace("Survived,", "") + "\r\n2,1,B,female,3.5,0,2,9,,C1,\r\n")
     sizes = dict(ingest.import_csv_tables(spark, str(tmp_path), tmp_path / "tables").collect())
-    assert sizes == {"passengers_train": 1, "passengers_test": 1, "baseline_predictions": 0, "saved_folds": 0, "ports": 0}
+    assert sizes == dict.fromkeys(ingest.RAW_FILES.values(), 0) | {"passengers_train": 1, "passengers_test": 1}
     train, test = (read_table(spark, tmp_path / "tables", f"passengers_{name}").first() for name in ("train", "test"))
     assert tuple(train) == (1, 1, 3, 'Abel, Mr. Tom "T"', "male", None, 1, 0, "A/5 1", 7.25, None, "S")
     assert tuple(test) == (2, 1, "B", "female", 3.5, 0, 2, "9", None, "C1", None)

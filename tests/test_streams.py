@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from muster.features.sets import FINAL
 from muster.plans import encodings_sql, features_sql, ingest_sql
 from muster.plans.serving import Scorer
+from muster.sources.deliveries import REASONS
 from muster.sources.merged_table import MergedTable
 from muster.streaming import deliveries, results_sql, scores
 from tests.support import assert_same_rows, logistic_by_majorising, read_input, run_sql, to_pandas, write_part
@@ -49,7 +50,7 @@ def test_stream_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
     result = run_with_a_stop(spark, job, read_input(awkward_dir, table), table, tmp_path, monkeypatch)
     assert_same_rows(result, run_sql(awkward_dir, sql))
     if job is deliveries.stream_passenger_deliveries:
-        rejected = "SELECT file_name, line_no, verdict AS reason FROM judged WHERE verdict NOT IN ('accepted', 'skipped')"
+        rejected = f"SELECT file_name, line_no, verdict AS reason FROM judged WHERE verdict IN {REASONS}"
         stored = pq.read_table(tmp_path / "out" / "quarantine", columns=["file_name", "line_no", "reason"])
         assert_same_rows(stored, run_sql(awkward_dir, f"WITH {ingest_sql.JUDGED_LINES} {rejected}"))
 
