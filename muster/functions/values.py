@@ -11,6 +11,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from muster.settings import COMPARED_DECIMALS
+
 
 def first_match(cases: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
     """The value of the first case whose condition holds."""
@@ -53,8 +55,8 @@ def predicted_class(score: Column, threshold: Column | float = 0.5) -> Column:
 
 
 def comparable(value: Column) -> Column:
-    """Round to 12 decimals, so that the order in which a mean was summed cannot decide a comparison."""
-    return F.round(value, 12)
+    """Round off what only the order of a sum decides."""
+    return F.round(value, COMPARED_DECIMALS)
 
 
 def total(terms: Iterable[Column]) -> Column:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 from functools import lru_cache
-from statistics import fmean, pstdev
+from operator import truediv
+from statistics import pstdev
 
 import numpy as np
 import pyarrow as pa
@@ -69,14 +71,19 @@ def train_and_score(examples: Examples, outputs: Mapping[Hashable, Sequence[Fit]
 
 @dataclass(frozen=True)
 class Validation:
-    """The accuracy of held-out scores, cut at one half, in each fold that has rows."""
+    """How many rows each fold has, and how many of them the held-out scores class rightly when cut at one half."""
 
     sizes: tuple[int, ...]
-    accuracies: tuple[float, ...]
+    right: tuple[int, ...]
+
+    @property
+    def accuracies(self) -> tuple[float, ...]:
+        return tuple(map(truediv, self.right, self.sizes))
 
     @property
     def mean(self) -> float:
-        return fmean(self.accuracies)
+        """Computed in fractions, so that models which are equally accurate tie exactly."""
+        return float(sum(map(Fraction, self.right, self.sizes)) / len(self.sizes))
 
     @property
     def std(self) -> float:
@@ -94,10 +101,7 @@ def validate(scores: Examples, splits: Mapping[Hashable, str]) -> dict[Hashable,
     counts: list[list[tuple[int, int]]] = [[] for _ in splits]
     for no, _, size, right in sorted(per_fold.collect()):
         counts[no].append((size, right))
-    return {
-        name: Validation(tuple(size for size, _ in folds), tuple(right / size for size, right in folds))
-        for name, folds in zip(splits, counts)
-    }
+    return {name: Validation(*zip(*folds)) for name, folds in zip(splits, counts)}
 
 
 def ranked(accuracies: Mapping[Hashable, float]) -> list[Hashable]:

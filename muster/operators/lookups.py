@@ -46,7 +46,8 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, wei
     probes = [*map(F.col, leading), F.when(is_settled, scattered).otherwise(F.col(last))]
     targets = [F.col(f"_cold_{key}") for key in keys]
     # Leading with a hash lets the join sort by a number, not by texts that mostly begin alike.
-    condition = [F.xxhash64(*probes) == F.xxhash64(*targets), *map(eq, probes, targets)]
+    typed_probes = [probe.try_cast(table.schema[key].dataType) for probe, key in zip(probes, keys)]
+    condition = [F.xxhash64(*typed_probes) == F.xxhash64(*targets), *map(eq, probes, targets)]
     found = [F.when(is_settled, F.col(f"_hot_{name}")).otherwise(F.col(f"_cold_{name}")).alias(name) for name in values]
     return rows.join(F.broadcast(hot), list(keys), "left").join(cold, condition, "left").select(*rows.columns, *found)
 

@@ -10,6 +10,9 @@ FULL_SEEDS = (*QUICK_SEEDS, 0, 1, 2, 3, 4)
 # The gain in accuracy above which a change counts as strong.
 STRONG_GAIN = 0.001
 
+# Means and gains are compared at this many decimals, so that the order of a sum cannot decide a tie.
+COMPARED_DECIMALS = 12
+
 # Expected survivor counts are stated per this many passengers, whatever the size of the table.
 COUNT_BASE = 418
 TARGET_COUNTS = (130, 135, 140, 145, 150, 152, 155, 160, 165, 170)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from muster.functions.values import predicted_class, rows_of
 from muster.session import concurrently
 from muster.sources.tables import SCHEMAS, nan_as_null, unlabelled_rows
-from muster.workspace import Output, small_table
+from muster.workspace import Output, replacing_writer, small_table
 
 # The header of a prediction file.
 PREDICTION_HEADER = ("PassengerId", "Survived")
@@ -38,7 +38,8 @@ def write_prediction_files(predictions: DataFrame, output: Output, *, keep_other
     """
     folder = set_folder(F.col("set_name"))
     files = predictions.select("passenger_id", F.col("survived").cast("int"), folder).toDF(*PREDICTION_HEADER, "set")
-    writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_other_sets else "static")
+    path = output.path("predictions")
+    writer = replacing_writer(files, path).option("partitionOverwriteMode", "dynamic" if keep_other_sets else "static")
     summary = (
         predictions.groupBy("set_name")
         .agg(
@@ -50,7 +51,7 @@ def write_prediction_files(predictions: DataFrame, output: Output, *, keep_other
     )
     _, stored = concurrently(
         predictions.sparkSession,
-        lambda: writer.partitionBy("set").csv(output.path("predictions"), header=True),
+        lambda: writer.partitionBy("set").csv(path, header=True),
         lambda: output.table("prediction_summary", summary),
     )
     return stored

@@ -20,7 +20,7 @@ from muster.functions.values import predicted_class
 from muster.learning.catalog import CATALOG, STACK_MODELS, Catalog
 from muster.learning.examples import Examples
 from muster.learning.stacking import Stack, StackRuns
-from muster.settings import FULL_SEEDS, QUICK_SEEDS
+from muster.settings import COMPARED_DECIMALS, FULL_SEEDS, QUICK_SEEDS
 from muster.sources.csv_files import publish_nothing, publish_sets
 from muster.sources.tables import read_passengers, unlabelled_rows
 from muster.workspace import Output, small_table
@@ -60,12 +60,15 @@ class Outcome:
 
     @property
     def cv_mean(self) -> float:
-        return fmean(self.accuracies.values())
+        return round(fmean(self.accuracies.values()), COMPARED_DECIMALS)
 
     @property
     def cv_std(self) -> float:
         return pstdev(self.accuracies.values())
 
+    def gain_over(self, baseline: Outcome) -> float:
+        return round(self.cv_mean - baseline.cv_mean, COMPARED_DECIMALS)
+
     def figures(self) -> dict[str, Any]:
         return {
             "n_features": len(self.variant.features.inputs),

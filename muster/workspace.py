@@ -13,10 +13,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# How the names in a result folder begin: data files, prediction sets, and Spark's own bookkeeping.
+_RESULT_ENTRIES = ("part-", "set=", "_", ".spark-staging-", ".part-", "._")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a local session may leave it unset."""
@@ -79,9 +82,17 @@ def briefly_materialized(frame: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``. Anything else that is found there is an error."""
+    foreign = [name for name in child_names(frame.sparkSession, path) if not name.startswith(_RESULT_ENTRIES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier result.")
+    return frame.write.mode("overwrite")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return what was stored."""
-    frame.write.mode("overwrite").parquet(path)
+    """Write the table at ``path``, in place of an earlier one, and return what was stored."""
+    replacing_writer(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

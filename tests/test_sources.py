@@ -9,7 +9,7 @@ from muster.sources.csv_files import read_prediction_files
 from muster.sources.deliveries import REASONS
 from muster.sources.merged_table import MergedTable, counts_add_up, newest_wins
 from muster.sources.tables import read_table
-from muster.workspace import Output, materialize, shared_folder, small_table
+from muster.workspace import Output, briefly_materialized, exists, materialize, shared_folder, small_table
 from tests.awkward_tables import LINES, day
 from tests.support import assert_same_rows, to_pandas, write_rows, written_sets
 
@@ -133,6 +133,22 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_brief_scratch_table_is_gone_after_its_block(spark):
+    with briefly_materialized(spark.range(3)) as stored:
+        file = stored.inputFiles()[0]
+        assert stored.count() == 3 and exists(spark, file)
+    assert not exists(spark, file) and exists(spark, shared_folder(spark))
+
+
+def test_a_result_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "folder").mkdir()
+    for name, file in {"folder": tmp_path / "folder" / "notes.txt", "file": tmp_path / "file"}.items():
+        file.write_text("keep")
+        with pytest.raises(FileExistsError):
+            Output(str(tmp_path)).table(name, spark.range(1))
+        assert file.read_text() == "keep"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
