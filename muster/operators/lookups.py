@@ -7,7 +7,7 @@ statistics always are. These joins therefore take the hot keys out of the shuffl
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from operator import eq
 
 from pyspark.sql import Column, DataFrame
@@ -92,8 +92,9 @@ class Dimension:
         return cls(materialize(table), False)
 
     def part(self, condition: Column, *columns: Column | str) -> Dimension:
-        """Some rows and columns of the table; they share its size bound."""
-        return replace(self, table=self.table.where(condition).select(*columns))
+        """Some rows and columns of the table. Part of a large table may be small, so it is measured again."""
+        table = self.table.where(condition).select(*columns)
+        return Dimension(table, True) if self.is_small else Dimension.of(table)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], *, row_id: str) -> DataFrame:
         """Attach the other columns of the table to ``rows``, null where the key is absent."""

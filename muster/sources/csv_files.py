@@ -7,20 +7,39 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from muster.functions.values import predicted_class, rows_of
-from muster.session import concurrently
 from muster.sources.tables import SCHEMAS, nan_as_null, unlabelled_rows
 from muster.workspace import Output, replacing_writer, small_table
 
-# The header of a prediction file.
-PREDICTION_HEADER = ("PassengerId", "Survived")
+# What the columns are called in the header of a CSV file.
+CSV_NAMES = {
+    "passenger_id": "PassengerId",
+    "survived": "Survived",
+    "pclass": "Pclass",
+    "full_name": "Name",
+    "sex": "Sex",
+    "age": "Age",
+    "sibsp": "SibSp",
+    "parch": "Parch",
+    "ticket": "Ticket",
+    "fare": "Fare",
+    "cabin": "Cabin",
+    "embarked": "Embarked",
+}
+PREDICTION_HEADER = (CSV_NAMES["passenger_id"], CSV_NAMES["survived"])
+
+# If no prediction set has more rows than this, each is written as a single file.
+SINGLE_FILE_ROWS = 20_000
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV with a header and the columns of ``table`` in order. A malformed line is an error."""
-    reader = spark.read.schema(SCHEMAS[table]).options(header=True, escape='"', mode="FAILFAST")
-    return nan_as_null(reader.csv(path))
+    """Read CSV with the columns of ``table`` in order. Another header or a malformed line is an error."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    as_written = StructType([StructField(CSV_NAMES.get(field.name, field.name), field.dataType) for field in schema])
+    reader = spark.read.schema(as_written).options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return nan_as_null(reader.csv(path).toDF(*schema.names))
 
 
 def set_folder(set_name: Column) -> Column:
@@ -33,28 +52,24 @@ def set_folder(set_name: Column) -> Column:
 def write_prediction_files(predictions: DataFrame, output: Output, *, keep_other_sets: bool = False) -> DataFrame:
     """Write rows of ``set_name``, ``passenger_id`` and ``survived`` to ``predictions/set=<name>/*.csv``.
 
-    A large set is written in several parts, each with the header. Also writes and returns
-    ``prediction_summary``: each set's folder, size, positive count and positive rate.
+    Large sets are written in several parts, each with the header. Also writes and returns ``prediction_summary``:
+    the folder, size, positive count and positive rate of each set written now.
     """
     folder = set_folder(F.col("set_name"))
+    sizes = predictions.groupBy("set_name").agg(
+        F.count("*").alias("n_passengers"),
+        F.sum("survived").alias("n_positive"),
+        F.avg("survived").alias("positive_rate"),
+    )
+    summary = output.table("prediction_summary", sizes.withColumn("folder", F.concat(F.lit("set="), folder)))
+
     files = predictions.select("passenger_id", F.col("survived").cast("int"), folder).toDF(*PREDICTION_HEADER, "set")
+    if summary.where(F.col("n_passengers") > SINGLE_FILE_ROWS).isEmpty():
+        files = files.repartition("set")
     path = output.path("predictions")
     writer = replacing_writer(files, path).option("partitionOverwriteMode", "dynamic" if keep_other_sets else "static")
-    summary = (
-        predictions.groupBy("set_name")
-        .agg(
-            F.count("*").alias("n_passengers"),
-            F.sum("survived").alias("n_positive"),
-            F.avg("survived").alias("positive_rate"),
-        )
-        .withColumn("folder", F.concat(F.lit("set="), folder))
-    )
-    _, stored = concurrently(
-        predictions.sparkSession,
-        lambda: writer.partitionBy("set").csv(path, header=True),
-        lambda: output.table("prediction_summary", summary),
-    )
-    return stored
+    writer.partitionBy("set").csv(path, header=True)
+    return summary
 
 
 def publish_sets(

@@ -25,6 +25,8 @@ FARES = (None, NAN, 0.0, 7.25, 7.25, 8.05, 31.0, 512.33)
 CABINS = (None, None, None, "", "C85", "c1", "F G73", " A1", "\U0001d4001")
 PORTS = (None, "S", "S", "C", "Q", "s", "", "X")
 
+HEADER = "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+
 # Delivered lines, most of them deliberately corrupted, with the verdict that each must get in a labelled file.
 LINES = (
     ('1,1,2,"Abel, Mr. Tom ""T""",male,30.5,0,0,PC 1,7,C1,S', "accepted"),
@@ -45,7 +47,7 @@ LINES = (
     ('6,0,1,A,male,1,0,0,1,1,,"S""', "shape"),
     ("6,,1,A,male,1,0,0,1,1,,S", "missing"),
     ('x,7,1,"",male,1,0,0,1,1,,S', "missing"),
-    ("PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked", "number"),
+    (HEADER, "number"),
     ("\ufeff6,0,1,A,male,1,0,0,1,1,,S", "number"),
     ("9223372036854775808,0,1,A,male,1,0,0,1,1,,S", "number"),
     ("6,0,1,A,male,1,2147483648,0,1,1,,S", "number"),

@@ -5,12 +5,12 @@ import pytest
 
 from muster import cli
 from muster.plans import evaluation, exploration, ingest, ledger, predictions
-from muster.sources.csv_files import read_prediction_files
+from muster.sources.csv_files import SINGLE_FILE_ROWS, read_csv_table, read_prediction_files, write_prediction_files
 from muster.sources.deliveries import REASONS
 from muster.sources.merged_table import MergedTable, counts_add_up, newest_wins
 from muster.sources.tables import read_table
 from muster.workspace import Output, briefly_materialized, exists, materialize, shared_folder, small_table
-from tests.awkward_tables import LINES, day
+from tests.awkward_tables import HEADER, LINES, day
 from tests.support import assert_same_rows, to_pandas, write_rows, written_sets
 
 
@@ -37,8 +37,8 @@ def test_a_merge_that_stopped_midway_can_be_repeated(spark, awkward_dir, tmp_pat
 
 def test_raw_csv_files_become_tables(spark, tmp_path):
     # Made-up passengers.
-    (tmp_path / "train.csv").write_text(f'{LINES[18][0]}\n1,1,3,"Abel, Mr. Tom ""T""",male,,1,0,A/5 1,7.25,,S\n')
-    (tmp_path / "test.csv").write_text(LINES[18][0].replace("Survived,", "") + "\r\n2,1,B,female,3.5,0,2,9,,C1,\r\n")
+    (tmp_path / "train.csv").write_text(f'{HEADER}\n1,1,3,"Abel, Mr. Tom ""T""",male,,1,0,A/5 1,7.25,,S\n')
+    (tmp_path / "test.csv").write_text(HEADER.replace("Survived,", "") + "\r\n2,1,B,female,3.5,0,2,9,,C1,\r\n")
     sizes = dict(ingest.import_csv_tables(spark, str(tmp_path), tmp_path / "tables").collect())
     assert sizes == dict.fromkeys(ingest.RAW_FILES.values(), 0) | {"passengers_train": 1, "passengers_test": 1}
     train, test = (read_table(spark, tmp_path / "tables", f"passengers_{name}").first() for name in ("train", "test"))
@@ -46,6 +46,19 @@ def test_raw_csv_files_become_tables(spark, tmp_path):
     assert tuple(test) == (2, 1, "B", "female", 3.5, 0, 2, "9", None, "C1", None)
 
 
+def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
+    (tmp_path / "guess.csv").write_text("Survived,PassengerId\n1,0\n")
+    with pytest.raises(Exception, match="header"):
+        read_csv_table(spark, str(tmp_path / "guess.csv"), "baseline_predictions").collect()
+
+
+@pytest.mark.parametrize(("rows", "n_files"), [(400, 1), (SINGLE_FILE_ROWS + 1, 4)])
+def test_only_a_small_prediction_set_is_gathered_into_one_file(spark, tmp_path, rows, n_files):
+    guesses = spark.range(rows, numPartitions=4).selectExpr("'a' AS set_name", "id AS passenger_id", "1 AS survived")
+    write_prediction_files(guesses, Output(str(tmp_path)))
+    assert len(list(tmp_path.glob("predictions/set=a/*.csv"))) == n_files and len(written_sets(tmp_path)["a"]) == rows
+
+
 def test_prediction_files_hold_the_returned_classes_whatever_the_run_is_called(spark, awkward_dir, tmp_path):
     result = to_pandas(predictions.write_prediction_sets(spark, awkward_dir, tmp_path))
     files = written_sets(tmp_path)
