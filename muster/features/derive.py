@@ -12,6 +12,7 @@ from muster.functions.text import combined_key
 from muster.functions.values import flag
 from muster.operators.imputation import FillRule, MedianFill
 from muster.operators.lookups import shared_key_lookup
+from muster.workspace import spread
 
 ID = "passenger_id"
 LABEL = "survived"
@@ -53,8 +54,9 @@ def with_keys(passengers: DataFrame) -> DataFrame:
     )
 
 
-def fill_within_datasets(keyed: DataFrame) -> DataFrame:
-    """Fill ages by class and title and fares by class, each dataset from its own medians."""
+def fill_within_datasets(passengers: DataFrame) -> DataFrame:
+    """Add the keys, and fill ages by class and title and fares by class, each dataset from its own medians."""
+    keyed = with_keys(spread(passengers, ID))
     return MedianFill.fit(keyed, OWN_DATASET_FILL).apply(keyed, row_id=ID)
 
 
@@ -88,7 +90,7 @@ def derive_features(passengers: DataFrame, counted: Sequence[str] = ("ticket", "
     them. Each costs a shuffle of all rows, so callers leave out the ones they do not use.
     """
     keyed = with_keys(passengers)
-    filled = fill_within_datasets(keyed)
+    filled = fill_within_datasets(passengers)
     for key in counted:
         filled = shared_key_lookup(filled, keyed, key, size=f"{key}_freq", row_id=ID)
     features = with_row_features(filled)

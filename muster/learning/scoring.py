@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from muster.functions.values import predicted_class
 from muster.learning.examples import INPUTS, Examples, blocks_of
-from muster.learning.training import Fit, Model, spread, train
+from muster.learning.training import Fit, Model, train
+from muster.workspace import spread
 
 
 def score(examples: Examples, outputs: Mapping[Hashable, Sequence[Model]]) -> Examples:
@@ -48,7 +49,7 @@ def score(examples: Examples, outputs: Mapping[Hashable, Sequence[Model]]) -> Ex
         return (score_block(block, x) for block, x in blocks_of(batches))
 
     fields = [*(examples.frame.schema[name] for name in carried), StructField(INPUTS, ArrayType(DoubleType()))]
-    frame = spread(examples.frame).mapInArrow(score_partition, StructType(fields))
+    frame = spread(examples.frame, examples.row_id).mapInArrow(score_partition, StructType(fields))
     return replace(examples, frame=frame, inputs=tuple(outputs))
 
 

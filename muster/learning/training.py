@@ -32,6 +32,7 @@ from muster.learning.learner import Block, Learner, Step, Sums
 from muster.operators.folds import fold_column
 from muster.session import concurrently
 from muster.settings import FOLDS, SEED
+from muster.workspace import spread
 
 # The learners travel with the tasks, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(muster.learning)
@@ -103,7 +104,7 @@ def train(examples: Examples, fits: Iterable[Fit], fan_in: int = FAN_IN) -> dict
     if not n_rows:
         raise ValueError("There are no labelled rows to train on.")
 
-    rows = spread(examples.labelled.select(examples.row_id, examples.label, INPUTS, *splits))
+    rows = spread(examples.labelled.select(examples.row_id, examples.label, INPUTS, *splits), examples.row_id)
     if len(examples.inputs) <= cacheable_inputs(spark, n_rows):
         rows.persist()
     history: list[Broadcast] = []
@@ -130,12 +131,6 @@ def cacheable_inputs(spark: SparkSession, n_rows: int) -> int:
     return spark.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE // (8 * max(n_rows, 1))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a table that is stored in fewer files than there are cores."""
-    slots = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if len(frame.inputFiles()) >= slots else frame.repartition(slots)
-
-
 def _seeds(cohort: Sequence[Fit]) -> list[int]:
     return [fit.seed for fit in cohort]
 

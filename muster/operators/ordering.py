@@ -2,7 +2,7 @@
 
 A window over a few huge groups sorts each of them in a single task. Here the rows are range-partitioned into
 slices instead, each slice is numbered or summed on its own, and what the other slices hold is added from a
-table with at most two rows per slice. The slices are stored first, because range boundaries are sampled and
+table with a few rows per slice. The slices are stored first, because range boundaries are sampled and
 would differ if two branches of a plan each drew their own.
 """
 

@@ -41,7 +41,7 @@ def fill_age_and_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill ages with the median of class and title, and fares with that of the class, within each dataset."""
     age_filled = (F.col("age_source") == "group").alias("age_filled")
     fare_filled = (F.col("fare_source") == "class").alias("fare_filled")
-    filled = derive.fill_within_datasets(_keyed(spark, data_dir))
+    filled = derive.fill_within_datasets(read_passengers(spark, data_dir))
     return filled.select("dataset", ID, "pclass", "title", "age", age_filled, "fare", fare_filled)
 
 

@@ -21,7 +21,7 @@ from muster.operators.imputation import MedianFill
 from muster.operators.transform import ColumnTransform
 from muster.plans.encodings import with_saved_folds
 from muster.session import concurrently
-from muster.workspace import is_complete, materialize, write_table
+from muster.workspace import is_complete, materialize, spread, write_table
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Scorer:
     @classmethod
     def fit(cls, labelled: DataFrame, saved_folds: DataFrame, learner: Learner) -> Scorer:
         """Fit on raw labelled passengers. The model learns from encodings that are out of fold by ``saved_folds``."""
-        keyed = derive.with_keys(labelled)
+        keyed = derive.with_keys(spread(labelled, ID))
         fill = MedianFill.fit(keyed, derive.FALLBACK_FILL)
         derived = derive.with_row_features(fill.apply(keyed, row_id=ID))
         needed = derived.select(ID, LABEL, *FINAL.features, *(encoding.key for encoding in FINAL.encodings))

@@ -18,6 +18,11 @@ from muster.streaming.runner import drain
 from muster.workspace import Output
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    """Judge arriving lines on all cores. A batch is often a single file, and parsing costs more than a shuffle."""
+    return judge_lines(lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def stream_passenger_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def stream_passenger_deliveries(
     Returns each passenger's current version.
     """
     output = Output.of(spark, output_dir, "delivery-stream")
-    judged = judge_lines(stream_table(spark, data_dir, "manifest_lines", files_per_batch))
+    judged = _judged(stream_table(spark, data_dir, "manifest_lines", files_per_batch))
     passengers = MergedTable(
         spark, output.path("passengers"), accepted_lines(judged).schema, newest_wins(["labelled", ID], VERSION)
     )
@@ -58,7 +63,7 @@ def stream_survival_rates(
     output = Output.of(spark, output_dir, "rate-stream")
     segment = ["sex", "pclass"]
     lines = stream_table(spark, data_dir, "manifest_lines", files_per_batch).where("labelled")
-    accepted = accepted_lines(judge_lines(lines)).select(ID, *segment, LABEL, *VERSION)
+    accepted = accepted_lines(_judged(lines)).select(ID, *segment, LABEL, *VERSION)
     passengers = MergedTable(spark, output.path("passengers"), accepted.schema, newest_wins([ID], VERSION))
     schema = "sex string, pclass int, n_passengers bigint, n_survived bigint"
     rates = MergedTable(spark, output.path("rates"), schema, counts_add_up(segment))

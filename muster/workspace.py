@@ -11,12 +11,18 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_USUAL_ROW_GROUP_BYTES = 128 << 20
+
+# Scratch tables get row groups of at most this many rows, so that more tasks can read them than wrote them.
+_SCRATCH_GROUP_ROWS = 1 << 17
+
 # How the names in a result folder begin: data files, prediction sets, and Spark's own bookkeeping.
 _RESULT_ENTRIES = ("part-", "set=", "_", ".spark-staging-", ".part-", "._")
 
@@ -56,10 +62,24 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def spread(frame: DataFrame, row_id: str) -> DataFrame:
+    """Give every core a share of a small table. Parquet splits only between row groups, and it may have just one."""
+    spark = frame.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, frame.inputFiles()
+    if len(files) >= cores or sum(_size(spark, file) for file in files) >= cores * _USUAL_ROW_GROUP_BYTES:
+        return frame
+    return frame.repartition(cores, row_id)
+
+
+def _size(spark: SparkSession, uri: str) -> int:
+    file_system, location = _file_system(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def _write_scratch(frame: DataFrame) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("parquet.block.row.count.limit", _SCRATCH_GROUP_ROWS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path), path
 
 
@@ -87,7 +107,8 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     foreign = [name for name in child_names(frame.sparkSession, path) if not name.startswith(_RESULT_ENTRIES)]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier result.")
-    return frame.write.mode("overwrite")
+    # Restarts rely on the success marker, which some clusters switch off.
+    return frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

@@ -13,13 +13,14 @@ from tests.support import run_sql
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,9 +6,11 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
+from muster.learning import training
 from muster.learning.catalog import CATALOG
 from muster.learning.comparison import Comparison
 from muster.learning.examples import INPUTS, Examples, split_candidates
@@ -112,6 +114,26 @@ def test_models_do_not_depend_on_partitions_merge_levels_or_companions(spark, ro
     assert found.to_numpy() == pytest.approx(expected.to_numpy(), abs=1e-6)
 
 
+def test_training_survives_failed_tasks_and_needs_no_cache(examples, models, monkeypatch):
+    def fail_once():
+        task = TaskContext.get()
+        if task.partitionId() == task.attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    class Unlucky(Logistic):
+        def measure(self, *arguments):
+            fail_once()
+            return super().measure(*arguments)
+
+        def advance(self, *arguments):
+            fail_once()
+            return super().advance(*arguments)
+
+    monkeypatch.setattr(training, "CACHE_BYTES_PER_CORE", 0)
+    (model,) = train(examples, [Fit(Unlucky(c=0.05), NAMES)]).values()
+    assert model.importances() == pytest.approx(models["logistic"].importances())
+
+
 def test_no_model_sees_the_label_of_a_row_that_it_scores(spark, rows):
     eager = LEARNERS | {"boosting": CATALOG["boost_leafy"]}
     heldout = to_pandas(Comparison.of(as_examples(spark, rows, label="coin"), eager).heldout_scores())
