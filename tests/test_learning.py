@@ -1,6 +1,7 @@
 """The learners and the shared-pass trainer, against brute force and against Spark's own estimators."""
 
 import math
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -10,13 +11,13 @@ from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from muster.learning import training
+from muster.learning import stacking, training
 from muster.learning.catalog import CATALOG
 from muster.learning.comparison import Comparison
 from muster.learning.examples import INPUTS, Examples, split_candidates
 from muster.learning.explanation import shapley_values, shuffled_ranking
 from muster.learning.growth import Grid, Limits
-from muster.learning.learner import logit
+from muster.learning.learner import Block, logit
 from muster.learning.linear import KernelMachine, Logistic
 from muster.learning.scoring import score
 from muster.learning.stacking import Stack, StackRuns
@@ -134,6 +135,19 @@ def test_training_survives_failed_tasks_and_needs_no_cache(examples, models, mon
     assert model.importances() == pytest.approx(models["logistic"].importances())
 
 
+@pytest.mark.parametrize("name", LEARNERS)
+def test_learners_cope_with_the_sums_of_trillions_of_rows(rows, models, name):
+    learner, labelled = LEARNERS[name], rows[:3000]
+    x = labelled[list(NAMES)].to_numpy().T
+    block = Block(labelled.id.to_numpy(), x, labelled.truth.to_numpy(float), np.ones((1, 3000), bool))
+    steps = [models[name].steps[0]]
+    while not learner.is_done(steps):
+        sums = learner.measure(steps, [42], block)
+        steps.append(learner.advance(steps, [42], {key: value * 1e9 for key, value in sums.items()}))
+    huge, usual = (predict(model, rows[list(NAMES)]) for model in (replace(models[name], steps=steps), models[name]))
+    assert unseen_accuracy(rows, huge) == pytest.approx(unseen_accuracy(rows, usual), abs=0.03)
+
+
 def test_no_model_sees_the_label_of_a_row_that_it_scores(spark, rows):
     eager = LEARNERS | {"boosting": CATALOG["boost_leafy"]}
     heldout = to_pandas(Comparison.of(as_examples(spark, rows, label="coin"), eager).heldout_scores())
@@ -157,11 +171,14 @@ def test_saved_models_score_exactly_as_before(spark, examples, models, tmp_path)
     pd.testing.assert_frame_equal(chances(examples, reloaded), chances(examples, models), check_exact=True)
 
 
-def test_stack_equals_a_fold_by_fold_computation(examples, rows):
+def test_stack_equals_a_fold_by_fold_computation_also_in_a_later_wave(examples, rows, monkeypatch):
     stack = Stack(("a", "b", "flag"), (Logistic(1.0), Logistic(0.001)), Logistic(0.05))
+    other = replace(stack, inputs=("noise",))
+    monkeypatch.setattr(stacking, "MOST_RUNS_PER_WAVE", 1)
     runs = StackRuns(examples)
-    runs.run([(stack, 42)])
-    found = to_pandas(runs.mean_scores({"p": (stack, [42])}, ["id"])).sort_values("id").p.to_numpy()
+    runs.run([(other, 42), (stack, 42)])
+    both = runs.mean_scores({"other": (other, [42]), "p": (stack, [42])}, ["id"])
+    found = to_pandas(both).sort_values("id").p.to_numpy()
 
     x, y = rows[list(stack.inputs)].to_numpy(), rows.truth.to_numpy()
     fold = np.where(rows.id < 3000, rows.id % 5, -1)
