@@ -92,8 +92,8 @@ language governing permissions and limitations under the License.""",
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER,
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies. The software
-is provided "as is" and the author disclaims all warranties with regard to this software including all implied warranties
-of merchantability and fitness.""",
+is provided "as is" and the author disclaims all warranties with regard to this software including all implied
+warranties of merchantability and fitness.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",

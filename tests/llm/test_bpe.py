@@ -93,7 +93,8 @@ def test_texts_may_span_chunks(merges, tokenizer, monkeypatch):
 
 def test_decoding_skips_null_and_unknown_ids(spark, merges):
     ids = small_table(spark, [([15496, None, 995, -3, 99_999],), (None,), ([],), ([50256],)], "ids array<int>")
-    assert [row[0] for row in ids.select(bpe.decode("ids", merges)).collect()] == ["Hello world", "", "", "<|endoftext|>"]
+    texts = [row[0] for row in ids.select(bpe.decode("ids", merges)).collect()]
+    assert texts == ["Hello world", "", "", "<|endoftext|>"]
 
 
 def test_awkward_and_empty_tables(spark, merges):

@@ -22,7 +22,8 @@ def finished(spark, sample_documents, tmp_path_factory):
     }
     texts = [*(row["text"] for row in sample_documents), *planted.values(), *ODD_TEXTS]
     languages = [row["lang"] for row in sample_documents] + [None] * (len(planted) + len(ODD_TEXTS))
-    data_dir, output_dir = write_documents(tmp_path_factory.mktemp("raw"), texts, languages), tmp_path_factory.mktemp("out")
+    data_dir = write_documents(tmp_path_factory.mktemp("raw"), texts, languages)
+    output_dir = tmp_path_factory.mktemp("out")
     corpus_pipeline.run(spark, data_dir, output_dir)
     return data_dir, output_dir, {name: no for no, name in enumerate(planted, len(sample_documents))}
 
@@ -32,7 +33,8 @@ def test_each_stage_takes_effect(spark, finished, sample_documents):
     left = []
     for name, _ in corpus_pipeline.STAGES[:-1]:
         kept = {row.doc_id: row for row in spark.read.parquet(f"{output_dir}/{name}").collect()}
-        assert all(list(row.asDict()) == list(sample_documents[0]) and row.n_chars == len(row.text) for row in kept.values())
+        assert all(list(row.asDict()) == list(sample_documents[0]) for row in kept.values())
+        assert all(row.n_chars == len(row.text) for row in kept.values())
         assert len(kept) >= 0.7 * len(sample_documents)
         left.append([case for case, doc_id in planted.items() if doc_id in kept])
     assert left[0] == ["original", "copy", "near_copy", "personal", "junk"]

@@ -37,7 +37,8 @@ def textbook_bits(training, text, order):
         discount = min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.9)
         siblings = [count for other, count in level.items() if other[:-1] == gram[:-1]]
         lower = chance(gram[1:])
-        return (max(level[gram] - discount, 0) + discount * len(siblings) * lower) / sum(siblings) if siblings else lower
+        own = max(level[gram] - discount, 0)
+        return (own + discount * len(siblings) * lower) / sum(siblings) if siblings else lower
 
     return -np.mean([math.log2(chance(gram)) for gram in grams(text)])
 
@@ -91,14 +92,16 @@ def test_small_models_keep_to_their_size_and_still_work(spark, sample_dir):
 
 
 def test_ties_go_to_the_first_language(spark):
-    twins = train_identifier(labelled(spark, [("b", "same text"), ("a", "same text"), ("c", "42"), (None, "x"), ("d", None)]))
+    rows = [("b", "same text"), ("a", "same text"), ("c", "42"), (None, "x"), ("d", None)]
+    twins = train_identifier(labelled(spark, rows))
     assert list(twins.models) == ["a", "b"]
     assert identify_language(documents(spark, ["same"]), twins).first().lang_pred == "a"
 
 
 def test_awkward_and_empty_tables(spark, identifier, sample_documents):
     table = awkward_rows(spark, sample_documents[0]["text"], "score", "accepted", "lang_pred")
-    assert [row.lang_pred for row in identify_language(table, identifier).collect()] == [sample_documents[0]["lang"]] * 3
+    predicted = [row.lang_pred for row in identify_language(table, identifier).collect()]
+    assert predicted == [sample_documents[0]["lang"]] * 3
     assert keep_identified(table, identifier).collect() == table.collect()
     assert identify_language(documents(spark, []), identifier).collect() == []
     untaught = identify_language(documents(spark, ["word", "42"]), train_identifier(labelled(spark, [])))

@@ -21,16 +21,18 @@ def notice(spdx):
 
 def source_file(spdx):
     comment = textwrap.indent(textwrap.fill(notice(spdx), 70), " * ")
-    return f"/*\n * Copyright (c) 2019 Jo Example. All rights reserved.\n *\n{comment}\n */\nint main() {{}}\n{prose(1)}"
+    return f"/*\n * Copyright (c) 2019 Jo Example. All rights reserved.\n *\n{comment}\n */\nint x;\n{prose(1)}"
 
 
+LONG_TERMS = f"{prose(2, 900)}\n\n{notice('GPL-2.0')}"
+
 # Path, text, and the expected licence, origin and deciding path.
 TREE = [
     ("one/LICENSE", f"Copyright 2020 Jo Example\n\n{notice('MIT')}", "MIT", "license_file", "one/LICENSE"),
     ("one/a/b/c/deep.py", "pass", "MIT", "inherited", "one/LICENSE"),
     ("one/./a//empty.py", None, "MIT", "inherited", "one/LICENSE"),
     ("one/license.py", "def check_license(key): ...", "MIT", "inherited", "one/LICENSE"),
-    ("one/lib/COPYING.txt", f"{prose(2, 900)}\n\n{notice('GPL-2.0')}", "GPL-2.0", "license_file", "one/lib/COPYING.txt"),
+    ("one/lib/COPYING.txt", LONG_TERMS, "GPL-2.0", "license_file", "one/lib/COPYING.txt"),
     ("one/lib/x/y.c", "", "GPL-2.0", "inherited", "one/lib/COPYING.txt"),
     ("one/library/z.c", "", "MIT", "inherited", "one/LICENSE"),
     ("one/lib/own.c", "// SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause", "notice", "one/lib/own.c"),

@@ -48,7 +48,9 @@ def brute_force(text):
         luhn = sum(digit if place % 2 == 0 else 2 * digit - 9 * (digit > 4) for place, digit in enumerate(digits[::-1]))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     kinds = [kind for kind in PATTERNS if kind != "email" or "@" in text]
     return [(kind, *m.span()) for kind in kinds for m in re.finditer(PATTERNS[kind], text) if passes(kind, m[0])]
@@ -68,7 +70,8 @@ def test_linear_patterns_find_what_the_plain_ones_do(pieces):
 
 def test_report_has_all_base_spans_and_leaves_clean_documents_alone(spark, corpus, tmp_path):
     texts = [*corpus[1], *REDACTED]
-    for row, text in zip(by_id(queries.personal_data_report(spark, write_documents(tmp_path, texts))), texts, strict=True):
+    report = queries.personal_data_report(spark, write_documents(tmp_path, texts))
+    for row, text in zip(by_id(report), texts, strict=True):
         spans = brute_force(text or "")
         assert row[1:6] == (*(sum(span[0] == kind for span in spans) for kind in BASE_KINDS), sha256(listed(spans)))
         assert listed(spans) in row.spans if text in REDACTED else row.spans == listed(spans)
@@ -93,10 +96,12 @@ def test_precision_and_recall_on_unseen_examples(detector):
 
 def test_exported_trees_score_like_spark_ml(spark):
     x = np.random.default_rng(0).integers(0, 9, (300, 3)).astype(float)
-    table = small_table(spark, zip(x.tolist(), 1.0 * (x[:, 0] * x[:, 1] > 3 * x[:, 2])), "x array<double>, label double")
+    y = 1.0 * (x[:, 0] * x[:, 1] > 3 * x[:, 2])
+    table = small_table(spark, zip(x.tolist(), y), "x array<double>, label double")
     table = table.withColumn("features", array_to_vector("x"))
     model = GBTClassifier(maxIter=3, maxDepth=3).fit(table)
-    assert Trees.of(model).margins(x) == pytest.approx([row.rawPrediction[1] for row in model.transform(table).collect()])
+    expected = [row.rawPrediction[1] for row in model.transform(table).collect()]
+    assert Trees.of(model).margins(x) == pytest.approx(expected)
 
 
 def test_overlapping_spans_are_redacted_as_one():

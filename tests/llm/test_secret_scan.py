@@ -19,7 +19,9 @@ NAME_PARTS = "get set user name http request buffer index parse value config nod
 
 def brute_force(text):
     rules = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
-    spans = [(kind, *m.span()) for kind, rule, group, least in rules for m in re.finditer(rule, text) if len(m[group]) >= least]
+    spans = []
+    for kind, rule, group, least in rules:
+        spans += [(kind, *match.span()) for match in re.finditer(rule, text) if len(match[group]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -58,7 +60,8 @@ def test_each_test_catches_its_own_kind_of_order():
 
 def test_false_discoveries_stay_rare_among_many_identifiers(spark):
     random = Random(0)
-    names = {"".join(map(str.capitalize, random.sample(NAME_PARTS, random.randint(5, 9)))) + str(no % 9) for no in range(6000)}
+    drawn = (random.sample(NAME_PARTS, random.randint(5, 9)) for _ in range(6000))
+    names = {"".join(map(str.capitalize, parts)) + str(no % 9) for no, parts in enumerate(drawn)}
     short, long = random_keys("base62", 20, 60), random_keys("base62", 48, 60)
     flagged = {row.text for row in find_secrets(documents(spark, [*names, *short, *long])).collect() if row.spans}
     assert len(flagged & names) <= 0.05 * len(flagged)
