@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from muster.plans import encodings, end_to_end, evaluation, exploration, features, ingest, ledger, models, predictions
 from muster.session import build_session
+from muster.sources.csv_files import SINGLE_FILE_SETTING
 from muster.streaming import deliveries, scores
-from muster.studies import final, safeguards, scans, self_training
+from muster.studies import final, recording, safeguards, scans, self_training, validation
 from muster.workspace import Output
 
 _JOB_MODULES = (
     ingest, exploration, features, encodings, models, end_to_end, final, scans, self_training, safeguards,
-    evaluation, predictions, ledger, deliveries, scores,
+    validation, recording, evaluation, predictions, ledger, deliveries, scores,
 )
 
 
@@ -54,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", required=True, help="folder with the input tables")
     parser.add_argument("--output", help="folder for what the job writes, or else for the table that it returns")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--single-file", action="store_true", help="write each prediction set as one CSV file")
     parser.add_argument(
         "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="job parameter, e.g. tune=true"
     )
@@ -72,7 +74,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("muster").setLevel(logging.INFO)
     if "output_dir" in optional:
         settings.setdefault("output_dir", arguments.output)
-    result = job(build_session(arguments.master), arguments.data, **settings)
+    spark = build_session(arguments.master, {SINGLE_FILE_SETTING: "true"} if arguments.single_file else {})
+    result = job(spark, arguments.data, **settings)
     if arguments.output and "output_dir" not in optional:
         result = Output(arguments.output).table(arguments.job, result)
     result.show(truncate=40)

@@ -70,7 +70,7 @@ def with_row_features(filled: DataFrame) -> DataFrame:
         {
             "embarked": parse.port(F.col("embarked")),
             "log_fare": F.log1p("fare"),
-            "family_size": size.try_cast("int"),
+            "family_size": size,
             "is_alone": flag(size == 1),
             "family_size_group": parse.family_size_group(size),
             "has_cabin": flag(cabin.isNotNull()),

@@ -13,7 +13,7 @@ from muster.learning.examples import Examples
 from muster.operators.folds import SEAT, fold_column, with_folds, with_seats
 from muster.operators.target_encoding import with_out_of_fold_encodings
 from muster.operators.transform import ColumnTransform
-from muster.settings import SEED
+from muster.settings import FOLDS, SEED
 from muster.sources.tables import train_rows
 from muster.workspace import materialize
 
@@ -35,11 +35,19 @@ class FeatureMatrix:
     inputs: tuple[str, ...]
     transform: ColumnTransform
 
+    def examples(self, seeds: Sequence[int] = (), folds: int = FOLDS) -> Examples:
+        """Store the matrix for training, with the folds of ``seeds``. Labelled rows of a single class are an error."""
+        examples = Examples.of(self.frame, self.inputs, row_id=ID, label=LABEL).stored().require_both_classes()
+        return examples.with_frame(with_folds(examples.frame, seeds, folds).drop(SEAT))
 
-def build_matrix(passengers: DataFrame, features: FeatureSet, *, folded: bool = False) -> FeatureMatrix:
+
+def build_matrix(
+    passengers: DataFrame, features: FeatureSet, seeds: Sequence[int] = (), folds: int = FOLDS
+) -> FeatureMatrix:
     """Derive, transform and encode ``features`` for the stacked train and test rows.
 
-    Encodings imply ``folded``. They use the folds of the default seed, whichever seed a model is validated with.
+    With ``seeds`` or encodings the rows are folded. An encoding uses the folds of the default seed, whichever seed a
+    model is validated with, unless its ``split`` names those of one of the ``seeds``.
     """
     counted = [key for key, uses in _USES_OF_COUNTS.items() if uses.intersection(features.features)]
     derived = derive_features(passengers, counted)
@@ -49,8 +57,8 @@ def build_matrix(passengers: DataFrame, features: FeatureSet, *, folded: bool =
     derived = derived.select(*dict.fromkeys([*carried, *features.features, *(e.key for e in features.encodings)]))
 
     # The rows are read several times from here on, so they are stored. Seating them does that anyway.
-    if folded or features.encodings:
-        rows = with_folds(with_seats(derived, label=LABEL, row_id=ID), [SEED])
+    if seeds or features.encodings:
+        rows = with_folds(with_seats(derived, label=LABEL, row_id=ID, folds=folds), [SEED, *seeds], folds)
         carried += [SEAT, fold_column(SEED)]
     else:
         rows = materialize(derived)
@@ -58,13 +66,13 @@ def build_matrix(passengers: DataFrame, features: FeatureSet, *, folded: bool =
     transform = ColumnTransform.fit(train_rows(rows), features.numeric, features.categorical)
     if features.encodings:
         encodings = {encoding.full_name: encoding for encoding in features.encodings}
-        rows = with_out_of_fold_encodings(rows, encodings, label=LABEL, fold=fold_column(SEED), row_id=ID)
+        rows = with_out_of_fold_encodings(rows, encodings, label=LABEL, fold=fold_column(SEED), row_id=ID, folds=folds)
     frame = transform.apply(rows, row_id=ID).select(*carried, *features.inputs)
     return FeatureMatrix(frame, features.inputs, transform)
 
 
-def build_examples(passengers: DataFrame, features: FeatureSet, seeds: Sequence[int] = ()) -> Examples:
-    """Store the matrix for training, with the folds of ``seeds``. Labelled rows of a single class are an error."""
-    matrix = build_matrix(passengers, features, folded=bool(seeds))
-    examples = Examples.of(matrix.frame, matrix.inputs, row_id=ID, label=LABEL).stored().require_both_classes()
-    return examples.with_frame(with_folds(examples.frame, seeds).drop(SEAT))
+def build_examples(
+    passengers: DataFrame, features: FeatureSet, seeds: Sequence[int] = (), folds: int = FOLDS
+) -> Examples:
+    """Build the matrix and store it for training."""
+    return build_matrix(passengers, features, seeds, folds).examples(seeds, folds)

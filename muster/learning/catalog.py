@@ -8,7 +8,7 @@ from types import MappingProxyType
 
 from muster.learning.learner import Learner
 from muster.learning.linear import KernelMachine, Logistic
-from muster.learning.trees import Boosting, Forest
+from muster.learning.trees import Boosting, Forest, TreeEnsemble
 
 Catalog = Mapping[str, Learner]
 
@@ -42,5 +42,13 @@ TREE_MODELS = ("forest", "boost", "boost_sampled", "boost_leafy")
 STACK_MODELS = ("logistic", "forest", "boost", "boost_sampled", "boost_slow")
 
 
+def with_max_rows(catalog: Catalog, max_rows: int) -> Catalog:
+    """The catalog with another bound on the labelled rows that one fit of a tree model learns from."""
+    return {
+        name: replace(learner, max_rows=max_rows) if isinstance(learner, TreeEnsemble) else learner
+        for name, learner in catalog.items()
+    }
+
+
 def pick(catalog: Catalog, names: Iterable[str]) -> dict[str, Learner]:
     return {name: catalog[name] for name in names}

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import rows_of
-from muster.operators.quantiles import ranked_values
 from muster.workspace import materialize
 
 INPUTS = "inputs"
@@ -19,9 +18,6 @@ INPUTS = "inputs"
 # Tasks work on blocks of this many rows, which keeps the arrays of many fits within the processor's cache.
 BLOCK_ROWS = 4096
 
-# Trees may split an input at the borders of this many equally full bins.
-SPLIT_BINS = 32
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -73,28 +69,9 @@ class Examples:
         return self
 
 
-def split_candidates(examples: Examples, inputs: Sequence[Hashable]) -> dict[Hashable, list[float]]:
-    """Where trees may cut each input: at its exact quantiles, and on both sides of every frequent value."""
-    if not inputs:
-        return {}
-    values = examples.labelled.select(F.posexplode(F.array(*map(examples.column, inputs))).alias("no", "value"))
-    at_border = ranked_values(values, ["no"], "value").where(
-        f"rank * {SPLIT_BINS} div rank_total > (rank - n) * {SPLIT_BINS} div rank_total"
-    )
-    by_rows_below: list[dict[int, float]] = [{} for _ in inputs]
-    for row in sorted(at_border.collect()):
-        # The margin keeps a value on its side of the cut when it is recomputed with other rounding.
-        margin = 1e-9 * max(1.0, abs(row.value))
-        if row.rank < row.rank_total:
-            by_rows_below[row.no][row.rank] = row.value + margin
-        if row.rank > row.n and row.n * SPLIT_BINS >= row.rank_total:
-            by_rows_below[row.no].setdefault(row.rank - row.n, row.value - margin)
-    return {name: sorted(cuts.values()) for name, cuts in zip(inputs, by_rows_below)}
-
-
-def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def blocks_of(batches: Iterator[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut a task's batches into blocks, each with its inputs as an array of inputs by rows."""
     for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            block = batch.slice(start, BLOCK_ROWS)
+        for start in range(0, batch.num_rows, size):
+            block = batch.slice(start, size)
             yield block, block[INPUTS].flatten().to_numpy().reshape(block.num_rows, -1).T.copy()

@@ -1,8 +1,7 @@
-"""Grow decision trees on contingency tables.
+"""Histogram growth of decision trees. At every node, every cut of every offered input can win the split.
 
-A table has one cell for every combination of a few yes/no cuts, so its size is fixed however many rows it sums
-up. Laid out as a grid, with half of the cuts choosing the line and half the column, every tree node is a set of
-lines times a set of columns. The sums of all nodes of a level are then a few small matrix products.
+Several trees grow side by side in lanes, one split in each per step, so that they share each array operation. A tree
+is the list of its splits: split ``s`` moves the rows of one leaf that lie above a cut into the new leaf ``s + 1``.
 """
 
 from __future__ import annotations
@@ -12,126 +11,136 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_TINY = 1e-9
-_ROUNDING = 1e-6
-_SMALL_TREE = 32
+# An input with more values is cut at the borders of this many equally full bins, and on both sides of frequent values.
+SPLIT_BINS = 32
+MAX_CUTS = 2 * SPLIT_BINS
+
+# No row lies above this cut, which fills up the splits of a tree that has stopped growing.
+NO_CUT = 255
+
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class Limits:
-    """When a node may split, and the penalties on leaf values."""
+    """When a leaf may split. Without a ``depth`` the best leaf goes first until there are ``leaves``."""
 
-    depth: int
+    depth: int | None = None
     leaves: int | None = None
     min_leaf: int = 1
     min_split: int = 2
-    l1: float = 0.0
-    l2: float = 0.0
 
-    def value(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return self._shrunk(pull) / (weight + (self.l2 + _TINY))
+    @property
+    def most_leaves(self) -> int:
+        return self.leaves or 2**self.depth
+
+
+def split_candidates(values: np.ndarray) -> np.ndarray:
+    """The rising cuts of one input, halfway between neighbouring values and filled up with infinity."""
+    distinct, counts = np.unique(values, return_counts=True)
+    after = np.arange(len(distinct) - 1)
+    if len(distinct) > SPLIT_BINS:
+        borders = np.searchsorted(np.cumsum(counts), len(values) * np.arange(1, SPLIT_BINS) / SPLIT_BINS)
+        after = np.intersect1d(after, [*borders, *np.flatnonzero(counts * SPLIT_BINS >= len(values)) - 1])
+    return np.append((distinct[after] + distinct[after + 1]) / 2, np.full(MAX_CUTS - len(after), np.inf))
+
+
+def to_bins(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many cuts of its input each value lies above, as inputs by rows."""
+    return np.array([np.searchsorted(*of_input) for of_input in zip(cuts, x)], np.uint8)
 
-    def merit(self, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(pull)) / (weight + (self.l2 + _TINY))
 
-    def _shrunk(self, pull: np.ndarray) -> np.ndarray:
-        return pull - np.clip(pull, -self.l1, self.l1) if self.l1 else pull
+def leaves_of(leaf: np.ndarray, split_input: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Replay splits, given as trees by splits; return the leaf of every row, as trees by rows."""
+    leaves = np.zeros((len(leaf), bins.shape[1]), leaf.dtype)
+    for split in range(np.count_nonzero((cut < NO_CUT).any(axis=0))):
+        moves = bins[split_input[:, split]] > cut[:, split, None]
+        moves &= leaves == leaf[:, split, None]
+        np.maximum(leaves, moves.view(np.uint8) * leaf.dtype.type(split + 1), out=leaves)
+    return leaves
 
 
-class Grid:
-    """The layout of tables over ``n_cuts`` cuts. Bit ``k`` of a cell's number answers cut ``k``."""
+class Lanes:
+    """Binned rows as lanes by inputs by rows. No lane's row counts may add up to more than ``most_rows``."""
 
-    def __init__(self, n_cuts: int):
-        self.n_cuts = n_cuts
-        self.width = 1 << n_cuts // 2
-        self.height = (1 << n_cuts) // self.width
-        # A node is a mask over the columns followed by the lines; a cut divides one of the two.
-        numbers = np.concatenate([np.arange(self.width), self.width * np.arange(self.height)])
-        is_column = np.arange(len(numbers)) < self.width
-        cuts = np.arange(n_cuts)[:, None]
-        divides = (cuts < n_cuts // 2) == is_column
-        sides = np.stack([divides & ((numbers >> cuts) & 1 == answer) for answer in (0, 1)])
-        self._side_sums = sides.reshape(2 * n_cuts, -1).T.astype(np.float32, order="C")
-        unsplit = [[np.ones(len(numbers)), np.zeros(len(numbers))]]
-        self._children = np.concatenate([(sides | ~divides).swapaxes(0, 1), unsplit]).astype(np.float32)
+    def __init__(self, bins: np.ndarray, most_rows: int):
+        self.bins = bins
+        self._sizes = bins.max(axis=(0, 2), initial=0).astype(int) + 1
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._input_of = np.repeat(np.arange(len(self._sizes)), self._sizes)
+        self._cut_of = (np.arange(len(self._input_of)) - self._starts[self._input_of]).astype(np.uint8)
+        first_cells = self._starts + len(self._input_of) * np.arange(len(bins))[:, None, None]
+        cell_type = np.min_scalar_type(len(bins) * len(self._input_of))
+        self._cells = np.add(bins.swapaxes(1, 2), first_cells.astype(cell_type), order="C").reshape(-1, bins.shape[1])
+        # One double holds both sums of a bin exactly: the rows in multiples of a large unit, the targets below it.
+        self._row_unit = 2.0 ** (most_rows.bit_length() + 1)
+        self._target_unit = self._row_unit**2 * 2.0**-53
 
     def grow(
-        self, stats: np.ndarray, limits: Limits, offered: Callable[[np.ndarray], np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Grow one tree per table, level by level. A leaf's value is its summed pull over its summed weight.
+        self, targets: np.ndarray, counts: np.ndarray, limits: Limits, offered: Callable[[], np.ndarray]
+    ) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Grow a least-squares tree in each lane on ``targets`` from -1 to 1, with each row counted ``counts`` times.
 
-        ``stats`` holds pull, weight and, unless they are the weight, rows; each as trees by cells. ``offered``
-        narrows the mask of cuts that could split a level's nodes (trees by nodes by cuts) to those that may.
-        Returns each tree's value in every cell, and the gain that each of its cuts earned.
+        ``offered()`` tells which inputs the two new leaves of each lane may use, as 2 by lanes by inputs. Returns the
+        ``leaf``, ``input``, ``cut`` and ``gain`` of the splits, and every row's leaf.
         """
-        n_trees = stats.shape[1]
-        grids = stats.astype(np.float32, copy=False).reshape(-1, n_trees, self.height, self.width)
-        turned = grids.swapaxes(2, 3).copy()
-        nodes = np.ones((n_trees, 1, self.width + self.height), np.float32)
-        exists, trees = np.ones((n_trees, 1), bool), np.arange(n_trees)[:, None]
-        gains = np.zeros(n_trees * self.n_cuts)
-
-        for level in range(limits.depth):
-            cut, gain = self._best_splits(self._sides(nodes, grids, turned), limits, offered)
-            if limits.leaves and 2 << level > limits.leaves:
-                spare_leaves = limits.leaves - exists.sum(axis=1, keepdims=True)
-                gain *= np.argsort(-gain, axis=1, kind="stable").argsort(axis=1) < spare_leaves
-            gains += np.bincount((cut + self.n_cuts * trees).ravel(), gain.ravel(), gains.size)
-
-            # A node that is not split lives on as its own first child. Large trees shed the unused second ones.
-            children = self._children[np.where(gain > 0, cut, self.n_cuts)]
-            children *= nodes[:, :, None]
-            nodes = children.reshape(n_trees, -1, nodes.shape[2])
-            exists = np.stack([exists, gain > 0], axis=2).reshape(n_trees, -1)
-            if exists.shape[1] > _SMALL_TREE:
-                kept = np.argsort(~exists, axis=1, kind="stable")[:, : limits.leaves or exists.sum(axis=1).max()]
-                nodes, exists = nodes[trees, kept], exists[trees, kept]
-
-        lines, columns = nodes[..., self.width :], nodes[..., : self.width]
-        values = limits.value(*np.einsum("stnc,tnc->stn", lines @ grids[:2], columns))
-        by_cell = lines.swapaxes(1, 2) @ (columns * values[..., None])
-        return by_cell.reshape(n_trees, -1), gains.reshape(n_trees, -1)
-
-    def _sides(self, nodes: np.ndarray, grids: np.ndarray, turned: np.ndarray) -> np.ndarray:
-        """Each statistic summed per tree and node, first below every cut and then above every cut."""
-        margins = np.empty((len(grids), *nodes.shape), np.float32)
-        np.matmul(nodes[..., self.width :], grids, out=margins[..., : self.width])
-        np.matmul(nodes[..., : self.width], turned, out=margins[..., self.width :])
-        margins *= nodes
-        return margins @ self._side_sums
-
-    def _best_splits(
-        self, sides: np.ndarray, limits: Limits, offered: Callable[[np.ndarray], np.ndarray]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best cut and its gain, which is 0 if the node is not to be split."""
-        below, above = np.s_[..., : self.n_cuts], np.s_[..., self.n_cuts :]
-        whole = sides[..., 0] + sides[..., self.n_cuts]
-        merit, big_enough = limits.merit(sides[0], sides[1]), sides[-1] >= limits.min_leaf
-        merit = (merit[below] + merit[above]) * offered(big_enough[below] & big_enough[above])
-        cut = merit.argmax(axis=2)
-        best = merit.take(cut + np.arange(0, merit.size, self.n_cuts).reshape(cut.shape))
-        gain = best - limits.merit(whole[0], whole[1])
-        return cut, gain * ((gain > _ROUNDING * best) & (whole[-1] >= limits.min_split))
-
-
-def select_cuts(residual: np.ndarray, covariance: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Forward selection: each place takes the cut that explains most of what the earlier places leave.
-
-    ``residual`` is the centred residual summed above each cut, as fits by cuts, and ``eligible`` is fits by
-    places by cuts. A place whose eligible cuts add nothing new is open to all. Returns fits by places.
-    """
-    fits = np.arange(len(residual))
-    unexplained = np.tile(np.diag(covariance), (len(fits), 1))
-    directions, picks = [], []
-    for place in range(eligible.shape[1]):
-        is_new = unexplained > 1e-12
-        merit = np.where(is_new, residual**2 / np.maximum(unexplained, 1e-12), -1)
-        allowed = eligible[:, place] | ~(eligible[:, place] & is_new).any(axis=1, keepdims=True)
-        pick = np.where(allowed, merit, -2).argmax(axis=1)
-        length = np.sqrt(np.where(is_new[fits, pick], unexplained[fits, pick], np.inf))[:, None]
-        direction = (covariance[pick] - sum(earlier * earlier[fits, pick, None] for earlier in directions)) / length
-        residual = residual - direction * residual[fits, pick, None] / length
-        unexplained = unexplained - direction**2
-        directions.append(direction)
-        picks.append(pick)
-    return np.column_stack(picks)
+        n_lanes, size = len(self.bins), limits.most_leaves
+        lanes, leaf_type = np.arange(n_lanes), np.min_scalar_type(size - 1)
+        packed = counts * (self._row_unit + np.rint(targets / self._target_unit).astype(float) * self._target_unit)
+        counted, leaves = counts > 0, np.zeros(counts.shape, leaf_type)
+        kinds = {"leaf": leaf_type, "input": np.min_scalar_type(len(self._sizes)), "gain": np.float32}
+        splits = {name: np.zeros((n_lanes, size - 1), kind) for name, kind in kinds.items()}
+        splits["cut"] = np.full((n_lanes, size - 1), NO_CUT, np.uint8)
+
+        # For every leaf: its sums below each cut, its best cell with the gain there, and the levels left beneath it.
+        below, best = np.empty((size, n_lanes, len(self._input_of))), np.zeros((size, n_lanes), int)
+        gains, room = np.zeros((size, n_lanes), np.float32), np.full((size, n_lanes), limits.depth or size)
+        below[0] = self._sums_below(packed, counted)
+        best[:1], gains[:1] = self._best_cells(below[:1], limits, offered()[:1])
+        for new in range(1, size):
+            leaf = (gains[:new] if limits.leaves else (gains[:new] > 0) * room[:new]).argmax(axis=0)
+            cell, gain = best[leaf, lanes], gains[leaf, lanes]
+            if not gain.any():
+                break
+            split_input, cut = self._input_of[cell], np.where(gain > 0, self._cut_of[cell], np.uint8(NO_CUT))
+            for name, value in (("leaf", leaf), ("input", split_input), ("cut", cut), ("gain", gain)):
+                splits[name][:, new - 1] = value
+            inside, above = leaves == leaf.astype(leaf_type)[:, None], self.bins[lanes, split_input] > cut[:, None]
+            np.maximum(leaves, (inside & above).view(np.uint8) * leaf_type.type(new), out=leaves)
+
+            room[leaf, lanes] = room[new] = room[leaf, lanes] - 1
+            gains[leaf, lanes] = 0
+            goes_on = (gain > 0) & (room[new] > 0)
+            if new < size - 1 and goes_on.any():
+                # Only the smaller side is summed; the other is what remains.
+                parent = below[leaf, lanes]
+                upper_is_smaller = (2 * parent[lanes, cell] > parent[:, -1])[:, None]
+                inside &= counted & (above.view(np.uint8) == upper_is_smaller.view(np.uint8))
+                inside[~goes_on] = False
+                smaller = self._sums_below(packed, inside)
+                upper = np.where(upper_is_smaller, smaller, parent - smaller)
+                below[leaf, lanes], below[new] = both = np.array([parent - upper, upper])
+                cells, found = self._best_cells(both, limits, offered())
+                (best[leaf, lanes], best[new]), (gains[leaf, lanes], gains[new]) = cells, found * goes_on
+        return splits, leaves
+
+    def _sums_below(self, packed: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The packed sums of the chosen rows at or below each cut, as lanes by cells. An input's last cell has all."""
+        (rows,), sums = chosen.ravel().nonzero(), np.zeros((len(chosen), len(self._input_of)))
+        for start in range(0, len(rows), _ROWS_AT_ONCE):
+            some = rows[start : start + _ROWS_AT_ONCE]
+            cells, weights = self._cells.take(some, axis=0).ravel(), packed.take(some).repeat(len(self._sizes))
+            sums += np.bincount(cells, weights, sums.size).reshape(sums.shape)
+        sums[:, self._starts[1:]] -= sums[:, : self._sizes[0]].sum(axis=1, keepdims=True)
+        return sums.cumsum(axis=1)
+
+    def _best_cells(self, below: np.ndarray, limits: Limits, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's best cell, and by how much a split there lowers the squared error."""
+        rows = np.rint(below * (1 / self._row_unit))
+        sums, rows = (below - rows * self._row_unit).astype(np.float32), rows.astype(np.float32)
+        total = np.maximum(rows[..., -1:], 1)
+        spread = rows * (total - rows)
+        is_allowed = offered.repeat(self._sizes, axis=2) & (spread >= limits.min_leaf * (total - limits.min_leaf))
+        merit = np.square(sums - rows * (sums[..., -1:] / total)) * is_allowed / (spread + np.float32(1e-9))
+        gain, total = merit.max(axis=2) * total[..., 0], total[..., 0]
+        return merit.argmax(axis=2), gain * ((gain > 1e-9) & (total >= max(limits.min_split, 2 * limits.min_leaf)))

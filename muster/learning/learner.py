@@ -1,15 +1,14 @@
-"""What a classifier must offer to be trained by sums over partitions."""
+"""What a classifier must offer to be scored, and to be trained by sums over partitions."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
 
-# What one pass over the rows has added to a model. A fitted model is the list of its steps.
+# What one stage of training has added to a model. A fitted model is the list of its steps.
 Step = dict[str, np.ndarray]
 
 # Arrays of a size that does not depend on the number of rows, and that add up across blocks of rows.
@@ -20,45 +19,51 @@ Sums = dict[str, np.ndarray]
 class Block:
     """A few thousand labelled rows. ``x`` is inputs by rows; ``member`` tells which fit trains on which row."""
 
-    ids: np.ndarray
     x: np.ndarray
     y: np.ndarray
     member: np.ndarray
 
 
 class Learner(ABC):
-    """The settings of a binary classifier. It trains several fits side by side, one per entry of ``seeds``.
+    """The settings of a binary classifier. Its ``steps`` may hold several fits side by side."""
+
+    @abstractmethod
+    def predict(self, steps: Sequence[Step], x: np.ndarray) -> np.ndarray:
+        """The chance of class 1, fits by rows."""
+
+    def importances(self, steps: Sequence[Step]) -> np.ndarray | None:
+        """The model's own measure of each input, fits by inputs, if it has one."""
+        return None
+
+
+class SummedLearner(Learner):
+    """A classifier that learns from all rows in a few passes.
 
     Training alternates ``measure``, which Spark runs on every block and sums, with ``advance``, which sees only
     those sums. Both are pure, so Spark may repeat any task.
     """
 
-    needs_cuts: ClassVar[bool] = False
+    @property
+    def start_rows(self) -> int:
+        """How many labelled rows, drawn by the seed, ``start`` wants to see the inputs of."""
+        return 0
 
     @abstractmethod
-    def start(self, seeds: Sequence[int], cuts: Sequence[Sequence[float]]) -> Step:
-        """The first step. ``cuts`` has an entry per input, holding its split candidates if ``needs_cuts``."""
+    def start(self, n_fits: int, drawn: np.ndarray) -> Step:
+        """The first step. ``drawn`` is inputs by rows."""
 
     @abstractmethod
-    def measure(self, steps: Sequence[Step], seeds: Sequence[int], block: Block) -> Sums:
+    def measure(self, steps: Sequence[Step], block: Block) -> Sums:
         """What the next step needs to know about one block."""
 
     @abstractmethod
-    def advance(self, steps: Sequence[Step], seeds: Sequence[int], sums: Sums) -> Step:
+    def advance(self, steps: Sequence[Step], sums: Sums) -> Step:
         """The next step, given the sums over all rows."""
 
     @abstractmethod
     def is_done(self, steps: Sequence[Step]) -> bool:
         """Whether training has ended."""
 
-    @abstractmethod
-    def predict(self, steps: Sequence[Step], x: np.ndarray) -> np.ndarray:
-        """The chance of class 1, fits by rows."""
-
-    def importances(self, steps: Sequence[Step]) -> np.ndarray | None:
-        """The model's own measure of each input, fits by inputs, if it has one."""
-        return None
-
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)

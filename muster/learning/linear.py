@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from muster.learning.learner import Block, Learner, Step, Sums, logit, sigmoid
+from muster.learning.learner import Block, Step, SummedLearner, Sums, logit, sigmoid
 
 MAX_PASSES = 100
 _TOLERANCE = 1e-9
@@ -24,7 +24,7 @@ def _with_intercept(x: np.ndarray) -> np.ndarray:
     return np.vstack([x, np.ones(x.shape[1])])
 
 
-def _newton_start(n_fits: int, n_inputs: int) -> Step:
+def newton_start(n_fits: int, n_inputs: int) -> Step:
     weights = np.zeros((n_fits, n_inputs + 1))
     return {"weights": weights, "accepted": weights, "loss": np.full(n_fits, np.inf), "done": np.zeros(n_fits, bool)}
 
@@ -41,7 +41,7 @@ def _newton_sums(design: np.ndarray, block: Block, loss: np.ndarray, slope: np.n
     }
 
 
-def _newton_step(last: Step, sums: Sums, c: float) -> Step:
+def newton_step(last: Step, sums: Sums, c: float) -> Step:
     """Minimise ``c`` times the summed loss plus half the squared weights; the intercept is not penalised.
 
     A step that raised the objective is halved. A fit whose rows hold a single class predicts that class.
@@ -65,27 +65,34 @@ def _newton_step(last: Step, sums: Sums, c: float) -> Step:
     }
 
 
+def has_converged(all_done: bool, passes: int) -> bool:
+    """Whether Newton's method has ended. Running out of passes is an error, not a model."""
+    if not all_done and passes >= MAX_PASSES:
+        raise ArithmeticError(f"Newton's method did not converge in {MAX_PASSES} passes; are all inputs finite?")
+    return all_done
+
+
 @dataclass(frozen=True)
-class Logistic(Learner):
+class Logistic(SummedLearner):
     """Minimises ``c`` times the summed log loss plus half the squared weights, on the inputs as they are."""
 
     c: float = 1.0
 
-    def start(self, seeds, cuts):
-        return _newton_start(len(seeds), len(cuts))
+    def start(self, n_fits, drawn):
+        return newton_start(n_fits, len(drawn))
 
-    def measure(self, steps, seeds, block):
+    def measure(self, steps, block):
         design = _with_intercept(block.x)
         margin = steps[-1]["weights"] @ design
         chance = sigmoid(margin)
         loss = np.maximum(margin, 0) - block.y * margin - np.log(np.maximum(chance, 1 - chance))
         return _newton_sums(design, block, loss, chance - block.y, chance * (1 - chance))
 
-    def advance(self, steps, seeds, sums):
-        return _newton_step(steps[-1], sums, self.c)
+    def advance(self, steps, sums):
+        return newton_step(steps[-1], sums, self.c)
 
     def is_done(self, steps):
-        return steps[-1]["done"].all() or len(steps) > MAX_PASSES
+        return has_converged(steps[-1]["done"].all(), len(steps) - 1)
 
     def predict(self, steps, x):
         return sigmoid(steps[-1]["weights"] @ _with_intercept(x))
@@ -96,21 +103,25 @@ class Logistic(Learner):
 
 
 @dataclass(frozen=True)
-class KernelMachine(Learner):
+class KernelMachine(SummedLearner):
     """A support vector machine with squared hinge loss and a radial kernel, calibrated to probabilities.
 
     The exact kernel compares all pairs of rows. Here each standardised row is compared with a fixed number of
-    ``landmarks`` instead (the Nystroem method). The first pass places them, Newton passes fit the weights, and
-    the last pass fits Platt's sigmoid to a histogram of the margins.
+    ``landmarks`` instead (the Nystroem method), which are labelled rows drawn by the seed. The first pass finds the
+    scales, Newton passes fit the weights, and the last pass fits Platt's sigmoid to a histogram of the margins.
     """
 
     c: float = 1.0
     landmarks: int = 128
 
-    def start(self, seeds, cuts):
-        return {"n_inputs": np.array(len(cuts))}
+    @property
+    def start_rows(self):
+        return self.landmarks
+
+    def start(self, n_fits, drawn):
+        return {"n_fits": np.array(n_fits), "drawn": drawn}
 
-    def measure(self, steps, seeds, block):
+    def measure(self, steps, block):
         if len(steps) == 1:
             design = _with_intercept(block.x)
             return {"moments": design @ design.T}
@@ -122,16 +133,17 @@ class KernelMachine(Learner):
         shortfall = np.maximum(1 - side * margin, 0)
         return _newton_sums(design, block, shortfall**2, -2 * side * shortfall, 2.0 * (shortfall > 0))
 
-    def advance(self, steps, seeds, sums):
+    def advance(self, steps, sums):
         if len(steps) == 1:
-            return {**_place_landmarks(sums["moments"], self.landmarks), **_newton_start(len(seeds), self.landmarks)}
+            drawn = steps[0]["drawn"]
+            return _place_landmarks(sums["moments"], drawn) | newton_start(int(steps[0]["n_fits"]), drawn.shape[1])
         if not self._is_fitted(steps):
-            return _newton_step(steps[-1], sums, self.c)
+            return newton_step(steps[-1], sums, self.c)
         sigmoids = [_platt(rows, positives) for rows, positives in zip(sums["rows"], sums["positives"])]
         return {"weights": steps[-1]["weights"], "sigmoid": np.array(sigmoids)}
 
     def _is_fitted(self, steps: Sequence[Step]) -> bool:
-        return steps[-1]["done"].all() or len(steps) > MAX_PASSES
+        return has_converged(steps[-1]["done"].all(), len(steps) - 2)
 
     def is_done(self, steps):
         return "sigmoid" in steps[-1]
@@ -146,14 +158,13 @@ def _radial(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.exp((2 * a.T @ b - (a**2).sum(axis=0)[:, None] - (b**2).sum(axis=0)) / len(a))
 
 
-def _place_landmarks(moments: np.ndarray, count: int) -> Step:
-    """Draw the landmarks from a normal distribution with the correlations of the inputs."""
+def _place_landmarks(moments: np.ndarray, drawn: np.ndarray) -> Step:
+    """Standardise the drawn rows by the moments of all, and whiten their kernel."""
     mean = moments[-1, :-1] / moments[-1, -1]
-    covariance = moments[:-1, :-1] / moments[-1, -1] - np.outer(mean, mean)
-    spread = np.sqrt(np.where(np.diag(covariance) > 1e-9, np.diag(covariance), 1))
-    shape = np.linalg.cholesky(covariance / np.outer(spread, spread) + 1e-4 * np.eye(len(mean)))
-    landmarks = shape @ np.random.default_rng(0).standard_normal((len(mean), count))
-    whitening = np.linalg.inv(np.linalg.cholesky(_radial(landmarks, landmarks) + 1e-6 * np.eye(count)))
+    variance = np.diag(moments)[:-1] / moments[-1, -1] - mean**2
+    spread = np.sqrt(np.where(variance > 1e-9, variance, 1))
+    landmarks = (drawn - mean[:, None]) / spread[:, None]
+    whitening = np.linalg.inv(np.linalg.cholesky(_radial(landmarks, landmarks) + 1e-6 * np.eye(drawn.shape[1])))
     return {"mean": mean[:, None], "spread": spread[:, None], "landmarks": landmarks, "whitening": whitening}
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
-from functools import lru_cache
+from itertools import chain
 from operator import truediv
 from statistics import pstdev
 
@@ -16,9 +17,13 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from muster.functions.values import predicted_class
 from muster.learning.examples import INPUTS, Examples, blocks_of
-from muster.learning.training import Fit, Model, train
+from muster.learning.fits import Fit, Model
+from muster.learning.training import train
 from muster.workspace import spread
 
+# A fold model scores only its own share of a block, so blocks are larger here than in training.
+_BLOCK_ROWS = 16_384
+
 
 def score(examples: Examples, outputs: Mapping[Hashable, Sequence[Model]]) -> Examples:
     """Replace the inputs of every row by one chance of class 1 per output, in a single pass.
@@ -26,35 +31,48 @@ def score(examples: Examples, outputs: Mapping[Hashable, Sequence[Model]]) -> Ex
     An output is the mean over those of its models that held the row out. For a row that none held out, it is
     the mean over its models fitted on all rows or, if it has none, over all its models.
     """
-    cohorts = {id(model.steps): (model.fit, model.steps) for models in outputs.values() for model in models}
-    steps = examples.frame.sparkSession.sparkContext.broadcast({key: list(s) for key, (_, s) in cohorts.items()})
-    readers = {key: (fit.learner, list(map(examples.inputs.index, fit.inputs))) for key, (fit, _) in cohorts.items()}
-    members = [[(model.fit, id(model.steps), model.position) for model in models] for models in outputs.values()]
+    members = [list(models) for models in outputs.values()]
+    # Models that share their steps are computed together for all rows; the others only for the rows that they score.
+    users = Counter(id(model.steps) for model in set(chain(*members)))
+    sharing = [[users[id(model.steps)] > 1 for model in models] for models in members]
+    numbers = {name: number for number, name in enumerate(examples.inputs)}
     carried = examples.carried
 
     def score_block(block: pa.RecordBatch, x: np.ndarray) -> pa.RecordBatch:
-        @lru_cache(maxsize=32)
-        def predictions(key: int) -> np.ndarray:
-            learner, columns = readers[key]
-            return learner.predict(steps.value[key], x[columns])
+        together: dict[int, np.ndarray] = {}
+
+        def chances(model: Model, shares_steps: bool, rows: np.ndarray) -> np.ndarray:
+            inputs = [numbers[name] for name in model.fit.inputs]
+            if not shares_steps:
+                return model.fit.learner.predict(model.steps, x[np.ix_(inputs, rows)])[model.position]
+            if id(model.steps) not in together:
+                together[id(model.steps)] = model.fit.learner.predict(model.steps, x[inputs])
+            return together[id(model.steps)][model.position, rows]
 
-        scores = np.empty((block.num_rows, len(members)))
+        scores, held_out = np.zeros((block.num_rows, len(members))), {}
         for no, models in enumerate(members):
-            chances = np.array([predictions(key)[position] for _, key, position in models])
-            scores[:, no] = np.average(chances, axis=0, weights=_voters([fit for fit, _, _ in models], block))
+            voters = _voters([model.fit for model in models], block, held_out)
+            for model, shares_steps, rows in zip(models, sharing[no], map(np.flatnonzero, voters)):
+                if len(rows):
+                    scores[rows, no] += chances(model, shares_steps, rows)
+            scores[:, no] /= voters.sum(axis=0)
         offsets = np.arange(0, scores.size + 1, len(members), dtype=np.int32)
         return block.select(carried).append_column(INPUTS, pa.ListArray.from_arrays(offsets, scores.ravel()))
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (score_block(block, x) for block, x in blocks_of(batches))
+        return (score_block(block, x) for block, x in blocks_of(batches, _BLOCK_ROWS))
 
     fields = [*(examples.frame.schema[name] for name in carried), StructField(INPUTS, ArrayType(DoubleType()))]
     frame = spread(examples.frame, examples.row_id).mapInArrow(score_partition, StructType(fields))
     return replace(examples, frame=frame, inputs=tuple(outputs))
 
 
-def _voters(fits: Sequence[Fit], block: pa.RecordBatch) -> np.ndarray:
-    held_out = np.array([fit.holds_out(block) for fit in fits])
+def _voters(fits: Sequence[Fit], block: pa.RecordBatch, known: dict[tuple, np.ndarray]) -> np.ndarray:
+    """Which fits score which rows. ``known`` keeps the rows of this block that each choice of folds holds out."""
+    for fit in fits:
+        if (fit.split, fit.held_out) not in known:
+            known[fit.split, fit.held_out] = fit.holds_out(block)
+    held_out = np.array([known[fit.split, fit.held_out] for fit in fits])
     whole = np.array([[not fit.held_out] for fit in fits])
     return np.where(held_out.any(axis=0), held_out, whole | ~whole.any())
 
@@ -72,9 +90,11 @@ def train_and_score(examples: Examples, outputs: Mapping[Hashable, Sequence[Fit]
 
 @dataclass(frozen=True)
 class Validation:
-    """How many rows each fold has, and how many of them the held-out scores class rightly when cut at one half."""
+    """The folds that have rows, and their rows: all, the positive ones, and those classed rightly at one half."""
 
+    folds: tuple[int, ...]
     sizes: tuple[int, ...]
+    positives: tuple[int, ...]
     right: tuple[int, ...]
 
     @property
@@ -97,11 +117,11 @@ def validate(scores: Examples, splits: Mapping[Hashable, str]) -> dict[Hashable,
     per_fold = (
         scores.labelled.select(scores.label, F.posexplode(folds_and_scores).alias("no", "entry"))
         .groupBy("no", F.col("entry.0").alias("fold"))
-        .agg(F.count("*"), F.count_if(predicted_class(F.col("entry.1")) == F.col(scores.label)))
+        .agg(F.count("*"), F.sum(scores.label), F.count_if(predicted_class(F.col("entry.1")) == F.col(scores.label)))
     )
-    counts: list[list[tuple[int, int]]] = [[] for _ in splits]
-    for no, _, size, right in sorted(per_fold.collect()):
-        counts[no].append((size, right))
+    counts: list[list[list[int]]] = [[] for _ in splits]
+    for no, *of_fold in sorted(per_fold.collect()):
+        counts[no].append(of_fold)
     return {name: Validation(*zip(*folds)) for name, folds in zip(splits, counts)}
 
 

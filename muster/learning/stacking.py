@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from muster.learning.examples import INPUTS, Examples
+from muster.learning.examples import Examples
+from muster.learning.fits import Fit, fold_fits
 from muster.learning.learner import Learner
 from muster.learning.scoring import Validation, score, train_and_score, train_outputs, validate
-from muster.learning.training import Fit, cacheable_inputs, fold_fits
 from muster.operators.folds import fold_column
-from muster.settings import SEED
+from muster.settings import FOLDS, SEED
 from muster.workspace import briefly_materialized
 
-# The upper bound also bounds the models that are broadcast at one time.
-FEWEST_RUNS_PER_WAVE = 5
-MOST_RUNS_PER_WAVE = 160
+# The base models of this many runs, about 100 MB, are trained and sent to the tasks at one time.
+RUNS_PER_WAVE = 40
 
 
-def refitted(learner: Learner, inputs: Sequence[Hashable], seed: int = SEED, split: str | None = None) -> list[Fit]:
+def refitted(
+    learner: Learner, inputs: Sequence[Hashable], seed: int = SEED, split: str | None = None, folds: int = FOLDS
+) -> list[Fit]:
     """The fold fits, which score the labelled rows, and last a fit on all of them, which scores the rest."""
-    return [*fold_fits(learner, inputs, seed, split), Fit(learner, tuple(inputs), seed)]
+    return [*fold_fits(learner, inputs, seed, split, folds), Fit(learner, tuple(inputs), seed)]
 
 
 @dataclass(frozen=True)
@@ -45,37 +47,32 @@ class StackRuns:
     applied to each base model's mean over its fold fits. Accuracy counts the rows where ``counted`` holds.
     """
 
-    def __init__(self, examples: Examples, counted: Column | str = "true"):
+    def __init__(self, examples: Examples, counted: Column | str = "true", folds: int = FOLDS):
         self.examples = examples
+        self._folds = folds
         self._counted = counted
         self._scores: dict[tuple[Stack, int], Examples] = {}
         self._validations: dict[tuple[Stack, int], Validation] = {}
 
     def run(self, wanted: Iterable[tuple[Stack, int]]) -> None:
-        """Train what is still missing of these pairs of stack and seed, as many as possible in the same passes.
+        """Train what is still missing of these pairs of stack and seed, in waves that share their passes.
 
-        The base scores of a wave of runs are stored for every row, so larger tables take smaller waves.
+        The size of the models limits a wave, so the number of passes is the same for a table of any size.
         """
         runs = [run for run in dict.fromkeys(wanted) if run not in self._scores]
         if runs:
-            room = cacheable_inputs(self.examples.frame.sparkSession, self._n_rows)
-            wave = room // max(len(stack.base) for stack, _ in runs)
-            for part in batched(runs, min(max(wave, FEWEST_RUNS_PER_WAVE), MOST_RUNS_PER_WAVE)):
-                self._run_wave(part)
-
-    @cached_property
-    def _n_rows(self) -> int:
-        return self.examples.frame.count()
+            for wave in batched(runs, math.ceil(len(runs) / math.ceil(len(runs) / RUNS_PER_WAVE))):
+                self._run_wave(wave)
 
     def _run_wave(self, runs: Sequence[tuple[Stack, int]]) -> None:
         members = {(stack, seed): [(learner, stack.inputs, seed) for learner in stack.base] for stack, seed in runs}
         numbers = {base: no for no, base in enumerate(dict.fromkeys(chain(*members.values())))}
         combiners = {
-            (stack, seed): refitted(stack.combiner, [numbers[base] for base in bases], seed)
+            (stack, seed): refitted(stack.combiner, [numbers[base] for base in bases], seed, folds=self._folds)
             for (stack, seed), bases in members.items()
         }
-        base_models = train_outputs(self.examples, {no: fold_fits(*base) for base, no in numbers.items()})
-        base_scores = score(self.examples, base_models)
+        base_fits = {no: fold_fits(*base, folds=self._folds) for base, no in numbers.items()}
+        base_scores = score(self.examples, train_outputs(self.examples, base_fits))
         with briefly_materialized(base_scores.frame) as stored:
             scores = train_and_score(base_scores.with_frame(stored), combiners)
         counted = scores.with_frame(scores.frame.where(self._counted))
@@ -87,19 +84,17 @@ class StackRuns:
 
     def mean_scores(self, runs: Mapping[str, tuple[Stack, Sequence[int]]], keys: Sequence[str]) -> DataFrame:
         """Every row's ``keys``, which must identify it, its label, and each named stack's mean over its seeds."""
-        sources = [self._scores[stack, seed] for stack, seeds in runs.values() for seed in seeds]
-        tables = {id(table): table for table in sources}
-        arrays = {key: f"_scores_{no}" for no, key in enumerate(tables)}
-        label = self.examples.label
-        parts = [table.frame.select(*keys, label, F.col(INPUTS).alias(arrays[key])) for key, table in tables.items()]
-        joined = reduce(lambda left, right: left.join(right.drop(label), list(keys)), parts)
-
-        def entry(stack: Stack, seed: int) -> str:
-            table = self._scores[stack, seed]
-            return f"{arrays[id(table)]}[{table.inputs.index((stack, seed))}]"
-
-        means = [
-            F.expr(f"({' + '.join(entry(stack, seed) for seed in seeds)}) / {len(seeds)}").alias(name)
-            for name, (stack, seeds) in runs.items()
+        waves = {id(table): table for table in (self._scores[s, seed] for s, seeds in runs.values() for seed in seeds)}
+
+        def share(table: Examples, stack: Stack, seeds: Sequence[int]) -> Column:
+            scores = (table.column((stack, seed)) for seed in seeds if self._scores[stack, seed] is table)
+            return sum(scores, F.lit(0.0)) / len(seeds)
+
+        identity = [*keys, self.examples.label]
+        parts = [
+            table.frame.select(*identity, *(share(table, *run).alias(name) for name, run in runs.items()))
+            for table in waves.values()
         ]
-        return joined.select(*keys, label, *means)
+        if len(parts) == 1:
+            return parts[0]
+        return reduce(DataFrame.union, parts).groupBy(*identity).agg(*(F.sum(name).alias(name) for name in runs))

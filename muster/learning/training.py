@@ -1,7 +1,8 @@
-"""Train many classifiers in shared passes over the same rows.
+"""Train many classifiers at once.
 
-A study needs thousands of fits that differ only in seed, fold, inputs or settings. Fitting them one after the
-other would read the rows thousands of times. Here every pass serves all fits at once:
+A study needs thousands of fits that differ only in seed, fold, inputs or settings. Fitting them one after the other
+would read the rows thousands of times. Tree models go to ``sampled_training``. The others learn from all rows, in
+passes that each serve all fits:
 
 1. Each partition sums, for every fit, the statistics that its learner asks for.
 2. Spark shuffles these sums by cohort and adds them up; the executors then work out each model's next step.
@@ -23,15 +24,18 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import muster.learning
-from muster.learning.examples import INPUTS, Examples, blocks_of, split_candidates
-from muster.learning.learner import Block, Learner, Step, Sums
-from muster.operators.folds import fold_column
+from muster.functions.values import each_of
+from muster.learning.examples import INPUTS, Examples, blocks_of
+from muster.learning.fits import Fit, Model
+from muster.learning.learner import Block, Step, SummedLearner, Sums
+from muster.learning.sampled_training import train_on_samples
+from muster.operators.ordering import top_places
 from muster.session import concurrently
-from muster.settings import FOLDS, SEED
+from muster.settings import FOLDS
 from muster.workspace import spread
 
 # The learners travel with the tasks, so the package need not be installed on the executors.
@@ -51,69 +55,42 @@ CACHE_BYTES_PER_CORE = 256 << 20
 _MESSAGES = "cohort int, payload binary"
 
 
-@dataclass(frozen=True)
-class Fit:
-    """One model to train: on all labelled rows, or on those whose column ``split`` is set and not ``held_out``."""
-
-    learner: Learner
-    inputs: tuple[Hashable, ...]
-    seed: int = SEED
-    split: str | None = None
-    held_out: tuple[int, ...] = ()
-
-    def holds_out(self, block: pa.RecordBatch) -> np.ndarray:
-        return self._fold_is_among(block, self.held_out)
-
-    def trains_on(self, block: pa.RecordBatch) -> np.ndarray:
-        return ~self._fold_is_among(block, (-1, *self.held_out))
-
-    def _fold_is_among(self, block: pa.RecordBatch, folds: tuple[int, ...]) -> np.ndarray:
-        if self.split is None:
-            return np.zeros(block.num_rows, bool)
-        return (block[self.split].fill_null(-1).to_numpy() == np.array(folds, int)[:, None]).any(axis=0)
-
-
-@dataclass(frozen=True, eq=False)
-class Model:
-    """A trained fit: entry ``position`` of the ``steps`` that it shares with the rest of its cohort."""
-
-    fit: Fit
-    steps: Sequence[Step]
-    position: int
-
-    def importances(self) -> dict[Hashable, float]:
-        """The learner's own measure of each input; empty if it has none."""
-        values = self.fit.learner.importances(self.steps)
-        return {} if values is None else dict(zip(self.fit.inputs, values[self.position].tolist()))
-
-
-def fold_fits(learner: Learner, inputs: Sequence[Hashable], seed: int = SEED, split: str | None = None) -> list[Fit]:
-    """One fit without each fold of ``split``, by default the folds of ``seed``."""
-    return [Fit(learner, tuple(inputs), seed, split or fold_column(seed), (fold,)) for fold in range(FOLDS)]
-
-
 def train(examples: Examples, fits: Iterable[Fit], fan_in: int = FAN_IN) -> dict[Fit, Model]:
     """Train the distinct ``fits`` on the labelled rows of ``examples``."""
+    fits, n_rows = list(dict.fromkeys(fits)), examples.labelled.count()
+    if not n_rows:
+        raise ValueError("There are no labelled rows to train on.")
+    summed = [fit for fit in fits if isinstance(fit.learner, SummedLearner)]
+    sampled = [fit for fit in fits if not isinstance(fit.learner, SummedLearner)]
+    from_sums, from_samples = concurrently(
+        examples.frame.sparkSession,
+        lambda: _train_in_passes(examples, summed, n_rows, fan_in),
+        lambda: train_on_samples(examples, sampled, n_rows),
+    )
+    return {fit: from_sums.get(fit) or from_samples[fit] for fit in fits}
+
+
+def _train_in_passes(examples: Examples, fits: Sequence[Fit], n_rows: int, fan_in: int) -> dict[Fit, Model]:
+    if not fits:
+        return {}
     spark = examples.frame.sparkSession
     slots = spark.sparkContext.defaultParallelism
-    fits = list(dict.fromkeys(fits))
     cohorts = _cohorts(fits, slots)
     splits = sorted({fit.split for fit in fits if fit.split})
-    cut_inputs = list(dict.fromkeys(name for fit in fits if fit.learner.needs_cuts for name in fit.inputs))
-    cuts, n_rows = concurrently(spark, lambda: split_candidates(examples, cut_inputs), examples.labelled.count)
-    if not n_rows:
-        raise ValueError("There are no labelled rows to train on.")
+    numbers = {name: number for number, name in enumerate(examples.inputs)}
+    drawn = _start_rows(examples, fits)
+
+    def start(cohort: Sequence[Fit]) -> Step:
+        fit = cohort[0]
+        own = drawn[fit.seed][[numbers[name] for name in fit.inputs], : fit.learner.start_rows]
+        return fit.learner.start(len(cohort), own)
 
     rows = spread(examples.labelled.select(examples.row_id, examples.label, INPUTS, *splits), examples.row_id)
-    if len(examples.inputs) <= cacheable_inputs(spark, n_rows):
+    if 8 * n_rows * len(examples.inputs) <= slots * CACHE_BYTES_PER_CORE:
         rows.persist()
     history: list[Broadcast] = []
     try:
-        steps = [
-            [cohort[0].learner.start(_seeds(cohort), [cuts.get(name, ()) for name in cohort[0].inputs])]
-            for cohort in cohorts
-        ]
-        numbers = {name: number for number, name in enumerate(examples.inputs)}
+        steps = [[start(cohort)] for cohort in cohorts]
         while busy := {no: cohort for no, cohort in enumerate(cohorts) if not cohort[0].learner.is_done(steps[no])}:
             log.info("Pass %d over %d rows for %d fits", len(history) + 1, n_rows, sum(map(len, busy.values())))
             history.append(spark.sparkContext.broadcast({no: steps[no][-1] for no in busy}))
@@ -126,20 +103,23 @@ def train(examples: Examples, fits: Iterable[Fit], fan_in: int = FAN_IN) -> dict
     return {fit: Model(fit, steps[no], at) for no, cohort in enumerate(cohorts) for at, fit in enumerate(cohort)}
 
 
-def cacheable_inputs(spark: SparkSession, n_rows: int) -> int:
-    """How many inputs a table of ``n_rows`` may have and still be cached."""
-    return spark.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE // (8 * max(n_rows, 1))
-
-
-def _seeds(cohort: Sequence[Fit]) -> list[int]:
-    return [fit.seed for fit in cohort]
+def _start_rows(examples: Examples, fits: Sequence[Fit]) -> dict[int, np.ndarray]:
+    """By seed, the inputs of the labelled rows with the lowest hashes, as many as any learner wants to start from."""
+    drawn: dict[int, list] = {fit.seed: [] for fit in fits}
+    if seeds := {fit.seed for fit in fits if fit.learner.start_rows}:
+        seeded = examples.labelled.select(each_of(seeds).alias("seed"), examples.row_id, INPUTS)
+        lots = seeded.withColumn("lot", F.xxhash64("seed", examples.row_id))
+        lowest = top_places(lots, ["seed"], ["lot"], max(fit.learner.start_rows for fit in fits))
+        for seed, _, inputs in sorted(lowest.select("seed", "place", INPUTS).collect()):
+            drawn[seed].append(inputs)
+    return {seed: np.reshape(rows, (-1, len(examples.inputs))).T for seed, rows in drawn.items()}
 
 
 def _cohorts(fits: Sequence[Fit], slots: int) -> list[tuple[Fit, ...]]:
     """Group fits that can share arrays, but into enough cohorts for each learner to keep all cores busy."""
-    by_learner: dict[Learner, dict[tuple, list[Fit]]] = defaultdict(lambda: defaultdict(list))
+    by_learner: dict[SummedLearner, dict[tuple, list[Fit]]] = defaultdict(lambda: defaultdict(list))
     for fit in fits:
-        by_learner[fit.learner][fit.inputs].append(fit)
+        by_learner[fit.learner][fit.inputs, fit.seed if fit.learner.start_rows else None].append(fit)
     cohorts = []
     for groups in by_learner.values():
         size = min(COHORT_FITS, max(2 * FOLDS, math.ceil(sum(map(len, groups.values())) / slots)))
@@ -174,17 +154,16 @@ class _Pass:
     def measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, Sums] = {}
         for rows, x in blocks_of(batches):
-            ids, labels = rows[0].to_numpy(), rows[1].to_numpy().astype(float)
+            labels = rows[1].to_numpy().astype(float)
             for no, cohort in self.cohorts.items():
                 inputs = x[[self.input_numbers[name] for name in cohort[0].inputs]]
-                block = Block(ids, inputs, labels, np.array([fit.trains_on(rows) for fit in cohort]))
-                _add(totals, no, cohort[0].learner.measure(self.steps(no), _seeds(cohort), block))
+                block = Block(inputs, labels, np.array([fit.trains_on(rows) for fit in cohort]))
+                _add(totals, no, cohort[0].learner.measure(self.steps(no), block))
         return _messages(totals.items())
 
     def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _messages(
-            (no, self.cohorts[no][0].learner.advance(self.steps(no), _seeds(self.cohorts[no]), sums))
-            for no, sums in _added(batches).items()
+            (no, self.cohorts[no][0].learner.advance(self.steps(no), sums)) for no, sums in _added(batches).items()
         )
 
 

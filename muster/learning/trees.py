@@ -1,89 +1,76 @@
-"""Boosted trees and random forests that need a fixed, small number of passes over the rows.
+"""Boosted trees and random forests.
 
-Growing each level of each tree from the rows takes thousands of passes for one boosted model. These learners
-grow their trees in a few stages instead:
-
-1. Sum the residuals on either side of every candidate cut, and shortlist the cuts that explain the most.
-2. Count rows and positives for every combination of the shortlisted cuts.
-3. Grow the stage's share of the trees on that contingency table, and store them as one value per cell.
-
-Every split and leaf thus rests on sums over the whole table; what is given up is that a tree can use only its
-stage's shortlist. All sums are exact in binary, so a model does not depend on how the rows are partitioned.
+Boosting reads its rows once for every split of every tree, and a study has millions of trees. Each fit therefore
+learns from a sample of at most ``max_rows`` labelled rows, and Spark spreads the fits, not their rows, over the
+cluster. That is the only bound: all other settings apply as stated, and all rows are scored.
 """
 
 from __future__ import annotations
 
 import math
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 
-from muster.learning.growth import Grid, Limits, select_cuts
-from muster.learning.learner import Block, Learner, Step, Sums, logit, sigmoid
+from muster.learning.growth import NO_CUT, Lanes, Limits, leaves_of, to_bins
+from muster.learning.learner import Learner, Step, logit, sigmoid
 
-# Chances are rounded to multiples of this before they are summed, which makes the sums exact in any order.
-_CHANCE_UNIT = 2.0**-16
+# Trees are grown and applied side by side until they cover about this many rows, which the processor's cache holds.
+LANE_ROWS = 1 << 16
 
 # The least curvature that a row counts for. It bounds a leaf's step where the model is sure but wrong.
 _LEAST_BEND = 0.01
 
 
-def stages_of(steps: Sequence[Step]) -> list[Step]:
-    """The finished stages. Each has, per fit, its ``cuts``, their ``gains``, and the ``values`` of its cells."""
-    return [step for step in steps if "values" in step]
+@dataclass(frozen=True)
+class Sample:
+    """The rows of one fit: their ``bins`` as inputs by rows, the ``cuts`` behind those, and the labels."""
+
+    bins: np.ndarray
+    cuts: np.ndarray
+    y: np.ndarray
 
 
 @dataclass(frozen=True, kw_only=True)
 class TreeEnsemble(Learner):
-    """What boosting and forests share. More ``stages`` or a longer ``shortlist`` approach unrestricted growth."""
+    """What boosting and forests share.
 
-    trees: int
-    stages: int
-    shortlist: int = 10
+    ``max_rows`` bounds the labelled rows of one fit, at a million or fewer. Every seed and fold draws rows of its own,
+    so an average over fits rests on that many times as many.
+    """
 
-    needs_cuts = True
+    trees: int
+    max_rows: int = 20_000
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or self.stages < 1 or not 2 <= self.shortlist <= 16:
-            raise ValueError("An ensemble needs a tree, a stage, and a shortlist of 2 to 16 cuts.")
+        if self.trees < 1 or not 1 <= self.max_rows <= 1_000_000:
+            raise ValueError("An ensemble needs a tree, and from one to a million rows.")
 
     @abstractmethod
-    def _base(self, steps: Sequence[Step]) -> np.ndarray:
-        """Each fit's raw score before any tree."""
+    def grow(self, samples: Sequence[Sample], seeds: Sequence[int]) -> list[Step]:
+        """The model of each sample. It does not depend on the other samples, which have as many inputs."""
 
-    def start(self, seeds, cuts):
-        cuts = [list(values) or [np.inf] for values in cuts]
-        return {"cut_input": np.repeat(np.arange(len(cuts)), list(map(len, cuts))), "cut_value": np.concatenate(cuts)}
+    @abstractmethod
+    def chance(self, raw_score: np.ndarray) -> np.ndarray:
+        """The chance of class 1 that the sum of the trees stands for."""
 
-    def is_done(self, steps):
-        return len(stages_of(steps)) == min(self.stages, self.trees)
+    def predict(self, steps, x):
+        return self.chance(raw_score(steps[0], x))[None]
 
     def importances(self, steps):
         """Each input's share of the gain of all splits."""
-        inputs = steps[0]["cut_input"]
-        gains = _gain_by_cut(steps) @ (inputs[:, None] == np.unique(inputs))
-        return gains / np.maximum(gains.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-
-    def _raw_score(self, steps: Sequence[Step], above: np.ndarray) -> np.ndarray:
-        score = np.repeat(self._base(steps).astype(np.float32)[:, None], above.shape[1], axis=1)
-        for stage in stages_of(steps):
-            score += stage["values"].take(_cells(above, stage["cuts"]))
-        return score
-
-    def _trees_in_next_stage(self, steps: Sequence[Step]) -> int:
-        return len(range(len(stages_of(steps)), self.trees, self.stages))
+        gains = steps[0]["gains"]
+        return gains[None] / max(gains.sum(), np.finfo(float).tiny)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(TreeEnsemble):
-    """Gradient-boosted trees under log loss, limited by ``depth`` or by ``leaves``. A stage takes two passes.
+    """Gradient-boosted trees under log loss, limited by ``depth``, or by ``leaves`` with the best leaf split first.
 
-    ``feature_share`` of the inputs is drawn for every tree, and ``row_share`` of the rows for every stage. The
-    first ``anchors`` places on a shortlist go to the cuts that have earned most, so that new cuts can interact
-    with them.
+    Every tree draws its own ``row_share`` of the rows and ``feature_share`` of the inputs. It is fitted to the
+    residuals, and its leaves take a Newton step under the penalties ``l1`` and ``l2``.
     """
 
     rate: float
@@ -94,191 +81,117 @@ class Boosting(TreeEnsemble):
     min_leaf: int = 1
     l1: float = 0.0
     l2: float = 0.0
-    stages: int = 6
-    anchors: int = 3
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if not (self.depth or self.leaves):
             raise ValueError("Boosted trees need a depth or a number of leaves.")
 
-    def measure(self, steps, seeds, block):
-        above = _answers(steps, block.x)
-        if len(steps) == 1:
-            return _census_sums(above, block)
-        expected = np.rint(sigmoid(self._raw_score(steps, above)) / _CHANCE_UNIT) * _CHANCE_UNIT
-        if "shortlist" not in steps[-1]:
-            return {"residual": (block.member * (block.y - expected)) @ _sides(above)}
-        drawn = {seed: _uniform(block.ids, _random(seed, steps)) <= self.row_share for seed in set(seeds)}
-        sample = block.member & np.array([drawn[seed] for seed in seeds])
-        return _tabulate(above, steps[-1], rows=sample, positives=sample & (block.y > 0), expected=sample * expected)
-
-    def advance(self, steps, seeds, sums):
-        if "shortlist" in steps[-1]:
-            return self._grow_stage(steps, seeds, sums)
-        inputs = steps[0]["cut_input"]
-        eligible = _draw_inputs(steps, seeds, self.shortlist, self.feature_share)[..., inputs]
-        if len(steps) == 1:
-            census = _census(sums)
-            return census | _shortlist(census, sums["residual"], eligible)
-        proven = np.argsort(-_gain_by_cut(steps), axis=1, kind="stable")[:, : min(self.anchors, self.shortlist - 1)]
-        eligible[:, : proven.shape[1]] = proven[..., None] == np.arange(len(inputs))
-        return _shortlist(steps[1], sums["residual"], eligible)
+    def chance(self, raw_score):
+        return sigmoid(raw_score)
+
+    def grow(self, samples, seeds):
+        n_inputs, sizes = len(samples[0].bins), np.array([len(sample.y) for sample in samples])
+        present = np.arange(sizes.max()) < sizes[:, None]
+        bins, y = np.zeros((len(samples), n_inputs, sizes.max()), np.uint8), np.zeros(present.shape, np.float32)
+        for lane, sample in enumerate(samples):
+            bins[lane, :, : sizes[lane]], y[lane, : sizes[lane]] = sample.bins, sample.y
+        lanes, limits = Lanes(bins, self.max_rows), Limits(self.depth, self.leaves, self.min_leaf)
+        randoms, n_offered = list(map(_random, seeds)), self.feature_share * n_inputs
+        offers = np.stack([_draw(random, n_offered, (self.trees, n_inputs)) for random in randoms], axis=1)
+
+        bases = logit(y.sum(axis=1, dtype=float) / np.maximum(sizes, 1))
+        margins, lots, trees = np.zeros_like(y) + bases.astype(np.float32)[:, None], np.zeros_like(y), []
+        for offered in offers:
+            for random, lane_lots, size in zip(randoms, lots, sizes) if self.row_share < 1 else ():
+                random.random(dtype=np.float32, out=lane_lots[:size])
+            drawn, chances = present & (lots < self.row_share), sigmoid(margins)
+            splits, leaves = lanes.grow(y - chances, drawn, limits, lambda mask=offered[None]: mask)
+            places = _places(leaves, limits.most_leaves)
+            pull = _leaf_sums(places, drawn * (y - chances), limits)
+            bend = _leaf_sums(places, drawn * np.maximum(chances * (1 - chances), _LEAST_BEND), limits)
+            values = (self.rate * (pull - pull.clip(-self.l1, self.l1)) / (bend + self.l2 + 1e-9)).astype(np.float32)
+            margins += values.take(places)
+            trees.append(splits | {"values": values})
+        by_lane = {name: np.stack([tree[name] for tree in trees], axis=1) for name in trees[0]}
+        return [
+            _as_model({name: arrays[lane] for name, arrays in by_lane.items()}, sample, bases[lane])
+            for lane, sample in enumerate(samples)
+        ]
 
-    def predict(self, steps, x):
-        return sigmoid(self._raw_score(steps, _answers(steps, x)).astype(float))
 
-    def _base(self, steps):
-        return logit(steps[1]["rate"])
+@dataclass(frozen=True, kw_only=True)
+class Forest(TreeEnsemble):
+    """A random forest: trees on Poisson bootstraps that see a random square root of the inputs at every node."""
+
+    depth: int
+    min_split: int = 2
 
-    def _grow_stage(self, steps: Sequence[Step], seeds: Sequence[int], table: Sums) -> Step:
-        cuts, trees = steps[-1]["shortlist"], self._trees_in_next_stage(steps)
-        drawn = _draw_inputs(steps, seeds, trees, self.feature_share)
-        offered = np.take_along_axis(drawn, steps[0]["cut_input"][cuts][:, None], axis=2)
-        depth = self.depth or math.ceil(math.log2(self.leaves))
-        grid, limits = Grid(self.shortlist), Limits(depth, self.leaves, self.min_leaf, l1=self.l1, l2=self.l2)
+    def chance(self, raw_score):
+        return raw_score.clip(0, 1)
 
-        rows, positives = table["rows"].astype(np.float32), table["positives"].astype(np.float32)
-        margin = logit(table["expected"] / np.maximum(table["rows"], 1)).astype(np.float32)
-        values, gains = np.zeros_like(margin), 0.0
-        for tree in range(trees):
-            chance = sigmoid(margin + values)
-            stats = np.array([positives - rows * chance, rows * np.maximum(chance * (1 - chance), _LEAST_BEND), rows])
-            value, gain = grid.grow(stats, limits, partial(np.logical_and, offered[:, [tree]]))
-            values, gains = values + self.rate * value, gains + gain
-        return {"cuts": cuts, "values": values, "gains": gains}
+    def grow(self, samples, seeds):
+        return [self._grow_one(sample, _random(seed)) for sample, seed in zip(samples, seeds)]
 
+    def _grow_one(self, sample: Sample, random: np.random.Generator) -> Step:
+        rounds = min(self.trees, math.ceil(self.trees * max(len(sample.y), 500) / (2 * LANE_ROWS)))
+        width, (n_inputs, n_rows) = math.ceil(self.trees / rounds), sample.bins.shape
+        lanes = Lanes(np.broadcast_to(sample.bins, (width, n_inputs, n_rows)), 2 * self.max_rows + 64)
+        limits, trees = Limits(self.depth, min_split=self.min_split), []
+        poisson_shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
+        poisson_quantiles = np.searchsorted(poisson_shares, (np.arange(1 << 12) + 0.5) / (1 << 12)).astype(np.uint8)
 
-@dataclass(frozen=True, kw_only=True)
-class Forest(TreeEnsemble):
-    """A random forest: bootstrapped trees that see a random square root of the choices at every turn.
+        def offered() -> np.ndarray:
+            return _draw(random, math.ceil(math.sqrt(n_inputs)), (2, width, n_inputs))
 
-    Each place on a shortlist is moreover open to only about ``thresholds`` cuts per input, so that stages differ.
-    The trees do not depend on each other, so a stage takes a single pass.
-    """
+        for _ in range(0, self.trees, width):
+            counts = poisson_quantiles.take(random.integers(1 << 12, size=(width, n_rows), dtype=np.uint16))
+            splits, leaves = lanes.grow(sample.y, counts, limits, offered)
+            places = _places(leaves, limits.most_leaves)
+            rates = _leaf_sums(places, counts * sample.y, limits) / np.maximum(_leaf_sums(places, counts, limits), 1)
+            trees.append(splits | {"values": (rates / self.trees).astype(np.float32)})
+        whole = {name: np.concatenate([tree[name] for tree in trees])[: self.trees] for name in trees[0]}
+        return _as_model(whole, sample, 0.0)
 
-    depth: int
-    min_split: int = 2
-    stages: int = 11
-    thresholds: int = 8
-
-    def measure(self, steps, seeds, block):
-        above = _answers(steps, block.x)
-        if len(steps) == 1:
-            return _census_sums(above, block)
-        positives = block.member & (block.y > 0)
-        return _tabulate(above, steps[-1], positives=positives, negatives=block.member & ~positives)
-
-    def advance(self, steps, seeds, sums):
-        eligible = np.array([self._eligible(_random(seed, steps), steps[0]["cut_input"]) for seed in seeds])
-        if len(steps) == 1:
-            census = _census(sums)
-            return census | _shortlist(census, census["positives"], eligible)
-        return self._grow_stage(steps, seeds, sums) | _shortlist(steps[1], steps[1]["positives"], eligible)
 
-    def predict(self, steps, x):
-        return np.clip(self._raw_score(steps, _answers(steps, x)), 0, 1, dtype=float)
-
-    def _base(self, steps):
-        return np.zeros_like(steps[1]["rate"])
-
-    def _eligible(self, random: np.random.Generator, inputs: np.ndarray) -> np.ndarray:
-        """The cuts that may take each place on one fit's next shortlist, as places by cuts."""
-        n_cuts = np.bincount(inputs)
-        drawn = _draw(random, len(n_cuts) ** 0.5, np.ones((self.shortlist, len(n_cuts)), bool))
-        return random.random((self.shortlist, len(inputs))) < (drawn * self.thresholds / n_cuts)[:, inputs]
-
-    def _grow_stage(self, steps: Sequence[Step], seeds: Sequence[int], table: Sums) -> Step:
-        trees = self._trees_in_next_stage(steps)
-        grid, limits = Grid(self.shortlist), Limits(self.depth, min_split=self.min_split)
-        values, gains = [], []
-        for seed, counts in zip(seeds, np.stack([table["positives"], table["negatives"]], axis=1)):
-            random = _random(seed, steps)
-            # Drawing each row a Poisson number of times makes the count of a whole cell Poisson too.
-            drawn = np.zeros((trees, *counts.shape), np.float32)
-            drawn[:, counts > 0] = random.poisson(counts[counts > 0], (trees, np.count_nonzero(counts)))
-            stats = np.array([drawn[:, 0], drawn.sum(axis=1)])
-            value, gain = grid.grow(stats, limits, partial(_draw, random, self.shortlist**0.5))
-            values.append(value.sum(axis=0) / self.trees)
-            gains.append(gain.sum(axis=0))
-        return {"cuts": steps[-1]["shortlist"], "values": np.array(values), "gains": np.array(gains)}
-
-
-def _answers(steps: Sequence[Step], x: np.ndarray) -> np.ndarray:
-    """1 where a row lies above a candidate cut, as cuts by rows."""
-    inputs, values = steps[0]["cut_input"], steps[0]["cut_value"]
-    return np.concatenate([row > values[inputs == no, None] for no, row in enumerate(x)]).astype(np.uint16)
-
-
-def _sides(above: np.ndarray) -> np.ndarray:
-    """The matrix that sums a row vector above each cut and, last, over all rows."""
-    return np.vstack([above, np.ones(above.shape[1])]).T
-
-
-def _cells(above: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Each row's index into the flattened tables of all fits, as fits by rows."""
-    n_fits, n_cuts = cuts.shape
-    code = above[cuts[:, -1]]
-    for position in range(n_cuts - 2, -1, -1):
-        code += code
-        code += above[cuts[:, position]]
-    return code + (np.arange(n_fits)[:, None] << n_cuts)
-
-
-def _tabulate(above: np.ndarray, step: Step, **terms: np.ndarray) -> Sums:
-    """Sum each term, given as fits by rows, per cell of the step's shortlist."""
-    n_fits, n_cuts = step["shortlist"].shape
-    cells, size = _cells(above, step["shortlist"]).ravel(), n_fits << n_cuts
-    return {name: np.bincount(cells, term.ravel(), size).reshape(n_fits, -1) for name, term in terms.items()}
-
-
-def _census_sums(above: np.ndarray, block: Block) -> Sums:
-    sides = _sides(above)
-    return {"overlap": sides.T @ sides, "rows": block.member @ sides, "residual": (block.member * block.y) @ sides}
-
-
-def _census(sums: Sums) -> Step:
-    """From the first pass: each fit's label rate, its rows and positives above each cut, and how cuts covary."""
-    overlap = sums["overlap"] / sums["overlap"][-1, -1]
-    rows = np.maximum(sums["rows"][:, -1:], 1)
-    return {
-        "rate": sums["residual"][:, -1] / rows[:, 0],
-        "share": sums["rows"][:, :-1] / rows,
-        "positives": sums["residual"],
-        "covariance": overlap[:-1, :-1] - np.outer(overlap[-1, :-1], overlap[-1, :-1]),
-    }
+def leaf_places(model: Step, bins: np.ndarray) -> Iterator[np.ndarray]:
+    """For a few trees at a time, where each row's leaf is in the model's flattened ``values``, as trees by rows."""
+    (n_trees, n_leaves), width = model["values"].shape, 1 + 2 * LANE_ROWS // max(bins.shape[1], 1)
+    for first in range(0, n_trees, width):
+        leaves = leaves_of(*(model[name][first : first + width] for name in ("leaf", "input", "cut")), bins)
+        yield _places(leaves, n_leaves, first)
 
 
-def _shortlist(census: Step, residual: np.ndarray, eligible: np.ndarray) -> Step:
-    centred = residual[:, :-1] - residual[:, -1:] * census["share"]
-    return {"shortlist": select_cuts(centred, census["covariance"], eligible)}
+def raw_score(model: Step, x: np.ndarray) -> np.ndarray:
+    """The sum of the trees for each column of ``x``: log odds for boosting, a chance for a forest."""
+    places = leaf_places(model, to_bins(x, model["cuts"]))
+    return model["base"] + sum(model["values"].take(some).sum(axis=0, dtype=float) for some in places)
 
 
-def _gain_by_cut(steps: Sequence[Step]) -> np.ndarray:
-    gains = np.zeros(steps[1]["share"].shape)
-    for stage in stages_of(steps):
-        np.add.at(gains, (np.arange(len(gains))[:, None], stage["cuts"]), stage["gains"])
-    return gains
+def _as_model(trees: Step, sample: Sample, base: float) -> Step:
+    used = np.count_nonzero((trees["cut"] < NO_CUT).any(axis=0))
+    return {
+        **{name: trees[name][:, :used].copy() for name in ("leaf", "input", "cut")},
+        "values": trees["values"][:, : used + 1].copy(),
+        "gains": np.bincount(trees["input"].ravel(), trees["gain"].ravel(), len(sample.bins)),
+        "cuts": sample.cuts,
+        "base": np.array(base),
+    }
 
 
-def _random(seed: int, steps: Sequence[Step]) -> np.random.Generator:
-    return np.random.default_rng([seed % 2**32, len(steps)])
+def _places(leaves: np.ndarray, n_leaves: int, first_tree: int = 0) -> np.ndarray:
+    return leaves + n_leaves * np.arange(first_tree, first_tree + len(leaves))[:, None]
 
 
-def _draw(random: np.random.Generator, count: float, among: np.ndarray) -> np.ndarray:
-    """Narrow a mask to ``count`` random entries, at least one, along its last axis."""
-    lots = random.random(among.shape, np.float32) + ~among
-    return among & (lots <= np.sort(lots)[..., [max(1, round(count)) - 1]])
+def _leaf_sums(places: np.ndarray, terms: np.ndarray, limits: Limits) -> np.ndarray:
+    return np.bincount(places.ravel(), terms.ravel(), len(places) * limits.most_leaves).reshape(len(places), -1)
 
 
-def _draw_inputs(steps: Sequence[Step], seeds: Sequence[int], draws: int, share: float) -> np.ndarray:
-    """Random subsets of the inputs, as fits by draws by inputs."""
-    anything = np.ones((draws, steps[0]["cut_input"][-1] + 1), bool)
-    return np.array([_draw(_random(seed, steps), share * anything.shape[1], anything) for seed in seeds])
+def _random(seed: int) -> np.random.Generator:
+    return np.random.default_rng(seed % 2**32)
 
 
-def _uniform(ids: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """A number from 0 to 1 for each id that does not depend on the other ids in the block."""
-    shift, first, second = random.integers(2**64, size=3, dtype=np.uint64) | np.uint64(1)
-    mixed = (ids.astype(np.uint64) + shift) * first
-    return (mixed ^ mixed >> np.uint64(32)) * second / 2.0**64
+def _draw(random: np.random.Generator, count: float, shape: tuple[int, ...]) -> np.ndarray:
+    """A mask with ``count`` random entries, at least one, along its last axis."""
+    lots = random.random(shape, np.float32)
+    return lots <= np.sort(lots)[..., [max(1, round(count)) - 1]]

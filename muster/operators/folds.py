@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import chain, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import recode
@@ -14,46 +13,43 @@ from muster.settings import FOLDS
 
 SEAT = "seat"
 
-# Every order in which a hand of rows can be dealt to the folds, one after the other.
-_DEALS = list(chain(*permutations(range(FOLDS))))
-
 
 def fold_column(seed: int) -> str:
     return f"fold_{seed}"
 
 
-def with_seats(frame: DataFrame, *, label: str, row_id: str) -> DataFrame:
+def with_seats(frame: DataFrame, *, label: str, row_id: str, folds: int = FOLDS) -> DataFrame:
     """Add the ``seat`` from which ``with_folds`` derives a row's fold under any seed. Unlabelled rows get null.
 
     The rows of a class are put in a random order and cut into hands, with one row for each fold and consecutive
     seats. The rows left over in both classes take turns on the seats of hand 0, which levels the overall sizes.
     """
+    if folds < 2:
+        raise ValueError("Cross-validation needs at least two folds.")
     numbered = in_random_order(frame, row_id, within=label)
     position, sizes = F.col("position"), numbered.sizes
-    in_hands = {value: sizes[value] - sizes[value] % FOLDS for value in (0, 1)}
-    own_seat = FOLDS + F.col(label).cast("bigint") * in_hands[0] + position
-    leftover_seat = (F.col(label) * (sizes[0] % FOLDS) + position) % FOLDS
+    in_hands = {value: sizes[value] - sizes[value] % folds for value in (0, 1)}
+    own_seat = folds + F.col(label).cast("bigint") * in_hands[0] + position
+    leftover_seat = (F.col(label) * (sizes[0] % folds) + position) % folds
     seat = F.when(position < recode(F.col(label), in_hands), own_seat).otherwise(leftover_seat)
     return numbered.frame.select(*frame.columns, seat.alias(SEAT))
 
 
-def with_folds(seated: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Add ``fold_<seed>`` for each seed, which deals every hand to the folds in an order of its own."""
-    deals = F.split(F.lit(" ".join(map(str, _DEALS))), " ").cast("array<int>")
-
-    def fold(seed: int) -> Column:
-        deal = f"pmod(xxhash64({seed}, {SEAT} div {FOLDS}), {len(_DEALS) // FOLDS})"
-        return F.get(deals, F.expr(f"int({deal} * {FOLDS} + {SEAT} % {FOLDS})"))
-
-    return seated.withColumns({fold_column(seed): fold(seed) for seed in seeds})
+def with_folds(seated: DataFrame, seeds: Sequence[int], folds: int = FOLDS) -> DataFrame:
+    """Add ``fold_<seed>`` for each seed, which picks for every hand the fold that its dealing starts at."""
+    starts = {seed: f"pmod(xxhash64({seed}, {SEAT} div {folds}), {folds})" for seed in seeds}
+    dealt = {fold_column(seed): F.expr(f"int(({SEAT} + {start}) % {folds})") for seed, start in starts.items()}
+    return seated.withColumns(dealt)
 
 
-def with_shuffled_folds(frame: DataFrame, seeds: Sequence[int], *, label: str, row_id: str) -> DataFrame:
+def with_shuffled_folds(
+    frame: DataFrame, seeds: Sequence[int], *, label: str, row_id: str, folds: int = FOLDS
+) -> DataFrame:
     """Add ``fold_<seed>`` for each seed; fold sizes differ by at most one, per class and overall.
 
     Any number of seeds costs a single shuffle.
     """
-    return with_folds(with_seats(frame, label=label, row_id=row_id), seeds).drop(SEAT)
+    return with_folds(with_seats(frame, label=label, row_id=row_id, folds=folds), seeds, folds).drop(SEAT)
 
 
 def with_ordered_folds(frame: DataFrame, *, label: str, row_id: str) -> DataFrame:

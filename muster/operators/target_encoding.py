@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from muster.functions.values import each_of, recode, rows_of
 from muster.operators.lookups import demand_lookup, shared_key_lookup
+from muster.session import concurrently
 from muster.settings import FOLDS
 
 # Labelled rows that a saved split does not know form a fold of their own.
@@ -28,12 +30,14 @@ class Encoding:
 
     ``hidden_fold`` hides that fold's labels from all rows, for a model that is validated on it. ``allow_leak``
     lets a row see its own fold and label; that inflates validation accuracy and serves only to measure by how much.
+    ``split`` names another column of folds than the one that the table is encoded by.
     """
 
     key: str
     strength: int = 0
     hidden_fold: int | None = None
     allow_leak: bool = False
+    split: str | None = None
 
     @property
     def name(self) -> str:
@@ -43,7 +47,13 @@ class Encoding:
     def full_name(self) -> str:
         """A name that tells apart all encodings of the same key."""
         hidden = "" if self.hidden_fold is None else f"_without_{self.hidden_fold}"
-        return f"{self.key}_k{self.strength}{hidden}{'_leaky' if self.allow_leak else ''}"
+        split = f"_of_{self.split}" if self.split else ""
+        return f"{self.key}_k{self.strength}{hidden}{split}{'_leaky' if self.allow_leak else ''}"
+
+    @property
+    def nested_name(self) -> str:
+        """The ``full_name`` of this encoding for any hidden ``{fold}`` of any ``{split}``, as a format string."""
+        return f"{self.key}_k{self.strength}_without_{{fold}}_of_{{split}}"
 
 
 def smoothed_rate(rows: Column, positives: Column, prior: Column, strength: Column | int) -> Column:
@@ -63,30 +73,32 @@ def _priors(frame: DataFrame, label: str, fold: str) -> dict[int | None, float |
     return {no: (positives - s) / (rows - n) if rows > n else None for no, n, s in [*per_fold, (None, 0, 0)]}
 
 
-def _fold_tallies(label: str, fold: str, count: str = "count_if") -> Column:
+def _fold_tallies(label: str, fold: str, folds: int = FOLDS, count: str = "count_if") -> Column:
     """Aggregate a group to one array: labelled rows and positives in each fold, and last in all folds together.
 
     One array instead of fourteen columns keeps the code generated for a join small enough for the JVM to compile.
     """
-    rows = [f"{count}(`{fold}` <=> {no})" for no in ALL_FOLDS]
-    positives = [f"{count}(`{fold}` <=> {no} AND `{label}` = 1)" for no in ALL_FOLDS]
+    numbers = range(UNASSIGNED_FOLD, folds)
+    rows = [f"{count}(`{fold}` <=> {no})" for no in numbers]
+    positives = [f"{count}(`{fold}` <=> {no} AND `{label}` = 1)" for no in numbers]
     pairs = [*zip(rows, positives), (" + ".join(rows), " + ".join(positives))]
     return F.expr(f"array({', '.join(chain(*pairs))})")
 
 
-def _with_tallies(rows: DataFrame, source: DataFrame, key: str, *, label: str, fold: str, row_id: str) -> DataFrame:
-    """Attach the tallies of each row's key. They are null for a key that no other row has."""
-    tallies = _fold_tallies(label, fold).alias(f"_{key}_tallies")
-    return shared_key_lookup(rows, source, key, tallies, size=f"_{key}_size", row_id=row_id)
+def _with_tallies(
+    rows: DataFrame, source: DataFrame, key: str, splits: Sequence[str], *, label: str, row_id: str, folds: int = FOLDS
+) -> DataFrame:
+    """Attach the tallies of each row's key as ``_<key>_<split>``. They are null for a key that no other row has."""
+    tallies = [_fold_tallies(label, split, folds).alias(f"_{key}_{split}") for split in splits]
+    return shared_key_lookup(rows, source, key, *tallies, size=f"_{key}_size", row_id=row_id)
 
 
-def _tally(key: str, *left_out: str) -> tuple[Column, Column]:
-    """The labelled rows and the positives that share the row's key, outside some different folds given in SQL."""
+def _tally(tallies: str, *left_out: str) -> tuple[Column, Column]:
+    """The labelled rows and the positives in a column of ``tallies``, outside some different folds given in SQL."""
 
     def outside(offset: int) -> Column:
-        tallies = f"`_{key}_tallies`"
-        inside = [f"coalesce(get({tallies}, 2 * {fold} + {offset - 2 * ALL_FOLDS[0]}), 0)" for fold in left_out]
-        return F.expr(" - ".join([f"get({tallies}, {2 * len(ALL_FOLDS) + offset})", *inside]))
+        inside = [f"coalesce(get(`{tallies}`, 2 * {fold} + {offset - 2 * UNASSIGNED_FOLD}), 0)" for fold in left_out]
+        return F.expr(" - ".join([f"element_at(`{tallies}`, {offset - 2})", *inside]))
 
     return outside(0), outside(1)
 
@@ -98,24 +110,28 @@ def _left_out(encoding: Encoding, fold: str) -> list[str]:
 
 
 def with_out_of_fold_encodings(
-    frame: DataFrame, encodings: Mapping[str, Encoding], *, label: str, fold: str, row_id: str
+    frame: DataFrame, encodings: Mapping[str, Encoding], *, label: str, fold: str, row_id: str, folds: int = FOLDS
 ) -> DataFrame:
-    """Add each encoding under its name. Unlabelled rows, whose fold is null, draw on all folds.
+    """Add each encoding under its name. Unlabelled rows, whose fold is null, draw on all ``folds``.
 
-    ``frame`` is read once per key and twice more, so it should be a stored table.
+    ``frame`` is read once per key, once per split and once more, so it should be a stored table.
     """
-    priors = _priors(frame, label, fold)
+    splits = list(dict.fromkeys(encoding.split or fold for encoding in encodings.values()))
+    priors = dict(zip(splits, concurrently(frame.sparkSession, *[partial(_priors, frame, label, s) for s in splits])))
     result = frame
     for key in dict.fromkeys(encoding.key for encoding in encodings.values()):
-        of_key = {name: encoding for name, encoding in encodings.items() if encoding.key == key}
-        result = _with_tallies(result, frame, key, label=label, fold=fold, row_id=row_id)
-        if any(encoding.allow_leak for encoding in of_key.values()):
-            of_row_alone = _fold_tallies(label, fold, count="bigint")
-            result = result.withColumn(f"_{key}_tallies", F.coalesce(f"_{key}_tallies", of_row_alone))
+        result = _with_tallies(result, frame, key, splits, label=label, row_id=row_id, folds=folds)
         rates = {}
-        for name, encoding in of_key.items():
-            prior = F.lit(priors.get(encoding.hidden_fold, priors[None])).cast("double")
-            rates[name] = smoothed_rate(*_tally(key, *_left_out(encoding, fold)), prior, encoding.strength)
+        for name, encoding in encodings.items():
+            if encoding.key != key:
+                continue
+            split = encoding.split or fold
+            tallies = f"_{key}_{split}"
+            if encoding.allow_leak:
+                of_row_alone = _fold_tallies(label, split, folds, count="bigint")
+                result = result.withColumn(tallies, F.coalesce(tallies, of_row_alone))
+            prior = F.lit(priors[split].get(encoding.hidden_fold, priors[split][None])).cast("double")
+            rates[name] = smoothed_rate(*_tally(tallies, *_left_out(encoding, split)), prior, encoding.strength)
         result = result.withColumns(rates)
     return result.select(*frame.columns, *encodings)
 
@@ -128,10 +144,10 @@ def with_nested_encodings(
     outer_folds = F.create_map(*map(F.lit, chain(*priors.items()))).cast("map<int, double>")
     tallied = frame
     for key in dict.fromkeys(encoding.key for encoding in encodings.values()):
-        tallied = _with_tallies(tallied, frame, key, label=label, fold=fold, row_id=row_id)
+        tallied = _with_tallies(tallied, frame, key, [fold], label=label, row_id=row_id)
     left_out = ("outer_fold", f"nullif(`{fold}`, outer_fold)")
     rates = [
-        smoothed_rate(*_tally(encoding.key, *left_out), F.col("_prior"), encoding.strength).alias(name)
+        smoothed_rate(*_tally(f"_{encoding.key}_{fold}", *left_out), F.col("_prior"), encoding.strength).alias(name)
         for name, encoding in encodings.items()
     ]
     repeated = tallied.select("*", F.explode(outer_folds).alias("outer_fold", "_prior"))
@@ -145,7 +161,7 @@ def scores_by_method(frame: DataFrame, encodings: Sequence[Encoding], *, label:
     joined back to the rows: groups with equal tallies get equal values, so they are only counted.
     """
     strength = recode(F.col("key_name"), {encoding.key: encoding.strength for encoding in encodings})
-    everyone, others, prior = _tally("key"), _tally("key", "own_fold"), F.col("prior")
+    everyone, others, prior = _tally("_key_tallies"), _tally("_key_tallies", "own_fold"), F.col("prior")
     rows, positives = (whole - outside for whole, outside in zip(everyone, others))
     methods = {
         "in_sample": smoothed_rate(*everyone, prior, 0),
@@ -188,17 +204,16 @@ def lookup_table(counts: DataFrame, encodings: Sequence[Encoding], prior: Column
 
 
 def with_lookup_encodings(
-    frame: DataFrame, lookup: DataFrame, encodings: Sequence[Encoding], *, row_id: str
+    frame: DataFrame, lookup: DataFrame, encodings: Sequence[Encoding], prior: float, *, row_id: str
 ) -> DataFrame:
-    """Encode new rows from a ``lookup_table``; unseen keys get the prior.
+    """Encode new rows from a ``lookup_table``; unseen keys get its ``prior``.
 
     The table holds every label it was fitted on, so it must not be applied to those same rows.
     """
-    prior = lookup.agg(F.max("prior")).scalar()
     result = frame
     for encoding in encodings:
         entries = lookup.where(F.col("key_name") == encoding.key).select(
             F.col("key_value").alias(encoding.key), F.col("enc").alias(encoding.name)
         )
         result = demand_lookup(result, entries, [encoding.key], row_id=row_id, demand=frame)
-    return result.withColumns({encoding.name: F.coalesce(encoding.name, prior) for encoding in encodings})
+    return result.withColumns({encoding.name: F.coalesce(encoding.name, F.lit(prior)) for encoding in encodings})

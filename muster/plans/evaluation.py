@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muster.features.derive import ID, LABEL
-from muster.functions.values import comparable, flag, predicted_class, recode
+from muster.functions.values import comparable, flag, predicted_class
 from muster.learning.catalog import CATALOG
-from muster.learning.examples import Examples
-from muster.learning.learner import Learner
-from muster.learning.scoring import score, train_outputs
-from muster.learning.training import Fit, fold_fits
+from muster.learning.grouped import fit_by_group, logistic_chance
+from muster.learning.linear import Logistic
 from muster.operators import metrics
 from muster.settings import FOLDS
 from muster.sources.score_logs import read_heldout_scores
@@ -25,8 +20,8 @@ MODEL_KEY = ("model_name", "random_state")
 # The stored models under the combiner. A passenger's fold is taken from the first.
 STORED_MODELS = ("linear", "bagged", "boost_a", "boost_b", "kernel")
 
-# The combiners of this many seeds are fitted in the same passes.
-SEEDS_AT_ONCE = 16
+# Stands for the fit that leaves no fold out.
+_NO_FOLD = -1
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +83,11 @@ def soft_vote_error_segments(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def stack_stored_scores(spark: SparkSession, data_dir: str, combiner: Learner = CATALOG["meta_c005"]) -> DataFrame:
+def stack_stored_scores(spark: SparkSession, data_dir: str, combiner: Logistic = CATALOG["meta_c005"]) -> DataFrame:
     """Fit the stack's combiner per seed on the passengers that all stored models scored.
 
     ``proba`` comes from the fit on all of them and ``heldout_proba`` from the fit without the passenger's fold.
-    Each is null where the rows behind it lack a class.
+    Each is null where the rows behind it lack a class. All seeds and folds are fitted in the same passes.
     """
     name = F.col("model_name")
     wide = materialize(
@@ -105,29 +100,12 @@ def stack_stored_scores(spark: SparkSession, data_dir: str, combiner: Learner =
         )
         .dropna()
     )
-    folds_by_class = [F.collect_set(F.when(F.col(LABEL) == value, F.col("fold"))) for value in (0, 1)]
-    seeds = sorted(wide.groupBy("random_state").agg(F.array(*folds_by_class)).collect())
-    parts = [_combine_stored(wide, dict(batch), combiner) for batch in batched(seeds, SEEDS_AT_ONCE)]
-    nothing = F.lit(None).cast("double")
-    empty = wide.drop(*STORED_MODELS).withColumns({"proba": nothing, "heldout_proba": nothing})
-    return reduce(DataFrame.union, parts) if parts else empty
-
-
-def _combine_stored(wide: DataFrame, folds_by_class: dict[int, list[list[int]]], combiner: Learner) -> DataFrame:
-    """Fit and apply the combiners of some seeds, given the folds in which each class occurs under each."""
-    seed, fold = F.col("random_state"), F.col("fold")
-    splits = {value: f"split_{no}" for no, value in enumerate(folds_by_class)}
-    rows = wide.where(seed.isin(*splits)).withColumns({split: F.when(seed == s, fold) for s, split in splits.items()})
-    examples = Examples.of(rows, STORED_MODELS, row_id=ID, label=LABEL)
-    fits = {("all", s): [Fit(combiner, STORED_MODELS, s, split)] for s, split in splits.items()}
-    fits |= {("heldout", s): fold_fits(combiner, STORED_MODELS, s, split) for s, split in splits.items()}
-    scores = score(examples, train_outputs(examples, fits))
-
-    proba, heldout = {}, {}
-    for value, classes in folds_by_class.items():
-        usable_folds = [no for no in range(FOLDS) if all(set(folds) - {no} for folds in classes)]
-        proba[value] = F.when(F.lit(all(classes)), scores.column(("all", value)))
-        heldout[value] = F.when(fold.isin(usable_folds), scores.column(("heldout", value)))
-    return scores.frame.select(
-        seed, ID, LABEL, fold, recode(seed, proba).alias("proba"), recode(seed, heldout).alias("heldout_proba")
-    )
+    fits = F.array_remove(F.sequence(F.lit(_NO_FOLD), F.lit(FOLDS - 1)), F.col("fold"))
+    keys = ["random_state", "without_fold"]
+    repeated = wide.withColumn("without_fold", F.explode(fits))
+    weights = fit_by_group(repeated, keys, STORED_MODELS, combiner, label=LABEL, row_id=ID)
+    scored = wide
+    for column, without_fold in (("proba", F.lit(_NO_FOLD)), ("heldout_proba", F.col("fold"))):
+        attached = weights.attach(scored.withColumn("without_fold", without_fold), keys, row_id=ID)
+        scored = attached.select(*scored.columns, logistic_chance(STORED_MODELS).alias(column))
+    return scored.drop(*STORED_MODELS)

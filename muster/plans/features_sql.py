@@ -46,7 +46,7 @@ filled AS (
     FROM keyed),
 derived AS (
     SELECT * REPLACE (coalesce(embarked, 'S') AS embarked), ln(1 + fare) AS log_fare,
-           sibsp + parch + 1 AS family_size, (sibsp + parch = 0)::INT AS is_alone,
+           sibsp::BIGINT + parch + 1 AS family_size, (family_size = 1)::INT AS is_alone,
            CASE WHEN family_size = 1 THEN 'Alone' WHEN family_size < 5 THEN 'Small'
                 ELSE 'Large' END AS family_size_group,
            (cabin IS NOT NULL)::INT AS has_cabin, if(cabin <> '', cabin[1], 'Unknown') AS cabin_deck,

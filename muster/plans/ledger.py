@@ -42,19 +42,22 @@ def _accuracy_by_experiment(fold_log: DataFrame) -> DataFrame:
     )
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
+def _given(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "experiments"), read_table(spark, data_dir, "fold_results", ["accuracy"])
+
+
+def _results(experiments: DataFrame, fold_log: DataFrame) -> DataFrame:
     """Each registered experiment with its feature set, its smoothing strengths and its accuracies."""
     features = F.array_distinct(F.array_compact(F.flatten(F.array_compact(F.array("num_features", "cat_features")))))
-    register = read_table(spark, data_dir, "experiments").select(
+    register = experiments.select(
         "experiment_id", "study_id", "caption", "baseline_id", features.alias("features"), "smoothing.*"
     )
-    accuracies = _accuracy_by_experiment(read_table(spark, data_dir, "fold_results"))
-    return register.join(accuracies, "experiment_id", "left").fillna(0, ["n_states"])
+    return register.join(_accuracy_by_experiment(fold_log), "experiment_id", "left").fillna(0, ["n_states"])
 
 
-def _results_with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _results_with_baselines(experiments: DataFrame, fold_log: DataFrame) -> DataFrame:
     """Add the baseline's results as ``base``, and the gain over it. Many experiments may share one baseline."""
-    results = materialize(_results(spark, data_dir))
+    results = materialize(_results(experiments, fold_log))
     base = F.struct("features", "k_surname", "k_ticket", "cv_mean", "quick_mean", "full_mean").alias("base")
     baselines = results.select(F.col("experiment_id").alias("baseline_id"), base)
     compared = demand_lookup(results, baselines, ["baseline_id"], row_id="experiment_id")
@@ -63,11 +66,17 @@ def _results_with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each experiment's accuracy over seeds, its spread and its gain into the stored ``results`` table."""
+    return update_ledger(*_given(spark, data_dir), Output.of(spark, output_dir, "ledger")).drop("baseline_id")
+
+
+def update_ledger(experiments: DataFrame, fold_log: DataFrame, output: Output) -> DataFrame:
+    """Merge the results of these experiments into the stored ledger, in one write, and return their rows."""
     gain = comparable(F.col("delta"))
-    rows = _results_with_baselines(spark, data_dir).select(
+    rows = _results_with_baselines(experiments, fold_log).select(
         "experiment_id",
         "study_id",
         "caption",
+        "baseline_id",
         (F.size("features") + N_ENCODINGS).alias("n_features"),
         "n_states",
         "cv_mean",
@@ -75,16 +84,16 @@ def experiment_ledger(spark: SparkSession, data_dir: str, output_dir: str | None
         "delta",
         first_match([(gain > STRONG_GAIN, "strong"), (gain > 0, "weak")], "none").alias("mark"),
     )
-    ledger = results_table(spark, Output.of(spark, output_dir, "ledger"))
+    ledger = results_table(experiments.sparkSession, output)
     update = ledger.next_batch()
-    ledger.upsert(rows.withColumn("update", F.lit(update)), update)
-    return ledger.snapshot(update).where(F.col("update") == update).drop("update")
+    merged = ledger.merge(ledger.read().union(rows.withColumn("update", F.lit(update))))
+    return ledger.replace(merged, update).where(F.col("update") == update).drop("update")
 
 
 def results_table(spark: SparkSession, output: Output) -> MergedTable:
     """The stored ledger. It keeps experiments that have since left the register; ``update`` numbers the runs."""
     schema = (
-        "experiment_id bigint, study_id bigint, caption string, n_features int, n_states int, "
+        "experiment_id bigint, study_id bigint, caption string, baseline_id bigint, n_features int, n_states int, "
         "cv_mean double, cv_std double, delta double, mark string, update int"
     )
     return MergedTable(spark, output.path("results"), schema, newest_wins(["experiment_id"], ["update"]))
@@ -103,7 +112,7 @@ def scan_confirm_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "reversed",
     )
     return (
-        _results_with_baselines(spark, data_dir)
+        _results_with_baselines(*_given(spark, data_dir))
         .where(F.col("baseline_id").isNotNull())
         .withColumns({"quick_delta": quick, "full_delta": full, "decision": decision})
         .select("experiment_id", "baseline_id", "quick_mean", "quick_delta", "full_mean", "full_delta", "decision")
@@ -112,7 +121,7 @@ def scan_confirm_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_experiments_per_study(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     """Each study's most accurate experiments with their smoothing strengths; the first is the winner."""
-    finished = _results(spark, data_dir).where(F.col("cv_mean").isNotNull())
+    finished = _results(*_given(spark, data_dir)).where(F.col("cv_mean").isNotNull())
     best = top_places(finished, ["study_id"], [comparable(F.col("cv_mean")).desc(), "experiment_id"], places)
     return best.select("study_id", "place", "experiment_id", "caption", "k_surname", "k_ticket", "cv_mean")
 
@@ -121,7 +130,7 @@ def feature_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What adding or removing each feature did to accuracy, over all experiments that changed nothing else."""
     added, removed = F.array_except("features", "base.features"), F.array_except("base.features", "features")
     return (
-        _results_with_baselines(spark, data_dir)
+        _results_with_baselines(*_given(spark, data_dir))
         .where("delta IS NOT NULL AND k_surname <=> base.k_surname AND k_ticket <=> base.k_ticket")
         .where(F.size(added) + F.size(removed) == 1)
         .groupBy(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from muster.operators import scores as scoring
 from muster.operators.lookups import Dimension
 from muster.operators.quantiles import sketched_quantiles
 from muster.operators.votes import clean_votes, numbered_sets, pairwise_agreement, tally_votes
+from muster.session import concurrently
 from muster.settings import COUNT_BASE, PLAUSIBLE_COUNTS
-from muster.sources.csv_files import write_prediction_files
+from muster.sources.csv_files import read_prediction_files, write_prediction_files
 from muster.sources.score_logs import read_run_scores
 from muster.sources.tables import PASSENGER_COLUMNS, read_table, stack_datasets
 from muster.workspace import Output, materialize
@@ -170,14 +172,59 @@ def _votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_votes(read_table(spark, data_dir, "submissions"), row_id=ID, prediction=LABEL)
 
 
-def hard_votes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Combine all prediction sets into an any-vote and a majority vote, and write both as prediction sets."""
-    tally = materialize(tally_votes(_votes(spark, data_dir), row_id=ID))
+def _publish_votes(votes: DataFrame, output: Output) -> DataFrame:
+    tally = materialize(tally_votes(votes, row_id=ID))
     both = tally.select(ID, rows_of({"set_name": name, LABEL: F.col(name)} for name in ("any_vote", "majority_vote")))
-    write_prediction_files(both, Output.of(spark, output_dir, "votes"))
+    write_prediction_files(both, output)
     return tally
 
 
+def hard_votes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Combine all prediction sets into an any-vote and a majority vote, and write both as prediction sets."""
+    return _publish_votes(_votes(spark, data_dir), Output.of(spark, output_dir, "votes"))
+
+
+def vote_across_folders(folders: Mapping[str, str], expected: DataFrame, output: Output) -> DataFrame:
+    """Check every prediction set that jobs wrote to the named output ``folders``, and compare it with the vote of all.
+
+    The any-vote and the majority vote are written to the subfolder ``votes``, where no later call takes them for sets.
+    """
+    parts = [
+        read_prediction_files(expected.sparkSession, f"{path}/predictions").withColumn(
+            "set_name", F.struct(F.lit(name).alias("folder"), "set_name")
+        )
+        for name, path in folders.items()
+    ]
+    rows = materialize(reduce(DataFrame.union, parts))
+    votes = materialize(clean_votes(rows, row_id=ID, prediction=LABEL))
+    against = [F.expr(f"count_if(vote != {name}_vote) AS n_against_{name}") for name in ("majority", "any")]
+    compared = votes.join(_publish_votes(votes, output.child("votes")), ID)
+    standings = compared.groupBy("set_name").agg(F.count("*").alias("n_voted"), *against)
+    checks = "n_rows", "n_bad", "n_unknown", "n_missing", "n_repeated", "is_valid"
+    report = check_prediction_sets(rows, expected).join(standings, "set_name", "left")
+    return report.select("set_name.*", *checks, *standings.columns[1:]).fillna(0)
+
+
+def vote_prediction_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read back written prediction files, check each set, and report how it stands to the vote across all of them.
+
+    ``folders`` names the output folders of earlier jobs. Without it, the stored submissions, run averages and blends
+    are first written as the folders ``earlier``, ``runs`` and ``blends``.
+    """
+    output = Output.of(spark, output_dir, "folder-votes")
+    if folders is None:
+        folders = {name: output.path(name) for name in ("earlier", "runs", "blends")}
+        concurrently(
+            spark,
+            partial(write_prediction_files, read_table(spark, data_dir, "submissions"), Output(folders["earlier"])),
+            partial(write_prediction_sets, spark, data_dir, folders["runs"]),
+            partial(weighted_blends, spark, data_dir, folders["blends"]),
+        )
+    return vote_across_folders(folders, read_table(spark, data_dir, "passengers_test"), output)
+
+
 def baseline_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each prediction set departs from the baseline, for every sex and class, also those it has no vote in."""
     segment = ["sex", "pclass"]

@@ -120,3 +120,18 @@ SELECT a.set_name AS set_a, b.set_name AS set_b, coalesce(shared.n, 0) AS n_both
 FROM sizes a JOIN sizes b ON a.set_name < b.set_name
 LEFT JOIN shared ON shared.set_a = a.set_name AND shared.set_b = b.set_name
 """
+
+# The sets of all three folders stand in for the table of submissions, each under its folder and name together.
+SETS_AGAINST_THE_VOTE = f"""
+WITH written AS (
+    SELECT ['earlier', set_name] AS set_name, passenger_id, survived FROM submissions
+    UNION ALL SELECT ['runs', run_name], passenger_id, survived FROM ({PREDICTIONS_BY_RUN})
+    UNION ALL SELECT ['blends', blend], passenger_id, survived FROM ({BLENDED_SCORES}))
+FROM (
+    WITH submissions AS (FROM written), {_VOTES}
+    SELECT set_name[1] AS folder, set_name[2] AS set_name, n_rows, n_bad, n_unknown, n_missing, n_repeated, is_valid,
+           count(vote) AS n_voted, count(*) FILTER (vote <> majority_vote) AS n_against_majority,
+           count(*) FILTER (vote <> any_vote) AS n_against_any
+    FROM ({PREDICTION_SET_CHECKS}) LEFT JOIN votes USING (set_name) LEFT JOIN ({VOTE_TALLIES}) USING (passenger_id)
+    GROUP BY ALL)
+"""

@@ -12,16 +12,18 @@ from muster.features.derive import ID, LABEL
 from muster.features.sets import FINAL
 from muster.functions.values import predicted_class
 from muster.learning.examples import Examples
+from muster.learning.fits import Fit, Model
 from muster.learning.learner import Learner
 from muster.learning.scoring import score
 from muster.learning.store import load_model, save_model
-from muster.learning.training import Fit, Model, train
+from muster.learning.training import train
 from muster.operators import target_encoding as encoder
 from muster.operators.imputation import MedianFill
 from muster.operators.transform import ColumnTransform
 from muster.plans.encodings import with_saved_folds
 from muster.session import concurrently
-from muster.workspace import is_complete, materialize, spread, write_table
+from muster.sources.clustered import BUCKET, may_hold, write_clustered
+from muster.workspace import is_complete, materialize, spread
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Scorer:
     fill: MedianFill
     transform: ColumnTransform
     lookup: DataFrame
+    prior: float
     model: Model
 
     @classmethod
@@ -51,13 +54,16 @@ class Scorer:
         (model,) = train(examples, [Fit(learner, inputs)]).values()
 
         counts = encoder.group_counts(rows, FINAL.encodings, label=LABEL)
-        lookup = encoder.lookup_table(counts, FINAL.encodings, encoder.label_rate(rows, LABEL))
-        return cls(fill, transform, lookup, model)
+        (prior,) = rows.agg(F.avg(LABEL)).first()
+        return cls(fill, transform, encoder.lookup_table(counts, FINAL.encodings, F.lit(prior)), prior, model)
 
     def score(self, passengers: DataFrame) -> DataFrame:
-        """Each raw passenger's chance of survival and predicted class."""
-        keyed = derive.with_keys(passengers)
-        encoded = encoder.with_lookup_encodings(keyed, self.lookup, FINAL.encodings, row_id=ID)
+        """Each raw passenger's chance of survival and predicted class. A saved lookup is read only where needed."""
+        keyed, lookup = derive.with_keys(passengers), self.lookup
+        if BUCKET in lookup.columns:
+            keys = keyed.select(F.explode(F.array(*(e.key for e in FINAL.encodings))).alias("key_value"))
+            lookup = lookup.where(may_hold(keys, ["key_value"]))
+        encoded = encoder.with_lookup_encodings(keyed, lookup, FINAL.encodings, self.prior, row_id=ID)
         matrix = self.transform.apply(derive.with_row_features(self.fill.apply(encoded, row_id=ID)), row_id=ID)
         inputs = self.model.fit.inputs
         scores = score(Examples.of(matrix.select(ID, *inputs), inputs, row_id=ID, label=LABEL), {"proba": [self.model]})
@@ -70,7 +76,7 @@ class Scorer:
             spark,
             lambda: self.fill.save(f"{path}/medians"),
             lambda: self.transform.save(f"{path}/transform"),
-            lambda: write_table(self.lookup, f"{path}/lookup"),
+            lambda: write_clustered(self.lookup, ["key_value"], f"{path}/lookup"),
         )
         save_model(spark, self.model, f"{path}/model")
 
@@ -80,11 +86,12 @@ class Scorer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:
-        parts = concurrently(
+        lookup = spark.read.parquet(f"{path}/lookup")
+        fill, transform, prior, model = concurrently(
             spark,
             lambda: MedianFill.load(spark, f"{path}/medians", derive.FALLBACK_FILL),
             lambda: ColumnTransform.load(spark, f"{path}/transform"),
-            lambda: spark.read.parquet(f"{path}/lookup"),
+            lambda: lookup.first().prior,
             lambda: load_model(spark, f"{path}/model"),
         )
-        return cls(*parts)
+        return cls(fill, transform, lookup, prior, model)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from muster.functions.values import predicted_class, rows_of
+from muster.operators.lookups import Dimension
 from muster.sources.tables import SCHEMAS, nan_as_null, unlabelled_rows
-from muster.workspace import Output, replacing_writer, small_table
+from muster.workspace import Output, is_complete, replacing_writer, small_table
 
 # What the columns are called in the header of a CSV file.
 CSV_NAMES = {
@@ -30,30 +31,42 @@ CSV_NAMES = {
 }
 PREDICTION_HEADER = (CSV_NAMES["passenger_id"], CSV_NAMES["survived"])
 
-# If no prediction set has more rows than this, each is written as a single file.
-SINGLE_FILE_ROWS = 20_000
+# With this Spark setting true, each prediction set is written as one file, by one task.
+SINGLE_FILE_SETTING = "spark.muster.predictions.singleFile"
 
+# The table beside the sets that holds the names which their folders cannot spell. Readers of the CSV files skip it.
+_NAMES = "_set_names"
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV with the columns of ``table`` in order. Another header or a malformed line is an error."""
+
+def read_csv_table(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV with the columns of ``table`` in order. Another header or a malformed line is an error.
+
+    ``multi_line`` allows line breaks inside quotes. Without it, several tasks can share one large file.
+    """
     schema = StructType.fromDDL(SCHEMAS[table])
     as_written = StructType([StructField(CSV_NAMES.get(field.name, field.name), field.dataType) for field in schema])
     reader = spark.read.schema(as_written).options(header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    return nan_as_null(reader.csv(path).toDF(*schema.names))
+    return nan_as_null(reader.csv(path, multiLine=multi_line).toDF(*schema.names))
+
+
+def write_csv_table(rows: DataFrame, path: str) -> None:
+    """Write a table as ``read_csv_table`` reads it, with all padding kept. Empty text reads back as missing."""
+    writer = replacing_writer(rows.withColumnsRenamed(CSV_NAMES), path)
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def set_folder(set_name: Column) -> Column:
     """A set's folder: its name if every file system can hold that, else a plain stem plus a digest of the name."""
     stem = F.substring(F.regexp_replace(set_name, "[^A-Za-z0-9_-]", "_"), 1, 100)
-    is_plain = (stem == set_name) & (set_name != "")
+    is_plain = (stem == set_name) & ~set_name.isin("", "__HIVE_DEFAULT_PARTITION__")
     return F.when(is_plain, set_name).otherwise(F.concat(stem, F.lit("."), F.md5(set_name)))
 
 
 def write_prediction_files(predictions: DataFrame, output: Output, *, keep_other_sets: bool = False) -> DataFrame:
     """Write rows of ``set_name``, ``passenger_id`` and ``survived`` to ``predictions/set=<name>/*.csv``.
 
-    Large sets are written in several parts, each with the header. Also writes and returns ``prediction_summary``:
-    the folder, size, positive count and positive rate of each set written now.
+    A set has as many files as tasks wrote it, each with the header, unless ``SINGLE_FILE_SETTING`` is on. Also writes
+    and returns ``prediction_summary``: the folder, size, positive count and positive rate of each set written now.
     """
     folder = set_folder(F.col("set_name"))
     sizes = predictions.groupBy("set_name").agg(
@@ -64,11 +77,14 @@ def write_prediction_files(predictions: DataFrame, output: Output, *, keep_other
     summary = output.table("prediction_summary", sizes.withColumn("folder", F.concat(F.lit("set="), folder)))
 
     files = predictions.select("passenger_id", F.col("survived").cast("int"), folder).toDF(*PREDICTION_HEADER, "set")
-    if summary.where(F.col("n_passengers") > SINGLE_FILE_ROWS).isEmpty():
+    if files.sparkSession.conf.get(SINGLE_FILE_SETTING, "false").lower() == "true":
         files = files.repartition("set")
     path = output.path("predictions")
     writer = replacing_writer(files, path).option("partitionOverwriteMode", "dynamic" if keep_other_sets else "static")
     writer.partitionBy("set").csv(path, header=True)
+    renamed = summary.select(folder.alias("set"), "set_name").where("set != set_name")
+    if not renamed.isEmpty():
+        replacing_writer(renamed, f"{path}/{_NAMES}").mode("append").parquet(f"{path}/{_NAMES}")
     return summary
 
 
@@ -98,6 +114,10 @@ def publish_nothing(spark: SparkSession, output: Output) -> None:
 
 
 def read_prediction_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of written prediction sets in the layout of the ``submissions`` table."""
+    """Read a folder of written prediction sets in the layout of the ``submissions`` table, under their exact names."""
     files = spark.read.schema("PassengerId bigint, Survived int, set string").csv(path, header=True)
-    return files.select("set", *PREDICTION_HEADER).toDF("set_name", "passenger_id", "survived")
+    name = F.col("set")
+    if is_complete(spark, f"{path}/{_NAMES}"):
+        names = Dimension.of(spark.read.parquet(f"{path}/{_NAMES}/part-*").distinct())
+        files, name = names.attach(files, ["set"], row_id="PassengerId"), F.coalesce("set_name", "set")
+    return files.select(name, *PREDICTION_HEADER).toDF("set_name", "passenger_id", "survived")

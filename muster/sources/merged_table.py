@@ -2,14 +2,16 @@
 
 Each batch is written to a folder of its own, which counts only once it is complete, so repeating a batch never
 doubles it. Reading merges the latest snapshot with the batches after it. An upsert therefore costs as much as
-the batch, not the table. Folders that a snapshot has superseded are no longer read; expiring them is left to
-the storage's retention rules.
+the batch, not the table, and so does a lookup of some keys if the table is clustered by them.
+
+Folders that this run wrote are removed once two snapshots have superseded them. Those of earlier runs are no longer
+read then either, and are left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from muster.operators.ordering import latest
-from muster.workspace import child_names, is_complete, small_table, write_table
+from muster.sources.clustered import BUCKET, may_hold, write_clustered
+from muster.workspace import child_names, exists, is_complete, remove_own_folder, small_table, write_table
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -41,24 +44,35 @@ def append_only(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MergedTable:
-    """The table at ``path``. ``merge`` reduces the rows of any number of batches to one per key."""
+    """The table at ``path``. ``merge`` reduces the rows of any number of batches to one per key.
+
+    ``cluster_by`` names the columns that ``read(only=...)`` will be given.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     merge: Merge = append_only
+    cluster_by: Sequence[str] = ()
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
+    _own_folders: set[str] = field(default_factory=set, init=False)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add ``rows`` as batch number ``batch``, unless it is already in the table, and return the stored batch."""
         stored = self._write_once(rows, batch, "batch")
         if len(self._folders()) > self.batches_per_snapshot:
-            self.snapshot(batch)
+            self.replace(self.read(before=batch + 1), batch)
         return stored
 
-    def snapshot(self, batch: int) -> DataFrame:
-        """Store the table as of ``batch``, with one row per key, and return it."""
-        return self._write_once(self.read(before=batch + 1), batch, "snapshot")
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` as a snapshot of the whole table after ``batch``, unless there is one, and return it."""
+        stored = self._write_once(rows, batch, "snapshot")
+        # A repeat of this batch still needs the table as it was before.
+        needed = {*self._folders(before=batch), self._folder(batch, "batch"), *self._folders()}
+        for folder in self._own_folders - needed:
+            remove_own_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+        return stored
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was ``before`` a batch. ``only`` limits it to the key values listed there."""
@@ -66,7 +80,12 @@ class MergedTable:
         if not folders:
             return self.merge(small_table(self.spark, [], self.schema))
         rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.merge(rows if only is None else rows.join(only, only.columns, "left_semi"))
+        if only is None:
+            return self.merge(rows)
+        if self.cluster_by:
+            with_buckets = self.spark.read.schema(StructType(list(rows.schema)).add(BUCKET, "integer"))
+            rows = with_buckets.parquet(*folders).where(may_hold(only, self.cluster_by)).drop(BUCKET)
+        return self.merge(rows.join(only, only.columns, "left_semi"))
 
     def next_batch(self) -> int:
         return max(self._entries(), default=(-1,))[0] + 1
@@ -77,7 +96,12 @@ class MergedTable:
     def _write_once(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
         folder = self._folder(batch, kind)
         if not is_complete(self.spark, folder):
-            write_table(rows, folder)
+            if not exists(self.spark, folder):
+                self._own_folders.add(folder)
+            if self.cluster_by:
+                write_clustered(rows, self.cluster_by, folder)
+            else:
+                write_table(rows, folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _entries(self) -> list[tuple[int, str]]:

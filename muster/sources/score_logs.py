@@ -33,10 +33,10 @@ def average_over_seeds(scores: DataFrame) -> DataFrame:
 
 def read_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed-averaged test scores of all stored runs."""
-    return average_over_seeds(current_scores(read_table(spark, data_dir, "test_scores")))
+    return average_over_seeds(current_scores(read_table(spark, data_dir, "test_scores", required=["proba"])))
 
 
 def read_heldout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored held-out score once, with the columns of its labelled passenger."""
-    scores = read_table(spark, data_dir, "heldout_scores").where(F.col("proba").isNotNull()).distinct()
+    scores = read_table(spark, data_dir, "heldout_scores", required=["proba"]).distinct()
     return scores.join(read_table(spark, data_dir, "passengers_train"), "passenger_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,13 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """The rows of a table that have a value in all ``required`` columns."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # Only a test of the column as stored reaches the scan, so nulls go before NaN is turned into null.
+    for column in required:
+        rows = rows.where(F.col(column).isNotNull())
+    return nan_as_null(rows.dropna(subset=list(required)) if required else rows)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keep passengers and their survival rates current while files and corrections arrive.
 
 A line counts however late it is, so no watermark could ever expire the state. The state therefore lives in
-stored tables, which readers can query too, and not in the executors' state store.
+stored tables, which readers can query too, and not in the executors' state store. They are clustered by key, so a
+batch reads only the row groups that it touches.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from muster.features.derive import ID, LABEL
 from muster.operators.ordering import latest
-from muster.sources.deliveries import LINE_KEY, VERSION, accepted_lines, judge_lines, rejected_lines
+from muster.plans.ingest import quarantine_new_lines, quarantine_table
+from muster.sources.deliveries import VERSION, accepted_lines, judge_lines
 from muster.sources.merged_table import MergedTable, counts_add_up, newest_wins
 from muster.sources.tables import stream_table
 from muster.streaming.runner import drain
@@ -38,9 +40,7 @@ def stream_passenger_deliveries(
     quarantine = quarantine_table(spark, output)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        rejected = rejected_lines(lines.persist()).distinct()
-        known = quarantine.read(before=batch, only=rejected.select(*LINE_KEY))
-        quarantine.upsert(rejected.join(known, list(LINE_KEY), "left_anti"), batch)
+        quarantine_new_lines(quarantine, lines.persist(), batch)
         passengers.upsert(passengers.merge(accepted_lines(lines)), batch)
         lines.unpersist()
 
@@ -48,15 +48,10 @@ def stream_passenger_deliveries(
     return passengers.read()
 
 
-def quarantine_table(spark: SparkSession, output: Output) -> MergedTable:
-    schema = "file_name string, line_no bigint, labelled boolean, line_text string, reason string"
-    return MergedTable(spark, output.path("quarantine"), schema)
-
-
 def stream_survival_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the counts behind the survival rates by sex and class in ``rates``, and return the rates.
+    """Keep the survival rates by sex and class current in ``rates``, whose newest snapshot is returned.
 
     A correction takes back what the passenger's older version added.
     """
@@ -64,9 +59,9 @@ def stream_survival_rates(
     segment = ["sex", "pclass"]
     lines = stream_table(spark, data_dir, "manifest_lines", files_per_batch).where("labelled")
     accepted = accepted_lines(_judged(lines)).select(ID, *segment, LABEL, *VERSION)
-    passengers = MergedTable(spark, output.path("passengers"), accepted.schema, newest_wins([ID], VERSION))
-    schema = "sex string, pclass int, n_passengers bigint, n_survived bigint"
-    rates = MergedTable(spark, output.path("rates"), schema, counts_add_up(segment))
+    passengers = MergedTable(spark, output.path("passengers"), accepted.schema, newest_wins([ID], VERSION), [ID])
+    schema = "sex string, pclass int, n_passengers bigint, n_survived bigint, rate double"
+    rates = MergedTable(spark, output.path("rates"), schema)
 
     def contribution(versions: DataFrame, sign: int) -> DataFrame:
         return versions.selectExpr(*segment, f"{sign}L AS n_passengers", f"{sign}L * {LABEL} AS n_survived")
@@ -75,7 +70,9 @@ def stream_survival_rates(
         arrived = passengers.upsert(passengers.merge(arrivals), batch)
         before = passengers.read(before=batch, only=arrived.select(ID))
         after = latest(before.unionByName(arrived), [ID], VERSION)
-        rates.upsert(rates.merge(contribution(after, 1).union(contribution(before, -1))), batch)
+        changes = contribution(after, 1).union(contribution(before, -1))
+        counts = counts_add_up(segment)(rates.read(before=batch).drop("rate").union(changes)).where("n_passengers > 0")
+        rates.replace(counts.withColumn("rate", F.col("n_survived") / F.col("n_passengers")), batch)
 
     drain(accepted, output, handle)
-    return rates.read().where("n_passengers > 0").withColumn("rate", F.col("n_survived") / F.col("n_passengers"))
+    return rates.read()

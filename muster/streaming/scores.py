@@ -74,7 +74,7 @@ def stream_seed_average(
     """Keep each run's seed-averaged ``predictions`` current. A batch recomputes only the passengers it touches."""
     output = Output.of(spark, output_dir, "average-stream")
     log = stream_table(spark, data_dir, "test_scores", files_per_batch)
-    scores = MergedTable(spark, output.path("scores"), log.schema, newest_wins(SCORE_KEY, SCORE_VERSION))
+    scores = MergedTable(spark, output.path("scores"), log.schema, newest_wins(SCORE_KEY, SCORE_VERSION), RUN_KEY)
     schema = average_over_seeds(log).schema.add("batch", "long")
     predictions = MergedTable(spark, output.path("predictions"), schema, newest_wins(RUN_KEY, ["batch"]))
 

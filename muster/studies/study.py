@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import product
 from operator import or_
@@ -17,10 +18,12 @@ from muster.features.derive import ID
 from muster.features.matrix import build_examples
 from muster.features.sets import FeatureSet
 from muster.functions.values import predicted_class
-from muster.learning.catalog import CATALOG, STACK_MODELS, Catalog
+from muster.learning.catalog import CATALOG, STACK_MODELS, Catalog, with_max_rows
 from muster.learning.examples import Examples
+from muster.learning.scoring import Validation
 from muster.learning.stacking import Stack, StackRuns
-from muster.settings import COMPARED_DECIMALS, FULL_SEEDS, QUICK_SEEDS
+from muster.operators.folds import fold_column
+from muster.settings import COMPARED_DECIMALS, FOLDS, FULL_SEEDS, QUICK_SEEDS
 from muster.sources.csv_files import publish_nothing, publish_sets
 from muster.sources.tables import read_passengers, unlabelled_rows
 from muster.workspace import Output, small_table
@@ -28,11 +31,18 @@ from muster.workspace import Output, small_table
 
 @dataclass(frozen=True)
 class Protocol:
-    """The model settings and seed lists that a study runs with."""
+    """The model settings, seed lists and number of folds that a study runs with.
+
+    ``max_rows`` bounds the labelled rows that one fit of a tree model learns from. A study has hundreds to thousands
+    of such fits, each on rows of its own, and they cost in proportion to it; raise it with the size of the cluster.
+    The other models learn from all rows, and accuracy is always measured on all rows.
+    """
 
     catalog: Catalog = field(default_factory=lambda: CATALOG)
     quick_seeds: tuple[int, ...] = QUICK_SEEDS
     full_seeds: tuple[int, ...] = FULL_SEEDS
+    folds: int = FOLDS
+    max_rows: int = 2_000
 
 
 PROTOCOL = Protocol()
@@ -40,14 +50,30 @@ PROTOCOL = Protocol()
 
 @dataclass(frozen=True)
 class Variant:
-    """One way to build the stack: its inputs, and its base models and combiner by their names in the catalog."""
+    """One way to build the stack: its inputs, and its base models and combiner by their names in the catalog.
+
+    If ``nested``, the encodings are redone for every seed and fold, without the labels of that fold.
+    """
 
     features: FeatureSet
     models: tuple[str, ...] = STACK_MODELS
     combiner: str = "meta_c005"
+    nested: bool = False
 
     def with_model(self, name: str) -> Variant:
-        return Variant(self.features, (*self.models, name), self.combiner)
+        return replace(self, models=(*self.models, name))
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """What the base models read, as ``fold_fits`` takes it."""
+        if not self.nested:
+            return self.features.inputs
+        return (*self.features.features, *(encoding.nested_name for encoding in self.features.encodings))
+
+    def needed(self, seeds: Sequence[int], folds: int) -> FeatureSet:
+        """Everything that the matrix must hold for this variant."""
+        cases = product(self.features.encodings, seeds, range(folds)) if self.nested else ()
+        return self.features.plus(*(replace(e, split=fold_column(seed), hidden_fold=fold) for e, seed, fold in cases))
 
 
 @dataclass(frozen=True)
@@ -86,19 +112,24 @@ class Study:
         self.examples = examples
         self.protocol = protocol
         self.spark = examples.frame.sparkSession
-        self._runs = StackRuns(examples, counted="dataset = 'train'")
+        self._runs = StackRuns(examples, counted="dataset = 'train'", folds=protocol.folds)
 
     @classmethod
     def prepare(cls, spark: SparkSession, data_dir: str, variants: Iterable[Variant], protocol: Protocol) -> Study:
         """Build a matrix with every input that any of ``variants`` needs, and the folds of every seed."""
-        features = reduce(or_, (variant.features for variant in variants))
-        seeds = [*protocol.quick_seeds, *protocol.full_seeds]
-        return cls(build_examples(read_passengers(spark, data_dir), features, seeds), protocol)
+        return cls.of_passengers(read_passengers(spark, data_dir), variants, protocol)
+
+    @classmethod
+    def of_passengers(cls, passengers: DataFrame, variants: Iterable[Variant], protocol: Protocol) -> Study:
+        """Like ``prepare``, for any stacked train and test rows."""
+        seeds = list(dict.fromkeys([*protocol.quick_seeds, *protocol.full_seeds]))
+        features = reduce(or_, (variant.needed(seeds, protocol.folds) for variant in variants))
+        return cls(build_examples(passengers, features, seeds, protocol.folds), protocol)
 
     def stack(self, variant: Variant) -> Stack:
-        catalog = self.protocol.catalog
+        catalog = with_max_rows(self.protocol.catalog, self.protocol.max_rows)
         base = tuple(catalog[name] for name in variant.models)
-        return Stack(variant.features.inputs, base, catalog[variant.combiner])
+        return Stack(variant.inputs, base, catalog[variant.combiner])
 
     def train(self, *plans: tuple[Iterable[Variant], Sequence[int]]) -> None:
         """Train some variants under some seeds. Plans that are given together share their passes over the rows."""
@@ -109,11 +140,15 @@ class Study:
         self.train((variants.values(), seeds))
         outcomes = {}
         for name, variant in variants.items():
-            validations = {seed: self._runs.validation(self.stack(variant), seed) for seed in seeds}
+            validations = {seed: self.validation(variant, seed) for seed in seeds}
             accuracies = {seed: validation.mean for seed, validation in validations.items()}
             outcomes[name] = Outcome(variant, accuracies, sum(validations[seeds[0]].sizes))
         return outcomes
 
+    def validation(self, variant: Variant, seed: int) -> Validation:
+        """The combiner's result on each fold of a run that has been trained."""
+        return self._runs.validation(self.stack(variant), seed)
+
     def scan(self, variants: Mapping[Any, Variant]) -> dict[Any, Outcome]:
         return self.run(variants, self.protocol.quick_seeds)
 
@@ -122,8 +157,12 @@ class Study:
 
     def scores(self, outcomes: Mapping[str, Outcome]) -> DataFrame:
         """Every passenger with a column per named outcome: the mean score over its seeds."""
-        runs = {name: (self.stack(outcome.variant), list(outcome.accuracies)) for name, outcome in outcomes.items()}
-        return self._runs.mean_scores(runs, ["dataset", ID])
+        return self.mean_scores({name: (o.variant, list(o.accuracies)) for name, o in outcomes.items()})
+
+    def mean_scores(self, runs: Mapping[str, tuple[Variant, Sequence[int]]]) -> DataFrame:
+        """Every passenger with a column per named pair of a trained variant and some of its seeds."""
+        stacks = {name: (self.stack(variant), seeds) for name, (variant, seeds) in runs.items()}
+        return self._runs.mean_scores(stacks, ["dataset", ID])
 
     def positives(self, outcomes: Mapping[str, Outcome]) -> dict[str, int]:
         """How many test passengers each outcome predicts to survive."""
@@ -137,6 +176,22 @@ class Study:
             publish_nothing(self.spark, output)
 
 
+def digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()
+
+
+def signatures(spark: SparkSession, data_dir: str, variants: Mapping[str, Variant], protocol: Protocol) -> dict:
+    """A digest per variant of everything that its result depends on: the passengers, the settings and the seeds."""
+    passengers = read_passengers(spark, data_dir)
+    content = tuple(passengers.agg(F.count("*"), F.bit_xor(F.xxhash64(F.struct("*").cast("string")))).first())
+
+    def signature(variant: Variant) -> str:
+        learners = [protocol.catalog[name] for name in (*variant.models, variant.combiner)]
+        return digest((content, variant, learners, protocol.full_seeds, protocol.folds, protocol.max_rows))
+
+    return {name: signature(variant) for name, variant in variants.items()}
+
+
 def count_positives(scores: DataFrame, columns: Iterable[str]) -> dict[str, int]:
     counts = [F.count_if(predicted_class(F.col(name)) == 1).alias(name) for name in columns]
     return unlabelled_rows(scores).agg(*counts).first().asDict()

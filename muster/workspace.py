@@ -98,8 +98,13 @@ def briefly_materialized(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield stored
     finally:
-        file_system, location = _file_system(frame.sparkSession, own_path)
-        file_system.delete(location, True)
+        remove_own_folder(frame.sparkSession, own_path)
+
+
+def remove_own_folder(spark: SparkSession, own_path: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    file_system, location = _file_system(spark, own_path)
+    file_system.delete(location, True)
 
 
 def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:

@@ -7,6 +7,7 @@ from muster.learning.catalog import CATALOG
 from muster.learning.trees import Boosting, Forest
 from muster.operators import lookups
 from muster.session import build_session
+from muster.studies.study import Protocol
 from tests.awkward_tables import write_awkward_tables
 from tests.support import run_sql
 
@@ -66,7 +67,12 @@ def light_catalog():
 
     def lighter(learner):
         if isinstance(learner, Boosting):
-            return replace(learner, trees=learner.trees // 20, rate=min(0.3, 20 * learner.rate), stages=1)
-        return replace(learner, trees=10, stages=1) if isinstance(learner, Forest) else learner
+            return replace(learner, trees=learner.trees // 20, rate=min(0.3, 20 * learner.rate))
+        return replace(learner, trees=10) if isinstance(learner, Forest) else learner
 
     return {name: lighter(learner) for name, learner in CATALOG.items()}
+
+
+@pytest.fixture(scope="session")
+def protocol(light_catalog):
+    return Protocol(light_catalog, quick_seeds=(42,), full_seeds=(42, 7))

@@ -76,6 +76,13 @@ def written_sets(output_dir) -> dict[str, dict[int, int]]:
     return sets
 
 
+def assert_calibrated_by_sex(data_dir, scores: pd.DataFrame) -> None:
+    """The test passengers' mean ``proba`` for each usual sex must be near that sex's survival rate in training."""
+    train, test = (read_input(data_dir, f"passengers_{name}").to_pandas() for name in ("train", "test"))
+    gaps = test.merge(scores, on="passenger_id").groupby("sex").proba.mean() - train.groupby("sex").survived.mean()
+    assert (gaps[["male", "female"]].abs() < 0.1).all()
+
+
 def area_under_roc(labels, scores) -> float:
     """The share of all pairs of a positive and a negative that the positive wins, by comparing every pair."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)

@@ -67,6 +67,7 @@ JOBS_AND_SQL = {
     predictions.hard_votes: predictions_sql.VOTE_TALLIES,
     predictions.baseline_disagreement: predictions_sql.DISAGREEMENT_WITH_BASELINE,
     predictions.prediction_set_agreement: predictions_sql.AGREEMENT_BETWEEN_SETS,
+    predictions.vote_prediction_folders: predictions_sql.SETS_AGAINST_THE_VOTE,
     ledger.experiment_ledger: ledger_sql.EXPERIMENT_RESULTS,
     ledger.scan_confirm_decisions: ledger_sql.TWO_PHASE_DECISIONS,
     ledger.best_experiments_per_study: ledger_sql.BEST_EXPERIMENTS,

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from functools import cache
 from itertools import permutations
 
 import numpy as np
@@ -11,18 +12,20 @@ from pyspark import TaskContext
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-from muster.learning import stacking, training
+from muster.learning import linear, stacking, training
 from muster.learning.catalog import CATALOG
 from muster.learning.comparison import Comparison
-from muster.learning.examples import INPUTS, Examples, split_candidates
-from muster.learning.explanation import shapley_values, shuffled_ranking
-from muster.learning.growth import Grid, Limits
-from muster.learning.learner import Block, logit
+from muster.learning.examples import INPUTS, Examples
+from muster.learning.explanation import shuffled_ranking
+from muster.learning.fits import Fit, fold_fits
+from muster.learning.growth import NO_CUT, to_bins
+from muster.learning.learner import Block
 from muster.learning.linear import KernelMachine, Logistic
 from muster.learning.scoring import score
+from muster.learning.shapley import shapley_values
 from muster.learning.stacking import Stack, StackRuns
 from muster.learning.store import load_model, save_model
-from muster.learning.training import Fit, fold_fits, train
+from muster.learning.training import train
 from muster.learning.trees import Boosting, Forest
 from muster.workspace import materialize
 from tests.support import area_under_roc, logistic_by_majorising, to_pandas
@@ -107,6 +110,31 @@ def test_kernel_machine_is_calibrated_and_finds_what_a_line_cannot(examples, mod
     assert bands.to_numpy() == pytest.approx(np.sort(scores.kernel).reshape(5, -1).mean(axis=1), abs=0.05)
 
 
+def test_the_seed_draws_the_kernel_landmarks_from_the_labelled_rows(examples, models, rows):
+    (other,) = train(examples, [Fit(LEARNERS["kernel"], NAMES, seed=7)]).values()
+    scores = chances(examples, {"usual": models["kernel"], "other": other})
+    assert (scores.usual != scores.other).all() and scores.corr().iloc[0, 1] > 0.95
+    assert np.isin(other.steps[0]["drawn"][0], rows.a[:3000]).sum() == 128
+
+
+def test_an_unconverged_model_is_an_error(examples, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        train(examples, [Fit(Logistic(), NAMES)])
+
+
+def test_a_table_too_large_to_cache_takes_no_further_waves_and_no_join(examples, monkeypatch):
+    waves, run_wave = [], StackRuns._run_wave
+    monkeypatch.setattr(training, "CACHE_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(stacking, "RUNS_PER_WAVE", 8)
+    monkeypatch.setattr(StackRuns, "_run_wave", lambda runs, wave: waves.append(len(wave)) or run_wave(runs, wave))
+    stacks = {f"c{no}": (Stack(("a",), (Logistic(),), Logistic(no)), [42]) for no in range(1, 13)}
+    runs = StackRuns(examples)
+    runs.run((stack, 42) for stack, _ in stacks.values())
+    assert waves == [6, 6]
+    assert "Join" not in runs.mean_scores(stacks, ["id"])._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_models_do_not_depend_on_partitions_merge_levels_or_companions(spark, rows, examples, models):
     fits = [fit for model in models.values() for fit in (*fold_fits(model.fit.learner, NAMES, 7, "fold_42"), model.fit)]
     again = train(as_examples(spark, rows[::-1], partitions=11), fits, fan_in=2)
@@ -135,15 +163,15 @@ def test_training_survives_failed_tasks_and_needs_no_cache(examples, models, mon
     assert model.importances() == pytest.approx(models["logistic"].importances())
 
 
-@pytest.mark.parametrize("name", LEARNERS)
+@pytest.mark.parametrize("name", ["logistic", "kernel"])
 def test_learners_cope_with_the_sums_of_trillions_of_rows(rows, models, name):
     learner, labelled = LEARNERS[name], rows[:3000]
     x = labelled[list(NAMES)].to_numpy().T
-    block = Block(labelled.id.to_numpy(), x, labelled.truth.to_numpy(float), np.ones((1, 3000), bool))
+    block = Block(x, labelled.truth.to_numpy(float), np.ones((1, 3000), bool))
     steps = [models[name].steps[0]]
     while not learner.is_done(steps):
-        sums = learner.measure(steps, [42], block)
-        steps.append(learner.advance(steps, [42], {key: value * 1e9 for key, value in sums.items()}))
+        sums = learner.measure(steps, block)
+        steps.append(learner.advance(steps, {key: value * 1e9 for key, value in sums.items()}))
     huge, usual = (predict(model, rows[list(NAMES)]) for model in (replace(models[name], steps=steps), models[name]))
     assert unseen_accuracy(rows, huge) == pytest.approx(unseen_accuracy(rows, usual), abs=0.03)
 
@@ -174,7 +202,7 @@ def test_saved_models_score_exactly_as_before(spark, examples, models, tmp_path)
 def test_stack_equals_a_fold_by_fold_computation_also_in_a_later_wave(examples, rows, monkeypatch):
     stack = Stack(("a", "b", "flag"), (Logistic(1.0), Logistic(0.001)), Logistic(0.05))
     other = replace(stack, inputs=("noise",))
-    monkeypatch.setattr(stacking, "MOST_RUNS_PER_WAVE", 1)
+    monkeypatch.setattr(stacking, "RUNS_PER_WAVE", 1)
     runs = StackRuns(examples)
     runs.run([(other, 42), (stack, 42)])
     both = runs.mean_scores({"other": (other, [42]), "p": (stack, [42])}, ["id"])
@@ -195,17 +223,39 @@ def test_stack_equals_a_fold_by_fold_computation_also_in_a_later_wave(examples,
     assert runs.validation(stack, 42).accuracies == pytest.approx([is_right[fold == no].mean() for no in range(5)])
 
 
-def test_shapley_values_equal_the_mean_over_all_orders(examples, models, rows):
-    model, background = models["boosting"], rows[list(NAMES)][:3000]
-    found = to_pandas(shapley_values(examples, model)).set_index("id")
-    assert len(found) == 3000
-    for row_id in (0, 1, 2):
-        expected = dict.fromkeys(NAMES, 0.0)
-        for order in permutations(NAMES):
-            known = [background.assign(**background.loc[row_id, list(order[:size])]) for size in range(len(NAMES) + 1)]
-            for name, gain in zip(order, np.diff([logit(predict(model, table)).mean() for table in known])):
-                expected[name] += gain / math.factorial(len(NAMES))
-        assert found.loc[row_id].to_dict() == pytest.approx(expected, abs=1e-5)
+def expected_output(trees, tree, background, row, known, leaf=0, first_split=0):
+    """One tree's output by recursion: a split on an input that is not ``known`` averages over the background rows."""
+    for split in range(first_split, trees["cut"].shape[1]):
+        number, cut = trees["input"][tree, split], trees["cut"][tree, split]
+        if trees["leaf"][tree, split] == leaf and cut < NO_CUT:
+            above = background[number] > cut
+            share = float(row[number] > cut) if number in known else above.mean()
+            lower = expected_output(trees, tree, background[:, ~above], row, known, leaf, split + 1)
+            upper = expected_output(trees, tree, background[:, above], row, known, split + 1, split + 1)
+            return (1 - share) * lower + share * upper
+    return float(trees["values"][tree, leaf])
+
+
+@pytest.mark.parametrize("learner", [Boosting(trees=6, leaves=20, rate=0.3, max_rows=999), Forest(trees=4, depth=6)])
+def test_shapley_values_equal_the_mean_over_all_orders(examples, rows, learner):
+    (model,) = train(examples, [Fit(learner, NAMES)]).values()
+    found = to_pandas(shapley_values(examples, model)).set_index("id").sort_index()
+    assert list(found.base_value + found.contributions.map(sum)) == pytest.approx(list(found.model_output))
+    assert list(found.proba) == pytest.approx(list(predict(model, rows[list(NAMES)])))
+    assert found.base_value[0] == pytest.approx(found.model_output[:3000].mean())
+    (trees,) = model.steps
+    bins = to_bins(rows[list(NAMES)].to_numpy().T, trees["cuts"])
+
+    @cache
+    def worth(row_id, known):
+        return sum(expected_output(trees, no, bins[:, :3000], bins[:, row_id], known) for no in range(learner.trees))
+
+    for row_id in (0, 1, 4000):
+        expected = np.zeros(len(NAMES))
+        for order in permutations(range(len(NAMES))):
+            gains = np.diff([worth(row_id, frozenset(order[:size])) for size in range(len(NAMES) + 1)])
+            expected[list(order)] += gains / math.factorial(len(NAMES))
+        assert found.contributions[row_id] == pytest.approx(expected, abs=1e-9)
 
 
 def test_shuffling_costs_what_random_permutations_cost(examples, models, rows):
@@ -221,47 +271,3 @@ def test_shuffling_costs_what_random_permutations_cost(examples, models, rows):
         shuffled = [accuracy(labelled.assign(**{row.feature: column})) for column in columns]
         assert (row.n_scored, row.base_accuracy) == (3000, pytest.approx(accuracy(labelled)))
         assert row.shuffled_accuracy == pytest.approx(np.mean(shuffled), abs=0.025)
-
-
-def test_split_candidates_are_quantiles_and_the_sides_of_frequent_values(spark, rows):
-    cuts = split_candidates(as_examples(spark, rows.assign(flag=1.0 * (rows.id > 5), noise=3.0)), NAMES)
-    assert [(rows.a[:3000] <= cut).mean() for cut in cuts["a"]] == pytest.approx(np.arange(1, 32) / 32, abs=1e-3)
-    assert len(cuts["flag"]) == 1 and 0 < cuts["flag"][0] < 1 and cuts["noise"] == []
-
-
-def grow_recursively(cells, stats, limits, depth, values):
-    """Greedy growth the plain way, one node at a time."""
-    pull, weight, rows = stats[:, cells].sum(axis=1)
-    options = []
-    for cut in range(stats.shape[1].bit_length() - 1):
-        sides = [cells[(cells >> cut) & 1 == answer] for answer in (0, 1)]
-        sums = [stats[:, side].sum(axis=1) for side in sides]
-        if depth and rows >= limits.min_split and min(side[2] for side in sums) >= limits.min_leaf:
-            options.append((sum(limits.merit(*side[:2]) for side in sums) - limits.merit(pull, weight), sides))
-    gain, sides = max(options, key=lambda option: option[0], default=(0, []))
-    values[cells] = limits.value(pull, weight)
-    return gain + sum(grow_recursively(side, stats, limits, depth - 1, values) for side in sides) if gain > 0 else 0
-
-
-def random_tables(n_cuts):
-    random = np.random.default_rng(n_cuts)
-    rows = random.poisson(2, (3, 1 << n_cuts))
-    return np.array([rows * random.normal(size=rows.shape), rows * random.uniform(0.1, 0.25, rows.shape), rows])
-
-
-@pytest.mark.parametrize("limits", [Limits(3), Limits(7, min_split=10), Limits(4, min_leaf=20, l1=0.5, l2=2.0)])
-@pytest.mark.parametrize("n_cuts", [7, 8])
-def test_trees_grown_on_a_grid_equal_trees_grown_node_by_node(n_cuts, limits):
-    stats = random_tables(n_cuts)
-    values, gains = Grid(n_cuts).grow(stats, limits, lambda possible: possible)
-    for tree in range(stats.shape[1]):
-        expected = np.zeros(1 << n_cuts)
-        gain = grow_recursively(np.arange(1 << n_cuts), stats[:, tree], limits, limits.depth, expected)
-        assert values[tree] == pytest.approx(expected, abs=1e-4) and gains[tree].sum() == pytest.approx(gain, rel=1e-4)
-
-
-@pytest.mark.parametrize("leaves", [9, 31, 33])
-def test_a_leaf_limit_is_met_exactly(leaves):
-    limits = Limits(math.ceil(math.log2(leaves)), leaves)
-    values, _ = Grid(10).grow(random_tables(10), limits, lambda possible: possible)
-    assert [len(np.unique(tree)) for tree in values] == [leaves] * 3

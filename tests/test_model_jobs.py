@@ -8,11 +8,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from muster.features import sets
-from muster.learning import tuning
+from muster.learning import grouped, tuning
 from muster.learning.catalog import BASE_MODELS
 from muster.plans import end_to_end, evaluation, evaluation_sql, features, features_sql, models
+from muster.plans.saved_models import score_passengers
 from muster.settings import FULL_SEEDS
-from tests.support import area_under_roc, logistic_by_majorising, run_sql, to_pandas, written_sets
+from muster.sources.tables import read_table
+from muster.streaming import results_sql
+from tests.support import (
+    area_under_roc,
+    assert_calibrated_by_sex,
+    logistic_by_majorising,
+    read_input,
+    run_sql,
+    to_pandas,
+    write_part,
+    write_rows,
+    written_sets,
+)
 
 SEX_FEATURES = {"sex", "title", "pclass_sex"}
 INPUTS = list(sets.WIDE.features)
@@ -80,13 +93,39 @@ def test_logistic_probabilities_are_the_unique_minimum(spark, sample_dir, logist
     assert found == pytest.approx(logistic, abs=1e-7)
 
 
-def test_saved_models_beat_the_rule(spark, sample_dir, tmp_path, matrix, rule_accuracy):
+def test_saved_models_beat_the_rule_and_score_raw_rows_alone(spark, sample_dir, tmp_path, matrix, rule_accuracy):
     scores = to_pandas(models.train_and_save_models(spark, sample_dir, tmp_path))
     assert {folder.name for folder in (tmp_path / "models").iterdir()} == set(scores.model_name) == set(BASE_MODELS)
     for _, rows in scores.groupby("model_name"):
         assert by_passenger(rows).keys() == set(matrix.index)
         assert rows.proba.between(0, 1).all() and accuracy(rows) > rule_accuracy
 
+    for table in ("passengers_test", "manifest_lines"):
+        write_part(tmp_path / "new", table, read_input(sample_dir, table))
+    again = to_pandas(models.predict_from_saved_models(spark, str(tmp_path / "new"), tmp_path / "out", str(tmp_path)))
+    by_set = dict(iter(again.groupby(again.batch + "_" + again.model_name)))
+    assert written_sets(tmp_path / "out") == {name: by_passenger(rows, "prediction") for name, rows in by_set.items()}
+    for name, rows in scores[scores.dataset == "test"].groupby("model_name"):
+        assert by_passenger(by_set[f"test_{name}"]) == pytest.approx(by_passenger(rows), abs=1e-9)
+
+    delivered = run_sql(sample_dir, f"FROM ({results_sql.CURRENT_PASSENGERS}) WHERE NOT labelled")
+    columns = read_input(sample_dir, "passengers_test").column_names
+    write_part(tmp_path / "as_test", "passengers_test", delivered.select(columns))
+    write_part(tmp_path / "as_test", "passengers_train", read_input(sample_dir, "passengers_train"))
+    inputs, counted, fitted = (
+        run_sql(folder, f"FROM ({sql}) WHERE dataset = '{dataset}'").to_pandas().set_index("passenger_id")
+        for folder, sql, dataset in (
+            (tmp_path / "as_test", features_sql.FEATURE_MATRIX, "test"),
+            (tmp_path / "as_test", features_sql.PASSENGER_FEATURES, "test"),
+            (sample_dir, features_sql.PASSENGER_FEATURES, "train"),
+        )
+    )
+    # Tickets are counted with the new batch, but keep the scale of the training job.
+    inputs["ticket_freq"] = (counted.ticket_freq - fitted.ticket_freq.mean()) / fitted.ticket_freq.std(ddof=0)
+    train = matrix[matrix.dataset == "train"]
+    expected = dict(zip(inputs.index, logistic_by_majorising(train[INPUTS], train.survived)(inputs[INPUTS])))
+    assert by_passenger(by_set["delivered_logistic"]) == pytest.approx(expected, abs=1e-7)
+
 
 def test_comparison_summarises_the_heldout_scores(spark, sample_dir, comparison, rule_accuracy):
     heldout = to_pandas(models.oof_model_probabilities(spark, sample_dir))
@@ -111,6 +150,7 @@ def test_refitted_stack_reports_its_accuracy(spark, sample_dir, tmp_path, matrix
     rows = to_pandas(models.stack_full_refit(spark, sample_dir, tmp_path))
     assert by_passenger(rows).keys() == set(matrix.index) and accuracy(rows) > rule_accuracy
     assert pq.read_table(tmp_path / "stack_accuracy")["cv_mean"][0].as_py() == pytest.approx(accuracy(rows))
+    assert_calibrated_by_sex(sample_dir, rows)
 
 
 def test_search_stays_in_range_and_marks_the_best(spark, sample_dir, rule_accuracy):
@@ -156,8 +196,7 @@ def test_learning_curve_equals_a_fit_by_fit_computation(spark, sample_dir, matri
         assert (row.train_std, row.valid_std) == pytest.approx(np.std(accuracies, axis=0))
 
 
-def test_combiner_on_stored_scores_equals_a_fit_by_fit_computation(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(evaluation, "SEEDS_AT_ONCE", 3)
+def test_combiner_on_stored_scores_equals_a_fit_by_fit_computation(spark, awkward_dir):
     usable = run_sql(awkward_dir, f"WITH {evaluation_sql.USABLE_SCORES} SELECT * FROM usable").to_pandas()
     names = list(evaluation.STORED_MODELS)
     keys = ["random_state", "passenger_id", "survived", "fold"]
@@ -179,6 +218,20 @@ def test_combiner_on_stored_scores_equals_a_fit_by_fit_computation(spark, awkwar
     assert {pair.count(None) for pair in found.values()} == {0, 1, 2}
 
 
+def test_two_hundred_seeds_take_as_many_passes_as_two(spark, tmp_path, monkeypatch):
+    passes, newton_sums = [], grouped._newton_sums
+    monkeypatch.setattr(grouped, "_newton_sums", lambda *arguments: passes.append(seeds) or newton_sums(*arguments))
+    for seeds in (2, 200):
+        # Made-up passengers and scores.
+        passengers = [(no, int(no % 3 == 0), 1, "A", "male", None, 0, 0, "1", None, None, None) for no in range(12)]
+        names = evaluation.STORED_MODELS
+        scores = [(no, name, seed, no % 5, no / 12) for no in range(12) for name in names for seed in range(seeds)]
+        write_rows(tmp_path / str(seeds), "passengers_train", passengers)
+        write_rows(tmp_path / str(seeds), "heldout_scores", scores)
+        assert evaluation.stack_stored_scores(spark, str(tmp_path / str(seeds))).dropna().count() == 12 * seeds
+    assert passes.count(200) == passes.count(2) <= 8
+
+
 def test_general_job_writes_everything_it_promises(spark, sample_dir, tmp_path, light_catalog, logistic):
     result = to_pandas(end_to_end.train_evaluate_predict(spark, sample_dir, tmp_path, True, 2, light_catalog))
     expected = {name: by_passenger(rows, "prediction") for name, rows in result.groupby("set_name")}
@@ -190,6 +243,11 @@ def test_general_job_writes_everything_it_promises(spark, sample_dir, tmp_path,
     tables = ("exploration/scatter", "tuning/best_settings", "model_comparison", "roc_curves", "models/svm")
     for table in (*tables, "best_model/confusion", "best_model/learning_curve", "prediction_summary"):
         assert pq.read_table(tmp_path / table).num_rows
+    for _, rows in result.groupby("set_name"):
+        assert_calibrated_by_sex(sample_dir, rows)
+    from_saved = to_pandas(score_passengers(str(tmp_path), read_table(spark, sample_dir, "passengers_test")))
+    for name, rows in from_saved.groupby("model_name"):
+        assert by_passenger(rows) == pytest.approx(by_passenger(result[result.set_name == name]), abs=1e-9)
 
 
 def test_raw_encoding_ensembles_blend_their_three_parts(spark, sample_dir, tmp_path, light_catalog):

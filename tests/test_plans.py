@@ -33,6 +33,13 @@ def test_the_choice_of_a_run_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(run_name,main)" in final_plan(predictions.pseudo_label_training_set(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("job", "column"), [(exploration.age_fare_points, "age"), (predictions.threshold_sweep, "proba")]
+)
+def test_missing_values_are_dropped_in_the_scan(spark, sample_dir, job, column):
+    assert f"IsNotNull({column})" in final_plan(job(spark, sample_dir))
+
+
 def test_eleven_encodings_cost_one_aggregation_and_one_join_per_key(spark, sample_dir, many_partitions):
     plan = final_plan(encodings.oof_smoothing_grid(spark, sample_dir))
     assert plan.count("SortMergeJoin") == plan.count("ReusedExchange") == plan.count("partial_count(1)") == 2

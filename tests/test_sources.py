@@ -1,17 +1,25 @@
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from muster import cli
-from muster.plans import evaluation, exploration, ingest, ledger, predictions
-from muster.sources.csv_files import SINGLE_FILE_ROWS, read_csv_table, read_prediction_files, write_prediction_files
+from muster.plans import evaluation, exploration, ingest, ingest_sql, ledger, predictions
+from muster.sources import clustered
+from muster.sources.csv_files import (
+    SINGLE_FILE_SETTING,
+    read_csv_table,
+    read_prediction_files,
+    write_csv_table,
+    write_prediction_files,
+)
 from muster.sources.deliveries import REASONS
 from muster.sources.merged_table import MergedTable, counts_add_up, newest_wins
-from muster.sources.tables import read_table
+from muster.sources.tables import SCHEMAS, read_passengers, read_table
 from muster.workspace import Output, briefly_materialized, exists, materialize, shared_folder, small_table
 from tests.awkward_tables import HEADER, LINES, day
-from tests.support import assert_same_rows, to_pandas, write_rows, written_sets
+from tests.support import assert_same_rows, read_input, run_sql, to_pandas, write_part, write_rows, written_sets
 
 
 def test_each_rejected_line_is_quarantined_once_with_its_first_reason(spark, awkward_dir, tmp_path):
@@ -35,6 +43,21 @@ def test_a_merge_that_stopped_midway_can_be_repeated(spark, awkward_dir, tmp_pat
     assert_same_rows(ingest.upsert_passenger_deliveries(spark, awkward_dir, tmp_path), expected)
 
 
+@pytest.mark.parametrize("runs", ["ab", "bab"])
+def test_files_merged_in_separate_runs_give_the_rows_of_one_run(spark, sample_dir, tmp_path, runs):
+    lines = read_input(sample_dir, "manifest_lines")
+    in_first = pc.field("file_name").isin(sorted(set(lines["file_name"].to_pylist()))[::2])
+    for name, condition in (("a", in_first), ("b", ~in_first)):
+        write_part(tmp_path / name, "manifest_lines", lines.filter(condition))
+    for table in ("passengers_train", "passengers_test"):
+        write_part(tmp_path / runs[0], table, read_input(sample_dir, table))
+    for name in runs:
+        merged = ingest.upsert_passenger_deliveries(spark, str(tmp_path / name), tmp_path / "out")
+    assert_same_rows(merged, run_sql(sample_dir, ingest_sql.MERGED_PASSENGERS))
+    rejected = run_sql(sample_dir, f"WITH {ingest_sql.JUDGED_LINES} FROM judged WHERE verdict IN {REASONS}")
+    assert pq.read_table(tmp_path / "out" / "quarantine").num_rows == rejected.num_rows
+
+
 def test_raw_csv_files_become_tables(spark, tmp_path):
     # Made-up passengers.
     (tmp_path / "train.csv").write_text(f'{HEADER}\n1,1,3,"Abel, Mr. Tom ""T""",male,,1,0,A/5 1,7.25,,S\n')
@@ -52,13 +75,43 @@ def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
         read_csv_table(spark, str(tmp_path / "guess.csv"), "baseline_predictions").collect()
 
 
-@pytest.mark.parametrize(("rows", "n_files"), [(400, 1), (SINGLE_FILE_ROWS + 1, 4)])
-def test_only_a_small_prediction_set_is_gathered_into_one_file(spark, tmp_path, rows, n_files):
+def test_awkward_passengers_survive_a_round_trip_through_csv(spark, awkward_dir, tmp_path):
+    for file, table in ingest.RAW_FILES.items():
+        write_csv_table(read_table(spark, awkward_dir, table), str(tmp_path / file))
+    ingest.import_csv_tables(spark, str(tmp_path), tmp_path / "tables")
+    passengers = read_passengers(spark, awkward_dir).replace("", None)
+    assert passengers.where(passengers.full_name.contains("\n")).count()
+    assert_same_rows(read_passengers(spark, str(tmp_path / "tables")), passengers)
+
+
+@pytest.mark.parametrize("rows", [400, 40_000])
+@pytest.mark.parametrize(("single_file", "n_files"), [(True, 1), (False, 4)])
+def test_the_files_of_a_set_follow_the_setting_and_not_its_size(spark, tmp_path, request, rows, single_file, n_files):
+    spark.conf.set(SINGLE_FILE_SETTING, single_file)
+    request.addfinalizer(lambda: spark.conf.unset(SINGLE_FILE_SETTING))
     guesses = spark.range(rows, numPartitions=4).selectExpr("'a' AS set_name", "id AS passenger_id", "1 AS survived")
     write_prediction_files(guesses, Output(str(tmp_path)))
     assert len(list(tmp_path.glob("predictions/set=a/*.csv"))) == n_files and len(written_sets(tmp_path)["a"]) == rows
 
 
+def test_sets_are_read_back_with_all_their_rows_under_their_exact_names(spark, tmp_path):
+    names = ["007", "Main", "main", "", " a/b=%41 ", "\u00e9", "e\u0301", "x" * 400, "__HIVE_DEFAULT_PARTITION__"]
+    rows = [(name, *row) for name in names for row in ((1, 1), (1, 1), (None, None), (2, -1))]
+    written = small_table(spark, rows, SCHEMAS["submissions"])
+    for _ in range(2):
+        write_prediction_files(written, Output(str(tmp_path)), keep_other_sets=True)
+    assert_same_rows(read_prediction_files(spark, str(tmp_path / "predictions")), written)
+
+
+def test_a_vote_never_counts_its_own_result(spark, sample_dir, tmp_path):
+    predictions.write_prediction_sets(spark, sample_dir, tmp_path)
+    first, second = (
+        predictions.vote_prediction_folders(spark, sample_dir, tmp_path, {"runs": tmp_path}).toArrow() for _ in range(2)
+    )
+    assert_same_rows(first, second)
+    assert set(written_sets(tmp_path / "votes")) == {"any_vote", "majority_vote"}
+
+
 def test_prediction_files_hold_the_returned_classes_whatever_the_run_is_called(spark, awkward_dir, tmp_path):
     result = to_pandas(predictions.write_prediction_sets(spark, awkward_dir, tmp_path))
     files = written_sets(tmp_path)
@@ -128,10 +181,32 @@ def test_merged_table_counts_each_batch_once_across_snapshots_and_stops(spark, t
     for batch, total in ((0, 1), (1, 2), (2, 3), (2, 3), (3, 4), (4, 5), (4, 5)):
         table.upsert(small_table(spark, [("a", 1)], schema), batch)
         assert dict(table.read().collect()) == {"a": total}
-    assert dict(table.read(before=2).collect()) == {"a": 2}
+    assert dict(table.read(before=4).collect()) == {"a": 4}
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_merged_table_expires_only_superseded_folders_of_its_own_run(spark, tmp_path):
+    for batches in ([0], range(1, 5)):
+        table = MergedTable(spark, str(tmp_path), "n bigint", counts_add_up([]), batches_per_snapshot=2)
+        for batch in batches:
+            table.upsert(small_table(spark, [(1,)], "n bigint"), batch)
+    left = sorted(folder.name[9:] for folder in tmp_path.iterdir())
+    assert left == ["0-batch", "2-snapshot", "3-batch", "4-batch", "4-snapshot"] and table.read().first().n == 5
+
+
+def test_a_lookup_of_a_few_keys_reads_a_small_part_of_a_clustered_table(spark, tmp_path, monkeypatch, request):
+    monkeypatch.setattr(clustered, "BUCKETS", 1024)
+    monkeypatch.setattr(clustered, "ROW_GROUP_ROWS", 500)
+    table = MergedTable(spark, str(tmp_path), "id bigint", cluster_by=["id"])
+    table.upsert(spark.range(100_000), 0)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.adaptive.enabled", True))
+    found = table.read(only=spark.range(0, 100_000, 5000))
+    assert len(found.collect()) == 20
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 20 < scan.metrics().apply("numOutputRows").value() <= 12_000
+
+
 def test_merged_table_keeps_the_newest_version_whatever_arrives_last(spark, tmp_path):
     schema = "key string, version int, value string"
     table = MergedTable(spark, str(tmp_path), schema, newest_wins(["key"], ["version"]))

@@ -53,6 +53,8 @@ def test_stream_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
         rejected = f"SELECT file_name, line_no, verdict AS reason FROM judged WHERE verdict IN {REASONS}"
         stored = pq.read_table(tmp_path / "out" / "quarantine", columns=["file_name", "line_no", "reason"])
         assert_same_rows(stored, run_sql(awkward_dir, f"WITH {ingest_sql.JUDGED_LINES} {rejected}"))
+    if job is deliveries.stream_survival_rates:
+        assert_same_rows(pq.read_table(max((tmp_path / "out" / "rates").iterdir())), run_sql(awkward_dir, sql))
 
 
 def expected_chances(data_dir):
