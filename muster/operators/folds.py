@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from muster.functions.values import recode
@@ -36,10 +36,14 @@ def with_seats(frame: DataFrame, *, label: str, row_id: str, folds: int = FOLDS)
 
 
 def with_folds(seated: DataFrame, seeds: Sequence[int], folds: int = FOLDS) -> DataFrame:
-    """Add ``fold_<seed>`` for each seed, which picks for every hand the fold that its dealing starts at."""
-    starts = {seed: f"pmod(xxhash64({seed}, {SEAT} div {folds}), {folds})" for seed in seeds}
-    dealt = {fold_column(seed): F.expr(f"int(({SEAT} + {start}) % {folds})") for seed, start in starts.items()}
-    return seated.withColumns(dealt)
+    """Add ``fold_<seed>`` for each seed, which deals every hand to the folds in the order of its seats' hashes."""
+    hand = [f"{SEAT} - {SEAT} % {folds} + {place}" for place in range(folds)]
+
+    def fold(seed: int) -> Column:
+        earlier = " + ".join(f"int(xxhash64({seed}, {seat}) < xxhash64({seed}, {SEAT}))" for seat in hand)
+        return F.expr(f"if({SEAT} IS NULL, NULL, {earlier})")
+
+    return seated.withColumns({fold_column(seed): fold(seed) for seed in seeds})
 
 
 def with_shuffled_folds(

@@ -23,6 +23,13 @@ BROADCAST_BYTES = 16 << 20
 HARMLESS_GROUP_ROWS = 100
 
 
+def _short_key(frame: DataFrame, key: str) -> Column:
+    """The key, or the digest of a text too long to be taken for one, so that a broadcast is bounded in bytes too."""
+    if dict(frame.dtypes)[key] != "string":
+        return F.col(key)
+    return F.when(F.octet_length(key) < 64, F.col(key)).otherwise(F.sha2(key, 256))
+
+
 def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, weight: str, row_id: str) -> DataFrame:
     """Attach the other columns of ``table`` to ``rows``, null where the key is absent.
 
@@ -34,9 +41,10 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, wei
     entries = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     hot = (
         entries.where(F.col(weight) > HARMLESS_GROUP_ROWS)
+        .withColumns({key: _short_key(table, key) for key in keys})
         .orderBy(F.desc(weight), *keys)
         .limit(BROADCAST_ROWS)
-        .withColumnsRenamed({name: f"_hot_{name}" for name in values})
+        .toDF(*[f"_hot_{name}" for name in table.columns])
     )
     cold = entries.toDF(*[f"_cold_{name}" for name in table.columns])
 
@@ -49,7 +57,8 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, wei
     typed_probes = [probe.try_cast(table.schema[key].dataType) for probe, key in zip(probes, keys)]
     condition = [F.xxhash64(*typed_probes) == F.xxhash64(*targets), *map(eq, probes, targets)]
     found = [F.when(is_settled, F.col(f"_hot_{name}")).otherwise(F.col(f"_cold_{name}")).alias(name) for name in values]
-    return rows.join(F.broadcast(hot), list(keys), "left").join(cold, condition, "left").select(*rows.columns, *found)
+    is_hot = [_short_key(rows, key) == F.col(f"_hot_{key}") for key in keys]
+    return rows.join(F.broadcast(hot), is_hot, "left").join(cold, condition, "left").select(*rows.columns, *found)
 
 
 def shared_key_lookup(
