@@ -50,16 +50,6 @@ def to_bins(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(*of_input) for of_input in zip(cuts, x)], np.uint8)
 
 
-def leaves_of(leaf: np.ndarray, split_input: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Replay splits, given as trees by splits; return the leaf of every row, as trees by rows."""
-    leaves = np.zeros((len(leaf), bins.shape[1]), leaf.dtype)
-    for split in range(np.count_nonzero((cut < NO_CUT).any(axis=0))):
-        moves = bins[split_input[:, split]] > cut[:, split, None]
-        moves &= leaves == leaf[:, split, None]
-        np.maximum(leaves, moves.view(np.uint8) * leaf.dtype.type(split + 1), out=leaves)
-    return leaves
-
-
 class Lanes:
     """Binned rows as lanes by inputs by rows. No lane's row counts may add up to more than ``most_rows``."""
 

@@ -11,13 +11,15 @@ import math
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import iand
 
 import numpy as np
 
-from muster.learning.growth import NO_CUT, Lanes, Limits, leaves_of, to_bins
+from muster.learning.growth import NO_CUT, Lanes, Limits, to_bins
 from muster.learning.learner import Learner, Step, logit, sigmoid
 
-# Trees are grown and applied side by side until they cover about this many rows, which the processor's cache holds.
+# Trees are grown side by side until they cover about this many rows, which the processor's cache holds.
 LANE_ROWS = 1 << 16
 
 # The least curvature that a row counts for. It bounds a leaf's step where the model is sure but wrong.
@@ -134,8 +136,8 @@ class Forest(TreeEnsemble):
         return [self._grow_one(sample, _random(seed)) for sample, seed in zip(samples, seeds)]
 
     def _grow_one(self, sample: Sample, random: np.random.Generator) -> Step:
-        rounds = min(self.trees, math.ceil(self.trees * max(len(sample.y), 500) / (2 * LANE_ROWS)))
-        width, (n_inputs, n_rows) = math.ceil(self.trees / rounds), sample.bins.shape
+        batches = min(self.trees, math.ceil(self.trees * max(len(sample.y), 500) / (2 * LANE_ROWS)))
+        width, (n_inputs, n_rows) = math.ceil(self.trees / batches), sample.bins.shape
         lanes = Lanes(np.broadcast_to(sample.bins, (width, n_inputs, n_rows)), 2 * self.max_rows + 64)
         limits, trees = Limits(self.depth, min_split=self.min_split), []
         poisson_shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
@@ -154,18 +156,51 @@ class Forest(TreeEnsemble):
         return _as_model(whole, sample, 0.0)
 
 
+def _reachable_leaves(model: Step) -> list[np.ndarray]:
+    """For each input and each of its bins, bit masks of the leaves that such a row can end in, as words by trees."""
+    n_trees, n_leaves = model["values"].shape
+    word = np.min_scalar_type(2 ** min(n_leaves, 64) - 1)
+    word_of, bit_of = np.divmod(np.arange(n_leaves), 8 * word.itemsize)
+    under, trees = np.zeros((n_leaves, word_of[-1] + 1, n_trees), word), np.arange(n_trees)
+    under[np.arange(n_leaves), word_of] = 1 << bit_of.astype(word)[:, None]
+    sizes = np.isfinite(model["cuts"]).sum(axis=1) + 1
+    cells = (np.cumsum(sizes) - sizes)[model["input"]] + np.minimum(model["cut"], sizes[model["input"]] - 1)
+    lower, upper = np.zeros((2, sizes.sum(), *under.shape[1:]), word)
+    for split in reversed(range(n_leaves - 1)):
+        leaf, cell = np.s_[model["leaf"][:, split], :, trees], np.s_[cells[:, split], :, trees]
+        stays, moves = under[leaf], under[split + 1].T
+        lower[cell] |= stays
+        upper[cell] |= moves
+        under[leaf] = stays | moves
+    tables = np.split(upper, np.cumsum(sizes)[:-1])
+    for too_high, too_low in zip(tables, np.split(lower, np.cumsum(sizes)[:-1])):
+        for no in range(1, len(too_high)):
+            too_low[no] |= too_low[no - 1]
+            too_high[-no - 1] |= too_high[-no]
+        too_high[1:] |= too_low[:-1]
+    return [under[0] & ~ruled_out for ruled_out in tables]
+
+
 def leaf_places(model: Step, bins: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few trees at a time, where each row's leaf is in the model's flattened ``values``, as trees by rows."""
-    (n_trees, n_leaves), width = model["values"].shape, 1 + 2 * LANE_ROWS // max(bins.shape[1], 1)
-    for first in range(0, n_trees, width):
-        leaves = leaves_of(*(model[name][first : first + width] for name in ("leaf", "input", "cut")), bins)
-        yield _places(leaves, n_leaves, first)
+    """For a few rows at a time, where their leaves are in the model's flattened ``values``, as rows by trees.
+
+    No tree is walked: a row's leaf is the one bit that the masks of all its inputs share (Lucchese et al., SIGIR 2015).
+    """
+    (n_trees, n_leaves), tables = model["values"].shape, _reachable_leaves(model)
+    bits, step = 8 * tables[0].itemsize, 1 + 2 * LANE_ROWS // tables[0][0].nbytes
+    first_places = np.arange(n_trees) * n_leaves
+    for start in range(0, bins.shape[1], step):
+        some = zip(tables, bins[:, start : start + step])
+        masks = reduce(iand, (table.take(of_input, axis=0) for table, of_input in some))
+        # Below the one bit there are as many as the leaf's number, counting those of all empty words before it.
+        counts = np.bitwise_count(masks - 1).swapaxes(0, 1)
+        yield first_places + reduce(lambda later, own: own + (own == bits) * later.astype(np.uint16), counts[::-1])
 
 
 def raw_score(model: Step, x: np.ndarray) -> np.ndarray:
     """The sum of the trees for each column of ``x``: log odds for boosting, a chance for a forest."""
-    places = leaf_places(model, to_bins(x, model["cuts"]))
-    return model["base"] + sum(model["values"].take(some).sum(axis=0, dtype=float) for some in places)
+    values, places = model["values"].astype(float), leaf_places(model, to_bins(x, model["cuts"]))
+    return model["base"] + np.concatenate([values.take(some).sum(axis=1) for some in places])
 
 
 def _as_model(trees: Step, sample: Sample, base: float) -> Step:
@@ -179,8 +214,8 @@ def _as_model(trees: Step, sample: Sample, base: float) -> Step:
     }
 
 
-def _places(leaves: np.ndarray, n_leaves: int, first_tree: int = 0) -> np.ndarray:
-    return leaves + n_leaves * np.arange(first_tree, first_tree + len(leaves))[:, None]
+def _places(leaves: np.ndarray, n_leaves: int) -> np.ndarray:
+    return leaves + n_leaves * np.arange(len(leaves))[:, None]
 
 
 def _leaf_sums(places: np.ndarray, terms: np.ndarray, limits: Limits) -> np.ndarray:

@@ -10,10 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from muster.learning.catalog import CATALOG, TREE_MODELS
 from muster.learning.examples import INPUTS, Examples
 from muster.learning.fits import Fit
-from muster.learning.growth import NO_CUT, Lanes, Limits, leaves_of, split_candidates, to_bins
+from muster.learning.growth import NO_CUT, Lanes, Limits, split_candidates, to_bins
 from muster.learning.sampled_training import train_on_samples
 from muster.learning.scoring import score, train_outputs, validate
-from muster.learning.trees import Boosting, Sample
+from muster.learning.trees import Boosting, Sample, leaf_places
 from muster.session import concurrently
 from muster.workspace import materialize, small_table
 
@@ -51,7 +51,10 @@ def noisy_sample():
     return sample_of(x[:3], x[0] + x[3] > 0)
 
 
-@pytest.mark.parametrize("limits", [Limits(3), Limits(7, min_split=30), Limits(4, min_leaf=20), Limits(leaves=31)])
+@pytest.mark.parametrize(
+    "limits",
+    [Limits(3), Limits(7, min_split=30), Limits(4, min_leaf=20), Limits(leaves=31), Limits(leaves=70, min_leaf=2)],
+)
 def test_trees_grown_in_lanes_equal_trees_grown_plainly(limits):
     random = np.random.default_rng(1)
     bins = random.integers(0, [[2], [9], [1], [32]], (3, 4, 400)).astype(np.uint8)
@@ -60,8 +63,9 @@ def test_trees_grown_in_lanes_equal_trees_grown_plainly(limits):
     for lane in range(3):
         found = {frozenset(np.flatnonzero((leaves[lane] == leaf) & (counts[lane] > 0))) for leaf in set(leaves[lane])}
         assert found == grow_plainly(bins[lane], targets[lane], counts[lane], limits)
-        replayed = leaves_of(*(splits[name][[lane]] for name in ("leaf", "input", "cut")), bins[lane])
-        assert (replayed == leaves[lane]).all()
+        model = splits | {"values": np.zeros((3, limits.most_leaves)), "cuts": np.zeros((4, 31))}
+        places = np.concatenate(list(leaf_places(model, bins[lane])))
+        assert (places[:, lane] - lane * limits.most_leaves == leaves[lane]).all()
 
 
 def test_split_candidates_are_quantiles_and_the_sides_of_frequent_values():
