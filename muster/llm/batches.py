@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,19 @@ from muster.llm.columns import text_or_empty
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def limit_batch_size() -> None:
+    """Keep Arrow batches small, unless the session has chosen a size.
+
+    Texts fill Spark's default of 64 MB, and a task holds its batch several times over outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cover the rows with ranges that hold at most ``max_bytes`` besides their first text."""
@@ -29,6 +42,7 @@ def map_texts(
     text: Column | str, function: Callable[[pa.Array], Iterable], fields: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct with the DDL ``fields``. ``function`` gets whole texts, nulls as empty, and returns a column a field."""
+    limit_batch_size()
     struct = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(struct))
 

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from muster.llm.batches import dense_codes, offsets_of, slices
+from muster.llm.batches import dense_codes, limit_batch_size, offsets_of, slices
 from muster.workspace import briefly_materialized
 
 MAX_LANGUAGES = 1000
@@ -103,6 +103,7 @@ def cross_entropies(texts: pa.Array, models: Sequence[CharacterModel], order: in
 
 def count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """Count the grams of a table ``(language, part, text)`` without nulls, by language and integer ``part``."""
+    limit_batch_size()
     table = symbol_table()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from muster.llm.batches import dense_codes, offsets_of, runs, slices
+from muster.llm.batches import dense_codes, limit_batch_size, offsets_of, runs, slices
 from muster.llm.bpe import CHUNK_BYTES, END_ID, StreamEncoder
 from muster.llm.columns import text_or_empty, unused_name
 from muster.llm.merges import MergeList
@@ -84,6 +84,7 @@ def cut_pieces(
     documents: DataFrame, merges: MergeList, window: int, max_tail: int, separator_id: int, id_column: str, text: str
 ) -> DataFrame:
     """Tokenise, close each document with ``separator_id``, and cut it into whole windows and short tail pieces."""
+    limit_batch_size()
     encoder = StreamEncoder(merges)
     source = documents.select(id_column, text_or_empty(text))
     fields = "start long, length long, ids_crc32 long, doc_tokens long, token_ids array<int>"

@@ -141,7 +141,8 @@ def train_detector(
     """
     one_in = max(1, -(-annotated.count() // max_texts))
     sample = annotated.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).select("text", "spans")
-    with briefly_materialized(_labelled_candidates(sample)) as labelled:
+    # Stored first, since Python steps that follow each other in one task each keep a worker process of their own.
+    with briefly_materialized(sample) as stored, briefly_materialized(_labelled_candidates(stored)) as labelled:
         if labelled.select("held_out", "label").distinct().count() < 4:
             raise ValueError("The annotated texts hold too few true and false candidates to fit and calibrate on.")
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, seed=0, checkpointInterval=-1)
