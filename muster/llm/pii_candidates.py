@@ -16,7 +16,7 @@ Candidate = tuple[str, int, int]
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "iban")
 
-# An RE2 pattern that every text with a base span or a candidate matches.
+# An RE2 pattern for what every kind needs: a digit, an at sign, the colons of an address, or a spelled-out "dot".
 HINT = r"[0-9@]|:[A-Fa-f]*:|(?i:[ \[(]dot[ \])]|[\[(]at[\])])"
 
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
