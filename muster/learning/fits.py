@@ -15,7 +15,10 @@ from muster.settings import FOLDS, SEED
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to train: on all labelled rows, or on those whose column ``split`` is set and not ``held_out``."""
+    """One model to train: on all labelled rows, or on those whose column ``split`` is set and not ``held_out``.
+
+    A tree model draws its ``max_rows`` from these rows.
+    """
 
     learner: Learner
     inputs: tuple[Hashable, ...]
