@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import numpy as np
@@ -86,13 +86,23 @@ def _compare_blocks(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
     return seats.join(sets, "id").groupBy("pivot", "block").applyInArrow(compare, result)
 
 
+def _holders_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a batch of sets, with how many hold it and one of them. Near copies share most."""
+    for batch in batches:
+        owners = batch["id"].take(pc.list_parent_indices(batch["shingles"]))
+        by_shingle = pa.table({"shingle": batch["shingles"].flatten(), "id": owners}).group_by("shingle", False)
+        held = by_shingle.aggregate([("id", "min"), ("id", "count")])
+        yield from held.rename_columns({"id_min": "id", "id_count": "holders"}).to_batches()
+
+
 def _with_possible_partner(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Leave out members with so many shingles of their own that no other member can be similar to them.
 
     Pages that share only a template or a passage end here, after linear work.
     """
-    shingles = sets.join(members.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+    own_sets = filter_by_ids(sets.select("id", "shingles"), "id", members.select("id"))
+    shingles = own_sets.mapInArrow(_holders_by_batch, f"shingle long, id {own_sets.dtypes[0][1]}, holders long")
+    holders = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.sum("holders").alias("holders"))
     lone = holders.where(F.col("holders") == 1).groupBy("id").agg(F.count("*").alias("lone"))
     most_common = F.col("n_shingles") - F.coalesce("lone", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_common, F.lit(0))
@@ -129,7 +139,7 @@ def _near_links(neighbours: DataFrame, sets: DataFrame, minhash: MinHash, store:
     unsettled = store(join_group_totals(split, "pivot", "id", strays, refine=lambda groups: groups.where("strays > 0")))
     if unsettled.count():
         hopeful = store(_with_possible_partner(unsettled, sets, minhash.min_percent))
-        joined = joined.union(_compare_blocks(_stray_seats(hopeful), sets, minhash))
+        joined = joined.union(store(_compare_blocks(_stray_seats(hopeful), sets, minhash)))
     return joined.select("id", "root")
 
 
