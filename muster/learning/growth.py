@@ -1,7 +1,8 @@
 """Histogram growth of decision trees. At every node, every cut of every offered input can win the split.
 
-Several trees grow side by side in lanes, one split in each per step, so that they share each array operation. A tree
-is the list of its splits: split ``s`` moves the rows of one leaf that lie above a cut into the new leaf ``s + 1``.
+Several trees grow side by side, so that they share each array operation: boosted trees in lanes, one split in each per
+step, and the trees of a forest a whole level at a time. A tree is the list of its splits: split ``s`` moves the rows
+of one leaf that lie above a cut into the new leaf ``s + 1``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ NO_CUT = 255
 
 _ROWS_AT_ONCE = 1024
 
+# A forest sums a row as this plus its label, so that one double holds the rows and the positive ones exactly.
+_FOREST_ROW_UNIT = 2.0**26
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -50,6 +54,65 @@ def to_bins(x: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(*of_input) for of_input in zip(cuts, x)], np.uint8)
 
 
+def _no_splits(n_trees: int, n_leaves: int, n_inputs: int) -> dict[str, np.ndarray]:
+    kinds = {"leaf": np.min_scalar_type(n_leaves - 1), "input": np.min_scalar_type(n_inputs), "gain": np.float32}
+    splits = {name: np.zeros((n_trees, n_leaves - 1), kind) for name, kind in kinds.items()}
+    return splits | {"cut": np.full((n_trees, n_leaves - 1), NO_CUT, np.uint8)}
+
+
+def _best_cells(
+    below: np.ndarray, row_unit: float, limits: Limits, offered: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's best cell on the last axis, and by how much a split there lowers the squared error."""
+    rows = np.rint(below * (1 / row_unit))
+    sums, rows = (below - rows * row_unit).astype(np.float32), rows.astype(np.float32)
+    total = np.maximum(rows[..., -1:], 1)
+    spread = rows * (total - rows)
+    is_allowed = offered & (spread >= limits.min_leaf * (total - limits.min_leaf))
+    merit = np.square(sums - rows * (sums[..., -1:] / total)) * is_allowed / (spread + np.float32(1e-9))
+    gain, total = merit.max(axis=-1) * total[..., 0], total[..., 0]
+    return merit.argmax(axis=-1), gain * ((gain > 1e-9) & (total >= max(limits.min_split, 2 * limits.min_leaf)))
+
+
+def grow_by_levels(
+    bins: np.ndarray, y: np.ndarray, counts: np.ndarray, limits: Limits, offered: Callable[[int], np.ndarray]
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Grow trees of limited depth on labels of 0 and 1. They share ``bins``, and count each row ``counts`` times.
+
+    ``offered(n)`` lists the inputs that each of ``n`` nodes may use, and only those are summed. Returns the splits and
+    every leaf's share of positive rows.
+    """
+    (n_trees, n_rows), n_bins = counts.shape, int(bins.max(initial=0)) + 1
+    splits, totals = _no_splits(n_trees, limits.most_leaves, len(bins)), np.zeros((n_trees, limits.most_leaves))
+    node_of, rows = counts.nonzero()
+    packed = counts[node_of, rows] * (_FOREST_ROW_UNIT + y[rows])
+    totals[:, 0] = np.bincount(node_of, packed, n_trees)
+    # The nodes of the current level, in order of their trees.
+    tree, leaf, n_splits = np.arange(n_trees), np.zeros(n_trees, int), np.zeros(n_trees, int)
+    for _ in range(limits.depth):
+        inputs, first_cells = offered(len(tree)), node_of * n_bins
+        cells = (first_cells + bins.take((some * n_rows).take(node_of) + rows) for some in inputs.T)
+        sums = [np.bincount(some, packed, len(tree) * n_bins).reshape(-1, n_bins) for some in cells]
+        below = np.hstack([of_input.cumsum(axis=1) for of_input in sums])
+        best, gain = _best_cells(below, _FOREST_ROW_UNIT, limits)
+        nodes = np.flatnonzero(gain)
+        tree, leaf, best = tree[nodes], leaf[nodes], best[nodes]
+        split_input, cut = inputs[nodes, best // n_bins], (best % n_bins).astype(np.uint8)
+        split = n_splits[tree] + np.arange(len(tree)) - np.searchsorted(tree, tree)
+        for name, value in (("leaf", leaf), ("input", split_input), ("cut", cut), ("gain", gain[nodes])):
+            splits[name][tree, split] = value
+        totals[tree, leaf], totals[tree, split + 1] = below[nodes, best], below[nodes, -1] - below[nodes, best]
+        n_splits += np.bincount(tree, minlength=n_trees)
+
+        if len(nodes) < len(gain):
+            goes_on = np.flatnonzero((gain > 0).take(node_of))
+            node_of, rows, packed = (np.cumsum(gain > 0) - 1).take(node_of[goes_on]), rows[goes_on], packed[goes_on]
+        node_of = 2 * node_of + (bins.take((split_input * n_rows).take(node_of) + rows) > cut.take(node_of))
+        tree, leaf = tree.repeat(2), np.column_stack([leaf, split + 1]).ravel()
+    sizes, positives = np.divmod(totals, _FOREST_ROW_UNIT)
+    return splits, positives / np.maximum(sizes, 1)
+
+
 class Lanes:
     """Binned rows as lanes by inputs by rows. No lane's row counts may add up to more than ``most_rows``."""
 
@@ -67,26 +130,25 @@ class Lanes:
         self._target_unit = self._row_unit**2 * 2.0**-53
 
     def grow(
-        self, targets: np.ndarray, counts: np.ndarray, limits: Limits, offered: Callable[[], np.ndarray]
+        self, targets: np.ndarray, counts: np.ndarray, limits: Limits, offered: np.ndarray
     ) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Grow a least-squares tree in each lane on ``targets`` from -1 to 1, with each row counted ``counts`` times.
 
-        ``offered()`` tells which inputs the two new leaves of each lane may use, as 2 by lanes by inputs. Returns the
-        ``leaf``, ``input``, ``cut`` and ``gain`` of the splits, and every row's leaf.
+        ``offered`` marks the inputs that each lane may use. Returns the ``leaf``, ``input``, ``cut`` and ``gain`` of
+        the splits, and every row's leaf.
         """
         n_lanes, size = len(self.bins), limits.most_leaves
         lanes, leaf_type = np.arange(n_lanes), np.min_scalar_type(size - 1)
         packed = counts * (self._row_unit + np.rint(targets / self._target_unit).astype(float) * self._target_unit)
         counted, leaves = counts > 0, np.zeros(counts.shape, leaf_type)
-        kinds = {"leaf": leaf_type, "input": np.min_scalar_type(len(self._sizes)), "gain": np.float32}
-        splits = {name: np.zeros((n_lanes, size - 1), kind) for name, kind in kinds.items()}
-        splits["cut"] = np.full((n_lanes, size - 1), NO_CUT, np.uint8)
+        splits = _no_splits(n_lanes, size, len(self._sizes))
+        offered = offered.repeat(self._sizes, axis=1)
 
         # For every leaf: its sums below each cut, its best cell with the gain there, and the levels left beneath it.
         below, best = np.empty((size, n_lanes, len(self._input_of))), np.zeros((size, n_lanes), int)
         gains, room = np.zeros((size, n_lanes), np.float32), np.full((size, n_lanes), limits.depth or size)
         below[0] = self._sums_below(packed, counted)
-        best[:1], gains[:1] = self._best_cells(below[:1], limits, offered()[:1])
+        best[:1], gains[:1] = _best_cells(below[:1], self._row_unit, limits, offered)
         for new in range(1, size):
             leaf = (gains[:new] if limits.leaves else (gains[:new] > 0) * room[:new]).argmax(axis=0)
             cell, gain = best[leaf, lanes], gains[leaf, lanes]
@@ -110,7 +172,7 @@ class Lanes:
                 smaller = self._sums_below(packed, inside)
                 upper = np.where(upper_is_smaller, smaller, parent - smaller)
                 below[leaf, lanes], below[new] = both = np.array([parent - upper, upper])
-                cells, found = self._best_cells(both, limits, offered())
+                cells, found = _best_cells(both, self._row_unit, limits, offered)
                 (best[leaf, lanes], best[new]), (gains[leaf, lanes], gains[new]) = cells, found * goes_on
         return splits, leaves
 
@@ -123,14 +185,3 @@ class Lanes:
             sums += np.bincount(cells, weights, sums.size).reshape(sums.shape)
         sums[:, self._starts[1:]] -= sums[:, : self._sizes[0]].sum(axis=1, keepdims=True)
         return sums.cumsum(axis=1)
-
-    def _best_cells(self, below: np.ndarray, limits: Limits, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's best cell, and by how much a split there lowers the squared error."""
-        rows = np.rint(below * (1 / self._row_unit))
-        sums, rows = (below - rows * self._row_unit).astype(np.float32), rows.astype(np.float32)
-        total = np.maximum(rows[..., -1:], 1)
-        spread = rows * (total - rows)
-        is_allowed = offered.repeat(self._sizes, axis=2) & (spread >= limits.min_leaf * (total - limits.min_leaf))
-        merit = np.square(sums - rows * (sums[..., -1:] / total)) * is_allowed / (spread + np.float32(1e-9))
-        gain, total = merit.max(axis=2) * total[..., 0], total[..., 0]
-        return merit.argmax(axis=2), gain * ((gain > 1e-9) & (total >= max(limits.min_split, 2 * limits.min_leaf)))

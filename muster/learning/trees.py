@@ -16,7 +16,7 @@ from operator import iand
 
 import numpy as np
 
-from muster.learning.growth import NO_CUT, Lanes, Limits, to_bins
+from muster.learning.growth import NO_CUT, Lanes, Limits, grow_by_levels, to_bins
 from muster.learning.learner import Learner, Step, logit, sigmoid
 
 # Trees are grown side by side until they cover about this many rows, which the processor's cache holds.
@@ -108,7 +108,7 @@ class Boosting(TreeEnsemble):
             for random, lane_lots, size in zip(randoms, lots, sizes) if self.row_share < 1 else ():
                 random.random(dtype=np.float32, out=lane_lots[:size])
             drawn, chances = present & (lots < self.row_share), sigmoid(margins)
-            splits, leaves = lanes.grow(y - chances, drawn, limits, lambda mask=offered[None]: mask)
+            splits, leaves = lanes.grow(y - chances, drawn, limits, offered)
             places = _places(leaves, limits.most_leaves)
             pull = _leaf_sums(places, drawn * (y - chances), limits)
             bend = _leaf_sums(places, drawn * np.maximum(chances * (1 - chances), _LEAST_BEND), limits)
@@ -124,7 +124,7 @@ class Boosting(TreeEnsemble):
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(TreeEnsemble):
-    """A random forest: trees on Poisson bootstraps that see a random square root of the inputs at every node."""
+    """A random forest: trees on bootstrap samples that see a random square root of the inputs at every node."""
 
     depth: int
     min_split: int = 2
@@ -136,23 +136,18 @@ class Forest(TreeEnsemble):
         return [self._grow_one(sample, _random(seed)) for sample, seed in zip(samples, seeds)]
 
     def _grow_one(self, sample: Sample, random: np.random.Generator) -> Step:
-        batches = min(self.trees, math.ceil(self.trees * max(len(sample.y), 500) / (2 * LANE_ROWS)))
-        width, (n_inputs, n_rows) = math.ceil(self.trees / batches), sample.bins.shape
-        lanes = Lanes(np.broadcast_to(sample.bins, (width, n_inputs, n_rows)), 2 * self.max_rows + 64)
-        limits, trees = Limits(self.depth, min_split=self.min_split), []
-        poisson_shares = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
-        poisson_quantiles = np.searchsorted(poisson_shares, (np.arange(1 << 12) + 0.5) / (1 << 12)).astype(np.uint8)
-
-        def offered() -> np.ndarray:
-            return _draw(random, math.ceil(math.sqrt(n_inputs)), (2, width, n_inputs))
-
-        for _ in range(0, self.trees, width):
-            counts = poisson_quantiles.take(random.integers(1 << 12, size=(width, n_rows), dtype=np.uint16))
-            splits, leaves = lanes.grow(sample.y, counts, limits, offered)
-            places = _places(leaves, limits.most_leaves)
-            rates = _leaf_sums(places, counts * sample.y, limits) / np.maximum(_leaf_sums(places, counts, limits), 1)
+        (n_inputs, n_rows), limits, trees = sample.bins.shape, Limits(self.depth, min_split=self.min_split), []
+        width = 1 + LANE_ROWS // (4 * max(n_rows, 500))
+
+        def offered(n_nodes: int) -> np.ndarray:
+            return random.random((n_nodes, n_inputs), np.float32).argsort()[:, : math.ceil(math.sqrt(n_inputs))]
+
+        for done in range(0, self.trees, width):
+            draws = random.integers(max(n_rows, 1), size=(min(width, self.trees - done), n_rows))
+            counts = np.array([np.bincount(of_tree, minlength=n_rows) for of_tree in draws])
+            splits, rates = grow_by_levels(sample.bins, sample.y, counts, limits, offered)
             trees.append(splits | {"values": (rates / self.trees).astype(np.float32)})
-        whole = {name: np.concatenate([tree[name] for tree in trees])[: self.trees] for name in trees[0]}
+        whole = {name: np.concatenate([tree[name] for tree in trees]) for name in trees[0]}
         return _as_model(whole, sample, 0.0)
 
 

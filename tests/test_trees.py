@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from muster.learning.catalog import CATALOG, TREE_MODELS
 from muster.learning.examples import INPUTS, Examples
 from muster.learning.fits import Fit
-from muster.learning.growth import NO_CUT, Lanes, Limits, split_candidates, to_bins
+from muster.learning.growth import NO_CUT, Lanes, Limits, grow_by_levels, split_candidates, to_bins
 from muster.learning.sampled_training import train_on_samples
 from muster.learning.scoring import score, train_outputs, validate
 from muster.learning.trees import Boosting, Sample, leaf_places
@@ -59,7 +59,7 @@ def test_trees_grown_in_lanes_equal_trees_grown_plainly(limits):
     random = np.random.default_rng(1)
     bins = random.integers(0, [[2], [9], [1], [32]], (3, 4, 400)).astype(np.uint8)
     targets, counts = random.uniform(-1, 1, (3, 400)), random.poisson(size=(3, 400))
-    splits, leaves = Lanes(bins, 1000).grow(targets, counts, limits, lambda: np.ones((2, 3, 4), bool))
+    splits, leaves = Lanes(bins, 1000).grow(targets, counts, limits, np.ones((3, 4), bool))
     for lane in range(3):
         found = {frozenset(np.flatnonzero((leaves[lane] == leaf) & (counts[lane] > 0))) for leaf in set(leaves[lane])}
         assert found == grow_plainly(bins[lane], targets[lane], counts[lane], limits)
@@ -68,6 +68,29 @@ def test_trees_grown_in_lanes_equal_trees_grown_plainly(limits):
         assert (places[:, lane] - lane * limits.most_leaves == leaves[lane]).all()
 
 
+@pytest.mark.parametrize("limits", [Limits(1), Limits(7, min_split=3000), Limits(4, min_leaf=1000)])
+def test_trees_grown_by_levels_equal_trees_grown_plainly(limits):
+    random = np.random.default_rng(3)
+    bins = random.integers(0, [[2], [9], [1], [32], [32]], (5, 600)).astype(np.uint8)
+    y = (random.random(600) < bins[4] / 32).astype(np.uint8)
+    # With labels of 0 and 1, only uneven counts keep two cuts from having exactly the same gain.
+    counts = random.poisson(size=(3, 600)) * random.integers(1, 100, (3, 600))
+    splits, rates = grow_by_levels(bins, y, counts, limits, lambda nodes: np.tile(np.arange(4), (nodes, 1)))
+    places = np.concatenate(list(leaf_places(splits | {"values": rates, "cuts": np.zeros((5, 31))}, bins)))
+    for of_tree, counted in zip(places.T, counts):
+        leaves = {place: np.flatnonzero((of_tree == place) & (counted > 0)) for place in set(of_tree)}
+        assert set(map(frozenset, leaves.values())) == grow_plainly(bins[:4], y, counted, limits)
+        for place, rows in leaves.items():
+            assert rates.take(place) == pytest.approx(np.average(y[rows], weights=counted[rows]))
+
+
+@pytest.mark.parametrize("labels, chance", [([], 0), ([1], 1), ([1] * 40, 1), ([0] * 40, 0)])
+def test_a_forest_without_anything_to_split_predicts_the_one_class(noisy_sample, labels, chance):
+    sample = Sample(noisy_sample.bins[:, : len(labels)], noisy_sample.cuts, np.array(labels, np.uint8))
+    forest = replace(CATALOG["forest"], trees=5)
+    assert forest.predict(forest.grow([sample], [0]), np.zeros((3, 2)))[0] == pytest.approx([chance] * 2)
+
+
 def test_split_candidates_are_quantiles_and_the_sides_of_frequent_values():
     values = np.random.default_rng(2).normal(size=3200)
     assert np.bincount(np.searchsorted(split_candidates(values), values)).tolist() == [100] * 32
@@ -91,7 +114,7 @@ def test_every_tree_draws_its_own_rows_and_inputs(noisy_sample, monkeypatch):
 
     def watch(lanes, targets, counts, limits, offered):
         rows.append(tuple(counts[0]))
-        inputs.append(tuple(offered()[0, 0]))
+        inputs.append(tuple(offered[0]))
         return grow(lanes, targets, counts, limits, offered)
 
     monkeypatch.setattr(Lanes, "grow", watch)
