@@ -22,6 +22,9 @@ BROADCAST_BYTES = 16 << 20
 # Groups up to this size are never worth treating as hot.
 HARMLESS_GROUP_ROWS = 100
 
+# The heaviest keys are picked in heats first, so that the final pick does not grow with the number of partitions.
+_MAX_HEATS = 128
+
 
 def _short_key(frame: DataFrame, key: str) -> Column:
     """The key, or the digest of a text too long to be taken for one, so that a broadcast is bounded in bytes too."""
@@ -42,6 +45,7 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, wei
     hot = (
         entries.where(F.col(weight) > HARMLESS_GROUP_ROWS)
         .withColumns({key: _short_key(table, key) for key in keys})
+        .repartition(min(_MAX_HEATS, table.sparkSession.sparkContext.defaultParallelism), *keys)
         .orderBy(F.desc(weight), *keys)
         .limit(BROADCAST_ROWS)
         .toDF(*[f"_hot_{name}" for name in table.columns])
