@@ -1,7 +1,7 @@
 """Formatting of conversations for training, with the span of every turn and a loss mask, under any template.
 
-A conversation is cut into parts by its turn numbers, and each part is rendered as an example of its own. That bounds
-the square cost of rendering all prefixes, and spreads a very long conversation over the cluster.
+A long conversation is cut into parts, and each part is rendered as an example of its own. That bounds the square cost
+of rendering all prefixes, and spreads a very long conversation over the cluster.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql.types import StructType
 from muster.llm.batches import SLICE_BYTES, slices
 from muster.llm.chat_template import Template, locate_turns, parse_tagged, tagged_template, unescape
 from muster.llm.columns import text_or_empty
-from muster.llm.joins import filter_by_ids
-from muster.workspace import materialize
+from muster.operators.lookups import Dimension
 
 PART_TURNS = 64
+TRAINED_ROLES = ("assistant",)
 
 _FORMATTED = (
     "part long, piece int, formatted string, "
@@ -55,29 +55,24 @@ def _batches(sized_rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iter
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Turns without a number make up a last part."""
-    part = F.coalesce(F.expr(f"CAST(turn AS BIGINT) DIV {part_turns:d}"), F.lit(2**63 - 1))
-    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    return turns.select("conv_id", part.alias("part"), "turn", *texts)
+    """Give each turn its ``part``, and mark the conversations that may have several as ``is_long``.
 
-
-def format_conversations(
-    turns: DataFrame,
-    template: Template = tagged_template,
-    trained_roles: Collection[str] = ("assistant",),
-    part_turns: int = PART_TURNS,
-) -> DataFrame:
-    """Render a table of ``conv_id``, ``turn``, ``role`` and ``text``; return one row per part of a conversation.
-
-    ``part`` is the turn number divided by ``part_turns``. Should tied numbers put more turns than that into a part, it
-    goes on in a further ``piece``. A row has the ``formatted`` text, the positions of its ``turns`` in code points,
-    the ``loss_mask`` over the texts of ``trained_roles``, and ``rewrites_history`` (see ``locate_turns``).
-
-    Turns are ordered by number, null last, and on ties by role and text. Repeated rows are turns of their own. A null
-    role or text counts as empty, texts of any length stay whole, and rows with a null ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives an empty result.
+    The range of a long conversation's turn numbers is divided evenly, which needs no ranking of its turns in one task.
     """
-    parts = _with_parts(turns, part_turns)
+    turn = F.col("turn").cast("long")
+    plain = turns.select("conv_id", turn.alias("turn"), *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    stride = F.try_divide((F.max(turn).cast("double") - F.min(turn) + 1) * part_turns, F.count(turn))
+    totals = F.count("*").alias("n_turns"), F.min(turn).alias("first"), stride.alias("stride")
+    # Unlike the id itself, its JSON form also joins the turns whose id is null.
+    keyed = plain.withColumn("key", F.to_json(F.struct("conv_id")))
+    long = keyed.groupBy("key").agg(*totals).where(F.col("n_turns") > part_turns)
+    part = F.coalesce(F.floor((turn.cast("double") - F.col("first")) / F.col("stride")), F.lit(2**63 - 1))
+    is_long = F.col("n_turns").isNotNull()
+    placed = Dimension.of(long).attach(keyed, ["key"], row_id="turn")
+    return placed.select(*plain.columns, F.when(is_long, part).otherwise(0).alias("part"), is_long.alias("is_long"))
+
+
+def _render(parts: DataFrame, template: Template, trained_roles: Collection[str], part_turns: int) -> DataFrame:
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_FORMATTED)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -89,10 +84,31 @@ def format_conversations(
                 mask = [(place["text_start"], place["text_end"]) for place in trained]
                 yield (*key, piece, formatted, places, mask, rewrites), len(formatted)
 
-    ordered = parts.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    order = "conv_id", "part", F.asc_nulls_last("turn"), "role", "text"
+    ordered = parts.drop("is_long").repartition("conv_id", "part").sortWithinPartitions(*order)
     return ordered.mapInArrow(lambda batches: _batches(render(batches), arrow_schema), schema)
 
 
+def format_conversations(
+    turns: DataFrame,
+    template: Template = tagged_template,
+    trained_roles: Collection[str] = TRAINED_ROLES,
+    part_turns: int = PART_TURNS,
+) -> DataFrame:
+    """Render a table of ``conv_id``, ``turn``, ``role`` and ``text``; return one row per part of a conversation.
+
+    A conversation of up to ``part_turns`` turns stays whole, however they are numbered. A longer one is cut by its
+    turn numbers into parts of about that many, and a ``part`` that still has more goes on in a further ``piece``. A
+    row has the ``formatted`` text, the positions of its ``turns`` in code points, the ``loss_mask`` over the texts of
+    ``trained_roles``, and ``rewrites_history`` (see ``locate_turns``).
+
+    Turns are ordered by number, null last, and on ties by role and text. Repeated rows are turns of their own. A null
+    role or text counts as empty, texts of any length stay whole, and rows with a null ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives an empty result.
+    """
+    return _render(_with_parts(turns, part_turns), template, trained_roles, part_turns)
+
+
 def _read_back(ordered_parts: DataFrame) -> DataFrame:
     """Digest conversations whose parts follow each other in order, one part in memory at a time."""
     schema = StructType([ordered_parts.schema["conv_id"], *StructType.fromDDL(_DIGEST)])
@@ -122,11 +138,7 @@ def audit_formatting(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFram
     to see its input in order, so the parts of conversations that have several are shuffled once more, and streamed.
     Odd rows are treated as in ``format_conversations``.
     """
-    extents = _with_parts(turns, part_turns).groupBy("conv_id").agg((F.min("part") < F.max("part")).alias("is_long"))
-    long_ids = materialize(extents.where("is_long").select("conv_id"))
-    short = filter_by_ids(turns.where("conv_id IS NOT NULL"), "conv_id", long_ids, keep=False)
-    long = filter_by_ids(turns, "conv_id", long_ids).union(turns.where("conv_id IS NULL"))
-    gathered = format_conversations(long, part_turns=part_turns).repartition("conv_id")
-    return _read_back(format_conversations(short, part_turns=part_turns)).union(
-        _read_back(gathered.sortWithinPartitions("conv_id", "part", "piece"))
-    )
+    parts = _with_parts(turns, part_turns)
+    short = _render(parts.where("NOT is_long"), tagged_template, TRAINED_ROLES, part_turns)
+    long = _render(parts.where("is_long"), tagged_template, TRAINED_ROLES, part_turns).repartition("conv_id")
+    return _read_back(short).union(_read_back(long.sortWithinPartitions("conv_id", "part", "piece")))
