@@ -25,20 +25,30 @@ _CREATIVE_COMMONS = {
 
 # The GNU licences: name, abbreviation and version.
 _GNU = {
+    "GPL-1.0": ("General Public License", "GPL", "1"),
     "GPL-2.0": ("General Public License", "GPL", "2"),
     "GPL-3.0": ("General Public License", "GPL", "3"),
+    "LGPL-2.0": ("Library General Public License", "LGPL", "2"),
     "LGPL-2.1": ("Lesser General Public License", "LGPL", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "LGPL", "3"),
     "AGPL-3.0": ("Affero General Public License", "AGPL", "3"),
 }
 
+_GFDL_VERSIONS = ("1.2", "1.3")
+
 _NAMES = {
     "MIT": ("MIT License",),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "ISC": ("ISC License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
+    "EPL-1.0": ("Eclipse Public License 1.0",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "PSF-2.0": ("Python Software Foundation License Version 2",),
+    **{f"GFDL-{version}": (f"GNU Free Documentation License, Version {version}",) for version in _GFDL_VERSIONS},
     "Unlicense": ("Unlicense",),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
     **{
@@ -74,6 +84,11 @@ This program is distributed in the hope that it will be useful, but without any
 warranty of merchantability or fitness for a particular purpose. See the GNU {0} for more details. You should have
 received a copy of the GNU {0} along with this program."""
 
+_GFDL_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version {} or any later version published by the Free Software Foundation; with no Invariant
+Sections, no Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section entitled "GNU
+Free Documentation License"."""
+
 _NOTICES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -98,6 +113,7 @@ warranties of merchantability and fitness.""",
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     **{spdx: _GNU_NOTICE.format(*details) for spdx, details in _GNU.items()},
+    **{f"GFDL-{version}": _GFDL_NOTICE.format(version) for version in _GFDL_VERSIONS},
     ALL_RIGHTS_RESERVED: "All rights reserved.",
 }
 

@@ -28,6 +28,7 @@ _LEGAL_WORDS = (
     "public domain", "unencumbered", "creative commons", "cc by", "cc-by", "gpl",
 )
 _LINE_OR_SENTENCE_END = r"\n|(?<=[.!?]) (?=[A-Z])"
+_SENTENCE_BREAK = r"(?<=[.!?])[ \t\r]*+\n"
 
 # Legal lines that are at most this many lines apart belong to one notice.
 _MAX_GAP = 5
@@ -38,7 +39,7 @@ def _is_legal(text: Column) -> Column:
 
 
 def _notices(lines: Column) -> Column:
-    """Every legal line on its own, and every stretch of lines from a first to a last legal one."""
+    """Every legal line, every stretch of lines from a first to a last legal one, and its sentences, however wrapped."""
 
     def stretches(legal: Column) -> Column:
         def is_apart(line_no: Column, neighbour: Column) -> Column:
@@ -47,7 +48,8 @@ def _notices(lines: Column) -> Column:
         firsts = F.filter(legal, lambda line_no, place: is_apart(line_no, place - 1))
         lasts = F.filter(legal, lambda line_no, place: is_apart(line_no, place + 1))
         joined = F.zip_with(firsts, lasts, lambda a, b: F.array_join(F.slice(lines, a + 1, b - a + 1), "\n"))
-        return F.concat(F.transform(legal, lambda line_no: F.get(lines, line_no)), joined)
+        sentences = F.filter(F.flatten(F.transform(joined, lambda text: F.split(text, _SENTENCE_BREAK))), _is_legal)
+        return F.concat(F.transform(legal, lambda line_no: F.get(lines, line_no)), joined, sentences)
 
     return bind(F.array_compact(F.transform(lines, lambda line, line_no: F.when(_is_legal(line), line_no))), stretches)
 
