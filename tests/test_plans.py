@@ -46,6 +46,11 @@ def test_eleven_encodings_cost_one_aggregation_and_one_join_per_key(spark, sampl
     assert not re.search("CartesianProduct|NestedLoop|Python|Window", plan)
 
 
+def test_the_heaviest_keys_are_picked_from_a_fixed_number_of_heats(spark, sample_dir, many_partitions):
+    plan = final_plan(encodings.oof_smoothing_grid(spark, sample_dir))
+    assert len(re.findall(r"TakeOrderedAndProject.*\n.*\n.*REPARTITION_BY_NUM", plan)) == plan.count("TakeOrdered") > 0
+
+
 def test_a_line_is_split_only_once(spark, sample_dir):
     assert final_plan(ingest.ingest_file_report(spark, sample_dir)).count("regexp_extract_all") == 1
 
