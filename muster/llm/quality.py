@@ -5,7 +5,7 @@ The line rules are Column expressions, so a caller can add or replace any of the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -36,6 +36,11 @@ _BOILERPLATE_PHRASES = (
 )
 _BOILERPLATE_LINE_CHARS = 120
 
+# Prose that is wrapped at a fixed width: the least and greatest length of a full line, and the most in one sentence.
+_WRAP_WIDTHS = (40, 120)
+_WRAPPED_LINES = 4
+_WRAPPED_SENTENCE = rf"^(?=[\s\S]*\n *\p{{Ll}})(?:[^\n]{{{_WRAP_WIDTHS[0]},{_WRAP_WIDTHS[1]}}}\n)+[^\n]+$"
+
 
 def _is_navigation(line: Column) -> Column:
     """A row of short entries between separators, or a lone link text."""
@@ -57,6 +62,13 @@ def _ends_no_sentence(line: Column) -> Column:
     return ~line.rlike(_SENTENCE_END)
 
 
+def _runs_on(lines: Column, line_no: Column) -> Column:
+    """A full line whose sentence ends a few full lines further down, and goes on in lower case in one of them."""
+    ahead = F.array_join(F.slice(lines, line_no + 1, _WRAPPED_LINES + 1), "\n")
+    is_wrapped = bind(F.split(ahead, _SENTENCE_END, 2), lambda cut: (F.size(cut) > 1) & cut[0].rlike(_WRAPPED_SENTENCE))
+    return F.length(lines[line_no]).between(*_WRAP_WIDTHS) & is_wrapped
+
+
 # A line is charged to the first rule that it fails.
 LINE_RULES: Mapping[str, Callable[[Column], Column]] = {
     "navigation": _is_navigation,
@@ -68,12 +80,16 @@ LINE_RULES: Mapping[str, Callable[[Column], Column]] = {
 
 @dataclass(frozen=True)
 class QualityRules:
-    """``max_lost_share`` is the share of its lines' characters that a document may lose and still be kept."""
+    """``max_lost_share`` is the share of its lines' characters that a document may lose and still be kept.
+
+    The rules named in ``spare_wrapped`` pass a line in the middle of a sentence that is wrapped at a fixed width.
+    """
 
     line_rules: Mapping[str, Callable[[Column], Column]] = field(default_factory=lambda: LINE_RULES)
     max_lost_share: float = 0.4
     min_words: int = 50
     max_repeat_percent: int = 50
+    spare_wrapped: Collection[str] = ("no_punctuation",)
 
 
 def _word_counts(texts: pa.Array) -> list[np.ndarray]:
@@ -95,12 +111,18 @@ def _word_counts(texts: pa.Array) -> list[np.ndarray]:
 def _judged_lines(text: Column, rules: QualityRules) -> Column:
     """Each line with the rule that it fails, or null. Blank lines fail none, so paragraph breaks stay."""
 
-    def judge(line: Column) -> Column:
-        failures = (F.when(fails(line), name) for name, fails in rules.line_rules.items())
+    def judge(line: Column, runs_on: Column) -> Column:
+        failures = (
+            F.when(fails(line) & ~runs_on if name in rules.spare_wrapped else fails(line), name)
+            for name, fails in rules.line_rules.items()
+        )
         rule = F.when(line.rlike(_WORD_CHARACTER), F.coalesce(*failures, F.lit(None).cast("string")))
         return F.struct(line.alias("line"), rule.alias("rule"))
 
-    return F.transform(F.split(text, "\n"), judge)
+    def judge_all(lines: Column) -> Column:
+        return F.transform(lines, lambda line, line_no: judge(line, _runs_on(lines, line_no)))
+
+    return bind(F.split(text, "\n"), judge_all)
 
 
 def _line_summary(lines: Column, rules: QualityRules) -> Column:

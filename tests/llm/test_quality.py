@@ -1,4 +1,5 @@
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -61,6 +62,21 @@ def test_a_document_goes_only_beyond_its_limits(spark):
     assert by_id(keep_clean(documents(spark, texts))) == [(0, body), (2, texts[2]), (4, half_repeated)]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_prose_that_is_wrapped_at_a_fixed_width_stays_whole(spark, line_break):
+    sentences = [prose(seed, 30).replace(".", "").capitalize() + "." for seed in range(6)]
+    wrapped = documents(spark, [line_break.join(textwrap.wrap(" ".join(sentences), 72))])
+    assert keep_clean(wrapped).collect() == wrapped.collect()
+    assert keep_clean(wrapped, QualityRules(spare_wrapped=())).collect() == []
+
+
+def test_headings_and_keyword_lists_do_not_count_as_wrapped_prose(spark):
+    keywords = [prose(seed, 9) for seed in range(8)]
+    texts = [f"{keywords[0]}\nA sentence.", f"{keywords[0]}\n\nand an end.", "short\nand an end.", "\n".join(keywords)]
+    cleaned = [row.clean_text for row in by_id(judge_quality(documents(spark, texts)))]
+    assert cleaned == ["A sentence.", "\nand an end.", "and an end.", ""]
+
+
 def test_rules_can_be_replaced(spark):
     rules = QualityRules({"draft": lambda line: line.startswith("DRAFT")}, min_words=1)
     assert keep_clean(documents(spark, ["DRAFT\nno full stop"]), rules).first().text == "no full stop"
