@@ -1,12 +1,16 @@
-"""Tree growth against brute force, and the tree models against Spark ML on a pure interaction."""
+"""Tree growth against brute force, and the tree models against Spark ML."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from muster.features.matrix import build_examples
+from muster.features.sets import WIDE
 from muster.learning.catalog import CATALOG, TREE_MODELS
 from muster.learning.examples import INPUTS, Examples
 from muster.learning.fits import Fit
@@ -14,7 +18,10 @@ from muster.learning.growth import NO_CUT, Lanes, Limits, grow_by_levels, split_
 from muster.learning.sampled_training import train_on_samples
 from muster.learning.scoring import score, train_outputs, validate
 from muster.learning.trees import Boosting, Sample, leaf_places
+from muster.operators.folds import fold_column
 from muster.session import concurrently
+from muster.settings import SEED
+from muster.sources.tables import read_passengers
 from muster.workspace import materialize, small_table
 
 
@@ -137,31 +144,45 @@ def test_a_fit_learns_from_exactly_its_bound_of_rows_outside_its_fold(spark):
     assert (first["cuts"] != second["cuts"]).any() and first["cuts"][0, 15] == pytest.approx(4500, abs=600)
 
 
-@pytest.mark.parametrize("draw", range(3))
-def test_default_models_find_a_pure_interaction_as_spark_ml_does(spark, draw):
-    """Among 17 inputs, the label is the exclusive or of two flags, with a tenth of noise."""
-    random = np.random.default_rng(draw)
-    x = np.column_stack([random.normal(size=(20_000, 7)), random.integers(2, size=(20_000, 10))])
-    y = (x[:, 9] != x[:, 14]) ^ (random.random(20_000) < 0.1)
-    rows = zip(range(20_000), x.tolist(), y.astype(int), np.arange(20_000) % 4)
-    frame = materialize(small_table(spark, rows, f"id long, {INPUTS} array<double>, label int, fold int"))
-    examples = Examples(frame, tuple(range(17)), "id", "label")
+def accuracies_beside_spark_ml(spark, examples, fold):
+    """Accuracy on fold 0, learned from the others: of every tree model, and of Spark ML's booster and forest."""
+    held_out = F.col(fold) == 0
 
     def own():
-        fits = {name: [Fit(CATALOG[name], examples.inputs, split="fold", held_out=(0,))] for name in TREE_MODELS}
-        scores = score(examples.with_frame(frame.where("fold = 0")), train_outputs(examples, fits))
-        return {name: found.mean for name, found in validate(scores, dict.fromkeys(fits, "fold")).items()}
+        fits = {name: [Fit(CATALOG[name], examples.inputs, split=fold, held_out=(0,))] for name in TREE_MODELS}
+        scores = score(examples.with_frame(examples.labelled.where(held_out)), train_outputs(examples, fits))
+        return {name: found.mean for name, found in validate(scores, dict.fromkeys(fits, fold)).items()}
 
     def spark_ml(estimator):
-        vectors = frame.withColumn("features", array_to_vector(INPUTS))
-        scored = estimator.fit(vectors.where("fold > 0")).transform(vectors.where("fold = 0"))
-        return scored.where("prediction = label").count() / 5000
+        vectors = examples.labelled.withColumns({"features": array_to_vector(INPUTS), "label": F.col(examples.label)})
+        scored = estimator.fit(vectors.where(~held_out)).transform(vectors.where(held_out))
+        return scored.selectExpr("avg(int(prediction = label))").first()[0]
 
-    found, boosted, forest = concurrently(
+    return concurrently(
         spark,
         own,
         lambda: spark_ml(GBTClassifier(maxIter=20, maxDepth=4, seed=1)),
         lambda: spark_ml(RandomForestClassifier(numTrees=40, maxDepth=8, seed=1)),
     )
+
+
+@pytest.mark.parametrize("draw", range(3))
+def test_default_models_find_a_pure_interaction_as_spark_ml_does(spark, draw):
+    """Among 17 inputs, the label is the exclusive or of two flags, with a tenth of noise."""
+    random = np.random.default_rng(draw)
+    x = np.column_stack([random.normal(size=(20_000, 7)), random.integers(2, size=(20_000, 10))])
+    y = (x[:, 9] != x[:, 14]) ^ (random.random(20_000) < 0.1)
+    rows = zip(range(20_000), x.tolist(), y.astype(int), np.arange(20_000) % 4)
+    frame = materialize(small_table(spark, rows, f"id long, {INPUTS} array<double>, label int, fold int"))
+    examples = Examples(frame, tuple(range(17)), "id", "label")
+    found, boosted, forest = accuracies_beside_spark_ml(spark, examples, "fold")
     assert found.pop("forest") > forest - 0.02
     assert min(found.values()) > max(boosted - 0.02, 0.86)
+
+
+def test_default_models_predict_passengers_as_well_as_spark_ml_does(spark):
+    passengers = read_passengers(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    examples = build_examples(passengers, WIDE, [SEED])
+    found, boosted, forest = accuracies_beside_spark_ml(spark, examples, fold_column(SEED))
+    assert found.pop("forest") > forest - 0.02
+    assert min(found.values()) > boosted - 0.02
