@@ -3,9 +3,10 @@
 The dimensions are split into slices. Each slice gives a query one list of local scores, and a row's score is the sum
 of its entries in these lists. Queries and rows meet in tiles of bounded size, so nothing grows in any one task.
 
-1. Every tile reports the heads of its lists. The k-th best score among all reports is a safe cutoff.
-2. The cutoff goes to every tile. A row that reaches it has an even share of it in at least one list, so only the
-   entries at or above that share are collected.
+1. Every tile reports the best scores in the heads of its lists, and a ceiling on all its scores. The k-th best score
+   among all reports is a safe cutoff.
+2. The cutoff goes to the tiles whose ceiling reaches it: about k for each query, however many there are. A row that
+   reaches it has an even share of it in at least one list, so only the entries at or above that share are collected.
 3. Their missing entries are looked up in the other lists, which the same tile holds. Only rows whose exact score
    reaches the cutoff are shuffled and ranked: about k for each query, where a plain merge has k from every tile.
 """
@@ -13,22 +14,31 @@ of its entries in these lists. Queries and rows meet in tiles of bounded size, s
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from muster.workspace import materialize
+from muster.llm.joins import join_group_totals
+from muster.workspace import briefly_materialized, materialize
 
-# A side of a tile holds about this many vectors, or fewer if they have more than this many components together.
-TILE_ROWS = 4096
+# A side of a tile holds up to about this many vectors, or fewer if they have more than this many components together.
+TILE_ROWS = 1 << 15
 TILE_COMPONENTS = 1 << 21
 
+# Larger tiles copy each vector less often. They shrink, down to this side, only so that every core gets a few.
+_SMALL_TILE_ROWS = 1 << 12
+_TILES_PER_CORE = 8
+
+# The head of a list is one in this many of its entries.
+_HEAD_ONE_IN = 64
+
 MAX_BROADCAST_CUTOFFS = 1_000_000
-_QUERIES_AT_ONCE = 128
+_ENTRIES_AT_ONCE = 1 << 20
 
 # No sum of products of two vectors with a squared length below this can overflow a long.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -62,8 +72,9 @@ def _local_lists(queries: pa.Table, rows: pa.Table, width: int, lists: int) -> I
         # Doubles hold every partial sum exactly, and their products are much faster.
         left, right = left.astype(float), right.astype(float)
     parts = list(zip(np.array_split(left, lists, axis=1), np.array_split(right, lists, axis=1)))
-    for start in range(0, len(left) if len(right) else 0, _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
+    step = 1 + _ENTRIES_AT_ONCE // (lists * max(len(right), 1))
+    for start in range(0, len(left) if len(right) else 0, step):
+        some = slice(start, start + step)
         yield some, np.array([query_part[some] @ row_part.T for query_part, row_part in parts], np.int64)
 
 
@@ -73,22 +84,109 @@ def _best_per_query(query: np.ndarray, row: np.ndarray, scores: np.ndarray, coun
     return order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < count]
 
 
-def _tile_search(
-    select: Callable[[np.ndarray, np.ndarray], np.ndarray], count: int, width: int, lists: int
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Resolve the entries that ``select(local scores, cutoffs)`` marks; keep the best that reach the cutoff."""
+def _head_scores(local: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``count`` best scores among the rows in the heads of its lists, and a ceiling on all its scores.
 
-    def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        query_ids, row_ids, cutoffs = (c.to_numpy() for c in (queries["id"], rows["id"], queries["cutoff"]))
-        found = [np.empty((3, 0), np.int64)]
-        for some, local in _local_lists(queries, rows, width, lists):
-            query, row = np.nonzero(select(local, cutoffs[some]).any(axis=0))
-            scores = local[:, query, row].sum(axis=0)
-            hits = np.stack([query_ids[some][query], row_ids[row], scores])[:, scores >= cutoffs[some][query]]
-            found.append(hits[:, _best_per_query(*hits, count)])
-        return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
-
-    return search
+    A row that is in no head scores at most the sum of the heads' last entries.
+    """
+    depth = min(local.shape[2], max(count, local.shape[2] // _HEAD_ONE_IN))
+    heads = np.argpartition(local, -depth, axis=2)[:, :, -depth:]
+    unseen = np.take_along_axis(local, heads[:, :, :1], axis=2).sum(axis=(0, 2))
+    seen = np.sort(np.hstack(heads), axis=1)
+    scores = np.take_along_axis(local, seen[None], axis=2).sum(axis=0)
+    scores[:, 1:][seen[:, 1:] == seen[:, :-1]] = _NO_CUTOFF
+    best = np.sort(scores, axis=1)[:, -min(count, depth) :]
+    return best, np.maximum(best[:, -1], unseen)
+
+
+def _dealt_into(blocks: Column) -> Column:
+    return F.pmod(F.hash("id"), blocks).cast("int")
+
+
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks.cast("int") - 1))
+
+
+def _tiles(queries: DataFrame, rows: DataFrame) -> PandasCogroupedOps:
+    # Renamed, since Spark prunes the right side's columns from a cogroup whose sides come from one table.
+    keys, rows = ("query_block", "row_block"), rows.toDF(*rows.columns)
+    return queries.groupBy(*keys).cogroup(rows.groupBy(*keys))
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """Vectors of up to ``width`` components, in ``lists`` slices, dealt by hash into blocks of about ``side``."""
+
+    width: int
+    lists: int
+    side: int
+    query_blocks: int
+    row_blocks: int
+
+    @classmethod
+    def of(cls, n_queries: int, n_rows: int, width: int, lists: int, cores: int) -> _Tiling:
+        busy_side = max(_SMALL_TILE_ROWS, math.isqrt(n_queries * n_rows // (_TILES_PER_CORE * cores)))
+        side = max(1, min(TILE_ROWS, TILE_COMPONENTS // width, busy_side))
+        return cls(width, lists, side, *(max(1, math.ceil(count / side)) for count in (n_queries, n_rows)))
+
+    def report_heads(self, queries: DataFrame, rows: DataFrame, wanted: int) -> DataFrame:
+        """For each query ``id`` and ``row_block``, the scores of its ``heads`` and its ``ceiling``."""
+        # Rows are dealt by hash, so the best ones spread over the tiles and each tile need report only a few.
+        count = min(wanted, math.ceil(4 * wanted / self.row_blocks))
+        fields = {"id": pa.int64(), "row_block": pa.int32(), "heads": pa.list_(pa.int64()), "ceiling": pa.int64()}
+        schema = pa.schema(fields)
+
+        def report(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            reports = [schema.empty_table()]
+            for some, local in _local_lists(asked, offered, self.width, self.lists):
+                best, ceilings = _head_scores(local, count)
+                heads = pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], best.ravel())
+                reports.append(pa.table([asked["id"][some], asked["row_block"][some], heads, ceilings], schema=schema))
+            return pa.concat_tables(reports).combine_chunks()
+
+        query_blocks, row_blocks = F.lit(self.query_blocks), F.lit(self.row_blocks)
+        queries = queries.withColumn("query_block", _dealt_into(query_blocks))
+        rows = rows.withColumn("row_block", _dealt_into(row_blocks)).withColumn("query_block", _each_of(query_blocks))
+        tiles = _tiles(queries.withColumn("row_block", _each_of(row_blocks)), rows)
+        return tiles.applyInArrow(report, "id long, row_block int, heads array<long>, ceiling long")
+
+    def resolve(self, visits: DataFrame, queries: DataFrame, rows: DataFrame, wanted: int) -> DataFrame:
+        """For each of the ``visits`` of a query to a row block, the ``wanted`` best rows that reach its ``cutoff``.
+
+        A row block is copied as often as its visitors fill a tile, so one that most queries need is spread out.
+        """
+
+        def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+            query_ids, row_ids, cutoffs = (c.to_numpy() for c in (asked["id"], offered["id"], asked["cutoff"]))
+            found = [np.empty((3, 0), np.int64)]
+            for some, local in _local_lists(asked, offered, self.width, self.lists):
+                even_shares = -(-cutoffs[some, None] // self.lists)
+                query, row = np.nonzero((local >= even_shares).any(axis=0))
+                scores = local[:, query, row].sum(axis=0)
+                hits = np.stack([query_ids[some][query], row_ids[row], scores])[:, scores >= cutoffs[some][query]]
+                found.append(hits[:, _best_per_query(*hits, wanted)])
+            return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
+
+        copies = F.ceil(F.count("*") / self.side).alias("copies")
+        visitors = join_group_totals(visits, "row_block", "id", copies).join(queries, "id")
+        placed = rows.withColumn("row_block", _dealt_into(F.lit(self.row_blocks)))
+        visited = placed.join(visits.groupBy("row_block").agg(copies), "row_block")
+        tiles = _tiles(
+            visitors.withColumn("query_block", _dealt_into(F.col("copies"))).drop("copies"),
+            visited.withColumn("query_block", _each_of(F.col("copies"))).drop("copies"),
+        )
+        return tiles.applyInArrow(search, "query_id long, id long, score long")
+
+
+def _visits(reports: DataFrame, wanted: int, n_queries: int) -> DataFrame:
+    """Each query ``id`` with its ``cutoff``, once for every ``row_block`` that may hold a row that reaches it."""
+    scores = reports.select("id", F.explode("heads").alias("cutoff"))
+    ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cutoff"))))
+    cutoffs = ranked.where(F.col("rank") == wanted).drop("rank")
+    if n_queries <= MAX_BROADCAST_CUTOFFS:
+        cutoffs = F.broadcast(cutoffs)
+    bounded = reports.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
+    return bounded.where(F.col("ceiling") >= F.col("cutoff")).select("id", "row_block", "cutoff")
 
 
 def _stored(vectors: DataFrame) -> tuple[DataFrame, int, int]:
@@ -106,36 +204,12 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, exclude_own: bool = True,
     zeros. A repeated id counts once, with its greatest vector. If either table is empty, so is the result.
     """
     (queries, n_queries, query_width), (rows, n_rows, row_width) = _stored(queries), _stored(rows)
-    width, wanted = max(query_width, row_width), k + exclude_own
-    side = max(1, min(TILE_ROWS, TILE_COMPONENTS // width))
-    blocks = {"query_block": max(1, math.ceil(n_queries / side)), "row_block": max(1, math.ceil(n_rows / side))}
-
-    def tiled(vectors: DataFrame, own: str, other: str):
-        placed = vectors.withColumn(own, F.pmod(F.hash("id"), F.lit(blocks[own])))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*blocks)
-
-    def search_tiles(asked: DataFrame, select: Callable, count: int) -> DataFrame:
-        tiles = tiled(asked, "query_block", "row_block").cogroup(tiled(rows, "row_block", "query_block"))
-        return tiles.applyInArrow(_tile_search(select, count, width, lists), "query_id long, id long, score long")
-
-    def list_heads(local: np.ndarray, _: np.ndarray) -> np.ndarray:
-        heads, first = np.zeros(local.shape, bool), max(0, local.shape[2] - wanted)
-        np.put_along_axis(heads, np.argpartition(local, first, axis=2)[:, :, first:], True, axis=2)
-        return heads
-
-    def sufficient_entries(local: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
-        return local >= -(-cutoffs[:, None] // lists)
-
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    # Rows are dealt by hash, so the best ones spread over the tiles and each tile need report only a few.
-    reported = min(wanted, math.ceil(4 * wanted / blocks["row_block"]))
-    heads = search_tiles(queries.withColumn("cutoff", F.lit(_NO_CUTOFF)), list_heads, reported)
-    kth_best = heads.withColumn("rank", rank).where(F.col("rank") == wanted)
-    cutoffs = materialize(kth_best.select(F.col("query_id").alias("id"), F.col("score").alias("cutoff")))
-    if n_queries <= MAX_BROADCAST_CUTOFFS:
-        cutoffs = F.broadcast(cutoffs)
-    bounded = queries.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
-    found = search_tiles(bounded, sufficient_entries, wanted)
+    cores, wanted = rows.sparkSession.sparkContext.defaultParallelism, k + exclude_own
+    tiling = _Tiling.of(n_queries, n_rows, max(query_width, row_width), lists, cores)
+    with briefly_materialized(tiling.report_heads(queries, rows, wanted)) as reports:
+        visits = materialize(_visits(reports, wanted, n_queries))
+    found = tiling.resolve(visits, queries, rows, wanted)
     if exclude_own:
         found = found.where(F.col("id") != F.col("query_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
