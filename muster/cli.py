@@ -10,7 +10,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from muster.plans import encodings, end_to_end, evaluation, exploration, features, ingest, ledger, models, predictions
+from muster.plans import (
+    encodings,
+    end_to_end,
+    evaluation,
+    exploration,
+    features,
+    ingest,
+    ledger,
+    models,
+    predictions,
+    reliability,
+)
 from muster.session import build_session
 from muster.sources.csv_files import SINGLE_FILE_SETTING
 from muster.streaming import deliveries, scores
@@ -19,7 +30,7 @@ from muster.workspace import Output
 
 _JOB_MODULES = (
     ingest, exploration, features, encodings, models, end_to_end, final, scans, self_training, safeguards,
-    validation, recording, evaluation, predictions, ledger, deliveries, scores,
+    validation, recording, evaluation, reliability, predictions, ledger, deliveries, scores,
 )
 
 

@@ -17,6 +17,8 @@ from muster.plans import (
     ledger_sql,
     predictions,
     predictions_sql,
+    reliability,
+    reliability_sql,
 )
 from muster.streaming import deliveries, results_sql, scores
 from tests.support import assert_same_rows, run_sql
@@ -68,6 +70,9 @@ JOBS_AND_SQL = {
     predictions.baseline_disagreement: predictions_sql.DISAGREEMENT_WITH_BASELINE,
     predictions.prediction_set_agreement: predictions_sql.AGREEMENT_BETWEEN_SETS,
     predictions.vote_prediction_folders: predictions_sql.SETS_AGAINST_THE_VOTE,
+    reliability.score_calibration: reliability_sql.CALIBRATION_BINS,
+    reliability.gain_over_sex_rule: reliability_sql.GAINS_OVER_SEX_RULE,
+    reliability.train_test_drift: reliability_sql.DRIFT_BY_FEATURE,
     ledger.experiment_ledger: ledger_sql.EXPERIMENT_RESULTS,
     ledger.scan_confirm_decisions: ledger_sql.TWO_PHASE_DECISIONS,
     ledger.best_experiments_per_study: ledger_sql.BEST_EXPERIMENTS,
