@@ -1,9 +1,9 @@
 """Secrets by fixed patterns and by randomness tests with length-aware control of false discoveries.
 
 Every long token that is not a plain word gets a deviation from randomness. Its p-value is the share of man-made decoys
-of its encoding and length that deviate as little. The Benjamini-Hochberg rule then sets a limit for each encoding and
-length band from all distinct tokens of the corpus. Short tokens, which the tests tell apart least well, thus face the
-strictest limits in a corpus that is full of identifiers.
+of its encoding and length that deviate as little, with a fitted tail where decoys are too rare to count. The
+Benjamini-Hochberg rule then sets a limit for each encoding and length band from all distinct tokens of the corpus.
+Short tokens, which the tests tell apart least well, thus face the strictest limits in a corpus full of identifiers.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ _STEP = 0.25
 _STEPS = 100
 _DECOYS = 4000
 
+# The tail of the p-values is fitted to this many of the decoys, those that look most random.
+_TAIL_DECOYS = 100
+
 # For an encoding and a length band, the least false-discovery rate at which each step of deviation is accepted.
 DiscoveryRates = Mapping[tuple[str, int], np.ndarray]
 
@@ -87,9 +90,17 @@ def _tested_tokens(texts: pa.Array) -> Iterator[tuple[int, int, str, str, int, i
 
 @cache
 def _p_values(encoding: str, band: int) -> np.ndarray:
-    """For each step, the chance that a man-made token deviates no more."""
-    steps = _steps(deviations(decoys(encoding, band, _DECOYS), [encoding] * _DECOYS))
-    return (1 + np.cumsum(np.bincount(steps, minlength=_STEPS + 1))) / (1 + _DECOYS)
+    """For each step, the chance that a man-made token deviates no more.
+
+    Counting gives no chance below one in ``_DECOYS``, which a rare key among many tokens needs. Towards zero the chance
+    falls as a power of the deviation, so the lowest decoys are replaced by that law, with Hill's estimate of the power.
+    """
+    found = np.sort(deviations(decoys(encoding, band, _DECOYS), [encoding] * _DECOYS))
+    counted = 1 + np.cumsum(np.bincount(_steps(found), minlength=_STEPS + 1))
+    edge, step_ends = found[_TAIL_DECOYS], np.append(_STEP * np.arange(1, _STEPS + 1), np.inf)
+    power = 1 / np.log(edge / found[:_TAIL_DECOYS]).mean()
+    fitted = (1 + _TAIL_DECOYS) * (step_ends / edge) ** power
+    return np.where(step_ends < edge, fitted, counted) / (1 + _DECOYS)
 
 
 def adjusted_p_values(p_values: np.ndarray, counts: np.ndarray) -> np.ndarray:

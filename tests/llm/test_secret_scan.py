@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from muster.llm import queries
-from muster.llm.randomness import ENCODINGS, battery, infer_encoding
+from muster.llm import queries, secret_scan
+from muster.llm.randomness import ENCODINGS, battery, decoys, deviations, infer_encoding
 from muster.llm.secret_scan import BASE_KINDS, adjusted_p_values, base_spans, find_secrets, redact_secrets
 from tests.llm.corpus import awkward_rows, by_id, documents, listed, sha256, write_documents
 
@@ -68,6 +68,26 @@ def test_false_discoveries_stay_rare_among_many_identifiers(spark):
     assert len(flagged & set(short)) < len(flagged & set(long)) >= 55
 
 
+def test_a_few_keys_are_found_among_very_many_paths_of_their_length(spark):
+    random, keys = Random(0), random_keys("base64", 96, 20)
+    keys = [key for key in keys if infer_encoding(key) == "base64"]
+    paths = {"/".join(map(str.capitalize, random.choices(NAME_PARTS, k=25)))[:96] for _ in range(300_000)}
+    assert len(paths) == 300_000
+    found = find_secrets(documents(spark, [*paths, *keys])).where("size(spans) > 0")
+    flagged = {row.text: [span[:3] for span in row.spans] for row in found.collect()}
+    whole = [key for key in keys if flagged.get(key) == [("random", 0, 96)]]
+    assert set(flagged) <= set(keys) and len(whole) >= 0.9 * len(keys) > 0
+
+
+@pytest.mark.parametrize("encoding, band", [("hex", 20), ("base32", 48), ("base64", 48)])
+def test_fitted_p_values_do_not_flatter_a_much_larger_draw_of_decoys(encoding, band):
+    found = deviations(decoys(encoding, band, 100_000), [encoding] * 100_000)
+    counted = np.cumsum(np.bincount(secret_scan._steps(found)))
+    p_values = secret_scan._p_values(encoding, band)
+    assert (np.diff(p_values) >= 0).all() and 0 < p_values[0] < 1e-5 and p_values[-1] == 1
+    assert (counted <= 2 * len(found) * p_values + 3).all()
+
+
 def test_keys_are_redacted_after_a_prefix_and_however_often_they_are_copied(spark):
     key, upper_hex = random_keys("base62", 40, 1)[0], random_keys("upper_hex", 64, 1)[0]
     plain = ["Donaudampfschifffahrtsgesellschaft", "src/main/resources/application_settings", "A1" * 20, None]
