@@ -22,6 +22,9 @@ from muster.learning.learner import Learner, Step, logit, sigmoid
 # Trees are grown side by side until they cover about this many rows, which the processor's cache holds.
 LANE_ROWS = 1 << 16
 
+# The most rows that one task grows a model from.
+MOST_ROWS = 1_000_000
+
 # The least curvature that a row counts for. It bounds a leaf's step where the model is sure but wrong.
 _LEAST_BEND = 0.01
 
@@ -47,7 +50,7 @@ class TreeEnsemble(Learner):
     max_rows: int = 20_000
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 1 <= self.max_rows <= 1_000_000:
+        if self.trees < 1 or not 1 <= self.max_rows <= MOST_ROWS:
             raise ValueError("An ensemble needs a tree, and from one to a million rows.")
 
     @abstractmethod
