@@ -153,6 +153,20 @@ def _lowest_level(histogram: Sequence[Row], max_grams: int) -> float:
     return 0.0
 
 
+def _lowest_levels(histogram: Sequence[Row], order: int, max_grams: int) -> list[float]:
+    """The lowest level to keep for each gram size from 1 on. A size gets the room that the shorter ones leave.
+
+    Counts of different sizes cannot be compared: those of the longest grams grow with the corpus, and the others only
+    with the alphabet.
+    """
+    room, levels = max_grams, []
+    for size in range(1, order + 1):
+        cells = [row for row in histogram if row.size == size]
+        levels.append(_lowest_level(cells, room))
+        room -= sum(row["count"] for row in cells if row.level >= levels[-1])
+    return levels
+
+
 def _as_model(kept: pa.Table, discounts: np.ndarray, order: int) -> CharacterModel:
     filled = "".join(pc.utf8_lpad(kept["gram"], order, "\0").to_pylist())
     grams = np.frombuffer(filled.encode("utf-32-le"), "<u4").reshape(-1, order)
@@ -166,8 +180,9 @@ def _as_model(kept: pa.Table, discounts: np.ndarray, order: int) -> CharacterMod
 def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
     """Smooth the result of ``count_grams`` into a model per language, in order of the languages.
 
-    All grams take part in the statistics. The models store the most frequent ones, ``max_grams`` in all, and give the
-    mass of the others to shorter contexts. That bounds what is collected and sent to the tasks.
+    All grams take part in the statistics. The models store ``max_grams`` in all, shorter grams before longer ones and
+    the most frequent of a size first, and give the mass of the others to shorter contexts. That bounds what is
+    collected and sent to the tasks.
     """
     with briefly_materialized(_adjusted_counts(counts, order)) as grams:
         cells = grams.groupBy("language", "size", "level").count()
@@ -177,8 +192,8 @@ def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str,
             raise ValueError(f"There are more than {MAX_LANGUAGES} different language labels.")
         if not histograms:
             return {}
-        levels = [_lowest_level(histogram, max_grams // len(histograms)) for histogram in histograms.values()]
-        lowest = F.map_from_arrays(F.lit(list(histograms)), F.lit(levels))[F.col("language")]
+        levels = [_lowest_levels(histogram, order, max_grams // len(histograms)) for histogram in histograms.values()]
+        lowest = F.map_from_arrays(F.lit(list(histograms)), F.lit(levels))[F.col("language")][F.col("size") - 1]
         kept = grams.where(F.col("level") >= lowest).toArrow().sort_by("gram")
     return {
         language: _as_model(kept.filter(pc.field("language") == language), _discounts(histogram, order), order)

@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,15 @@ def test_small_models_keep_to_their_size_and_still_work(spark, sample_dir):
     assert identify_language(table, small).where("lang = lang_pred").count() >= 0.97 * table.count()
 
 
+def test_frequent_long_grams_do_not_push_out_the_shorter_ones(spark):
+    text = "".join(Random(0).choices("abcde", weights=[5, 4, 3, 2, 1], k=20_000)).replace("eee", "a")
+    table = labelled(spark, [("xx", text)] * 10)
+    whole, small = (train_identifier(table, max_grams=size).models["xx"] for size in (10_000, 300))
+    assert np.count_nonzero(small.shares) <= 300 < np.count_nonzero(whole.shares)
+    unseen = np.array([list(map(ord, gram)) for gram in ("zabc", "zzed", "eeea")], "<u4")
+    assert small.bits(unseen) == pytest.approx(whole.bits(unseen)) and small.bits(unseen).max() < 4
+
+
 def test_ties_go_to_the_first_language(spark):
     rows = [("b", "same text"), ("a", "same text"), ("c", "42"), (None, "x"), ("d", None)]
     twins = train_identifier(labelled(spark, rows))
