@@ -1,13 +1,13 @@
 """Formatting of conversations for training, with the span of every turn and a loss mask, under any template.
 
-A long conversation is cut into parts, and each part is rendered as an example of its own. That bounds the square cost
-of rendering all prefixes, and spreads a very long conversation over the cluster.
+A conversation is one example, since what a template makes of a turn may depend on all turns before it. Only the tagged
+template is known to render each turn on its own, so only its text can be made in parts, spread over the cluster.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from muster.llm.batches import SLICE_BYTES, slices
-from muster.llm.chat_template import Template, locate_turns, parse_tagged, tagged_template, unescape
+from muster.llm.chat_template import Template, Turn, locate_turns, parse_tagged, tagged_template, unescape
 from muster.llm.columns import text_or_empty
 from muster.operators.lookups import Dimension
 
@@ -54,13 +54,17 @@ def _batches(sized_rows: Iterable[tuple[tuple, int]], schema: pa.Schema) -> Iter
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def _plain(turns: DataFrame) -> DataFrame:
+    texts = (text_or_empty(name).alias(name) for name in ("role", "text"))
+    return turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *texts)
+
+
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """Give each turn its ``part``, and mark the conversations that may have several as ``is_long``.
 
     The range of a long conversation's turn numbers is divided evenly, which needs no ranking of its turns in one task.
     """
-    turn = F.col("turn").cast("long")
-    plain = turns.select("conv_id", turn.alias("turn"), *(text_or_empty(name).alias(name) for name in ("role", "text")))
+    plain, turn = _plain(turns), F.col("turn")
     stride = F.try_divide((F.max(turn).cast("double") - F.min(turn) + 1) * part_turns, F.count(turn))
     totals = F.count("*").alias("n_turns"), F.min(turn).alias("first"), stride.alias("stride")
     # Unlike the id itself, its JSON form also joins the turns whose id is null.
@@ -72,14 +76,28 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     return placed.select(*plain.columns, F.when(is_long, part).otherwise(0).alias("part"), is_long.alias("is_long"))
 
 
-def _render(parts: DataFrame, template: Template, trained_roles: Collection[str], part_turns: int) -> DataFrame:
+def _locate(template: Template, turns: Sequence[Turn]) -> tuple[str, list[dict], bool]:
+    """``locate_turns``, without the square cost of all prefixes for a long conversation under the tagged template."""
+    if template is not tagged_template or len(turns) <= PART_TURNS:
+        return locate_turns(template, turns)
+    texts, places, offset = [], [], 0
+    for turn in turns:
+        text, (place,), _ = locate_turns(template, [turn])
+        texts.append(text)
+        places.append({name: value if name == "role" else offset + value for name, value in place.items()})
+        offset += len(text)
+    return "".join(texts), places, False
+
+
+def _render(parts: DataFrame, template: Template, trained_roles: Collection[str], part_turns: int | None) -> DataFrame:
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_FORMATTED)])
     arrow_schema = to_arrow_schema(schema)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, int]]:
         for key, rows in groupby(_rows(batches, "text"), itemgetter("conv_id", "part")):
-            for piece, some in enumerate(batched(map(itemgetter("role", "text"), rows), part_turns)):
-                formatted, places, rewrites = locate_turns(template, some)
+            turns = map(itemgetter("role", "text"), rows)
+            for piece, some in enumerate([tuple(turns)] if part_turns is None else batched(turns, part_turns)):
+                formatted, places, rewrites = _locate(template, some)
                 trained = (place for place in places if place["role"] in trained_roles and "text_start" in place)
                 mask = [(place["text_start"], place["text_end"]) for place in trained]
                 yield (*key, piece, formatted, places, mask, rewrites), len(formatted)
@@ -93,19 +111,24 @@ def format_conversations(
     turns: DataFrame,
     template: Template = tagged_template,
     trained_roles: Collection[str] = TRAINED_ROLES,
-    part_turns: int = PART_TURNS,
+    part_turns: int | None = None,
 ) -> DataFrame:
-    """Render a table of ``conv_id``, ``turn``, ``role`` and ``text``; return one row per part of a conversation.
+    """Render a table of ``conv_id``, ``turn``, ``role`` and ``text``; return one row per conversation.
+
+    A row has the ``formatted`` text, the positions of its ``turns`` in code points, the ``loss_mask`` over the texts of
+    ``trained_roles``, and ``rewrites_history`` (see ``locate_turns``). Under any template but the tagged one, the work
+    grows with the square of a conversation's length.
 
-    A conversation of up to ``part_turns`` turns stays whole, however they are numbered. A longer one is cut by its
-    turn numbers into parts of about that many, and a ``part`` that still has more goes on in a further ``piece``. A
-    row has the ``formatted`` text, the positions of its ``turns`` in code points, the ``loss_mask`` over the texts of
-    ``trained_roles``, and ``rewrites_history`` (see ``locate_turns``).
+    ``part_turns`` asks for the tagged template's text in slices: a conversation with more turns is cut by its turn
+    numbers into parts of about that many, and a ``part`` that still has more goes on in a further ``piece``. Slices
+    are not examples of their own; joined in order, they are the whole text. Other templates always stay whole.
 
     Turns are ordered by number, null last, and on ties by role and text. Repeated rows are turns of their own. A null
     role or text counts as empty, texts of any length stay whole, and rows with a null ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
     """
+    if part_turns is None or template is not tagged_template:
+        return _render(_plain(turns).withColumn("part", F.lit(0)), template, trained_roles, None)
     return _render(_with_parts(turns, part_turns), template, trained_roles, part_turns)
 
 
