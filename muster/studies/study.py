@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from fractions import Fraction
 from functools import reduce
 from itertools import product
 from operator import or_
@@ -44,6 +46,15 @@ class Protocol:
     folds: int = FOLDS
     max_rows: int = 2_000
 
+    def scaled(self, factor: Fraction) -> Protocol:
+        """For ``factor`` times the training rows: a tree fit learns from the same share of them as before."""
+        return replace(self, max_rows=math.ceil(self.max_rows * factor))
+
+    def with_folds(self, folds: int) -> Protocol:
+        """With another number of folds, and tree fits in proportion to the rows outside a fold."""
+        factor = Fraction(folds - 1, folds) / Fraction(self.folds - 1, self.folds)
+        return replace(self.scaled(factor), folds=folds)
+
 
 PROTOCOL = Protocol()
 
