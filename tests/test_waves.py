@@ -1,7 +1,9 @@
-"""Which runs of a study go into one wave."""
+"""Which runs of a study go into one wave, and what it carries along."""
 
 from itertools import product
 
+from muster.learning import stacking
+from muster.learning.examples import Examples
 from muster.learning.linear import Logistic
 from muster.learning.stacking import Stack, StackRuns
 
@@ -14,3 +16,18 @@ def test_runs_that_share_base_models_share_a_wave(monkeypatch):
     trained = [{(learner, stack.inputs, seed) for stack, seed in wave for learner in stack.base} for wave in waves]
     assert list(map(len, waves)) == [35, 35] and set().union(*waves) == set(wanted)
     assert not trained[0] & trained[1]
+
+
+def test_a_wave_carries_only_the_folds_of_its_own_seeds(spark, monkeypatch):
+    folds = (f"int(id % 5) AS fold_{seed}" for seed in (42, 7, 21))
+    frame = spark.range(100).selectExpr("id", "double(id) AS x", "int(id % 2) AS y", "'a' AS fold_note", *folds)
+    carried, score = [], stacking.score
+
+    def watch(rows, *arguments, **options):
+        carried.append(rows.carried)
+        return score(rows, *arguments, **options)
+
+    monkeypatch.setattr(stacking, "score", watch)
+    runs, stack = StackRuns(Examples.of(frame, ["x"], row_id="id", label="y")), Stack(("x",), (Logistic(),), Logistic())
+    runs.run([(stack, 7)])
+    assert carried == [["id", "y", "fold_note", "fold_7"]] and runs.validation(stack, 7).sizes == (20,) * 5
